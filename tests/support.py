@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from throngmeter import schemas
+from throngmeter.sources import files
 
 DUCKDB_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
@@ -55,6 +61,27 @@ def stored_files(folder: Path | str) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain("formatted")`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+@contextmanager
+def failing_writes(table: str) -> Iterator[None]:
+    """Let the block crash, as it must, at the moment when it would publish a load of the table with this folder name."""
+    publish = files.publish
+
+    def crash(spark: SparkSession, source: str, target: str) -> None:
+        if f"/{table}/load=" in target:
+            raise OSError("made-up crash")
+        publish(spark, source, target)
+
+    with mock.patch.object(files, "publish", crash), pytest.raises(Exception, match="made-up crash"):
+        yield
+
+
 def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
     """``sql`` over the input tables in ``folder``."""
     connection = duckdb.connect()
@@ -63,6 +90,26 @@ def run_sql(folder: str, sql: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(sql)
 
 
+def read_rows(folder: str, table: str) -> list[tuple]:
+    """The rows of an input table, read without Spark, in the order of their ids."""
+    return run_sql(folder, f"SELECT * FROM {table} ORDER BY 1").fetchall()
+
+
+@contextmanager
+def run_cases_ahead(request: pytest.FixtureRequest, check: Callable[..., None]) -> Iterator[dict[tuple, Future]]:
+    """Start ``check`` for all selected cases of the tests that use the calling fixture, a few at a time.
+
+    Small Spark jobs mostly wait, so this is several times faster than running the cases in turn.
+    """
+    users = [item for item in request.session.items if item.module is request.module]
+    cases = [tuple(item.callspec.params.values()) for item in users if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {case: pool.submit(check, *case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float) and value is not None]
     return exact, [value for value in row if isinstance(value, float)]

@@ -79,7 +79,7 @@ class Json:
         return self._cast("map<string, variant>")
 
     def string(self) -> Column:
-        """A string, with its escapes decoded."""
+        """A string, with its escapes decoded. Half of a surrogate pair has no UTF-8 form and becomes ``?``."""
         return F.when(self.type() == "string", self._cast("string"))
 
     def plain_int(self) -> Column:

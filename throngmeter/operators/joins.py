@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -26,33 +25,38 @@ def by_name(aggregated: DataFrame, communities: DataFrame) -> DataFrame:
     return with_names(aggregated, communities).select("name", *aggregated.drop("community_id").columns)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether ``rows``, measured as text, are within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    setting = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)\s*([kmgtp]?)b?", setting.strip().lower()).groups()
-    limit = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
-    if limit <= 0:
-        return False
-    size = rows.select(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
-    return (size or 0) <= limit
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+    The estimate is true for files and errs on the large side for anything computed from them.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
     """An inner or left join of ``rows`` to ``table`` in which no task receives all the rows of a frequent key.
 
-    A table that is measured to be small is broadcast. Otherwise the rows of each frequent key are salted by
-    ``spread_by``, a column with many values such as an id, and the key's row of ``table`` is copied to each salt.
-    Both sides are read more than once, so materialize a costly one first.
+    A small table is left to Spark, which broadcasts it; materialize a computed one so that its size is known.
+    Otherwise the rows of each frequent key are salted by ``spread_by``, a column with many values such as an id,
+    and the key's row of ``table`` is copied to each salt. Frequent keys are found by reading ``rows``, or the
+    cheaper ``keys_like`` if it is given.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
     keys = list(keys)
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-
-    cuts = skew.find_cuts(rows, keys)
-    if not cuts:
+    if is_small(table) or is_small(rows):
         return rows.join(table, keys, how)
+    if not (cuts := skew.find_cuts(rows if keys_like is None else keys_like, keys)):
+        return rows.join(table, keys, how)
+
     salts = [(group, len(places) + 1) for group, places in cuts.items()]
     frequent = F.broadcast(literal_rows(rows.sparkSession, salts, schema(_group=LONG, _salts=INT)))
 
@@ -64,18 +68,3 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: st
     salted = with_salt_count(rows).select(*rows.columns, salt.alias("_salt"))
     copied = with_salt_count(table).select(*table.columns, every_salt.alias("_salt"))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-
-def already_held(arriving: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
-    """The rows of ``stored`` whose id occurs in ``arriving``, for an anti join that does not shuffle a long history.
-
-    Ids rise over time, so the arriving range lets Parquet skip most stored files. If both sides have a ``day``
-    column, a copy is taken to have the same day as its original and other days are not opened at all.
-    """
-    same_day = "day" in arriving.columns and "day" in stored.columns
-    days = F.collect_set("day") if same_day else F.lit(None)
-    low, high, days = arriving.agg(F.min(id_column), F.max(id_column), days).first()
-    stored = stored.where(F.col(id_column).between(low, high))
-    if same_day:
-        stored = stored.where(F.col("day").isin(days))
-    return stored.join(arriving.select(id_column), id_column, "left_semi")

@@ -166,20 +166,18 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **
     return OrderedGroups(rows, keys, order).scan(rows, **measures)
 
 
-def trailing_mean(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: str, length: int, name: str
-) -> DataFrame:
+def trailing_mean(rows: DataFrame, keys: Sequence[str], value: str, length: int, name: str) -> DataFrame:
     """Add ``name``: the mean ``value`` of the ``length`` rows before each row in its group, null with fewer.
 
-    Groups are numbered and cut into blocks, and each block borrows the last ``length`` rows of the one before.
+    ``rows`` have a ``position`` from :func:`rows_before`. It cuts each group into blocks, and each block borrows
+    the last ``length`` rows of the one before.
     """
-    block_rows, position = _BLOCK_LENGTHS * length, F.col("_position")
+    block_rows, position = _BLOCK_LENGTHS * length, F.col("position")
     home, borrower = floor_div(position, block_rows), floor_div(position + length, block_rows)
     window = Window.partitionBy(*keys, "_block").orderBy(position).rowsBetween(-length, -1)
     return (
-        scan(rows, keys, order, _position=rows_before())
-        .withColumn("_block", F.explode(F.sequence(home, borrower)))
+        rows.withColumn("_block", F.explode(F.sequence(home, borrower)))
         .withColumn(name, F.when(position >= length, F.avg(value).over(window)))
         .where(F.col("_block") == home)
-        .drop("_position", "_block")
+        .drop("_block")
     )

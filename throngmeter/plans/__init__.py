@@ -1,5 +1,6 @@
 """The batch jobs.
 
 Each job is a function of DataFrames or of a store. Beside it, ``run_<job>(spark, folder)`` applies it with its
-usual parameters to the tables in a folder, and keeps whatever it writes in a new work folder.
+usual parameters to the tables in a folder, and keeps whatever it writes at ``output``, or else in a new work
+folder. It never changes the folder that it reads.
 """

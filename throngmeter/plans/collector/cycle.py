@@ -63,4 +63,4 @@ def collect_and_report(spark: SparkSession, settings: CollectorSettings) -> Data
     ingest(store, responses)
     status = collection_status(store.samples(), store.communities(), settings.time_zone)
     export_json(status, f"{settings.output}/status")
-    return export_json(store_ranking(store), f"{settings.output}/ranking")
+    return export_json(store_ranking(store), f"{settings.output}/ranking").orderBy(*highest_first("active"))

@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from throngmeter.functions.clock import utc_day
-from throngmeter.operators.joins import already_held
+from throngmeter.operators.arrivals import Arrivals
 from throngmeter.plans.collector import routing
-from throngmeter.plans.collector.responses import as_samples
-from throngmeter.sources.scratch import materialize, scratch_scope
+from throngmeter.plans.collector.responses import UNUSABLE, as_samples, reading, with_outcome
+from throngmeter.schemas import RESPONSES, TEXT
+from throngmeter.session import side_by_side
+from throngmeter.sources.scratch import scratch_scope
 from throngmeter.sources.store import Store
 from throngmeter.sources.tables import number_of
 
@@ -27,42 +29,71 @@ def ingest(store: Store, responses: DataFrame) -> DataFrame:
     """Append samples, keep dead letters and deactivate vanished communities; return the samples appended.
 
     A response that was turned away as unregistered is considered again once its name has been registered.
+    Landed lines that are no response at all are kept in the store's ``damaged_lines``.
     """
     before = set(store.history.loads())
     settle(store)
     with scratch_scope(store.spark):
-        answers = materialize(routing.digest(responses).withColumn("day", utc_day("received_ms")))
-        store.ledger.append(_decide(store, answers))
+        arrivals = Arrivals(_digest(responses), "response_id")
+        if arrivals.without_id:
+            damaged = arrivals.rows.select("damaged_line").dropna()
+            store.damaged_lines.append(damaged.subtract(store.damaged_lines.read()))
+        store.ledger.append(_decide(store, arrivals))
     settle(store)
     return store.history.read(load for load in store.history.loads() if load not in before).drop("day")
 
 
-def _decide(store: Store, answers: DataFrame) -> DataFrame:
-    """The ledger rows for those of ``answers`` that are new."""
-    decided = already_held(answers, store.ledger.read(), "response_id").select(
+def _digest(responses: DataFrame) -> DataFrame:
+    """Each response once, with its outcome and reading. Only an unusable one keeps its body."""
+    if "damaged_line" not in responses.columns:
+        responses = responses.withColumn("damaged_line", F.lit(None).cast(TEXT))
+    unusable = F.col("outcome").isin(*UNUSABLE)
+    return (
+        with_outcome(responses)
+        .withColumns({name: F.when(unusable, F.col(name)) for name in ("content_type", "body")})
+        .select(*RESPONSES.names, "damaged_line", "outcome", utc_day("received_ms").alias("day"), *reading())
+        .dropDuplicates(["response_id", "damaged_line"])
+    )
+
+
+def _decide(store: Store, arrivals: Arrivals) -> DataFrame:
+    """The ledger rows for those of the arrivals that are new."""
+    decided = arrivals.held_in(store.ledger.read()).select(
         F.col("response_id").alias("decided_id"), F.col("community_id").alias("decided_for")
     )
-    is_decided = (F.col("response_id") == F.col("decided_id")) & F.col("community_id").eqNullSafe(F.col("decided_for"))
+    # The community is tested apart from the join key, so that both joins below share one shuffle by id.
+    is_final = F.isnotnull("decided_for") | F.isnull("community_id")
     sample_ids = store.samples().select(F.col("sample_id").alias("response_id"), F.lit(True).alias("is_held"))
     is_repeat = (F.col("disposition") == routing.STORED) & F.col("is_held")
     return (
-        routing.route(answers, store.standing())
-        .join(decided, is_decided, "left_anti")
-        .join(already_held(answers, sample_ids, "response_id"), "response_id", "left")
+        routing.route(arrivals.rows.dropna(subset="response_id"), store.standing())
+        .join(decided, (F.col("response_id") == F.col("decided_id")) & is_final, "left_anti")
+        .join(arrivals.held_in(sample_ids), "response_id", "left")
         .withColumn("disposition", F.when(is_repeat, ALREADY_STORED).otherwise(F.col("disposition")))
     )
 
 
+def ledger_label(number: int) -> str:
+    """The label under which the rows of the ledger's load with this number stand in the other tables."""
+    return f"ledger-{number}"
+
+
 def settle(store: Store) -> None:
     """Carry out the ledger loads whose writes are not complete."""
-    # Deactivations are written last, so their label marks a load as done.
-    done = store.deactivations.labels()
+    done = store.history.labels() & store.dead_letters.labels() & store.deactivations.labels()
     for load in store.ledger.loads():
-        if (label := f"ledger-{number_of(load)}") not in done:
-            routed = store.ledger.read([load])
-            store.append_samples(as_samples(routed.where(F.col("disposition") == routing.STORED)), label)
-            store.dead_letters.append(routing.dead_letters_of(routed), label)
-            store.deactivations.append(routing.deactivations_of(routed), label)
+        if (label := ledger_label(number_of(load))) not in done:
+            _carry_out(store, store.ledger.read([load]), label)
+
+
+def _carry_out(store: Store, routed: DataFrame, label: str) -> None:
+    samples = as_samples(routed.where(F.col("disposition") == routing.STORED)).withColumn("day", utc_day("ts_ms"))
+    side_by_side(
+        store.spark,
+        lambda: store.history.append(samples, label, gather_days=False),
+        lambda: store.dead_letters.append(routing.dead_letters_of(routed), label),
+        lambda: store.deactivations.append(routing.deactivations_of(routed), label),
+    )
 
 
 def dispositions(store: Store) -> DataFrame:

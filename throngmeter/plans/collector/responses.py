@@ -12,7 +12,6 @@ from throngmeter.functions.strict_json import Json, with_json
 from throngmeter.operators.joins import lookup
 from throngmeter.schemas import BOOLEAN, READING
 from throngmeter.sources.inputs import read_table
-from throngmeter.sources.scratch import materialize
 
 OK = "ok"
 SERVER_ERROR = "server_error"
@@ -41,14 +40,15 @@ def with_outcome(responses: DataFrame) -> DataFrame:
     * ``missing_data``: the body has no ``data``, or it is null;
     * ``ok``: anything else, even if ``data`` is empty.
     """
+    failing = is_server_error()
     outcome = (
-        F.when(is_server_error(), SERVER_ERROR)
+        F.when(failing, SERVER_ERROR)
         .when(~PAYLOAD.is_valid(), PARSE_ERROR)
         .when(PAYLOAD["error"].loose_number() == 404, NOT_FOUND)
         .when(~DATA.has_value(), MISSING_DATA)
         .otherwise(OK)
     )
-    return with_json(responses, "body", PAYLOAD.column).withColumn("outcome", outcome)
+    return with_json(responses, F.when(~failing, F.col("body")), PAYLOAD.column).withColumn("outcome", outcome)
 
 
 def reading() -> list[Column]:
@@ -74,8 +74,9 @@ def classify_responses(responses: DataFrame, *columns: str) -> DataFrame:
 def extract_samples(responses: DataFrame, communities: DataFrame) -> DataFrame:
     """A sample for each ``ok`` response of a registered community, active or not, for backfills from the archive."""
     usable = with_outcome(responses).where(F.col("outcome") == OK)
-    readings = materialize(usable.select("response_id", "name", "received_ms", *reading()).distinct())
-    return as_samples(lookup(readings, communities.select("name", "community_id"), ["name"], "response_id"))
+    readings = usable.select("response_id", "name", "received_ms", *reading()).distinct()
+    ids = communities.select("name", "community_id")
+    return as_samples(lookup(readings, ids, ["name"], "response_id", keys_like=responses))
 
 
 def run_classify_responses(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from throngmeter.operators.joins import lookup
-from throngmeter.plans.collector.responses import NOT_FOUND, OK, UNUSABLE, classify_responses, reading, with_outcome
+from throngmeter.plans.collector.responses import NOT_FOUND, OK, UNUSABLE, classify_responses, with_outcome
 from throngmeter.schemas import RESPONSES
 from throngmeter.sources.inputs import read_table, trial_store
 from throngmeter.sources.scratch import materialize, scratch_scope, work_folder
@@ -19,17 +19,6 @@ SKIPPED = "skipped"
 STORED = "stored"
 
 
-def digest(responses: DataFrame) -> DataFrame:
-    """Each response once, with its outcome and reading. Only an unusable one keeps its body."""
-    unusable = F.col("outcome").isin(*UNUSABLE)
-    return (
-        with_outcome(responses)
-        .withColumns({name: F.when(unusable, F.col(name)) for name in ("content_type", "body")})
-        .select(*RESPONSES.names, "outcome", *reading())
-        .dropDuplicates(["response_id"])
-    )
-
-
 def route(answers: DataFrame, communities: DataFrame) -> DataFrame:
     """Add ``community_id`` and ``disposition`` to materialized responses that have an outcome.
 
@@ -115,10 +104,10 @@ def run_drop_deactivated(spark: SparkSession, folder: str) -> DataFrame:
     return drop_deactivated(read_table(spark, folder, "responses"), read_table(spark, folder, "communities"))
 
 
-def run_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
+def run_dead_letters(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep the unusable responses whole, with the reason, for inspection and replay."""
     responses, communities = read_table(spark, folder, "responses"), read_table(spark, folder, "communities")
-    return keep_dead_letters(responses, communities, work_folder(spark, "dead-letters"))
+    return keep_dead_letters(responses, communities, output or work_folder(spark, "dead-letters"))
 
 
 def run_deactivate_missing(spark: SparkSession, folder: str) -> DataFrame:

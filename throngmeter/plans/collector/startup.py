@@ -11,7 +11,7 @@ from throngmeter.operators.ranking import with_rank
 from throngmeter.plans.collector.registry import register_communities
 from throngmeter.plans.reports.status import STALEST_FIRST, last_seen
 from throngmeter.sources.landing import read_watchlist
-from throngmeter.sources.literals import literal_rows, no_rows
+from throngmeter.sources.literals import literal_rows
 from throngmeter.sources.scratch import materialize, scratch_scope
 from throngmeter.sources.store import Store
 
@@ -28,8 +28,7 @@ def start(store: Store, watchlist_path: str) -> DataFrame:
 def prepare(store: Store, watchlist_path: str) -> None:
     """Create the store if it is blank, register the names in the watch list file and update the settings."""
     lines = read_watchlist(store.spark, watchlist_path)
-    if not store.exists():
-        store.append_samples(no_rows(store.spark, schemas.SAMPLES), "blank")
+    store.history.create()
     register_communities(store, lines)
     upgrade_settings(store)
 

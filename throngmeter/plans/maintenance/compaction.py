@@ -73,9 +73,9 @@ def flag_history(samples: DataFrame) -> DataFrame:
     )
 
 
-def run_compact_repeated_readings(spark: SparkSession, folder: str) -> DataFrame:
+def run_compact_repeated_readings(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Rewrite the history with one reading per community and moment, flagging repeats that disagree."""
-    return compact_repeated_readings(read_table(spark, folder, "samples"), work_folder(spark, "compacted"))
+    return compact_repeated_readings(read_table(spark, folder, "samples"), output or work_folder(spark, "compacted"))
 
 
 def run_flag_history(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,19 +11,17 @@ from throngmeter.operators import totals
 from throngmeter.operators.joins import lookup
 from throngmeter.operators.ordered import following, previous, scan
 from throngmeter.plans.collector.registry import highest_id, number_after
-from throngmeter.schemas import BOOLEAN, PEER_SAMPLES, READING, TEXT, schema
+from throngmeter.schemas import BOOLEAN, READING
 from throngmeter.sources.inputs import read_history, read_table, trial_store
 from throngmeter.sources.scratch import materialize, scratch_scope, work_folder
 from throngmeter.sources.store import Store
-from throngmeter.sources.tables import Table, save
+from throngmeter.sources.tables import save
 
 # The time a poller needs to ask once for each of 500 communities.
 SWEEP_MS = 550_000
 
-PEER_QUARANTINE = schema(PEER_SAMPLES, reason=TEXT)
 
-
-def _typed_reading() -> dict[str, Column]:
+def typed_reading() -> dict[str, Column]:
     """The six fields of a peer sample as numbers and flags; null where the text is not exactly one."""
     return {field.name: (parse_flag if field.dataType == BOOLEAN else parse_integer)(field.name) for field in READING}
 
@@ -34,7 +32,7 @@ def import_peer_store(peer_samples: DataFrame, peer_communities: DataFrame, outp
     An invalid value becomes null and its column is named in ``bad_fields``. Rows with one, or with an unknown
     community, also go to ``quarantine`` with their original text. No row is left out, and that is checked.
     """
-    typed = _typed_reading()
+    typed = typed_reading()
     invalid = [F.when(F.col(name).isNotNull() & value.isNull(), name) for name, value in typed.items()]
     named = lookup(peer_samples, peer_communities.select("peer_id", "name"), ["peer_id"], "row_id", "left")
     checked = named.withColumn("bad_fields", F.concat_ws(",", *invalid))
@@ -95,13 +93,13 @@ def _merge_samples(store: Store, peer_samples: DataFrame, peer_communities: Data
     reason = F.when(F.col("community_id").isNull(), "unknown_peer_id").when(too_old, "before_retention_horizon")
     placed = lookup(peer_samples, materialize(ids), ["peer_id"], "row_id", "left").withColumn("reason", reason)
 
-    quarantine = Table(store.spark, f"{store.root}/peer_quarantine", PEER_QUARANTINE)
-    quarantine.append(placed.dropna(subset="reason").select(*PEER_QUARANTINE.names).subtract(quarantine.read()))
+    quarantine = store.peer_quarantine
+    quarantine.append(placed.dropna(subset="reason").to(quarantine.schema).subtract(quarantine.read()))
 
     moment = ["community_id", "ts_ms"]
     firsts = (
         placed.where(F.col("reason").isNull())
-        .withColumns(_typed_reading())
+        .withColumns(typed_reading())
         .groupBy(*moment)
         .agg(F.min("row_id").alias("row_id"), *(F.min_by(name, "row_id").alias(name) for name in READING.names))
     )
@@ -158,20 +156,21 @@ def reconcile_collectors(
     return compared.fillna(0, ["peer_readings", "matched", "agreeing"])
 
 
-def _read_peer(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def read_peer(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The samples and the communities in a dump of another collector's store."""
     return read_table(spark, folder, "peer_samples"), read_table(spark, folder, "peer_communities")
 
 
-def run_import_peer_store(spark: SparkSession, folder: str) -> DataFrame:
+def run_import_peer_store(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load another collector's untyped dump into typed tables, validating every value."""
-    return import_peer_store(*_read_peer(spark, folder), work_folder(spark, "peer-import"))
+    return import_peer_store(*read_peer(spark, folder), output or work_folder(spark, "peer-import"))
 
 
 def run_merge_peer_store(spark: SparkSession, folder: str) -> DataFrame:
     """Merge another collector's store into ours, skipping the readings we hold already."""
-    return merge_peer_store(trial_store(spark, folder), *_read_peer(spark, folder))
+    return merge_peer_store(trial_store(spark, folder), *read_peer(spark, folder))
 
 
 def run_reconcile_collectors(spark: SparkSession, folder: str, reach_ms: int = SWEEP_MS) -> DataFrame:
     """Check whether two collectors saw the same activity."""
-    return reconcile_collectors(*read_history(spark, folder), *_read_peer(spark, folder), reach_ms)
+    return reconcile_collectors(*read_history(spark, folder), *read_peer(spark, folder), reach_ms)

@@ -55,7 +55,7 @@ def parse_saved_responses(saved: DataFrame) -> DataFrame:
     )
 
 
-def run_import_saved_responses(spark: SparkSession, folder: str) -> DataFrame:
+def run_import_saved_responses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Turn the poller's saved bad answers into a dead-letter table without credentials."""
     saved = read_table(spark, folder, "saved_responses")
-    return save(parse_saved_responses(saved), work_folder(spark, "saved-dead-letters"))
+    return save(parse_saved_responses(saved), output or work_folder(spark, "saved-dead-letters"))

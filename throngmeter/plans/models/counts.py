@@ -30,8 +30,9 @@ HOUR_PRIOR = 2
 
 # A normal variable lies within this many standard deviations of its mean nine times in ten.
 NINETY_PERCENT = 1.645
-# The median of a squared normal variable, as a share of its variance.
-MEDIAN_SQUARE = 0.455
+# A count that misses its expectation by this many times the median miss is a surge or a glitch, not scatter.
+SURGE_DISTANCE = 6
+MIN_LEARNED_SIZE = 2
 
 
 def _hourly_evidence(samples: DataFrame, min_known: int) -> DataFrame:
@@ -107,23 +108,37 @@ def impute_active_counts(samples: DataFrame, filled_path: str) -> DataFrame:
     )
 
 
-def _variances(blurred: DataFrame) -> tuple[float, float]:
-    """Split the scatter of blurred counts into the blur's variance and the natural variance per squared count.
+def _scatter_by_size(blurred: DataFrame) -> DataFrame:
+    """Per ``size`` class, the ``bias`` and ``variance`` of blurred counts around their expectation, surges left out."""
+    residual = F.col("accounts_active") - F.col("expected")
+    # Distances are kept to two decimals of their logarithm, which leaves the median few distinct values to count.
+    typical = F.expm1(F.median(F.bround(F.log1p(F.abs(residual)), 2))).alias("typical")
+    ordinary = blurred.join(F.broadcast(blurred.groupBy("size").agg(typical)), "size")
+    return (
+        ordinary.where(F.abs(residual) <= SURGE_DISTANCE * F.col("typical"))
+        .groupBy("size")
+        .agg(
+            F.count("*").alias("counts"),
+            F.avg(F.pow(F.col("expected") + 1, 2)).alias("square"),
+            F.var_pop(residual).alias("variance"),
+            F.avg(residual).alias("bias"),
+        )
+    )
+
+
+def _split_variance(scatter: DataFrame) -> list[float]:
+    """The variance of the blur, and the natural variance per squared count.
 
-    Blur is the same at any size, whereas natural variation grows with the count, so they are the intercept and
-    the slope of a line through the scatter at each size. Medians keep surges out of it.
+    Blur is the same at any size, whereas natural variation grows with the count. So they are the intercept and
+    the slope of a line through the size classes, each weighted by how well its variance is known.
     """
-    squared = F.pow(F.col("accounts_active") - F.col("expected"), 2)
-    sizes = blurred.where(F.col("expected") >= 1).groupBy(F.floor(4 * F.log2("expected")))
-    scatter = sizes.agg(F.count("*"), F.avg(F.pow("expected", 2)), F.approx_percentile(squared, 0.5)).collect()
-    if not scatter:
-        return 0.0, 0.0
-    _, counts, squares, medians = np.array(sorted(scatter), dtype=float).T
-    variances = medians / MEDIAN_SQUARE
+    classes = sorted(scatter.select("square", "variance", "counts").collect())
+    if not classes:
+        return [0.0, 0.0]
+    squares, variances, counts = np.array(classes).T
     weights = np.sqrt(counts) / (variances + 1)
     line = np.linalg.lstsq(np.column_stack([weights, weights * squares]), weights * variances, rcond=None)[0]
-    blur, natural = np.maximum(line, 0).tolist()
-    return blur, natural
+    return np.maximum(line, 0).tolist()
 
 
 def defuzz_active_counts(samples: DataFrame, communities: DataFrame) -> DataFrame:
@@ -134,17 +149,21 @@ def defuzz_active_counts(samples: DataFrame, communities: DataFrame) -> DataFram
     """
     is_blurred = F.col("accounts_active_is_fuzzed") & (F.col("accounts_active") >= 0)
     columns = ["sample_id", "community_id", "ts_ms", "accounts_active", "expected"]
-    blurred = materialize(with_expected_count(samples, MIN_KNOWN_COUNTS, is_blurred).select(*columns))
-    blur, natural = _variances(blurred)
+    # Four size classes to each doubling make about 250 at most. Counts near 0 have none: their blur is cut off.
+    size = F.when(F.col("expected") >= MIN_LEARNED_SIZE, F.floor(4 * F.log2("expected"))).alias("size")
+    blurred = materialize(with_expected_count(samples, MIN_KNOWN_COUNTS, is_blurred).select(*columns, size))
+    scatter = materialize(_scatter_by_size(blurred))
+    blur, natural = _split_variance(scatter)
 
-    reported, expected = F.col("accounts_active"), F.col("expected")
+    reported, expected = F.col("accounts_active"), F.col("expected") + F.coalesce("bias", F.lit(0))
     share = F.coalesce(F.try_divide(F.lit(blur), blur + natural * F.pow(expected + 1, 2)), F.lit(0))
     reach = NINETY_PERCENT * math.sqrt(blur)
     shift = F.least(F.greatest(F.coalesce(share * (expected - reported), F.lit(0)), F.lit(-reach)), F.lit(reach))
     estimate, margin = F.col("estimate"), reach * F.sqrt(1 - share)
     return (
         lookup(blurred, communities.select("community_id", "name"), ["community_id"], "sample_id")
-        .withColumn("estimate", reported + shift)
+        .join(F.broadcast(scatter), "size", "left")
+        .withColumn("estimate", F.greatest(reported + shift, F.lit(0)))
         .select(
             "sample_id",
             "name",
@@ -157,9 +176,9 @@ def defuzz_active_counts(samples: DataFrame, communities: DataFrame) -> DataFram
     )
 
 
-def run_impute_active_counts(spark: SparkSession, folder: str) -> DataFrame:
+def run_impute_active_counts(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Fill in missing active counts, and show the same estimate next to each count that is known."""
-    return impute_active_counts(read_table(spark, folder, "samples"), work_folder(spark, "filled-samples"))
+    return impute_active_counts(read_table(spark, folder, "samples"), output or work_folder(spark, "filled-samples"))
 
 
 def run_defuzz_active_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -119,6 +119,6 @@ def backtest(samples: DataFrame, communities: DataFrame, output: str) -> DataFra
     return forecasts
 
 
-def run_activity_forecast(spark: SparkSession, folder: str) -> DataFrame:
+def run_activity_forecast(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Forecast each community's hourly audience two days ahead, tested on the newest two days."""
-    return backtest(*read_history(spark, folder), work_folder(spark, "forecast"))
+    return backtest(*read_history(spark, folder), output or work_folder(spark, "forecast"))

@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from throngmeter.functions.clock import slot_of_day
+from throngmeter.operators.clustering import k_means
 from throngmeter.operators.joins import by_name
 from throngmeter.operators.neighbours import nearest_neighbours
-from throngmeter.session import side_by_side
 from throngmeter.sources.inputs import read_history
 from throngmeter.sources.scratch import materialize, work_folder
 from throngmeter.sources.tables import save
 
 SLOT_HOURS = 3
 SLOTS = range(24 // SLOT_HOURS)
-# K-means can settle in a poor solution, so the best of several starts is kept.
-STARTS = 4
 
 
 def rhythm_profiles(samples: DataFrame, communities: DataFrame) -> DataFrame:
@@ -49,33 +45,12 @@ def _distance(left: str, right: str) -> Column:
     return F.sqrt(sum(F.pow(F.col(left)[slot] - F.col(right)[slot], 2) for slot in SLOTS))
 
 
-def _assign_clusters(profiles: DataFrame, k: int, seed: int) -> DataFrame:
-    """Add each profile's ``cluster``."""
-    # Equal profiles become one weighted point. A fixed layout makes the seed decide the outcome.
-    partitions = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    weighted = profiles.repartition(partitions, "point").groupBy("point").count().sortWithinPartitions("point")
-    weighted = weighted.withColumn("features", array_to_vector("point")).cache()
-    try:
-        few = [row.point for row in weighted.limit(k + 1).collect()]
-        if len(few) <= k:
-            position = F.array_position(F.lit(sorted(few)).cast("array<array<double>>"), F.col("point"))
-            return profiles.withColumn("cluster", (position - 1).cast("int"))
-        k_means = KMeans(k=k, weightCol="count", predictionCol="cluster", maxIter=100, tol=1e-5)
-        fits = side_by_side(
-            profiles.sparkSession, lambda start: k_means.fit(weighted, {k_means.seed: seed + start}), range(STARTS)
-        )
-    finally:
-        weighted.unpersist()
-    best = min(fits, key=lambda fit: float(f"{fit.summary.trainingCost:.9g}"))
-    return best.transform(profiles.withColumn("features", array_to_vector("point")))
-
-
 def rhythm_clusters(samples: DataFrame, communities: DataFrame, centres_path: str, k: int = 6, seed: int = 0) -> DataFrame:
     """Each community's ``cluster`` among ``k`` kinds of daily rhythm, and its ``distance`` from the centre.
 
     The centres, each the mean profile of its members, are written with their sizes to ``centres_path``.
     """
-    members = _assign_clusters(materialize(rhythm_profiles(samples, communities)), k, seed)
+    members = k_means(materialize(rhythm_profiles(samples, communities)), k, seed)
     mean = F.array(*(F.avg(F.col("point")[slot]) for slot in SLOTS))
     centres = save(members.groupBy("cluster").agg(F.count("*").alias("size"), mean.alias("centre")), centres_path)
     placed = members.join(F.broadcast(centres), "cluster")
@@ -87,6 +62,6 @@ def run_similar_rhythms(spark: SparkSession, folder: str, k: int = 5) -> DataFra
     return similar_rhythms(*read_history(spark, folder), k)
 
 
-def run_rhythm_clusters(spark: SparkSession, folder: str, k: int = 6, seed: int = 0) -> DataFrame:
+def run_rhythm_clusters(spark: SparkSession, folder: str, k: int = 6, seed: int = 0, output: str | None = None) -> DataFrame:
     """Group communities into kinds of daily rhythm."""
-    return rhythm_clusters(*read_history(spark, folder), work_folder(spark, "rhythm-centres"), k, seed)
+    return rhythm_clusters(*read_history(spark, folder), output or work_folder(spark, "rhythm-centres"), k, seed)

@@ -7,7 +7,7 @@ import functools
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from throngmeter.functions.clock import DAY_MS, WEEK_MS
@@ -58,6 +58,11 @@ def _fit(examples: DataFrame) -> LogisticRegressionModel:
     return LogisticRegression(family="binomial", regParam=PENALTY, tol=1e-4).fit(examples)
 
 
+def _count_labels(tallies: list[Row]) -> tuple[int, int]:
+    """How many communities the tallies cover, and how many of them vanished."""
+    return sum(row["count"] for row in tallies), sum(row["count"] * row.label for row in tallies)
+
+
 def deactivation_risk(samples: DataFrame, communities: DataFrame, responses: DataFrame, output: str) -> DataFrame:
     """The ``risk`` of each active, sampled community, next to whether ``responses`` show that it ``vanished``.
 
@@ -76,24 +81,27 @@ def deactivation_risk(samples: DataFrame, communities: DataFrame, responses: Dat
     tallies = examples.groupBy("fold", "label").count().collect()
 
     def score_fold(fold: int) -> DataFrame:
-        held_out, others = examples.where(F.col("fold") == fold), [row for row in tallies if row.fold != fold]
-        if len({row.label for row in others}) == 2:
+        held_out = examples.where(F.col("fold") == fold)
+        seen, vanished = _count_labels([row for row in tallies if row.fold != fold])
+        if 0 < vanished < seen:
             return with_risk(_fit(examples.where(F.col("fold") != fold)), held_out)
         # With one label there is nothing to tell apart, and the rule of succession gives the risk.
-        seen, vanished = sum(row["count"] for row in others), sum(row["count"] * row.label for row in others)
         return held_out.withColumn("risk", F.lit((vanished + 1) / (seen + 2)))
 
-    scored = functools.reduce(DataFrame.unionByName, side_by_side(spark, score_fold, range(FOLDS)))
+    def save_model() -> None:
+        if tallies:
+            _fit(examples).save(f"{output}/model")
+
+    *folds, _ = side_by_side(spark, *(functools.partial(score_fold, fold) for fold in range(FOLDS)), save_model)
+    scored = functools.reduce(DataFrame.unionByName, folds)
     scores = save(scored.select("community_id", "name", "label", "risk"), f"{output}/scores")
-    total, vanished = sum(row["count"] for row in tallies), sum(row["count"] * row.label for row in tallies)
-    if total:
-        _fit(examples).save(f"{output}/model")
-    auc = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(scores) if 0 < vanished < total else None
+    total, vanished = _count_labels(tallies)
+    auc = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(scores) if 0 < vanished < total else None
     export_json(literal_rows(spark, [(total, vanished, auc)], EVALUATION), f"{output}/evaluation")
     return scores.select("community_id", "name", (F.col("label") == 1).alias("vanished"), "risk")
 
 
-def run_deactivation_risk(spark: SparkSession, folder: str) -> DataFrame:
+def run_deactivation_risk(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Learn from the history which active communities are about to vanish."""
     responses = read_table(spark, folder, "responses")
-    return deactivation_risk(*read_history(spark, folder), responses, work_folder(spark, "deactivation-risk"))
+    return deactivation_risk(*read_history(spark, folder), responses, output or work_folder(spark, "deactivation-risk"))

@@ -50,18 +50,24 @@ def _array_mean(values: Column) -> Column:
 def _through_communities(
     polled: DataFrame, by_hour: np.ndarray, within: Callable[[Column], Column], across: Callable[[str], Column]
 ) -> np.ndarray:
-    """Reduce ``by_hour`` ``within`` each community's hours, and then ``across`` the communities of each hour."""
+    """Reduce ``by_hour`` ``within`` each community's hours, and then ``across`` the communities of each hour.
+
+    An hour without communities keeps its value.
+    """
     values = literal_array(by_hour.tolist(), DOUBLE)
-    seen = polled.withColumn("seen", F.transform("hours", lambda hour: values[hour]))
-    spread = seen.select("hours", within(F.col("seen")).alias("value")).withColumn("hour", F.explode("hours"))
-    return np.array([value for _, value in sorted(spread.groupBy("hour").agg(across("value")).collect())])
+    seen = polled.withColumn("seen", F.transform("hours", lambda number: values[number]))
+    spread = seen.select("hours", within(F.col("seen")).alias("value")).withColumn("number", F.explode("hours"))
+    reduced = by_hour.copy()
+    for number, value in spread.groupBy("number").agg(across("value")).collect():
+        reduced[number] = value
+    return reduced
 
 
 def _linked_groups(polled: DataFrame, hour_count: int) -> np.ndarray:
     """For each hour, the first hour that it is linked to through shared communities."""
     groups = np.arange(hour_count)
     while groups.any():
-        lowest = _through_communities(polled, groups, F.array_min, F.min).astype(int)
+        lowest = _through_communities(polled, groups, F.array_min, F.min)
         if (lowest == groups).all():
             break
         np.minimum.at(groups, groups.copy(), lowest)
@@ -91,37 +97,38 @@ def site_activity_index(
 ) -> IndexFit:
     """Per UTC hour, ``100 * e ** effect``. Among hours linked by shared communities the effects average 0."""
     spark = samples.sparkSession
-    cells = audience(samples.where(F.col("accounts_active") > 0), hour_bucket("ts_ms").alias("hour"))
-    entry = F.struct("hour", F.log("audience").alias("value"))
-    series = cells.groupBy("community_id").agg(F.collect_list(entry).alias("cells"), F.avg(entry.value).alias("level"))
-    series = materialize(series.join(communities.select("community_id"), "community_id"))
-    hours = materialize(
-        series.select("level", F.inline("cells"))
-        .groupBy("hour")
+    counted, hour = samples.where(F.col("accounts_active") > 0), hour_bucket("ts_ms").alias("hour")
+    starts = sorted(row.hour for row in counted.select(hour).distinct().collect())
+    numbering = F.broadcast(literal_rows(spark, enumerate(starts), schema(number=INT, hour=LONG)))
+    cells = audience(counted, hour).join(numbering, "hour").withColumn("value", F.log("audience"))
+    polled = materialize(
+        cells.groupBy("community_id")
+        .agg(F.collect_list(F.struct("number", "value")).alias("cells"), F.avg("value").alias("level"))
+        .join(communities, "community_id", "left_semi")
+        .select("level", F.col("cells.number").alias("hours"), F.col("cells.value").alias("values"))
+    )
+    hours = (
+        polled.select("level", F.inline(F.arrays_zip("hours", "values")).alias("number", "value"))
+        .groupBy("number")
         .agg(F.count("*").alias("community_count"), F.sum(F.col("value") - F.col("level")).alias("residual"))
     )
-    totals = sorted(hours.collect())
-    starts = [row.hour for row in totals]
-
-    numbering = F.broadcast(literal_rows(spark, enumerate(starts), schema(number=INT, hour=LONG)))
-    numbered = series.select("community_id", F.explode("cells.hour").alias("hour")).join(numbering, "hour")
-    polled = materialize(numbered.groupBy("community_id").agg(F.collect_list("number").alias("hours")).select("hours"))
-    counts, residuals = (np.array([row[name] for row in totals]) for name in ("community_count", "residual"))
+    # An hour in which only orphans were sampled takes part with an equation that is solved from the start.
+    counts, residuals = np.ones(len(starts)), np.zeros(len(starts))
+    for number, count, residual in hours.collect():
+        counts[number], residuals[number] = count, residual
     effects, steps, largest_error = _solve(polled, counts, residuals, tolerance, max_steps)
     if largest_error > tolerance:
         logger.warning("the site activity index is off by up to %g after %d steps", largest_error, steps)
 
     groups = _linked_groups(polled, len(starts))
     effects -= np.bincount(groups, effects)[groups] / np.bincount(groups)[groups]
-    fitted = literal_rows(spark, zip(starts, effects.tolist(), strict=True), schema(hour=LONG, effect=DOUBLE))
-    index = hours.join(F.broadcast(fitted), "hour").select(
-        "hour", "community_count", (100 * F.exp("effect")).alias("activity_index")
-    )
+    effect = literal_array(effects.tolist(), DOUBLE)[F.col("number")]
+    index = hours.join(numbering, "number").select("hour", "community_count", (100 * F.exp(effect)).alias("activity_index"))
     return IndexFit(index, largest_error <= tolerance, steps, largest_error)
 
 
-def run_site_activity_index(spark: SparkSession, folder: str) -> DataFrame:
+def run_site_activity_index(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build an hourly index of site-wide activity, and publish whether its fit converged."""
     fit = site_activity_index(*read_history(spark, folder))
-    export_json(fit.report(), work_folder(spark, "index-fit"))
+    export_json(fit.report(), output or work_folder(spark, "index-fit"))
     return fit.index

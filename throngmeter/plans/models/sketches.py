@@ -73,16 +73,16 @@ def balanced_sample(samples: DataFrame, per_community: int = 50, seed: int = 0)
     return picks.join(samples.groupBy("community_id").count(), "community_id").select(*columns, weight.alias("weight"))
 
 
-def run_approx_activity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def run_approx_activity_quantiles(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Estimate site-wide percentiles of activity, per day and overall, from stored daily sketches."""
     sketches = daily_activity_sketches(read_table(spark, folder, "samples"))
-    return approx_activity_quantiles(save(sketches, work_folder(spark, "activity-sketches")))
+    return approx_activity_quantiles(save(sketches, output or work_folder(spark, "activity-sketches")))
 
 
-def run_approx_communities_polled(spark: SparkSession, folder: str) -> DataFrame:
+def run_approx_communities_polled(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Estimate how many communities were reached per hour and trailing day, from stored hourly sketches."""
     sketches = hourly_community_sketches(read_table(spark, folder, "samples"))
-    return approx_communities_polled(save(sketches, work_folder(spark, "community-sketches")))
+    return approx_communities_polled(save(sketches, output or work_folder(spark, "community-sketches")))
 
 
 def run_balanced_sample(spark: SparkSession, folder: str, per_community: int = 50, seed: int = 0) -> DataFrame:

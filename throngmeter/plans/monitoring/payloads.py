@@ -67,9 +67,9 @@ def run_payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return payload_schema_drift(read_table(spark, folder, "responses"))
 
 
-def run_pairs_to_map(spark: SparkSession, folder: str) -> DataFrame:
+def run_pairs_to_map(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store each community's latest text attributes as one map, and list the entries."""
-    stored = save(text_attributes(read_table(spark, folder, "responses")), work_folder(spark, "attributes"))
+    stored = save(text_attributes(read_table(spark, folder, "responses")), output or work_folder(spark, "attributes"))
     return stored.select("name", F.explode("attributes"), F.size("attributes").alias("map_size"))
 
 

@@ -105,9 +105,9 @@ def watchlist_audit(lines: DataFrame, communities: DataFrame) -> DataFrame:
     return lookup(names, twins, ["folded"], "name", "left").fillna({"case_twins": 0}).drop("folded")
 
 
-def run_sample_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
+def run_sample_quality_audit(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Validate the history and count the violations per day and rule."""
-    return sample_quality_audit(*read_history(spark, folder), work_folder(spark, "sample-quarantine"))
+    return sample_quality_audit(*read_history(spark, folder), output or work_folder(spark, "sample-quarantine"))
 
 
 def run_frozen_readings(spark: SparkSession, folder: str) -> DataFrame:

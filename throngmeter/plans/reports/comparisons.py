@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from throngmeter.functions.activity import latest_size, plausible_founding, relative_activity, sample_activity
-from throngmeter.functions.clock import SECOND_MS, utc_day
+from throngmeter.functions.clock import SECOND_MS, hour_bucket, utc_day
 from throngmeter.operators import totals
 from throngmeter.operators.joins import by_name, lookup, with_names
 from throngmeter.operators.ordered import group_size, rows_before, scan
@@ -125,10 +125,11 @@ def leader_correlation(samples: DataFrame, communities: DataFrame, k: int = 10,
     entry = F.struct(F.col("community_id").alias("leader_id"), F.col("active").alias("lead"))
     by_hour = materialize(leading.groupBy("hour").agg(F.collect_list(entry).alias("leads")))
 
+    hours = samples.select(hour_bucket("ts_ms").alias("hour"))
     varies = (F.min("active") < F.max("active")) & (F.min("lead") < F.max("lead"))
     pearson = F.try_divide(F.covar_pop("active", "lead"), F.stddev_pop("active") * F.stddev_pop("lead"))
     pairs = (
-        lookup(hourly_series(samples).dropna(), by_hour, ["hour"], "community_id")
+        lookup(hourly_series(samples).dropna(), by_hour, ["hour"], "community_id", keys_like=hours)
         .select("community_id", "active", F.inline("leads"))
         .where(F.col("community_id") != F.col("leader_id"))
         .groupBy("community_id", "leader_id")

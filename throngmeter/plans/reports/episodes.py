@@ -55,9 +55,10 @@ def quarantine_impact(samples: DataFrame, communities: DataFrame) -> DataFrame:
     Each onset sets three marks on its community's timeline, a week apart, and reads the running totals there.
     A week is the difference of two marks, so a flag that flaps adds three rows per onset and no more.
     """
-    switching = samples.groupBy("community_id").agg((F.min("quarantine") != F.max("quarantine")).alias("switches"))
+    flags = samples.groupBy("community_id").agg((F.min("quarantine") != F.max("quarantine")).alias("switches"))
+    switching = materialize(flags.where("switches").select("community_id"))
     history = samples.select("community_id", *TIME_ORDER, "subscribers", "accounts_active", "quarantine")
-    history = materialize(lookup(history, switching.where("switches").drop("switches"), ["community_id"], "sample_id"))
+    history = materialize(lookup(history, switching, ["community_id"], "sample_id"))
     flagged = scan(history, ["community_id"], TIME_ORDER, before=previous("quarantine"))
     marks = materialize(
         flagged.where(F.col("quarantine") & ~F.col("before"))

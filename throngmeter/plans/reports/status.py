@@ -74,20 +74,20 @@ def run_stale_communities(spark: SparkSession, folder: str) -> DataFrame:
     return stale_communities(*read_history(spark, folder))
 
 
-def run_collection_status(spark: SparkSession, folder: str, time_zone: str = "UTC") -> DataFrame:
+def run_collection_status(spark: SparkSession, folder: str, time_zone: str = "UTC", output: str | None = None) -> DataFrame:
     """Publish how many samples there are and which was stored last, as one JSON document."""
     status = collection_status(*read_history(spark, folder), time_zone)
-    return export_json(status, work_folder(spark, "status")).select("total_records", "last_check.*")
+    return export_json(status, output or work_folder(spark, "status")).select("total_records", "last_check.*")
 
 
-def run_export_json(spark: SparkSession, folder: str, time_zone: str = "UTC") -> DataFrame:
+def run_export_json(spark: SparkSession, folder: str, time_zone: str = "UTC", output: str | None = None) -> DataFrame:
     """Publish a JSON status document for every community."""
     documents = community_status(*read_history(spark, folder), time_zone)
-    published = export_json(documents, work_folder(spark, "community-status"))
+    published = export_json(documents, output or work_folder(spark, "community-status"))
     return published.select("name", "is_active", "total_records", "last_check.*")
 
 
-def run_settings_readout(spark: SparkSession, folder: str) -> DataFrame:
+def run_settings_readout(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the store's settings as one JSON object and list its entries."""
     document = pairs_to_map(read_table(spark, folder, "store_settings"))
-    return export_json(document, work_folder(spark, "settings")).select(F.explode("settings"))
+    return export_json(document, output or work_folder(spark, "settings")).select(F.explode("settings"))

@@ -26,9 +26,10 @@ def daily_leaderboard(samples: DataFrame, communities: DataFrame, k: int = 10) -
 
     place = F.struct((-F.col("active")).alias("key"), "name")
     eves = daily.join(board.select("name", F.date_sub("day", 1).alias("day")), ["name", "day"], "left_semi")
-    rivals = lookup(daily, eves.groupBy("day").agg(F.collect_list(place).alias("leaders")), ["day"], "name")
+    leaders = materialize(eves.groupBy("day").agg(F.collect_list(place).alias("leaders")))
     earlier = (
-        rivals.withColumn("leader", F.explode("leaders"))
+        lookup(daily, leaders, ["day"], "name")
+        .withColumn("leader", F.explode("leaders"))
         .where(place <= F.col("leader"))
         .groupBy(F.col("leader.name").alias("name"), F.date_add("day", 1).alias("day"))
         .agg(F.count("*").alias("previous_rank"))

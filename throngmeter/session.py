@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -14,6 +14,8 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A streaming job repeats more distinct stages per batch than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -27,8 +29,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.getOrCreate()
 
 
-def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """Apply ``action``, which runs Spark jobs, to a few ``items`` at once, and return the results in order."""
-    with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run a few independent Spark actions at once and return their results in order. All end before any error is raised."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
 
 from throngmeter import schemas
 from throngmeter.schemas import LONG, TEXT, schema
 from throngmeter.sources.literals import literal_rows
 
-# Without these a landed line is no response at all, and nothing can be recorded about it.
+# Without these a landed line is no response at all.
 _ENVELOPE = ["response_id", "name", "received_ms", "status"]
 
 
@@ -37,27 +37,36 @@ def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _stream(spark: SparkSession, path: str, rows: StructType, file_format: str, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.format(file_format).schema(rows).option("recursiveFileLookup", True)
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).load(path)
+def _landed(reader: DataFrameReader | DataStreamReader, path: str, file_format: str) -> DataFrame:
+    rows = reader.format(file_format).schema(schema(schemas.RESPONSES, damaged_line=TEXT))
+    rows = rows.options(recursiveFileLookup=True, columnNameOfCorruptRecord="damaged_line").load(path)
+    is_whole = F.least(F.isnull("damaged_line"), *map(F.isnotnull, _ENVELOPE))
+    text = F.coalesce("damaged_line", F.to_json(F.struct(*schemas.RESPONSES.names)))
+    return rows.withColumns({"response_id": F.when(is_whole, F.col("response_id")), "damaged_line": F.when(~is_whole, text)})
+
+
+def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
 
 
 def read_responses(spark: SparkSession, path: str, file_format: str = "json") -> DataFrame:
-    """The responses landed anywhere under ``path``, as JSON Lines or ``parquet``."""
-    reader = spark.read.format(file_format).schema(schemas.RESPONSES).option("recursiveFileLookup", True)
-    return reader.load(path).dropna(subset=_ENVELOPE)
+    """The responses landed anywhere under ``path``, as JSON Lines or ``parquet``.
+
+    A line that is no response, such as one cut short, has no ``response_id`` and its text in ``damaged_line``.
+    """
+    return _landed(spark.read, path, file_format)
 
 
 def stream_responses(
     spark: SparkSession, path: str, file_format: str = "json", files_per_batch: int | None = None
 ) -> DataFrame:
     """:func:`read_responses` as a stream, oldest files first."""
-    return _stream(spark, path, schemas.RESPONSES, file_format, files_per_batch).dropna(subset=_ENVELOPE)
+    return _landed(_stream_reader(spark, files_per_batch), path, file_format)
 
 
 def stream_samples(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files of samples under ``path`` as a stream. A store's ``samples`` folder can be followed so."""
-    return _stream(spark, path, schemas.SAMPLES, "parquet", files_per_batch)
+    return _stream_reader(spark, files_per_batch).schema(schemas.SAMPLES).parquet(path, recursiveFileLookup=True)
 
 
 def read_saved_responses(spark: SparkSession, folder: str) -> DataFrame:

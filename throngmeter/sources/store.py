@@ -20,6 +20,8 @@ HISTORY = schema(schemas.SAMPLES, day=DATE)
 DEACTIVATIONS = schema(community_id=LONG, response_id=LONG, deactivated_ms=LONG)
 DEAD_LETTERS = schema(schemas.RESPONSES, outcome=TEXT)
 LEDGER = schema(schemas.RESPONSES, schemas.READING, community_id=LONG, disposition=TEXT, day=DATE)
+DAMAGED_LINES = schema(damaged_line=TEXT)
+PEER_QUARANTINE = schema(schemas.PEER_SAMPLES, reason=TEXT)
 POLL_QUEUE = schema(position=LONG, id=LONG, name=TEXT, ts=LONG)
 DAILY_SUMMARIES = schema(schema(community_id=LONG, day=DATE, last_ts_ms=LONG), totals.TOTALS)
 
@@ -51,6 +53,8 @@ class Store:
         self.daily_summaries = Table(spark, f"{root}/daily_summaries", DAILY_SUMMARIES)
         self.ledger = Table(spark, f"{root}/ledger", LEDGER, by_day=True)
         self.dead_letters = Table(spark, f"{root}/dead_letters", DEAD_LETTERS)
+        self.damaged_lines = Table(spark, f"{root}/damaged_lines", DAMAGED_LINES)
+        self.peer_quarantine = Table(spark, f"{root}/peer_quarantine", PEER_QUARANTINE)
         self.poll_queue = Table(spark, f"{root}/poll_queue", POLL_QUEUE)
         self.setting_versions = Table(spark, f"{root}/store_settings", schemas.SETTINGS)
         self._dump_note = f"{root}/_adopted_dump"
@@ -64,6 +68,7 @@ class Store:
 
         The dump is only ever read, and must stay where it is.
         """
+        dump = files.absolute(self.spark, dump)
         if files.read_note(self.spark, self._dump_note) != dump:
             if self.exists():
                 raise ValueError(f"the store at {self.root} has content already and cannot adopt {dump}")
@@ -74,14 +79,13 @@ class Store:
 
     def standing(self) -> DataFrame:
         """The current registry with ``gone_at``, the id of the response that switched a community off, if any."""
-        gone = self.deactivations.read().groupBy("community_id").agg(F.min("response_id").alias("gone_at"))
-        return (
-            self._adopted("communities")
-            .unionByName(self.registry.read())
-            .join(gone.withColumn("is_gone", F.lit(True)), "community_id", "left")
-            .withColumn("is_active", F.col("is_active") & F.col("is_gone").isNull())
-            .drop("is_gone")
-        )
+        registered = self._adopted("communities").unionByName(self.registry.read())
+        if not (loads := self.deactivations.loads()):
+            return registered.withColumn("gone_at", F.lit(None).cast(LONG))
+        gone = self.deactivations.read(loads).groupBy("community_id")
+        gone = gone.agg(F.min("response_id").alias("gone_at"), F.lit(True).alias("is_gone"))
+        joined = registered.join(gone, "community_id", "left")
+        return joined.withColumn("is_active", F.col("is_active") & F.isnull("is_gone")).drop("is_gone")
 
     def communities(self) -> DataFrame:
         """The current registry."""

@@ -11,10 +11,11 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from throngmeter.sources import files
@@ -53,11 +54,11 @@ class Table:
         """The labels of the finished loads."""
         return {label_of(load) for load in self.loads()}
 
-    def append(self, rows: DataFrame, label: str | None = None) -> str | None:
+    def append(self, rows: DataFrame, label: str | None = None, gather_days: bool = True) -> str | None:
         """Add ``rows`` as a new load and return its folder name, or None if the table did not change.
 
-        A labelled load is written once, even if it is empty, and ignored when it comes again.
-        A load without a label is written whenever it has rows.
+        A labelled load is written once, even if it is empty, and ignored when it comes again. A load without a
+        label is written whenever it has rows. Rows that come from day folders need not ``gather_days`` again.
         """
         if label is not None and not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-' only: {label!r}")
@@ -65,17 +66,28 @@ class Table:
         if label in map(label_of, loads):
             return None
 
-        draft = files.OwnFolder(self.spark, self.path, "_draft")
-        try:
-            written = f"{draft.path}/rows"
-            self._write(rows, written)
-            if label is None and self._reader().load(written).isEmpty():
+        if missing := set(self.schema.names) - set(rows.columns):
+            raise ValueError(f"rows for {self.path} lack the columns {', '.join(sorted(missing))}")
+        rows = rows.to(self.schema)
+        if self.by_day and gather_days:
+            # Rebalancing gives few files per day, yet spreads a very large day over many tasks.
+            rows = rows.hint("rebalance", "day")
+        with self._draft() as draft:
+            self._writer(rows).partitionBy(["day"] if self.by_day else []).save(draft)
+            if label is None and self._reader().load(draft).isEmpty():
                 return None
-            load = f"load={number_of(loads[-1]) + 1 if loads else 1:09d}-{label or 'rows'}"
-            files.publish(self.spark, written, f"{self.path}/{load}")
-            return load
-        finally:
-            draft.discard()
+            return self._publish(draft, loads, label)
+
+    def create(self) -> None:
+        """Give a new table a first load without rows, from which any engine can learn its schema."""
+        if not self.loads():
+            with self._draft() as draft:
+                blank = no_rows(self.spark, self.schema)
+                if self.by_day:
+                    self._writer(blank.drop("day")).save(f"{draft}/day=1970-01-01")
+                else:
+                    self._writer(blank).save(draft)
+                self._publish(draft, [], "blank")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, even none, the table's :meth:`latest` version."""
@@ -86,7 +98,7 @@ class Table:
         paths = [f"{self.path}/{folder}" for folder in (self.loads() if folders is None else folders)]
         if not paths:
             return no_rows(self.spark, self.schema)
-        return self._reader().option("basePath", self.path).load(paths).select(*self.schema.names)
+        return self._reader().option("basePath", self.path).load(paths).to(self.schema)
 
     def labelled(self, label: str) -> DataFrame:
         """The rows of the load with this label."""
@@ -96,17 +108,26 @@ class Table:
         """The newest load alone, for a table in which each load is a whole version."""
         return self.read(self.loads()[-1:])
 
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self.file_format).schema(self.schema)
 
-    def _write(self, rows: DataFrame, path: str) -> None:
-        rows = rows.select(*self.schema.names).to(self.schema)
-        if self.by_day:
-            # Rebalancing gives few files per day, yet spreads a very large day over many tasks.
-            writer = rows.hint("rebalance", "day").write.partitionBy("day")
-        else:
-            writer = rows.write
-        writer.format(self.file_format).option("ignoreNullFields", False).save(path)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.format(self.file_format).option("ignoreNullFields", False)
+
+    @contextmanager
+    def _draft(self) -> Iterator[str]:
+        """A hidden place to write a load. Whatever is not published from it is discarded."""
+        folder = files.OwnFolder(self.spark, self.path, "_draft")
+        try:
+            yield f"{folder.path}/rows"
+        finally:
+            folder.discard()
+
+    def _publish(self, draft: str, loads: list[str], label: str | None) -> str:
+        number = number_of(loads[-1]) + 1 if loads else 1
+        load = f"load={number:09d}-{label or uuid.uuid4().hex[:8]}"
+        files.publish(self.spark, draft, f"{self.path}/{load}")
+        return load
 
 
 def save(rows: DataFrame, path: str, by_day: bool = False) -> DataFrame:

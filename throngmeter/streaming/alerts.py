@@ -8,8 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from throngmeter.functions.clock import DAY_MS, floor_div
 from throngmeter.operators.joins import lookup
-from throngmeter.operators.ordered import trailing_mean
-from throngmeter.operators.ranking import top_per_group
+from throngmeter.operators.ordered import group_size, rows_before, scan, trailing_mean
 from throngmeter.plans.reports.episodes import SURGE_FACTOR
 from throngmeter.schemas import DOUBLE, LONG, TEXT, schema
 from throngmeter.sources.scratch import materialize
@@ -97,14 +96,16 @@ class SurgeAlerts:
     def apply(self, samples: DataFrame, label: str) -> None:
         """Append one batch's alerts, and only then move the state on, so that a replay finds the state it needs."""
         arriving = samples.where(F.col("accounts_active") >= 0).select(*RECENT_READINGS.names)
-        readings = arriving.unionByName(self.recent.latest())
-        # Readings from the state have less than a full history before them, so they never alert again.
-        rated = trailing_mean(readings, ["community_id"], ["sample_id"], "accounts_active", self.history, "baseline")
+        readings = arriving.withColumn("is_new", F.lit(True)).unionByName(self.recent.latest(), allowMissingColumns=True)
+        numbered = scan(readings, ["community_id"], ["sample_id"], position=rows_before(), readings=group_size())
+        rated = trailing_mean(numbered, ["community_id"], "accounts_active", self.history, "baseline")
         baseline = F.col("baseline")
-        surges = materialize(rated.where((baseline > 0) & (F.col("accounts_active") >= self.factor * baseline)))
+        surges = F.col("is_new") & (baseline > 0) & (F.col("accounts_active") >= self.factor * baseline)
+        is_recent = F.col("position") >= F.col("readings") - self.history
+        kept = materialize(rated.where(surges | is_recent))
         names = self.communities.select("community_id", "name")
-        self.alerts.append(lookup(surges, names, ["community_id"], "sample_id"), label)
-        self.recent.append(top_per_group(readings, ["community_id"], self.history, [-F.col("sample_id")]), label)
+        self.alerts.append(lookup(kept.where(surges), names, ["community_id"], "sample_id"), label)
+        self.recent.append(kept.where(is_recent), label)
 
     def read(self) -> DataFrame:
         """All alerts so far."""

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from throngmeter.functions.clock import utc_day
-from throngmeter.operators.joins import already_held
+from throngmeter.operators.arrivals import Arrivals
 from throngmeter.plans.collector.ingest import ingest
 from throngmeter.plans.collector.responses import OK, OUTCOMES, with_outcome
 from throngmeter.schemas import DATE, LONG, TEXT, schema
 from throngmeter.sources.merged import MergedTable
-from throngmeter.sources.scratch import materialize
 from throngmeter.sources.store import Store
 from throngmeter.sources.tables import Table
 from throngmeter.streaming.batches import BATCHES_PER_FOLD, for_each_batch
@@ -52,9 +51,9 @@ class ErrorRates:
     def apply(self, responses: DataFrame, label: str) -> None:
         """Count one batch."""
         outcomes = with_outcome(responses).withColumn("day", utc_day("received_ms"))
-        arriving = materialize(outcomes.select(*COUNTED_RESPONSES.names).distinct())
-        repeats = already_held(arriving, self.counted.read(), "response_id")
-        self.counted.append(arriving.join(repeats, "response_id", "left_anti"), label)
+        arrivals = Arrivals(outcomes.select(*COUNTED_RESPONSES.names).dropna().distinct(), "response_id")
+        repeats = arrivals.held_in(self.counted.read())
+        self.counted.append(arrivals.rows.join(repeats, "response_id", "left_anti"), label)
 
         window = F.window(F.timestamp_millis("received_ms"), "10 minutes", "5 minutes")
         counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES]
