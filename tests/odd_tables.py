@@ -50,6 +50,7 @@ BAD_BODIES = [
 MISSING_BODIES = ['{"error":404}', '{"error": 404.0}', '{"error":"404","data":{}}']
 JSON_VALUES = ["5", "0", "1", "-3", "17.9", "-0.5", "2e3", '"42"', '"-7"', '"4.5"', '""', "true", "false", "null"]
 JSON_VALUES += ["9223372036854775807", "9223372036854775808", "1e30", '"true"', '"1"', "[1]", '{"subscribers":1}']
+SETTINGS = [(1, "version", "0.0.1"), (2, "build", "1"), (4, "a.b", ""), (5, "A.b", ' \u00f6 "q"\n'), (9, "", None)]
 PEER_TEXTS = [None, "", "n/a", "12,480", "17.5", " 3", "3\n", "+3", "-0", "-4", "007", "true", "9" * 22, "\u0663"]
 
 
@@ -58,13 +59,14 @@ def build(seed: int) -> dict[str, list[tuple]]:
     chance = random.Random(seed)
     communities = [(2 * place + 1, name, place % 5 != 4) for place, name in enumerate(NAMES)]
     samples = _samples(chance, [row[0] for row in communities])
-    peers = [(50 - place, name, int(place % 4 != 3)) for place, name in enumerate([*NAMES[:9], "new one", "new two", "late"])]
+    peer_names = [*NAMES[:9], "new one", "new two", "late"]
+    peers = [(50 - place, name, int(place % 4 != 3)) for place, name in enumerate(peer_names)]
     tables = {
         "communities": communities,
         "samples": samples,
         "responses": _responses(chance, first_id=samples[-8][0]),
         "watchlist": _watchlist(chance),
-        "store_settings": [(1, "version", "0.0.1"), (2, "build", "1"), (4, "a.b", ""), (5, "A.b", ' \u00f6 "q"\n'), (9, "", None)],
+        "store_settings": SETTINGS,
         "saved_responses": _saved_responses(),
         "peer_communities": peers,
         "peer_samples": _peer_samples(chance, samples, [row[0] for row in peers]),
@@ -109,8 +111,8 @@ def _responses(chance: random.Random, first_id: int) -> list[tuple]:
     for place in range(700):
         name = NAMES[0] if place % 3 == 0 else chance.choice(names)
         time += chance.choice([0, 1, 500] if 100 < place < 260 else [0, 1000, MINUTE - 1, MINUTE, 2 * MINUTE])
-        status, content_type, body = 200, chance.choice(["application/json"] * 4 + [None, "TEXT/HTML"]), _good_body(chance)
-        luck = chance.random()
+        status, content_type = 200, chance.choice(["application/json"] * 4 + [None, "TEXT/HTML"])
+        body, luck = _good_body(chance), chance.random()
         if luck < 0.12:
             status, content_type = chance.choice([(500, None), (503, "application/json"), (200, "text/html")])
             body = chance.choice([body, *MISSING_BODIES])
@@ -126,16 +128,17 @@ def _responses(chance: random.Random, first_id: int) -> list[tuple]:
 def _watchlist(chance: random.Random) -> list[tuple]:
     padding = ["", "", " ", "\t", "\u00a0", "\u3000", "\ufeff", "\u2028", "\v"]
     lines = [*NAMES[:15], "newcomer", "Newcomer", "two  words", "tail#", "\u200bzero width", "", "# note", "#hidden"]
-    chosen = chance.choices(lines, k=90)
-    return [(3 * place + 2, chance.choice(padding) + line + chance.choice(padding)) for place, line in enumerate(chosen)]
+    padded = [chance.choice(padding) + line + chance.choice(padding) for line in chance.choices(lines, k=90)]
+    return [(3 * place + 2, line) for place, line in enumerate(padded)]
 
 
 def _saved_responses() -> list[tuple]:
     request = {"path": "/r/a/about/about", "headers": {"Authorization": "bearer MADE-UP-TOKEN"}}
     documents = [
-        {"request": request, "status": 200, "headers": {"content-type": "text/plain"}, "content": ' "cut\n', "error": {}},
+        {"request": request, "status": 200, "headers": {"content-type": "a/b"}, "content": ' "cut\n', "error": {}},
         {"request": request, "status": 403, "headers": {}, "content": {"error": 403}},
-        {"request": {"path": "/r//about"}, "status": "200", "headers": {"content-type": 5}, "content": "", "error": None},
+        {"request": {"path": "/r//about"}, "status": "200", "headers": {"content-type": 5}},
+        {"request": {}, "content": "", "error": None},
         {"request": {"path": "/r/about"}, "status": 2**40, "headers": {"Content-Type": "a"}},
         {"request": None, "status": 200.5},
         {"error": "login_refused", "status": 401, "content": "no"},

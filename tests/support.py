@@ -70,7 +70,7 @@ def physical_plan(rows: DataFrame) -> str:
 
 @contextmanager
 def failing_writes(table: str) -> Iterator[None]:
-    """Let the block crash, as it must, at the moment when it would publish a load of the table with this folder name."""
+    """Make the block crash where it would publish a load of the table with this folder name, and expect that."""
     publish = files.publish
 
     def crash(spark: SparkSession, source: str, target: str) -> None:

@@ -114,7 +114,8 @@ def test_a_restart_upgrades_the_settings_and_queues_the_stalest_first(store, wat
 
 @pytest.mark.parametrize("crash_at", ["ledger", "samples", "dead_letters", "deactivations"])
 def test_an_ingest_that_crashed_is_completed_without_doubling(spark, store, tmp_path, crash_at):
-    landed = answers(spark, (10, "beta", GOOD), (11, "alpha", GOOD), (12, "alpha", "?"), (13, "alpha", GONE), (14, "alpha", GOOD))
+    of_alpha = [(11, "alpha", GOOD), (12, "alpha", "?"), (13, "alpha", GONE), (14, "alpha", GOOD)]
+    landed = answers(spark, (10, "beta", GOOD), *of_alpha)
     with failing_writes(crash_at):
         ingest(store, landed)
     ingest(store, landed)
@@ -129,9 +130,11 @@ def test_ingesting_in_parts_with_copies_equals_ingesting_at_once(large_spark, tm
     for part in (rows[:400], rows[300:] + rows[:20]):
         ingest(store, frame(large_spark, part, schemas.RESPONSES))
     new = f"FROM ({sql.routed()}) WHERE disposition = 'stored' AND response_id NOT IN (SELECT sample_id FROM samples)"
-    assert_matches_sql(store.samples().drop("day"), odd_dump, f"FROM samples UNION ALL SELECT {sql.SAMPLE_COLUMNS} {new}")
+    history = f"FROM samples UNION ALL SELECT {sql.SAMPLE_COLUMNS} {new}"
+    registry = f"SELECT community_id, name, is_active FROM ({sql.DEACTIVATE_MISSING})"
+    assert_matches_sql(store.samples().drop("day"), odd_dump, history)
     assert_matches_sql(store.dead_letters.read(), odd_dump, sql.DEAD_LETTERS)
-    assert_matches_sql(store.communities(), odd_dump, f"SELECT community_id, name, is_active FROM ({sql.DEACTIVATE_MISSING})")
+    assert_matches_sql(store.communities(), odd_dump, registry)
 
     before = stored_files(tmp_path)
     assert ingest(store, frame(large_spark, rows, schemas.RESPONSES)).collect() == []
@@ -174,7 +177,11 @@ def test_the_cycle_publishes_and_can_be_repeated(spark, store, watchlist, tmp_pa
 
 @pytest.mark.parametrize(
     ("change", "complaint"),
-    [({"landing": ""}, "missing settings: landing"), ({"stor": "x"}, "unknown settings"), ({"time_zone": "Moon"}, "zone")],
+    [
+        ({"landing": ""}, "missing settings: landing"),
+        ({"stor": "x"}, "unknown settings: stor"),
+        ({"time_zone": "Moon"}, "unknown time zone"),
+    ],
 )
 def test_the_collector_refuses_bad_settings(change, complaint):
     with pytest.raises(ValueError, match=complaint):

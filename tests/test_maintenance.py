@@ -79,12 +79,12 @@ def test_saved_answers_lose_their_token_even_where_the_body_quotes_it(spark):
     token = "MADE-UP-FOR-THE-TEST"  # not a real credential
     request = {"path": "/r/alpha/about", "headers": {"Authorization": f"bearer {token}"}}
     text = json.dumps({"request": request, "status": 400, "content": f"bad token {token}!", "error": {}})
-    parsed = parse_saved_responses(frame(spark, [("data/1.txt", text), ("data/2.txt", text[:-3])], schemas.SAVED_RESPONSES))
+    saved = frame(spark, [("data/1.txt", text), ("data/2.txt", text[:-3])], schemas.SAVED_RESPONSES)
     expected = [
         ("data/1.txt", 1, "parse_error", "alpha", 400, None, "bad token [redacted]!"),
         ("data/2.txt", 2, "unreadable", None, None, None, None),
     ]
-    assert_rows(parsed, expected)
+    assert_rows(parse_saved_responses(saved), expected)
 
 
 def test_summaries_do_not_depend_on_loads_repeats_or_crashes(spark, tmp_path, odd_dump):
@@ -143,11 +143,12 @@ def test_the_audit_quarantines_each_violating_sample_once(spark, tmp_path):
 
 def test_a_sqlite_store_moves_over_with_its_ids(spark, tmp_path):
     path = str(tmp_path / "old store.sqlite3")
+    fields = ", ".join(schemas.READING.names)
     odd_rows = [(11, 1, 7, "n/a", 17.5), (40, None, 7, 1, 1)]
     with closing(sqlite3.connect(path)) as database, database:
         database.execute("CREATE TABLE subs (id INTEGER PRIMARY KEY, name, is_active)")
         database.execute("CREATE TABLE settings (id INTEGER PRIMARY KEY, key, value)")
-        database.execute(f"CREATE TABLE sub_info (id INTEGER PRIMARY KEY, sub_id, timestamp, {','.join(schemas.READING.names)})")
+        database.execute(f"CREATE TABLE sub_info (id INTEGER PRIMARY KEY, sub_id, timestamp, {fields})")
         database.executemany("INSERT INTO subs VALUES (?, ?, ?)", COMMUNITIES)
         database.execute("INSERT INTO settings VALUES (1, 'build', 1)")
         database.executemany("INSERT INTO sub_info VALUES (?, ?, ?, ?, ?, 1, NULL, 0, NULL)", SAMPLES + odd_rows)
@@ -157,14 +158,16 @@ def test_a_sqlite_store_moves_over_with_its_ids(spark, tmp_path):
     import_sqlite_store(path, store)
     assert_rows(store.communities(), COMMUNITIES)
     assert_rows(store.settings(), [(1, "build", "1")])
-    assert_rows(store.samples().drop("day"), [(*row, True, None, False, None) for row in [*SAMPLES, (11, 1, 7, None, None)]])
+    typed = [*SAMPLES, (11, 1, 7, None, None)]
+    assert_rows(store.samples().drop("day"), [(*row, True, None, False, None) for row in typed])
     assert_rows(store.peer_quarantine.read().select("row_id"), [(40,)])
 
 
 def test_a_consolidated_store_carries_on_where_the_old_one_was(spark, store, tmp_path):
     later = SAMPLES[0][2] + 20 * DAY_MS
     bodies = ['{"data":{"subscribers":7}}', "?", '{"error":404}']
-    landed = frame(spark, [(key, "beta", later, 200, None, body) for key, body in enumerate(bodies, 20)], schemas.RESPONSES)
+    rows = [(key, "beta", later, 200, None, body) for key, body in enumerate(bodies, 20)]
+    landed = frame(spark, rows, schemas.RESPONSES)
     ingest(store, landed)
     downsample(store)
 

@@ -51,8 +51,8 @@ def folder(request, odd_dump) -> str:
 
 
 def test_sketched_percentiles_are_within_half_a_point_of_rank(spark, folder):
-    sound = f"SELECT {DAY}::VARCHAR AS day, {SAMPLE_ACTIVE} AS active FROM samples WHERE accounts_active >= 0 AND subscribers > 0"
-    truth = run_sql(folder, sound).df()
+    sound = "samples WHERE accounts_active >= 0 AND subscribers > 0"
+    truth = run_sql(folder, f"SELECT {DAY}::VARCHAR AS day, {SAMPLE_ACTIVE} AS active FROM {sound}").df()
     estimates = sketches.run_approx_activity_quantiles(spark, folder).collect()
     assert len(estimates) == 6 * (truth.day.nunique() + 1)
     for period, percentile, sample_count, active in estimates:
@@ -153,10 +153,11 @@ def test_the_site_index_equals_least_squares_in_each_group_of_hours(spark):
     hours = sorted(set(table.hour))
     effects = pd.Series(np.linalg.lstsq(design, np.log(list(cells.values())), rcond=None)[0][: len(hours)], hours)
     effects -= effects.groupby(effects.index // 20).transform("mean")
+    expected = [(3600 * hour, int((table.hour == hour).sum()), 100 * math.exp(effects[hour])) for hour in hours]
 
     fit = site_index.site_activity_index(*history)
     assert fit.converged
-    assert_rows(fit.index, [(3600 * hour, int((table.hour == hour).sum()), 100 * math.exp(effects[hour])) for hour in hours])
+    assert_rows(fit.index, expected)
     assert site_index.site_activity_index(*history, max_steps=1).report().first()[:2] == (False, 1)
 
 
@@ -181,11 +182,10 @@ def test_the_forecast_beats_the_plain_mean_on_held_out_days(spark, tmp_path):
 def test_the_forecast_learns_the_rhythm_from_the_past_alone(spark):
     chance = random.Random(5)
     past = [(1, hour * HOUR_MS, 1, int(natural_audience(chance, 500, 20, hour))) for hour in range(240)]
-    odd = [(1, 0, 1, None), (1, 0, 1, -5), (2, 0, 1, 5), *((3, day * DAY_MS - 3000 * DAY_MS, 1, 0) for day in range(30))]
-    forecasts = [
-        forecast.forecast(forecast.fit_forecast(history_of(spark, past + odd + future)[0], 240 * HOUR_MS), 240 * 3600, 24)
-        for future in ([], [(1, 240 * HOUR_MS, 1, 10**9)])
-    ]
+    odd = [(1, 0, 1, None), (1, 0, 1, -5), (2, 0, 1, 5), *((3, (day - 3000) * DAY_MS, 1, 0) for day in range(30))]
+    histories = [history_of(spark, past + odd + future)[0] for future in ([], [(1, 240 * HOUR_MS, 1, 10**9)])]
+    models = [forecast.fit_forecast(samples, 240 * HOUR_MS) for samples in histories]
+    forecasts = [forecast.forecast(model, 240 * 3600, 24) for model in models]
     rows = forecasts[0].collect()
     assert_rows(forecasts[1], rows)
     assert {row.predicted for row in rows if row.community_id != 1} == {0.0} and len(rows) == 48
@@ -195,7 +195,8 @@ def test_the_forecast_learns_the_rhythm_from_the_past_alone(spark):
 def test_imputed_counts_beat_the_plain_mean_and_fill_only_gaps(spark, tmp_path):
     folder = shared_tables("sf0.01")
     rows = counts.run_impute_active_counts(spark, folder, str(tmp_path)).toPandas()
-    eligible = "SELECT sample_id FROM samples QUALIFY count(*) FILTER (accounts_active >= 0) OVER (PARTITION BY community_id) >= 10"
+    known_counts = "count(*) FILTER (accounts_active >= 0) OVER (PARTITION BY community_id)"
+    eligible = f"SELECT sample_id FROM samples QUALIFY {known_counts} >= 10"
     assert sorted(rows.sample_id) == sorted(run_sql(folder, eligible).df().sample_id)
     assert np.isfinite(rows.estimate).all() and (rows.estimate >= 0).all()
     assert (rows.is_missing == ~(rows.accounts_active >= 0)).all()
@@ -257,12 +258,14 @@ def test_planted_oddities_lead_the_unusual_communities(spark):
 def test_risk_is_learned_from_the_history_and_the_saved_model_scores(spark, tmp_path):
     folder = shared_tables("sf0.1")
     scores = risk.run_deactivation_risk(spark, folder, str(tmp_path)).toPandas()
-    assert sorted(scores.name) == sorted(run_sql(folder, f"SELECT DISTINCT name FROM {NAMED} WHERE is_active").df().name)
+    candidates = run_sql(folder, f"SELECT DISTINCT name FROM {NAMED} WHERE is_active").df()
+    assert sorted(scores.name) == sorted(candidates.name)
     assert scores.risk.between(0, 1).all() and area_under_curve(scores) >= 0.7
     (evaluation,) = json_documents(tmp_path / "evaluation")
     assert evaluation["held_out_auc"] == pytest.approx(area_under_curve(scores))
     model = LogisticRegressionModel.load(str(tmp_path / "model"))
-    rescored = risk.with_risk(model, risk.risk_features(read_table(spark, folder, "samples"))).select("community_id", "risk")
+    features = risk.risk_features(read_table(spark, folder, "samples"))
+    rescored = risk.with_risk(model, features).select("community_id", "risk")
     assert scores.merge(rescored.toPandas(), on="community_id")[["risk_x", "risk_y"]].corr().iloc[0, 1] > 0.95
 
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, frame, physical_plan
 from throngmeter.operators import ordered
 from throngmeter.operators.clustering import k_means
 from throngmeter.operators.joins import lookup
@@ -91,6 +91,17 @@ def test_scan_spreads_a_dominant_group_over_many_tasks(wide_spark):
     assert largest_task_share(ordered.scan(rows, ["key"], ["time", "id"], before=ordered.previous("value"))) < 0.1
 
 
+def test_the_plan_of_a_scan_stays_small_with_a_clusters_worth_of_slices(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    rows = session.range(60_000).withColumns({"time": F.col("id") % 7, "flag": F.col("id") % 2 == 0})
+    scanned = ordered.scan(rows, [], ["time", "flag", "id"], position=ordered.rows_before())
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    assert physical_plan(scanned).count("<= _place") < 100
+    expected = enumerate(sorted(range(60_000), key=lambda key: (key % 7, key % 2 == 0, key)))
+    assert_rows(scanned.select("position", "id"), expected)
+
+
 def test_trailing_mean_reaches_across_blocks(spark):
     rows = [row for row in skewed_rows() if row[3] is not None]
     expected = [

@@ -109,8 +109,8 @@ def test_smoothing_follows_its_recurrence_over_years(spark, history):
 
 
 def test_the_leaderboard_knows_ranks_beyond_its_own_length(spark, history):
-    accounts = {0: {1: 9, 2: 5, 3: 1}, 1: {1: 1, 2: 5, 3: 9}, 2: {3: 9}, 4: {3: 9}}
-    rows = [(10 * day + key, key, day * 86_400_000, 100, count) for day in accounts for key, count in accounts[day].items()]
+    days = {0: {1: 9, 2: 5, 3: 1}, 1: {1: 1, 2: 5, 3: 9}, 2: {3: 9}, 4: {3: 9}}
+    rows = [(10 * day + key, key, day * 86_400_000, 100, count) for day in days for key, count in days[day].items()]
     board = trends.daily_leaderboard(frame(spark, rows, schemas.SAMPLES), history[1], k=1).orderBy("day")
     expected = [("alpha", None, 1), ("dot.com", 3, 1), ("dot.com", 1, 2), ("dot.com", None, 1)]
     assert_rows(board.select("name", "previous_rank", "streak_days"), expected, ordered=True)

@@ -1,4 +1,4 @@
-"""Lets a function take a column or its name, as Spark's own functions do."""
+"""Small helpers for building column expressions."""
 
 from __future__ import annotations
 
@@ -9,3 +9,12 @@ from pyspark.sql import functions as F
 def as_column(value: Column | str) -> Column:
     """``value`` itself, or the column that it names."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def computed_once(value: Column) -> Column:
+    """``value``, as a column that the optimizer will not copy into the expressions that use it.
+
+    Catalyst substitutes a projected expression into filters and join keys. That repeats a costly one, and makes a
+    chain of them grow exponentially. It leaves the output of a generator alone.
+    """
+    return F.explode(F.array(value))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from throngmeter.functions.columns import as_column
+from throngmeter.functions.columns import as_column, computed_once
 from throngmeter.functions.text import parse_integer
 
 
@@ -25,8 +25,7 @@ def with_json(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
     checksum = F.xxhash64(text)
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
     parsed = F.struct(pair.alias("pair"), checksum.alias("checksum"))
-    # Catalyst copies a projected expression into each filter that uses it, but never a generated one.
-    return rows.withColumn(name, F.explode(F.array(parsed)))
+    return rows.withColumn(name, computed_once(parsed))
 
 
 def json_type(value: Column) -> Column:
@@ -49,17 +48,22 @@ class Json:
     """
 
     column: str
-    path: str = "$[0]"
+    path: tuple[str, ...] = ()
 
     def __getitem__(self, member: str) -> Json:
-        return Json(self.column, f"{self.path}['{member}']")
+        return Json(self.column, (*self.path, member))
 
     def _cast(self, sql_type: str) -> Column:
-        return F.try_variant_get(f"{self.column}.pair", self.path, sql_type)
+        pair, parent = f"{self.column}.pair", "$[0]" + "".join(f"['{member}']" for member in self.path[:-1])
+        if not self.path:
+            return F.try_variant_get(pair, parent, sql_type)
+        # The member is read as a field of its parent, because a path that ends nowhere costs Spark an exception.
+        return F.try_variant_get(pair, parent, f"struct<`{self.path[-1]}`: {sql_type}>")[self.path[-1]]
 
     def is_valid(self) -> Column:
         """Whether the whole text was exactly one strict JSON value. Never null."""
-        return Json(self.column, "$[1]")._cast("bigint").eqNullSafe(F.col(f"{self.column}.checksum"))
+        parsed = F.col(self.column)
+        return F.try_variant_get(parsed.pair, "$[1]", "bigint").eqNullSafe(parsed.checksum)
 
     def is_present(self) -> Column:
         """Whether the member is there, even as ``null``. Never null."""

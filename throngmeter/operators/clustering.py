@@ -24,7 +24,9 @@ MAX_PASSES = 100
 SETTLED_SHARE = 0.002
 
 
-def _probe_start(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> tuple[float, np.ndarray]:
+def _probe_start(
+    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
+) -> tuple[float, np.ndarray]:
     """The cost and the centres of one k-means++ run on distinct, weighted points."""
 
     def squares(centres: np.ndarray) -> np.ndarray:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from throngmeter.operators import skew
+from throngmeter.operators.sizes import is_small
 from throngmeter.schemas import INT, LONG, schema
 from throngmeter.sources.literals import literal_rows
 
@@ -25,15 +26,6 @@ def by_name(aggregated: DataFrame, communities: DataFrame) -> DataFrame:
     return with_names(aggregated, communities).select("name", *aggregated.drop("community_id").columns)
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
-
-    The estimate is true for files and errs on the large side for anything computed from them.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,

@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from throngmeter.functions.clock import floor_div
-from throngmeter.functions.columns import as_column
+from throngmeter.functions.columns import as_column, computed_once
 from throngmeter.operators import skew
+from throngmeter.schemas import LONG, schema
+from throngmeter.sources.literals import json_rows
 
 # A block of a sliding window is this many times as long as the window, so that few rows are needed twice.
 _BLOCK_LENGTHS = 64
@@ -114,7 +116,7 @@ class OrderedGroups:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
         self._keys = list(keys)
         self._order = list(order)
-        self._place = skew.place(keys, order)
+        self._place = skew.place(order)
         self._place_type = rows.select(self._place).schema[0].dataType
         self._cuts = skew.find_cuts(rows, keys, order)
 
@@ -130,12 +132,13 @@ class OrderedGroups:
         sliced = self._with_slice(valued)
         slice_keys = [*self._keys, "_slice"]
         inside = Window.partitionBy(*slice_keys).orderBy(*self._order)
-        across = Window.partitionBy(*self._keys).orderBy("_slice")
+        across = Window.partitionBy(*self._keys, "_group").orderBy("_slice")
 
+        summaries = [measure.summarise(F.col(name), F.col("_place")).alias(name) for name, measure in measures.items()]
         carried = (
             sliced.where("_is_large")
             .groupBy(*slice_keys)
-            .agg(*(measure.summarise(F.col(name), self._place).alias(name) for name, measure in measures.items()))
+            .agg(F.min("_group").alias("_group"), *summaries)
             .select(*slice_keys, *(measure.over(name, across).alias(f"_{name}") for name, measure in measures.items()))
         )
         return (
@@ -147,17 +150,26 @@ class OrderedGroups:
             )
         )
 
+    def _with_cuts(self, rows: DataFrame) -> DataFrame:
+        """Add ``_cuts`` to the rows of large groups: as a constant if there is one such group, else by a join."""
+        arrays = {group: f"[{','.join(places)}]" for group, places in self._cuts.items()}
+        array_type = ArrayType(self._place_type)
+        if len(arrays) == 1:
+            ((group, array),) = arrays.items()
+            cuts = F.when(F.col("_group") == group, F.from_json(F.lit(array), array_type))
+            return rows.withColumn("_cuts", computed_once(cuts))
+        listing = ",".join(f'{{"_group":{group},"_cuts":{array}}}' for group, array in arrays.items())
+        table = json_rows(rows.sparkSession, f"[{listing}]", schema(_group=LONG, _cuts=array_type))
+        return rows.join(F.broadcast(table), "_group", "left")
+
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``: 0 in a small group, and in a large one the number of cuts at or before the row."""
-        places = [place for places in self._cuts.values() for place in places]
-        cuts = F.from_json(F.lit(f"[{','.join(places)}]"), ArrayType(self._place_type))
-        large_groups = ", ".join(f"{group}L" for group in self._cuts)
-        rows = rows.withColumns({"_group": skew.group_hash(self._keys), "_slice": F.lit(0)})
-        rows = rows.withColumn("_is_large", F.expr(f"_group IN ({large_groups})"))
-        # A binary search with one projection per step, which keeps it inside generated code.
-        for bit in reversed(range(len(places).bit_length())):
-            is_past = F.col("_is_large") & (F.get(cuts, F.col("_slice") + (2**bit - 1)) <= self._place)
-            rows = rows.withColumn("_slice", F.col("_slice") + F.when(is_past, 2**bit).otherwise(0))
+        """Add ``_slice``, the number of its group's cuts that lie at or before each row."""
+        rows = rows.withColumns({"_group": skew.group_hash(self._keys), "_place": self._place, "_slice": F.lit(0)})
+        rows = self._with_cuts(rows).withColumn("_is_large", F.isnotnull("_cuts"))
+        # A binary search, unrolled so that it runs in generated code, which reads the cuts where they lie.
+        for bit in reversed(range(max(map(len, self._cuts.values())).bit_length())):
+            step = F.expr(f"_slice + if(get(_cuts, _slice + {2**bit - 1}) <= _place, {2**bit}, 0)")
+            rows = rows.withColumn("_slice", computed_once(step))
         return rows
 
 

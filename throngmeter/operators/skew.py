@@ -25,10 +25,9 @@ def group_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
 
 
-def place(keys: Sequence[str], order: Sequence[Column | str]) -> Column:
-    """A struct that sorts rows by group and then by ``order``."""
-    parts = [as_column(part).alias(f"order_{index}") for index, part in enumerate(order)]
-    return F.struct(group_hash(keys).alias("group"), *parts)
+def place(order: Sequence[Column | str]) -> Column:
+    """A struct that sorts as ``order`` does."""
+    return F.struct(*(as_column(part).alias(f"order_{index}") for index, part in enumerate(order)))
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = ()) -> dict[int, list[str]]:
@@ -44,11 +43,11 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
     slices = min(MAX_SLICES, max(SLICES_PER_PARTITION * partitions, total // PREFERRED_SLICE_ROWS))
     wanted = slices * PROBES_PER_SLICE
     probe = (
-        rows.select(place(keys, order).alias("place"))
-        .sample(min(1.0, wanted / total), seed=0)
-        .orderBy("place")
+        rows.sample(min(1.0, wanted / total), seed=0)
+        .select(group_hash(keys).alias("group"), place(order).alias("place"))
+        .orderBy("group", "place")
         .limit(2 * wanted)
-        .select("place.group", F.to_json("place").alias("place"))
+        .select("group", F.to_json("place").alias("place"))
         .collect()
     )
     step = max(1, math.ceil(len(probe) / slices))

@@ -1,6 +1,6 @@
 """What a single response means: its outcome and the reading that it carries.
 
-Bodies are parsed where they are read and dropped before any shuffle.
+The bodies of a large archive are parsed where they are read, and dropped before any shuffle.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from throngmeter.functions.strict_json import Json, with_json
 from throngmeter.operators.joins import lookup
+from throngmeter.operators.sizes import keep_cores_busy
 from throngmeter.schemas import BOOLEAN, READING
 from throngmeter.sources.inputs import read_table
 
@@ -48,7 +49,8 @@ def with_outcome(responses: DataFrame) -> DataFrame:
         .when(~DATA.has_value(), MISSING_DATA)
         .otherwise(OK)
     )
-    return with_json(responses, F.when(~failing, F.col("body")), PAYLOAD.column).withColumn("outcome", outcome)
+    parsed = with_json(keep_cores_busy(responses), F.when(~failing, F.col("body")), PAYLOAD.column)
+    return parsed.withColumn("outcome", outcome)
 
 
 def reading() -> list[Column]:

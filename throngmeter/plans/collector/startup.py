@@ -55,7 +55,8 @@ def refresh_poll_queue(store: Store) -> DataFrame:
 
     The queue is labelled with the state of the tables it comes from, and rewritten only when they have changed.
     """
-    label = "after-" + ".".join(str(len(table.loads())) for table in (store.registry, store.deactivations, store.history))
+    sources = store.registry, store.deactivations, store.history
+    label = "after-" + ".".join(str(len(table.loads())) for table in sources)
     if label not in store.poll_queue.labels():
         with scratch_scope(store.spark):
             waiting = materialize(last_seen(store.lifetime_totals(), store.communities()))

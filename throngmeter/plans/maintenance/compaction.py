@@ -14,29 +14,38 @@ from throngmeter.sources.inputs import read_table
 from throngmeter.sources.scratch import materialize, work_folder
 from throngmeter.sources.tables import save
 
+MOMENT = ("community_id", "ts_ms")
 TRACKED_FLAGS = ("quarantine", "public_traffic")
 
 
+def repeated_moments(samples: DataFrame) -> DataFrame:
+    """Each community and time with several samples, materialized, with the lowest of their ids as ``original_id``."""
+    moments = samples.groupBy(*MOMENT).agg(F.min("sample_id").alias("original_id"), F.count("*").alias("copies"))
+    return materialize(moments.where(F.col("copies") > 1).drop("copies"))
+
+
 def compact_repeated_readings(samples: DataFrame, output: str) -> DataFrame:
     """Keep the first sample of each community and moment, with its number of ``copies`` and whether they conflict.
 
     The result is written by UTC day to ``history`` under ``output``, and the samples left out to ``removed``.
     """
-    moment, copies = ["community_id", "ts_ms"], F.count("*")
+    repeats = repeated_moments(samples)
+    marked = lookup(samples.select(*SAMPLES.names), repeats, MOMENT, "sample_id", "left")
+    alone = marked.where(F.isnull("original_id")).withColumns({"copies": F.lit(1), "conflicting": F.lit(False)})
+    repeated = materialize(marked.where(F.isnotnull("original_id")))
+    save(repeated.where(F.col("sample_id") != F.col("original_id")), f"{output}/removed")
+
+    copies = F.count("*")
     disagreements = [(F.min(name) != F.max(name)) | F.count(name).between(1, copies - 1) for name in READING.names]
-    compacted = samples.groupBy(*moment).agg(
+    originals = repeated.groupBy(*MOMENT).agg(
         F.min("sample_id").alias("sample_id"),
         *(F.min_by(name, "sample_id").alias(name) for name in READING.names),
         copies.alias("copies"),
         F.greatest(F.lit(False), *disagreements).alias("conflicting"),
     )
-    laid_out = compacted.select(*SAMPLES.names, "copies", "conflicting", utc_day("ts_ms").alias("day"))
-    history = save(laid_out, f"{output}/history", by_day=True).drop("day")
-
-    repeated = history.where(F.col("copies") > 1).select(*moment, F.col("sample_id").alias("kept_sample_id"))
-    removed = lookup(samples, repeated, moment, "sample_id").where(F.col("sample_id") != F.col("kept_sample_id"))
-    save(removed.select(*SAMPLES.names, "kept_sample_id"), f"{output}/removed")
-    return history
+    kept = alone.drop("original_id").unionByName(originals)
+    laid_out = kept.select(*SAMPLES.names, "copies", "conflicting", utc_day("ts_ms").alias("day"))
+    return save(laid_out, f"{output}/history", by_day=True).drop("day")
 
 
 def flag_history(samples: DataFrame) -> DataFrame:

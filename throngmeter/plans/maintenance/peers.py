@@ -9,7 +9,7 @@ from throngmeter.functions.clock import utc_day
 from throngmeter.functions.text import parse_flag, parse_integer
 from throngmeter.operators import totals
 from throngmeter.operators.joins import lookup
-from throngmeter.operators.ordered import following, previous, scan
+from throngmeter.operators.ordered import following, max_before, scan
 from throngmeter.plans.collector.registry import highest_id, number_after
 from throngmeter.schemas import BOOLEAN, READING
 from throngmeter.sources.inputs import read_history, read_table, trial_store
@@ -123,20 +123,21 @@ def reconcile_collectors(
     just after it: the nearer one within ``reach_ms``, and the earlier on a tie.
     """
     shared = materialize(peer_communities.join(communities, "name").select("name", "peer_id", "community_id"))
-    ours = (
-        lookup(samples.where(F.col("accounts_active") >= 0), shared.select("community_id"), ["community_id"], "sample_id")
-        .groupBy("community_id", "ts_ms")
-        .agg(F.min_by("accounts_active", "sample_id").alias("accounts"))
+    ours = samples.where(F.col("accounts_active") >= 0).select(
+        "community_id", "ts_ms", F.col("sample_id").alias("id"), F.col("accounts_active").alias("accounts")
     )
-    readings = peer_samples.where(~F.col("accounts_active").startswith("-")).select(
-        "peer_id", "ts_ms", "row_id", parse_integer("accounts_active").alias("accounts")
+    theirs = peer_samples.where(~F.col("accounts_active").startswith("-")).select(
+        "peer_id", "ts_ms", F.col("row_id").alias("id"), parse_integer("accounts_active").alias("accounts")
     )
-    theirs = lookup(readings.dropna(), shared.drop("name"), ["peer_id"], "row_id").drop("peer_id")
+    ours = lookup(ours, shared.select("community_id"), ["community_id"], "id")
+    theirs = lookup(theirs.dropna(), shared.drop("name"), ["peer_id"], "id")
     timeline = materialize(ours.unionByName(theirs, allowMissingColumns=True))
 
-    is_ours = F.col("row_id").isNull()
-    own = F.when(is_ours, F.struct("ts_ms", "accounts"))
-    flanked = scan(timeline, ["community_id"], ["ts_ms", "row_id"], before=previous(own), after=following(own))
+    is_ours = F.isnull("peer_id")
+    # With its id reversed, the greatest of our earlier readings is the newest and, of those, the first stored.
+    own = F.when(is_ours, F.struct("ts_ms", F.bitwise_not("id"), "accounts"))
+    order = ["ts_ms", ~is_ours, "id"]
+    flanked = scan(timeline, ["community_id"], order, before=max_before(own), after=following(own))
     back, ahead = F.col("ts_ms") - F.col("before.ts_ms"), F.col("after.ts_ms") - F.col("ts_ms")
     partner = F.when(back <= F.least(ahead, F.lit(reach_ms)), F.col("before.accounts")).when(
         ahead <= reach_ms, F.col("after.accounts")

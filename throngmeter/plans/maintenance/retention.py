@@ -75,7 +75,9 @@ def retention_report(store: Store) -> DataFrame:
     )
 
 
-def run_retention_downsample(spark: SparkSession, folder: str, keep_days: int = 7, output: str | None = None) -> DataFrame:
+def run_retention_downsample(
+    spark: SparkSession, folder: str, keep_days: int = 7, output: str | None = None
+) -> DataFrame:
     """Try retention on a stored copy of the samples and report what it keeps and replaces."""
     store = Store(spark, output or work_folder(spark, "retention"))
     store.append_samples(read_table(spark, folder, "samples"), "copy")

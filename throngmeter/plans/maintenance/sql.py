@@ -14,7 +14,7 @@ _TYPED = {
     for field in READING
 }
 _TYPED_COLUMNS = ", ".join(f"{typed} AS {name}" for name, typed in _TYPED.items())
-_INVALID = ", ".join(f"CASE WHEN {name} IS NOT NULL AND {typed} IS NULL THEN '{name}' END" for name, typed in _TYPED.items())
+_INVALID = ", ".join(f"if({name} IS NOT NULL AND {typed} IS NULL, '{name}', NULL)" for name, typed in _TYPED.items())
 
 IMPORT_PEER_STORE = f"""
 SELECT row_id, name, ts_ms, {_TYPED_COLUMNS}, concat_ws(',', {_INVALID}) AS bad_fields
@@ -25,7 +25,7 @@ MERGE_PEER_STORE = f"""
 WITH registry AS (
     SELECT name, coalesce(
         community_id,
-        (SELECT coalesce(max(community_id), 0) FROM (SELECT community_id FROM communities UNION SELECT community_id FROM samples))
+        (SELECT coalesce(max(community_id), 0) FROM (FROM communities UNION ALL BY NAME FROM samples))
             + row_number() OVER (PARTITION BY community_id ORDER BY peer_id)
     ) AS community_id, coalesce(c.is_active, true) AND coalesce(p.is_active <> 0, true) AS is_active
     FROM communities c FULL JOIN peer_communities p USING (name)
@@ -88,7 +88,9 @@ SELECT community_id, {HOUR} AS hour, count(*) AS sample_count,
 FROM samples GROUP BY 1, 2
 """
 
-_LATEST = ", ".join(f"last({name} ORDER BY ts_ms, sample_id) FILTER ({name} IS NOT NULL) AS {name}" for name in READING.names)
+_LATEST = ", ".join(
+    f"last({name} ORDER BY ts_ms, sample_id) FILTER ({name} IS NOT NULL) AS {name}" for name in READING.names
+)
 LATEST_SNAPSHOT = f"""
 SELECT community_id, name, is_active, min(ts_ms) AS first_ts_ms, max(ts_ms) AS last_ts_ms, {_LATEST}
 FROM communities LEFT JOIN samples USING (community_id) GROUP BY 1, 2, 3
@@ -119,7 +121,8 @@ WITH flags AS (
     ) AS changed
     FROM flags WHERE flag_value IS NOT NULL
 ), numbered AS (
-    SELECT *, (count(*) FILTER (changed) OVER (PARTITION BY community_id, flag ORDER BY ts_ms, sample_id))::INT AS version
+    SELECT *,
+        (count(*) FILTER (changed) OVER (PARTITION BY community_id, flag ORDER BY ts_ms, sample_id))::INT AS version
     FROM marked
 )
 SELECT community_id, flag, version, flag_value, min(ts_ms) AS valid_from_ms,

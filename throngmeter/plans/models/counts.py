@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from throngmeter.functions.clock import HOUR_S, SECOND_MS, hour_bucket, slot_of_day
+from throngmeter.functions.sliding import sliding_sum
 from throngmeter.operators.joins import lookup
 from throngmeter.plans.models.forecast import RHYTHM_PRIOR, nearby_hours
 from throngmeter.schemas import SAMPLES
@@ -27,6 +28,7 @@ NEARBY_REACH = 60 * HOUR_S
 # Each deviation starts as if this many observations had shown none.
 NEARBY_PRIOR = 6
 HOUR_PRIOR = 2
+_PARTS = ("n", "sum")
 
 # A normal variable lies within this many standard deviations of its mean nine times in ten.
 NINETY_PERCENT = 1.645
@@ -35,31 +37,48 @@ SURGE_DISTANCE = 6
 MIN_LEARNED_SIZE = 2
 
 
-def _hourly_evidence(samples: DataFrame, min_known: int) -> DataFrame:
+def _sums() -> list[Column]:
+    return [F.count("value").alias("n"), F.coalesce(F.sum("value"), F.lit(0)).alias("sum")]
+
+
+def _circles(valued: DataFrame) -> DataFrame:
     """Per community and hour, the number and the sum of the known log counts in four circles around it."""
-    hours = materialize(
-        samples.groupBy("community_id", "hour")
-        .agg(F.count("value").alias("hour_n"), F.coalesce(F.sum("value"), F.lit(0)).alias("hour_sum"))
-        .withColumn("slot", slot_of_day(F.col("hour") * SECOND_MS))
-    )
-    slots = hours.groupBy("community_id", "slot").agg(F.sum("hour_n").alias("n"), F.sum("hour_sum").alias("sum"))
-    rhythm = (
-        slots.select("*", nearby_hours())
+    slots = valued.groupBy("community_id", slot_of_day("ts_ms").alias("slot")).agg(*_sums())
+    pooled = [F.sum(F.col("closeness") * F.col(part)).alias(part) for part in _PARTS]
+    rhythms = (
+        slots.repartition("community_id")
+        .select("*", nearby_hours())
         .groupBy("community_id", F.pmod(F.col("slot") + F.col("shift"), F.lit(24)).alias("slot"))
-        .agg(*(F.sum(F.col("closeness") * F.col(part)).alias(f"rhythm_{part}") for part in ("n", "sum")))
+        .agg(F.struct(*pooled).alias("pooled"))
+        .groupBy("community_id")
+        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "pooled"))).alias("by_slot"))
     )
-    by_hour = Window.partitionBy("community_id").orderBy("hour")
-    circles = {
-        "all": by_hour.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing),
-        "nearby": by_hour.rangeBetween(-NEARBY_REACH, NEARBY_REACH),
-    }
-    sums = {
-        f"{circle}_{part}": F.sum(f"hour_{part}").over(window)
-        for circle, window in circles.items()
-        for part in ("n", "sum")
-    }
-    evidence = hours.withColumns(sums).where(F.col("all_n") >= min_known)
-    return materialize(evidence.join(rhythm, ["community_id", "slot"]).drop("slot"))
+    community = Window.partitionBy("community_id")
+    nearby = community.orderBy("hour"), NEARBY_REACH, NEARBY_REACH
+    hours = valued.groupBy("community_id", "hour").agg(*_sums())
+    return (
+        hours.select(
+            "community_id",
+            "hour",
+            F.struct(*_PARTS).alias("own_hour"),
+            F.struct(*(sliding_sum(part, *nearby).alias(part) for part in _PARTS)).alias("nearby"),
+            F.struct(*(F.sum(part).over(community).alias(part) for part in _PARTS)).alias("lifetime"),
+        )
+        .join(rhythms, "community_id")
+        .withColumn("time_of_day", F.col("by_slot")[slot_of_day(F.col("hour") * SECOND_MS)])
+    )
+
+
+def _log_expectation(own_n: int, own_sum: float) -> Column:
+    """The expectation in an hour, after taking ``own_n`` log counts that add up to ``own_sum`` out of its circles."""
+
+    def deviation(circle: str, base: Column, prior: float) -> Column:
+        others = F.col(f"{circle}.n") - own_n
+        return F.try_divide(F.col(f"{circle}.sum") - own_sum - others * base, others + prior)
+
+    mean = deviation("lifetime", F.lit(0), 0)
+    usual = mean + deviation("time_of_day", mean, RHYTHM_PRIOR) + deviation("nearby", mean, NEARBY_PRIOR)
+    return usual + deviation("own_hour", usual, HOUR_PRIOR)
 
 
 def with_expected_count(samples: DataFrame, min_known: int, wanted: Column | None = None) -> DataFrame:
@@ -69,21 +88,23 @@ def with_expected_count(samples: DataFrame, min_known: int, wanted: Column | Non
     """
     known = F.when(F.col("accounts_active") >= 0, F.log1p("accounts_active"))
     valued = samples.withColumns({"hour": hour_bucket("ts_ms"), "value": known})
-    evidence = _hourly_evidence(valued, min_known)
-    own_n, own_sum = F.col("value").isNotNull().cast("int"), F.coalesce("value", F.lit(0))
-
-    def deviation(circle: str, base: Column, prior: float) -> Column:
-        others = F.col(f"{circle}_n") - own_n
-        return F.try_divide(F.col(f"{circle}_sum") - own_sum - others * base, others + prior)
-
-    mean, usual = F.col("mean"), F.col("usual")
-    estimate = F.expm1(usual + deviation("hour", usual, HOUR_PRIOR))
-    return (
-        lookup(valued if wanted is None else valued.where(wanted), evidence, ["community_id", "hour"], "sample_id", "left")
-        .withColumn("mean", deviation("all", F.lit(0), 0))
-        .withColumn("usual", mean + deviation("rhythm", mean, RHYTHM_PRIOR) + deviation("nearby", mean, NEARBY_PRIOR))
-        .select(*samples.columns, F.when(estimate < 0, 0).otherwise(estimate).alias("expected"))
+    # The expectation is linear in the value taken out, so three numbers per hour serve all of its samples.
+    without_one = _log_expectation(1, 0)
+    lines = (
+        _circles(valued)
+        .where(F.col("lifetime.n") >= min_known)
+        .select(
+            "community_id",
+            "hour",
+            _log_expectation(0, 0).alias("with_all"),
+            without_one.alias("intercept"),
+            (_log_expectation(1, 1) - without_one).alias("slope"),
+        )
     )
+    chosen = valued if wanted is None else valued.where(wanted)
+    estimate = F.expm1(F.nvl2("value", F.col("intercept") + F.col("slope") * F.col("value"), "with_all"))
+    expected = F.when(estimate < 0, 0).otherwise(estimate).alias("expected")
+    return lookup(chosen, lines, ["community_id", "hour"], "sample_id", "left").select(*samples.columns, expected)
 
 
 def impute_active_counts(samples: DataFrame, filled_path: str) -> DataFrame:
@@ -103,9 +124,8 @@ def impute_active_counts(samples: DataFrame, filled_path: str) -> DataFrame:
         )
     )
     stored = save(filled.select(*SAMPLES.names, "is_estimated", "reported", "estimate"), filled_path)
-    return stored.where(F.col("estimate").isNotNull()).select(
-        "sample_id", "community_id", F.col("reported").alias("accounts_active"), is_missing.alias("is_missing"), "estimate"
-    )
+    described = [F.col("reported").alias("accounts_active"), is_missing.alias("is_missing")]
+    return stored.dropna(subset="estimate").select("sample_id", "community_id", *described, "estimate")
 
 
 def _scatter_by_size(blurred: DataFrame) -> DataFrame:
@@ -148,10 +168,14 @@ def defuzz_active_counts(samples: DataFrame, communities: DataFrame) -> DataFram
     A count is never moved further than blur can explain, so a real surge stays a surge.
     """
     is_blurred = F.col("accounts_active_is_fuzzed") & (F.col("accounts_active") >= 0)
-    columns = ["sample_id", "community_id", "ts_ms", "accounts_active", "expected"]
+    columns = ["sample_id", "community_id", "ts_ms", "accounts_active"]
     # Four size classes to each doubling make about 250 at most. Counts near 0 have none: their blur is cut off.
     size = F.when(F.col("expected") >= MIN_LEARNED_SIZE, F.floor(4 * F.log2("expected"))).alias("size")
-    blurred = materialize(with_expected_count(samples, MIN_KNOWN_COUNTS, is_blurred).select(*columns, size))
+    affected = materialize(samples.where(is_blurred).select("community_id").distinct())
+    histories = lookup(samples, affected, ["community_id"], "sample_id")
+    histories = materialize(histories.select(*columns, "accounts_active_is_fuzzed"))
+    blurred = with_expected_count(histories, MIN_KNOWN_COUNTS, is_blurred)
+    blurred = materialize(blurred.select(*columns, "expected", size))
     scatter = materialize(_scatter_by_size(blurred))
     blur, natural = _split_variance(scatter)
 

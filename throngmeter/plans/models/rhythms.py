@@ -45,7 +45,9 @@ def _distance(left: str, right: str) -> Column:
     return F.sqrt(sum(F.pow(F.col(left)[slot] - F.col(right)[slot], 2) for slot in SLOTS))
 
 
-def rhythm_clusters(samples: DataFrame, communities: DataFrame, centres_path: str, k: int = 6, seed: int = 0) -> DataFrame:
+def rhythm_clusters(
+    samples: DataFrame, communities: DataFrame, centres_path: str, k: int = 6, seed: int = 0
+) -> DataFrame:
     """Each community's ``cluster`` among ``k`` kinds of daily rhythm, and its ``distance`` from the centre.
 
     The centres, each the mean profile of its members, are written with their sizes to ``centres_path``.
@@ -62,6 +64,8 @@ def run_similar_rhythms(spark: SparkSession, folder: str, k: int = 5) -> DataFra
     return similar_rhythms(*read_history(spark, folder), k)
 
 
-def run_rhythm_clusters(spark: SparkSession, folder: str, k: int = 6, seed: int = 0, output: str | None = None) -> DataFrame:
+def run_rhythm_clusters(
+    spark: SparkSession, folder: str, k: int = 6, seed: int = 0, output: str | None = None
+) -> DataFrame:
     """Group communities into kinds of daily rhythm."""
     return rhythm_clusters(*read_history(spark, folder), output or work_folder(spark, "rhythm-centres"), k, seed)

@@ -96,7 +96,8 @@ def deactivation_risk(samples: DataFrame, communities: DataFrame, responses: Dat
     scored = functools.reduce(DataFrame.unionByName, folds)
     scores = save(scored.select("community_id", "name", "label", "risk"), f"{output}/scores")
     total, vanished = _count_labels(tallies)
-    auc = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(scores) if 0 < vanished < total else None
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0)
+    auc = evaluator.evaluate(scores) if 0 < vanished < total else None
     export_json(literal_rows(spark, [(total, vanished, auc)], EVALUATION), f"{output}/evaluation")
     return scores.select("community_id", "name", (F.col("label") == 1).alias("vanished"), "risk")
 

@@ -122,8 +122,8 @@ def site_activity_index(
 
     groups = _linked_groups(polled, len(starts))
     effects -= np.bincount(groups, effects)[groups] / np.bincount(groups)[groups]
-    effect = literal_array(effects.tolist(), DOUBLE)[F.col("number")]
-    index = hours.join(numbering, "number").select("hour", "community_count", (100 * F.exp(effect)).alias("activity_index"))
+    value = 100 * F.exp(literal_array(effects.tolist(), DOUBLE)[F.col("number")])
+    index = hours.join(numbering, "number").select("hour", "community_count", value.alias("activity_index"))
     return IndexFit(index, largest_error <= tolerance, steps, largest_error)
 
 

@@ -30,7 +30,7 @@ QUARTILE_SPAN = 1.349
 
 
 def size_activity_model(samples: DataFrame, communities: DataFrame) -> DataFrame:
-    """Fit ``audience = c * size ** elasticity`` across communities; ``liveliness`` is each one's audience over the fit."""
+    """Fit ``audience = c * size ** elasticity`` across communities; ``liveliness`` is the audience over the fit."""
     means = sound_percentages(samples).groupBy("community_id")
     means = means.agg(F.avg("subscribers").alias("mean_subscribers"), F.avg("accounts_active").alias("mean_accounts"))
     points = materialize(by_name(means.where(F.col("mean_accounts") > 0), communities))
@@ -38,9 +38,8 @@ def size_activity_model(samples: DataFrame, communities: DataFrame) -> DataFrame
     slope = F.when(F.min(x) < F.max(x), F.regr_slope(y, x)).otherwise(0.0)
     elasticity, mean_x, mean_y = points.agg(slope, F.avg(x), F.avg(y)).first()
     expected = F.exp((x - F.lit(mean_x)) * elasticity + F.lit(mean_y))
-    return points.withColumns(
-        {"elasticity": F.lit(elasticity), "expected_accounts": expected, "liveliness": F.col("mean_accounts") / expected}
-    )
+    fitted = points.withColumns({"elasticity": F.lit(elasticity), "expected_accounts": expected})
+    return fitted.withColumn("liveliness", F.col("mean_accounts") / expected)
 
 
 def community_traits(samples: DataFrame) -> DataFrame:
@@ -60,9 +59,10 @@ def community_traits(samples: DataFrame) -> DataFrame:
         .agg(F.avg(F.log1p("accounts_active")).alias("crowd"), F.log(F.max("subscribers")).alias("size"))
     )
     in_order = Window.partitionBy("community_id").orderBy("hour")
+    until_yesterday = in_order.rangeBetween(Window.unboundedPreceding, -DAY_S)
     backwards = Window.partitionBy("community_id").orderBy(F.desc("hour"))
     # A glitch is no jump: it neither raises the least size from then on nor lowers the greatest before.
-    lasting_rise = F.min("size").over(backwards) - F.max("size").over(in_order.rangeBetween(Window.unboundedPreceding, -DAY_S))
+    lasting_rise = F.min("size").over(backwards) - F.max("size").over(until_yesterday)
     moves = hourly.withColumns({"rise": lasting_rise, "step": F.abs(F.col("crowd") - F.lag("crowd").over(in_order))})
 
     weeks, angle = F.col("hour") / (7 * DAY_S), F.col("hour") * (2 * math.pi / DAY_S)

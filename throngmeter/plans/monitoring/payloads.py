@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from throngmeter.functions.clock import utc_day
+from throngmeter.functions.columns import computed_once
 from throngmeter.functions.strict_json import json_type
 from throngmeter.operators.pairs import pairs_to_map
 from throngmeter.plans.collector.responses import DATA, OK, PARSE_ERROR, with_outcome
@@ -20,11 +21,12 @@ def payload_schema_drift(responses: DataFrame) -> DataFrame:
     A member that appears, disappears or changes type shows here before it turns into nulls in the samples.
     """
     good = with_outcome(responses.distinct()).where(F.col("outcome") == OK)
-    members = good.select("received_ms", F.explode(F.array(DATA.members())).alias("members")).dropna()
+    members = good.select("received_ms", computed_once(DATA.members()).alias("members")).dropna()
     entries = members.select("received_ms", F.posexplode_outer("members").alias("position", "member", "value"))
+    day = utc_day("received_ms").alias("day")
     # Each response has exactly one row that is its first, or that stands in for an empty object.
     profile = materialize(
-        entries.groupBy(utc_day("received_ms").alias("day"), "member", json_type(F.col("value")).alias("json_type")).agg(
+        entries.groupBy(day, "member", json_type(F.col("value")).alias("json_type")).agg(
             F.count("*").alias("response_count"),
             F.min("received_ms").alias("first_ms"),
             F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("firsts"),

@@ -11,6 +11,7 @@ from throngmeter.functions.text import ascii_lower
 from throngmeter.operators.joins import lookup
 from throngmeter.operators.ordered import OrderedGroups, following, previous, rows_before
 from throngmeter.plans.collector.registry import clean_watchlist
+from throngmeter.plans.maintenance.compaction import MOMENT, repeated_moments
 from throngmeter.schemas import SAMPLES
 from throngmeter.sources.inputs import read_history, read_table
 from throngmeter.sources.scratch import materialize, work_folder
@@ -33,13 +34,10 @@ def _rules() -> dict[str, Column]:
 
 def violating_samples(samples: DataFrame, communities: DataFrame) -> DataFrame:
     """Each sample that breaks a rule, once, with the names of its ``broken_rules``."""
-    moment = ["community_id", "ts_ms"]
-    moments = samples.groupBy(*moment).agg(F.min("sample_id").alias("original_id"), F.count("*").alias("copies"))
-    repeats = materialize(moments.where(F.col("copies") > 1).drop("copies"))
     unknown = materialize(samples.select("community_id").distinct().join(communities, "community_id", "left_anti"))
     # Only the exceptions are joined back. They are usually few enough to leave the samples where they are.
     checked = lookup(samples, unknown.withColumn("is_orphan", F.lit(True)), ["community_id"], "sample_id", "left")
-    checked = lookup(checked, repeats, moment, "sample_id", "left")
+    checked = lookup(checked, repeated_moments(samples), MOMENT, "sample_id", "left", keys_like=samples)
     rules = _rules()
     broken = F.array_compact(F.array(*(F.when(test, name) for name, test in rules.items())))
     return checked.where(F.greatest(*rules.values())).select(*SAMPLES.names, broken.alias("broken_rules"))

@@ -35,13 +35,15 @@ FROM (SELECT ts_ms, max(ts_ms) OVER (ORDER BY sample_id) - ts_ms AS lateness FRO
 
 SERVER_ERROR_INCIDENTS = """
 WITH events AS (
-    SELECT DISTINCT response_id, name, received_ms, status >= 500 OR coalesce(content_type = 'text/html', false) AS failed
+    SELECT DISTINCT response_id, name, received_ms,
+        status >= 500 OR coalesce(content_type = 'text/html', false) AS failed
     FROM responses
 ), errors AS (
     SELECT received_ms, received_ms - lag(received_ms) OVER (ORDER BY received_ms) AS gap FROM events WHERE failed
 ), incidents AS (
     SELECT min(received_ms) AS start_ms, max(received_ms) + 120000 AS end_ms
-    FROM (SELECT *, count(*) FILTER (gap >= 120000) OVER (ORDER BY received_ms) AS incident FROM errors) GROUP BY incident
+    FROM (SELECT *, count(*) FILTER (gap >= 120000) OVER (ORDER BY received_ms) AS incident FROM errors)
+    GROUP BY incident
 )
 SELECT start_ms, end_ms, count(*) FILTER (failed) AS errors, count(DISTINCT name) FILTER (failed) AS names_hit,
     count(*) FILTER (NOT failed) AS other_responses
@@ -127,7 +129,8 @@ FROM (SELECT *, unnest(broken) AS rule FROM checked) WHERE rule IS NOT NULL GROU
 """
 
 FROZEN_READINGS = """
-SELECT community_id, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, count(*) AS sample_count, subscribers, accounts_active
+SELECT community_id, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, count(*) AS sample_count,
+    subscribers, accounts_active
 FROM (
     SELECT *, row_number() OVER (PARTITION BY community_id ORDER BY ts_ms, sample_id)
         - row_number() OVER (PARTITION BY community_id, subscribers, accounts_active ORDER BY ts_ms, sample_id) AS run

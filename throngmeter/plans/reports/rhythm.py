@@ -14,6 +14,7 @@ from throngmeter.functions.clock import (
     slot_of_day,
     wall_clock_seconds,
 )
+from throngmeter.functions.sliding import sliding_sum, wide_sliding_sum
 from throngmeter.operators import totals
 from throngmeter.operators.joins import by_name
 from throngmeter.sources.inputs import read_history
@@ -61,12 +62,12 @@ def peak_hours(samples: DataFrame, communities: DataFrame) -> DataFrame:
 
 
 def seasonal_adjustment(samples: DataFrame, communities: DataFrame) -> DataFrame:
-    """The hourly audience as a ``trend`` times a ``seasonal`` factor for the hour of the day, and without the latter."""
-    around = Window.partitionBy("community_id").orderBy("hour").rangeBetween(-_TREND_REACH, _TREND_REACH)
+    """The hourly audience, its ``trend``, the hour of the day's ``seasonal`` factor, and the audience without it."""
+    around = Window.partitionBy("community_id").orderBy("hour"), _TREND_REACH, _TREND_REACH
     same_hour = Window.partitionBy("community_id", F.pmod("hour", F.lit(DAY_S)))
     parts = (
         audience(samples, hour_bucket("ts_ms").alias("hour"))
-        .withColumn("trend", F.avg("audience").over(around))
+        .withColumn("trend", wide_sliding_sum("audience", *around) / sliding_sum(F.lit(1), *around))
         .withColumn("seasonal", F.avg(F.try_divide("audience", "trend")).over(same_hour))
         .withColumn("adjusted", F.try_divide("audience", "seasonal"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from throngmeter.functions.activity import TIME_ORDER, percent, sample_activity
 from throngmeter.functions.clock import DAY_MS, HOUR_S, floor_to, hour_bucket, utc_day
+from throngmeter.functions.sliding import sliding_sum, wide_sliding_sum
 from throngmeter.operators import totals
 from throngmeter.operators.joins import by_name, with_names
 from throngmeter.operators.ordered import following, scan
@@ -40,10 +41,14 @@ def rolling_activity(samples: DataFrame, communities: DataFrame) -> DataFrame:
     hourly = samples.groupBy("community_id", hour_bucket("ts_ms").alias("hour")).agg(*totals.of_samples())
 
     def trailing(hours: int, suffix: str) -> list[Column]:
-        window = _by_hour().rangeBetween(-(hours - 1) * HOUR_S, 0)
+        span = _by_hour(), (hours - 1) * HOUR_S
+        accounts, subscribers = (
+            F.try_divide(wide_sliding_sum(f"{prefix}_sum", *span), sliding_sum(f"{prefix}_count", *span))
+            for prefix in ("accounts", "subscribers")
+        )
         return [
-            F.sum("sample_count").over(window).alias(f"samples_{suffix}"),
-            totals.activity_over(window).alias(f"active_{suffix}"),
+            sliding_sum("sample_count", *span).alias(f"samples_{suffix}"),
+            percent(accounts, subscribers).alias(f"active_{suffix}"),
         ]
 
     rolled = hourly.select("community_id", "hour", *trailing(24, "24h"), *trailing(7 * 24, "7d"))

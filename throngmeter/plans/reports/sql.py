@@ -30,7 +30,9 @@ def active_where(condition: str) -> str:
     )
 
 
-ACTIVITY_BY_COMMUNITY = f"SELECT name, {RANKING_FIGURES} FROM {NAMED} GROUP BY name ORDER BY active DESC NULLS LAST, name"
+ACTIVITY_BY_COMMUNITY = f"""
+SELECT name, {RANKING_FIGURES} FROM {NAMED} GROUP BY name ORDER BY active DESC NULLS LAST, name
+"""
 
 TOP_COMMUNITIES = f"""
 SELECT row_number() OVER (ORDER BY active DESC NULLS LAST, name)::INT AS rank, name, active
@@ -70,7 +72,8 @@ WHERE is_active GROUP BY 1, 2 ORDER BY ts NULLS FIRST, id
 
 COLLECTION_STATUS = f"""
 SELECT * FROM (SELECT count(*) AS total_records FROM samples) LEFT JOIN (
-    SELECT name, {_label("ts_ms")} AS datetime, accounts_active, subscribers FROM {NAMED} ORDER BY sample_id DESC LIMIT 1
+    SELECT name, {_label("ts_ms")} AS datetime, accounts_active, subscribers
+    FROM {NAMED} ORDER BY sample_id DESC LIMIT 1
 ) ON true
 """
 
@@ -140,7 +143,8 @@ QUALIFY is_first OR is_last OR is_low OR is_high
 
 TIME_WEIGHTED_ACTIVITY = f"""
 WITH standing AS (
-    SELECT *, least(lead(ts_ms, 1, ts_ms) OVER (PARTITION BY name ORDER BY ts_ms, sample_id), ts_ms + 86400000) AS end_ms
+    SELECT *,
+        least(lead(ts_ms, 1, ts_ms) OVER (PARTITION BY name ORDER BY ts_ms, sample_id), ts_ms + 86400000) AS end_ms
     FROM {NAMED} WHERE subscribers IS NOT NULL AND accounts_active IS NOT NULL
 ), pieces AS (
     SELECT *, least(end_ms, epoch_ms(day + 1)) - greatest(ts_ms, epoch_ms(day)) AS ms
@@ -153,7 +157,8 @@ FROM pieces WHERE ms > 0 GROUP BY 1, 2
 
 WEEKLY_HEATMAP = f"""
 SELECT cells.*, cells.active / nullif(usual.active, 0) AS vs_usual FROM (
-    SELECT name, isodow(clock)::INT AS weekday, hour(clock)::INT AS local_hour, count(*) AS sample_count, {ACTIVE} AS active
+    SELECT name, isodow(clock)::INT AS weekday, hour(clock)::INT AS local_hour,
+        count(*) AS sample_count, {ACTIVE} AS active
     FROM (SELECT *, {_local("ts_ms", "America/New_York")} AS clock FROM {NAMED}) GROUP BY 1, 2, 3
 ) cells JOIN ({ACTIVITY_BY_COMMUNITY}) usual USING (name)
 """
@@ -174,7 +179,10 @@ WITH trended AS (
     SELECT *, avg(audience) OVER (
         PARTITION BY name ORDER BY hour RANGE BETWEEN 84 * 3600 PRECEDING AND 84 * 3600 FOLLOWING
     ) AS trend
-    FROM (SELECT name, {HOUR} AS hour, avg(accounts_active) AS audience FROM {NAMED} WHERE accounts_active >= 0 GROUP BY 1, 2)
+    FROM (
+        SELECT name, {HOUR} AS hour, avg(accounts_active) AS audience
+        FROM {NAMED} WHERE accounts_active >= 0 GROUP BY 1, 2
+    )
 )
 SELECT *, audience / nullif(seasonal, 0) AS adjusted FROM (
     SELECT *, avg(audience / trend) FILTER (trend > 0) OVER (PARTITION BY name, hour(epoch_ms(hour * 1000))) AS seasonal
@@ -191,8 +199,8 @@ WITH ranked AS (
     FROM ranked r LEFT JOIN ranked p ON p.name = r.name AND p.day = r.day - 1 WHERE r.rank <= 10
 )
 SELECT day, rank::INT AS rank, name, active, previous_rank,
-    (day - max(day) FILTER (coalesce(previous_rank, 11) > 10) OVER (PARTITION BY name ORDER BY day) + 1)::INT AS streak_days
-FROM board
+    (day - max(day) FILTER (coalesce(previous_rank, 11) > 10) OVER w + 1)::INT AS streak_days
+FROM board WINDOW w AS (PARTITION BY name ORDER BY day)
 """
 
 DAILY_CLOSINGS = f"""
@@ -210,7 +218,8 @@ TRENDING_COMMUNITIES = f"""
 SELECT row_number() OVER (ORDER BY active_latest / active_previous DESC, name) AS rank, *,
     active_latest / active_previous AS ratio
 FROM (
-    SELECT name, {active_where("days_ago BETWEEN 7 AND 13")} AS active_previous, {active_where("days_ago < 7")} AS active_latest
+    SELECT name, {active_where("days_ago BETWEEN 7 AND 13")} AS active_previous,
+        {active_where("days_ago < 7")} AS active_latest
     FROM (SELECT *, (SELECT max({DAY}) FROM samples) - {DAY} AS days_ago FROM {NAMED}) GROUP BY name
 ) WHERE active_latest IS NOT NULL AND active_previous > 0
 """
@@ -241,8 +250,8 @@ WITH founded AS (
 )
 SELECT founded_year, count(*) AS community_count, count(*) FILTER (NOT is_active) AS inactive_count,
     median(active) AS median_active, median(size) AS median_subscribers
-FROM founded JOIN (SELECT name, is_active, {ACTIVE} AS active, avg(subscribers) AS size FROM {NAMED} GROUP BY 1, 2) USING (name)
-GROUP BY founded_year
+FROM (SELECT name, is_active, {ACTIVE} AS active, avg(subscribers) AS size FROM {NAMED} GROUP BY 1, 2)
+JOIN founded USING (name) GROUP BY founded_year
 """
 
 AUDIENCE_CONCENTRATION = f"""
@@ -261,7 +270,8 @@ LEADER_CORRELATION = f"""
 WITH series AS (SELECT * FROM ({HOURLY_ACTIVITY}) WHERE active IS NOT NULL),
 leading_series AS (SELECT * FROM series WHERE name IN (SELECT name FROM ({TOP_COMMUNITIES}) WHERE active IS NOT NULL))
 SELECT l.name AS leader, s.name, count(*) AS shared_hours,
-    CASE WHEN min(l.active) < max(l.active) AND min(s.active) < max(s.active) THEN corr(l.active, s.active) END AS correlation
+    CASE WHEN min(l.active) < max(l.active) AND min(s.active) < max(s.active)
+        THEN corr(l.active, s.active) END AS correlation
 FROM leading_series l JOIN series s ON s.hour = l.hour AND s.name <> l.name GROUP BY 1, 2 HAVING count(*) >= 24
 """
 
@@ -272,8 +282,9 @@ WITH rated AS (
         FROM {NAMED} WHERE accounts_active >= 0
     )
 )
-SELECT name, first(sample_id ORDER BY ts_ms, sample_id) AS first_sample_id, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms,
-    count(*) AS sample_count, max(accounts_active) AS peak_accounts, max(accounts_active / baseline) AS peak_ratio
+SELECT name, first(sample_id ORDER BY ts_ms, sample_id) AS first_sample_id,
+    min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, count(*) AS sample_count,
+    max(accounts_active) AS peak_accounts, max(accounts_active / baseline) AS peak_ratio
 FROM (SELECT *, count(*) FILTER (NOT surges) OVER (PARTITION BY name ORDER BY ts_ms, sample_id) AS run FROM rated)
 WHERE surges GROUP BY name, run
 """

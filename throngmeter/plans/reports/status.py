@@ -74,7 +74,9 @@ def run_stale_communities(spark: SparkSession, folder: str) -> DataFrame:
     return stale_communities(*read_history(spark, folder))
 
 
-def run_collection_status(spark: SparkSession, folder: str, time_zone: str = "UTC", output: str | None = None) -> DataFrame:
+def run_collection_status(
+    spark: SparkSession, folder: str, time_zone: str = "UTC", output: str | None = None
+) -> DataFrame:
     """Publish how many samples there are and which was stored last, as one JSON document."""
     status = collection_status(*read_history(spark, folder), time_zone)
     return export_json(status, output or work_folder(spark, "status")).select("total_records", "last_check.*")

@@ -30,7 +30,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
-    """Run a few independent Spark actions at once and return their results in order. All end before any error is raised."""
+    """Run a few independent Spark actions at once, wait for all of them, and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

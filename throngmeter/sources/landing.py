@@ -42,7 +42,9 @@ def _landed(reader: DataFrameReader | DataStreamReader, path: str, file_format:
     rows = rows.options(recursiveFileLookup=True, columnNameOfCorruptRecord="damaged_line").load(path)
     is_whole = F.least(F.isnull("damaged_line"), *map(F.isnotnull, _ENVELOPE))
     text = F.coalesce("damaged_line", F.to_json(F.struct(*schemas.RESPONSES.names)))
-    return rows.withColumns({"response_id": F.when(is_whole, F.col("response_id")), "damaged_line": F.when(~is_whole, text)})
+    return rows.withColumns(
+        {"response_id": F.when(is_whole, F.col("response_id")), "damaged_line": F.when(~is_whole, text)}
+    )
 
 
 def _stream_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:

@@ -15,10 +15,14 @@ def literal_array(values: Iterable, element: DataType) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), ArrayType(element))
 
 
+def json_rows(spark: SparkSession, text: str, schema: StructType) -> DataFrame:
+    """A DataFrame of the objects in a JSON array."""
+    return spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(text), ArrayType(schema))))
+
+
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
     """A DataFrame of a few rows of numbers, flags and text."""
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.range(0, 1, 1, 1).select(F.inline(literal_array(records, schema)))
+    return json_rows(spark, json.dumps([dict(zip(schema.names, row, strict=True)) for row in rows]), schema)
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

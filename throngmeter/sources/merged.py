@@ -62,9 +62,11 @@ class MergedTable:
         return {part: f"{load}/{part}" for load in self.merged.loads() for part in _parts(self.merged, load)}
 
     def _split_by(self, pending: list[str]) -> tuple[list[str], list[str]]:
+        """The current folders that the ``pending`` changes touch, and those that they do not."""
         changed = {part for load in pending for part in _parts(self.changes, load)}
         current = self._current()
-        return [current[part] for part in current.keys() & changed], [current[part] for part in current.keys() - changed]
+        touched = [current.pop(part) for part in sorted(changed) if part in current]
+        return touched, list(current.values())
 
     def _revise(self, folders: list[str], pending: list[str]) -> DataFrame:
         rows = self.merged.read(folders).unionByName(self.changes.read(pending))

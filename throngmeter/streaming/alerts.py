@@ -96,7 +96,8 @@ class SurgeAlerts:
     def apply(self, samples: DataFrame, label: str) -> None:
         """Append one batch's alerts, and only then move the state on, so that a replay finds the state it needs."""
         arriving = samples.where(F.col("accounts_active") >= 0).select(*RECENT_READINGS.names)
-        readings = arriving.withColumn("is_new", F.lit(True)).unionByName(self.recent.latest(), allowMissingColumns=True)
+        arriving = arriving.withColumn("is_new", F.lit(True))
+        readings = arriving.unionByName(self.recent.latest(), allowMissingColumns=True)
         numbered = scan(readings, ["community_id"], ["sample_id"], position=rows_before(), readings=group_size())
         rated = trailing_mean(numbered, ["community_id"], "accounts_active", self.history, "baseline")
         baseline = F.col("baseline")
