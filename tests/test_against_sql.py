@@ -1,13 +1,18 @@
-"""Every job that SQL can state gives the rows of that SQL: on the shared tables, on hostile ones and on none."""
+"""Every job that SQL can state gives the rows of that SQL: on the shared tables, on hostile ones and on none.
+
+The shared tables are read through a store where a job allows it, and the hostile ones without any broadcast.
+"""
 
 from __future__ import annotations
 
 import importlib
+import re
 
 import pytest
 
 from tests.support import assert_matches_sql, run_cases_ahead, shared_tables
 from throngmeter import catalog
+from throngmeter.sources.store import Store
 
 JOBS = catalog.jobs()
 SQL_NAMES = {
@@ -30,16 +35,21 @@ def sql_of(name: str) -> str | None:
     return getattr(importlib.import_module(f"{package}.sql"), SQL_NAMES.get(name, name.upper()), None)
 
 
+def reads_only_history(name: str) -> bool:
+    return not re.search(r"\b(responses|saved_responses|watchlist|peer_samples|store_settings)\b", sql_of(name))
+
+
 CASES = [(tables, name) for tables in ("shared", "odd", "empty") for name in JOBS if sql_of(name) or tables == "empty"]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, large_spark, odd_dump, empty_dump):
+def comparisons(request, spark, large_spark, odd_dump, empty_dump, tmp_path_factory):
+    store = Store(spark, str(tmp_path_factory.mktemp("store"))).adopt(shared_tables("sf0.01"))
     setups = {"shared": (spark, shared_tables("sf0.01")), "odd": (large_spark, odd_dump), "empty": (spark, empty_dump)}
 
     def compare(tables: str, name: str) -> None:
         session, folder = setups[tables]
-        result = JOBS[name](session, folder)
+        result = JOBS[name](session, store.root if tables == "shared" and reads_only_history(name) else folder)
         if sql := sql_of(name):
             assert_matches_sql(result, folder, sql, ordered=name in ORDERED)
         else:

@@ -19,7 +19,7 @@ from throngmeter.plans.maintenance import sql
 from throngmeter.plans.maintenance.compaction import compact_repeated_readings
 from throngmeter.plans.maintenance.moving import consolidate, import_sqlite_store
 from throngmeter.plans.maintenance.peers import import_peer_store, merge_peer_store
-from throngmeter.plans.maintenance.retention import downsample, retired_folders
+from throngmeter.plans.maintenance.retention import downsample, retired_folders, run_retention_downsample
 from throngmeter.plans.maintenance.saved_answers import parse_saved_responses
 from throngmeter.plans.maintenance.summaries import HourlyRollup, LatestSnapshot
 from throngmeter.plans.monitoring.quality import sample_quality_audit
@@ -114,7 +114,7 @@ def test_retention_keeps_the_ranking_and_takes_in_late_samples(spark, tmp_path,
 
     kept_days = {f"day={row.day}" for row in store.samples().select("day").distinct().collect()}
     assert len(kept_days) == 7
-    assert set(map(Path, retired_folders(store))) == {
+    assert {Path(store.history.path, folder) for folder in retired_folders(store)} == {
         folder for folder in tmp_path.glob("samples/*/day=*") if folder.name not in kept_days
     }
     before = stored_files(tmp_path)
@@ -123,6 +123,13 @@ def test_retention_keeps_the_ranking_and_takes_in_late_samples(spark, tmp_path,
     assert stored_files(tmp_path) == before
 
 
+def test_the_retention_job_shrinks_its_own_copy_and_no_other_store(spark, tmp_path, odd_dump):
+    run_retention_downsample(spark, odd_dump, keep_days=3, output=str(tmp_path))
+    assert len(list(tmp_path.glob("samples/*/day=*"))) == 3
+    with pytest.raises(ValueError, match="content already"):
+        run_retention_downsample(spark, odd_dump, output=str(tmp_path))
+
+
 def test_compaction_accounts_for_every_sample(spark, tmp_path, odd_dump):
     kept = compact_repeated_readings(read_table(spark, odd_dump, "samples"), str(tmp_path))
     removed = spark.read.parquet(str(tmp_path / "removed"))

@@ -217,13 +217,17 @@ def test_an_expected_count_ignores_the_samples_own(spark):
     assert rest == pytest.approx([first, first])
 
 
-def test_defuzzing_comes_closer_to_the_truth_and_its_range_holds_it(spark):
+@pytest.mark.parametrize("blurred_below", [30, math.inf])
+def test_defuzzing_comes_closer_to_the_truth_and_its_range_holds_it(spark, blurred_below):
     chance, readings, truth = random.Random(6), [], []
     for key in range(40):
         level = 4 * 1.065**key
         for hour in range(0, 24 * 21, 1 + key % 2):
-            truth.append(int(natural_audience(chance, level, key, hour) * (8 if hour == 100 else 1) + 0.5))
-            readings.append((key, hour * HOUR_MS, 1, max(0, truth[-1] + chance.randint(-5, 5)), None, None, None, True))
+            count = int(natural_audience(chance, level, key, hour) * (8 if hour == 100 else 1) + 0.5)
+            if is_blurred := count < blurred_below:
+                truth.append(count)
+                count = max(0, count + chance.randint(-5, 5))
+            readings.append((key, hour * HOUR_MS, 1, count, None, None, None, is_blurred))
     odd = [(0, 0, 1, None, None, None, None, True), (0, 0, 1, 3), (0, 0, 1, 3, None, None, None, False)]
     lone = [(50, 0, 1, 3, None, None, None, True)]
     *rows, unsupported = sorted(counts.defuzz_active_counts(*history_of(spark, readings + odd + lone)).collect())

@@ -18,12 +18,16 @@ from throngmeter.sources import files, landing, scratch
 from throngmeter.sources.inputs import read_table
 from throngmeter.sources.merged import MergedTable
 from throngmeter.sources.store import HISTORY, Store
-from throngmeter.sources.tables import Table, export_json, save
+from throngmeter.sources.tables import KEPT_VERSIONS, Table, export_json, save
 
 COUNTS = schema(key=TEXT, count=LONG, day=DATE)
 MONDAY, TUESDAY = datetime.date(2017, 2, 13), datetime.date(2017, 2, 14)
 
 
+def add_up(rows):
+    return rows.groupBy("key", "day").agg(F.sum("count").alias("count"))
+
+
 def test_a_store_that_does_not_exist_is_empty_and_typed(spark, tmp_path):
     store = Store(spark, str(tmp_path / "nowhere"))
     assert not store.exists()
@@ -73,6 +77,15 @@ def test_saving_again_adds_a_version_and_removes_nothing(spark, tmp_path):
     assert before.items() <= stored_files(tmp_path).items()
 
 
+def test_a_run_clears_away_its_own_old_versions_and_no_others(spark, tmp_path):
+    Table(spark, str(tmp_path), COUNTS).replace(frame(spark, [], COUNTS), "earlier-run")
+    table = Table(spark, str(tmp_path), COUNTS)
+    for number in range(KEPT_VERSIONS + 2):
+        table.replace(frame(spark, [("a", number)], COUNTS), str(number))
+    assert table.labels() == {"earlier-run", *map(str, range(2, KEPT_VERSIONS + 2))}
+    assert_rows(table.latest(), [("a", KEPT_VERSIONS + 1, None)])
+
+
 def test_json_keeps_nulls_and_text(spark, tmp_path):
     nested = schema(name=TEXT, inner=schema(count=LONG))
     rows = [('\N{HERB} "a"\n', {"count": None}), ("", None)]
@@ -82,9 +95,6 @@ def test_json_keeps_nulls_and_text(spark, tmp_path):
 
 @pytest.mark.parametrize(("by_day", "fold_every"), [(True, 1), (True, 2), (False, 2)])
 def test_a_merged_table_has_the_same_content_whenever_it_folds(spark, tmp_path, by_day, fold_every):
-    def add_up(rows):
-        return rows.groupBy("key", "day").agg(F.sum("count").alias("count"))
-
     table = MergedTable(spark, str(tmp_path), COUNTS, add_up, by_day, fold_every)
     assert table.read().collect() == []
     loads = {"a": [("x", 1, MONDAY), ("x", 2, TUESDAY)], "b": [], "c": [("x", 4, TUESDAY), ("y", 8, TUESDAY)]}
@@ -95,6 +105,14 @@ def test_a_merged_table_has_the_same_content_whenever_it_folds(spark, tmp_path,
         assert len(list(tmp_path.glob(f"merged/*/day={MONDAY}"))) == 1
 
 
+def test_a_merged_table_keeps_an_old_version_while_one_of_its_days_is_current(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), COUNTS, add_up, by_day=True)
+    for number, day in enumerate([MONDAY, *[TUESDAY] * (KEPT_VERSIONS + 2)]):
+        table.upsert(frame(spark, [("x", 1, day)], COUNTS), str(number))
+    assert "1" in table.merged.labels() and "2" not in table.merged.labels()
+    assert_rows(table.read(), [("x", 1, MONDAY), ("x", KEPT_VERSIONS + 2, TUESDAY)])
+
+
 def test_only_a_new_store_adopts_a_dump(spark, tmp_path, odd_dump, empty_dump):
     store = Store(spark, str(tmp_path)).adopt(odd_dump).adopt(odd_dump)
     assert_rows(Store(spark, str(tmp_path)).communities(), read_rows(odd_dump, "communities"))

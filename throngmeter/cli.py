@@ -96,7 +96,7 @@ def _retain(spark: SparkSession, args: argparse.Namespace) -> None:
     store = Store(spark, args.store)
     downsample(store, args.days)
     for folder in retired_folders(store):
-        print(folder)
+        print(f"{store.history.path}/{folder}")
 
 
 def _add_jobs(run: argparse.ArgumentParser) -> None:
@@ -138,7 +138,7 @@ def build_parser() -> argparse.ArgumentParser:
         collector.add_argument("settings", type=_settings_file, help="a JSON file with the collector's settings")
 
     for name, action, summary, source in (
-        ("adopt", _adopt, "Start a store from a dump, without copying it.", "a folder that holds <table>.parquet"),
+        ("adopt", _adopt, "Start a store from a dump, leaving its samples in place.", "the dump's folder"),
         ("import-sqlite", _import_sqlite, "Start a store from a single-machine collector.", "its SQLite file"),
         ("merge", _merge, "Merge another collector's data into a store.", "a folder with its two peer tables"),
         ("consolidate", _consolidate, "Copy a store to a new one with few, large files.", "the old store"),

@@ -37,7 +37,7 @@ def lookup(
     """An inner or left join of ``rows`` to ``table`` in which no task receives all the rows of a frequent key.
 
     A small table is left to Spark, which broadcasts it; materialize a computed one so that its size is known.
-    Otherwise the rows of each frequent key are salted by ``spread_by``, a column with many values such as an id,
+    Otherwise the rows of each frequent key are salted by ``spread_by``, a column that tells those rows apart,
     and the key's row of ``table`` is copied to each salt. Frequent keys are found by reading ``rows``, or the
     cheaper ``keys_like`` if it is given.
     """

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,7 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 PREFERRED_CELL_POINTS = 100_000
 MAX_CELLS = 16_384
 PROBES_PER_CELL = 32
-LEAF_POINTS = 128
+LEAF_POINTS = 64
 VISITORS_AT_ONCE = 8192
 
 
@@ -97,33 +98,41 @@ def _plan_visits(residents: pa.Table, cells: Cells, count: int) -> pa.Table:
     return pa.table({"cell": targets, "point": residents["point"].take(seekers[rows]), "radius": radii[seekers[rows]]})
 
 
+def _may_reach(seekers: np.ndarray, radii: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Which seekers may have one of ``points`` within their radius. A matrix product is fast, but needs some slack."""
+    seekers, points = seekers - points[0], points - points[0]
+    lengths, point_lengths = (seekers**2).sum(axis=1), (points**2).sum(axis=1)
+    least_squares = lengths + (point_lengths - 2 * seekers @ points.T).min(axis=1)
+    return least_squares <= radii**2 + 1e-12 * (lengths + point_lengths.max())
+
+
+def _leaf_visits(tree: Cells, seekers: np.ndarray, radii: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Leaves with the indexes of the seekers that reach them, for a bounded number of nearby seekers at a time."""
+    for chunk in np.array_split(np.argsort(tree.home(seekers)), math.ceil(len(seekers) / VISITORS_AT_ONCE)):
+        rows, targets = tree.reached(seekers[chunk], radii[chunk])
+        by_leaf = np.argsort(targets)
+        visited, starts = np.unique(targets[by_leaf], return_index=True)
+        yield from zip(visited, np.split(chunk[rows[by_leaf]], starts[1:]), strict=True)
+
+
 def _search_cell(visitors: pa.Table, residents: pa.Table, count: int) -> pa.Table:
     """For each visitor, the ``count`` nearest residents of a cell that lie within its radius."""
-    found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+    best, found = np.full((len(visitors), count), np.inf), np.zeros((len(visitors), count), dtype=np.int64)
+    radii = visitors["radius"].to_numpy().copy()
     if len(visitors) and len(residents):
-        seekers, radii, points = _matrix(visitors["point"]), visitors["radius"].to_numpy(), _matrix(residents["point"])
+        seekers, points = _matrix(visitors["point"]), _matrix(residents["point"])
         tree, leaves = Cells.fit(points, LEAF_POINTS)
-        nearby_first = np.argsort(tree.home(seekers))
-        for chunk in np.array_split(nearby_first, math.ceil(len(seekers) / VISITORS_AT_ONCE)):
-            rows, targets = tree.reached(seekers[chunk], radii[chunk])
-            by_leaf = np.argsort(targets)
-            visited, starts = np.unique(targets[by_leaf], return_index=True)
-            for leaf, callers in zip(visited, np.split(chunk[rows[by_leaf]], starts[1:]), strict=True):
-                distances = _distances(seekers[callers], points[leaves[leaf]])
-                best = np.argsort(distances, axis=1)[:, :count]
-                distances = np.take_along_axis(distances, best, axis=1)
-                caller, place = np.nonzero(distances <= radii[callers, None])
-                found.append((callers[caller], leaves[leaf][best[caller, place]], distances[caller, place]))
-    seeker, resident, distance = map(np.concatenate, zip(*found, strict=True))
-    order = np.lexsort((distance, seeker))
-    kept = order[np.arange(len(order)) - np.searchsorted(seeker[order], seeker[order]) < count]
-    return pa.table(
-        {
-            "point": visitors["point"].take(seeker[kept]),
-            "distance": distance[kept],
-            "neighbour": residents["name"].take(resident[kept]),
-        }
-    )
+        for leaf, callers in _leaf_visits(tree, seekers, radii):
+            members = leaves[leaf]
+            callers = callers[_may_reach(seekers[callers], radii[callers], points[members])]
+            distances = np.hstack([best[callers], _distances(seekers[callers], points[members])])
+            indexes = np.hstack([found[callers], np.tile(members, (len(callers), 1))])
+            kept = np.arange(len(callers))[:, None], np.argpartition(distances, count - 1, axis=1)[:, :count]
+            best[callers], found[callers] = distances[kept], indexes[kept]
+            radii[callers] = np.minimum(radii[callers], best[callers, -1])
+    seeker, place = np.nonzero(np.isfinite(best) & (best <= radii[:, None]))
+    neighbours = residents["name"].take(found[seeker, place])
+    return pa.table({"point": visitors["point"].take(seeker), "distance": best[seeker, place], "neighbour": neighbours})
 
 
 def _cut_space(sites: DataFrame) -> Cells:

@@ -60,5 +60,5 @@ def refresh_poll_queue(store: Store) -> DataFrame:
     if label not in store.poll_queue.labels():
         with scratch_scope(store.spark):
             waiting = materialize(last_seen(store.lifetime_totals(), store.communities()))
-            store.poll_queue.append(with_rank(waiting, [], STALEST_FIRST, "position"), label)
+            store.poll_queue.replace(with_rank(waiting, [], STALEST_FIRST, "position"), label)
     return store.poll_queue.latest()

@@ -10,6 +10,8 @@ from throngmeter.sources.sqlite import read_sqlite_table
 from throngmeter.sources.store import Store
 
 _LABEL = "moved"
+# What the ledger holds only until its decisions are carried out.
+_CARRIED_OUT = ("content_type", "body", "public_traffic", "created_utc", "quarantine", "accounts_active_is_fuzzed")
 
 
 def _require_new(store: Store) -> None:
@@ -56,4 +58,4 @@ def consolidate(source: Store, target: Store) -> None:
     target.append_samples(source.samples(), settled)
     target.dead_letters.append(source.dead_letters.read(), settled)
     target.deactivations.append(source.deactivations.read(), settled)
-    target.ledger.append(source.ledger.read(), _LABEL)
+    target.ledger.append(source.ledger.read().withColumns(dict.fromkeys(_CARRIED_OUT, F.lit(None))), _LABEL)

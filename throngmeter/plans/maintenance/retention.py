@@ -38,16 +38,11 @@ def downsample(store: Store, keep_days: int = 7) -> None:
 
 
 def retired_folders(store: Store) -> list[str]:
-    """The day folders that the store no longer reads. Archiving or deleting them is left to its owner."""
+    """The day folders within the store's history that it no longer reads, for its owner to archive or delete."""
     if not (horizon := store.horizon()):
         return []
     thinned = [load for load in store.history.loads() if number_of(load) <= horizon.last_load]
-    return [
-        f"{store.history.path}/{load}/{day}"
-        for load in thinned
-        for day in store.history.days(load)
-        if day < f"day={horizon.first_day.isoformat()}"
-    ]
+    return [f"{load}/{day}" for load in thinned for day in store.history.days(load) if day < f"day={horizon.first_day}"]
 
 
 def retention_report(store: Store) -> DataFrame:
@@ -78,8 +73,11 @@ def retention_report(store: Store) -> DataFrame:
 def run_retention_downsample(
     spark: SparkSession, folder: str, keep_days: int = 7, output: str | None = None
 ) -> DataFrame:
-    """Try retention on a stored copy of the samples and report what it keeps and replaces."""
+    """Shrink a stored copy of the samples to recent days and daily summaries, and report what is left."""
     store = Store(spark, output or work_folder(spark, "retention"))
+    if store.exists():
+        raise ValueError(f"the store at {store.root} has content already")
     store.append_samples(read_table(spark, folder, "samples"), "copy")
     downsample(store, keep_days)
+    store.history.release(retired_folders(store))
     return retention_report(store)

@@ -34,7 +34,9 @@ _PARTS = ("n", "sum")
 NINETY_PERCENT = 1.645
 # A count that misses its expectation by this many times the median miss is a surge or a glitch, not scatter.
 SURGE_DISTANCE = 6
+# The blur is learned from the sizes at which it occurs, and is not cut off at 0.
 MIN_LEARNED_SIZE = 2
+MIN_BLURRED_SHARE = 0.01
 
 
 def _sums() -> list[Column]:
@@ -81,8 +83,8 @@ def _log_expectation(own_n: int, own_sum: float) -> Column:
     return usual + deviation("own_hour", usual, HOUR_PRIOR)
 
 
-def with_expected_count(samples: DataFrame, min_known: int, wanted: Column | None = None) -> DataFrame:
-    """Add ``expected`` to the samples, or to the ``wanted`` ones. It never rests on the sample's own count.
+def with_expected_count(samples: DataFrame, min_known: int) -> DataFrame:
+    """Add ``expected`` to the samples. It never rests on the sample's own count.
 
     It is null in communities with fewer than ``min_known`` known counts, or with no other.
     """
@@ -101,10 +103,9 @@ def with_expected_count(samples: DataFrame, min_known: int, wanted: Column | Non
             (_log_expectation(1, 1) - without_one).alias("slope"),
         )
     )
-    chosen = valued if wanted is None else valued.where(wanted)
     estimate = F.expm1(F.nvl2("value", F.col("intercept") + F.col("slope") * F.col("value"), "with_all"))
     expected = F.when(estimate < 0, 0).otherwise(estimate).alias("expected")
-    return lookup(chosen, lines, ["community_id", "hour"], "sample_id", "left").select(*samples.columns, expected)
+    return lookup(valued, lines, ["community_id", "hour"], "sample_id", "left").select(*samples.columns, expected)
 
 
 def impute_active_counts(samples: DataFrame, filled_path: str) -> DataFrame:
@@ -128,20 +129,24 @@ def impute_active_counts(samples: DataFrame, filled_path: str) -> DataFrame:
     return stored.dropna(subset="estimate").select("sample_id", "community_id", *described, "estimate")
 
 
-def _scatter_by_size(blurred: DataFrame) -> DataFrame:
-    """Per ``size`` class, the ``bias`` and ``variance`` of blurred counts around their expectation, surges left out."""
-    residual = F.col("accounts_active") - F.col("expected")
+def _scatter_by_size(counts: DataFrame) -> DataFrame:
+    """Per ``size`` class, how counts scatter around their expectation, surges left out.
+
+    Clear counts are included. The site blurs only small counts, so the blurred ones alone would seem too even.
+    """
+    residual, is_blurred = F.col("accounts_active") - F.col("expected"), F.col("accounts_active_is_fuzzed")
     # Distances are kept to two decimals of their logarithm, which leaves the median few distinct values to count.
-    typical = F.expm1(F.median(F.bround(F.log1p(F.abs(residual)), 2))).alias("typical")
-    ordinary = blurred.join(F.broadcast(blurred.groupBy("size").agg(typical)), "size")
+    typical = F.expm1(F.median(F.rint(100 * F.log1p(F.abs(residual)))) / 100).alias("typical")
     return (
-        ordinary.where(F.abs(residual) <= SURGE_DISTANCE * F.col("typical"))
+        counts.join(F.broadcast(counts.groupBy("size").agg(typical)), "size")
+        .where(F.abs(residual) <= SURGE_DISTANCE * F.col("typical"))
         .groupBy("size")
         .agg(
             F.count("*").alias("counts"),
+            F.avg(is_blurred.cast("int")).alias("blurred_share"),
             F.avg(F.pow(F.col("expected") + 1, 2)).alias("square"),
             F.var_pop(residual).alias("variance"),
-            F.avg(residual).alias("bias"),
+            F.avg(F.when(is_blurred, residual)).alias("bias"),
         )
     )
 
@@ -149,16 +154,16 @@ def _scatter_by_size(blurred: DataFrame) -> DataFrame:
 def _split_variance(scatter: DataFrame) -> list[float]:
     """The variance of the blur, and the natural variance per squared count.
 
-    Blur is the same at any size, whereas natural variation grows with the count. So they are the intercept and
-    the slope of a line through the size classes, each weighted by how well its variance is known.
+    Blur is the same at any size, whereas natural variation grows with the count. A regression over the size
+    classes, each weighted by how well its variance is known, tells the two apart.
     """
-    classes = sorted(scatter.select("square", "variance", "counts").collect())
+    classes = sorted(scatter.select("square", "blurred_share", "variance", "counts").collect())
     if not classes:
         return [0.0, 0.0]
-    squares, variances, counts = np.array(classes).T
+    squares, blurred_shares, variances, counts = np.array(classes).T
     weights = np.sqrt(counts) / (variances + 1)
-    line = np.linalg.lstsq(np.column_stack([weights, weights * squares]), weights * variances, rcond=None)[0]
-    return np.maximum(line, 0).tolist()
+    design = np.column_stack([weights * blurred_shares, weights * squares])
+    return np.maximum(np.linalg.lstsq(design, weights * variances, rcond=None)[0], 0).tolist()
 
 
 def defuzz_active_counts(samples: DataFrame, communities: DataFrame) -> DataFrame:
@@ -167,25 +172,24 @@ def defuzz_active_counts(samples: DataFrame, communities: DataFrame) -> DataFram
     The reported and the expected count are averaged by their precision, both of which are learned from the data.
     A count is never moved further than blur can explain, so a real surge stays a surge.
     """
-    is_blurred = F.col("accounts_active_is_fuzzed") & (F.col("accounts_active") >= 0)
-    columns = ["sample_id", "community_id", "ts_ms", "accounts_active"]
-    # Four size classes to each doubling make about 250 at most. Counts near 0 have none: their blur is cut off.
-    size = F.when(F.col("expected") >= MIN_LEARNED_SIZE, F.floor(4 * F.log2("expected"))).alias("size")
-    affected = materialize(samples.where(is_blurred).select("community_id").distinct())
-    histories = lookup(samples, affected, ["community_id"], "sample_id")
-    histories = materialize(histories.select(*columns, "accounts_active_is_fuzzed"))
-    blurred = with_expected_count(histories, MIN_KNOWN_COUNTS, is_blurred)
-    blurred = materialize(blurred.select(*columns, "expected", size))
-    scatter = materialize(_scatter_by_size(blurred))
+    reported, flag = F.col("accounts_active"), F.col("accounts_active_is_fuzzed")
+    known = samples.where(reported >= 0).select("sample_id", "community_id", "ts_ms", reported, flag)
+    affected = materialize(known.where(flag).select("community_id").distinct())
+    histories = materialize(lookup(known, affected, ["community_id"], "sample_id"))
+    # Four size classes to each doubling make about 250 at most.
+    size = F.when(F.col("expected") >= MIN_LEARNED_SIZE, F.floor(4 * F.log2("expected")))
+    flagged = with_expected_count(histories, MIN_KNOWN_COUNTS).where(flag.isNotNull())
+    counts = materialize(flagged.withColumn("size", size))
+    scatter = materialize(_scatter_by_size(counts).where(F.col("blurred_share") >= MIN_BLURRED_SHARE))
     blur, natural = _split_variance(scatter)
 
-    reported, expected = F.col("accounts_active"), F.col("expected") + F.coalesce("bias", F.lit(0))
+    expected = F.col("expected") + F.coalesce("bias", F.lit(0))
     share = F.coalesce(F.try_divide(F.lit(blur), blur + natural * F.pow(expected + 1, 2)), F.lit(0))
     reach = NINETY_PERCENT * math.sqrt(blur)
     shift = F.least(F.greatest(F.coalesce(share * (expected - reported), F.lit(0)), F.lit(-reach)), F.lit(reach))
     estimate, margin = F.col("estimate"), reach * F.sqrt(1 - share)
     return (
-        lookup(blurred, communities.select("community_id", "name"), ["community_id"], "sample_id")
+        lookup(counts.where(flag), communities.select("community_id", "name"), ["community_id"], "sample_id")
         .join(F.broadcast(scatter), "size", "left")
         .withColumn("estimate", F.greatest(reported + shift, F.lit(0)))
         .select(

@@ -42,11 +42,11 @@ def server_error_incidents(responses: DataFrame, pause_ms: int = ERROR_PAUSE_MS)
     incident = F.when(time >= F.col("own.first_ms"), F.col("own.start_ms")).when(
         time < F.col("prior.last_ms") + pause_ms, F.col("prior.start_ms")
     )
+    events = events.withColumn("span", floor_div(time, pause_ms))
     return (
-        lookup(events.withColumn("span", floor_div(time, pause_ms)), reach, ["span"], "response_id")
-        .select(*events.columns, incident.alias("start_ms"))
+        lookup(events.distinct(), reach, ["span"], "response_id", keys_like=events)
+        .withColumn("start_ms", incident)
         .where(F.col("start_ms").isNotNull())
-        .distinct()
         .groupBy("start_ms")
         .agg(
             (F.max(F.when(is_error, time)) + pause_ms).alias("end_ms"),
@@ -87,7 +87,7 @@ def reactivation_candidates(responses: DataFrame, communities: DataFrame) -> Dat
     is_missing = F.col("outcome") == NOT_FOUND
     is_alive = (F.col("outcome") == OK) & (DATA["subscribers"].type() == "number")
     telling = with_outcome(responses).where(is_missing | is_alive)
-    answers = materialize(telling.select("response_id", "name", "received_ms", "outcome"))
+    answers = materialize(telling.select("response_id", "name", "received_ms", "outcome").distinct())
     last_missing = answers.where(is_missing).groupBy("name").agg(F.max("response_id").alias("last_not_found_id"))
     last_id = F.col("last_not_found_id")
     switched_off = communities.join(last_missing, "name", "left").where(~F.col("is_active") | last_id.isNotNull())
@@ -95,7 +95,7 @@ def reactivation_candidates(responses: DataFrame, communities: DataFrame) -> Dat
         lookup(answers.where(~is_missing), switched_off, ["name"], "response_id")
         .where(last_id.isNull() | (F.col("response_id") > last_id))
         .groupBy("community_id", "name", "last_not_found_id")
-        .agg(F.count_distinct("response_id").alias("good_responses"), F.max("received_ms").alias("last_good_ms"))
+        .agg(F.count("*").alias("good_responses"), F.max("received_ms").alias("last_good_ms"))
     )
 
 

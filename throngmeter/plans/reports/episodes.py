@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from throngmeter.functions.activity import TIME_ORDER, percent
 from throngmeter.functions.clock import WEEK_MS, slot_of_day
-from throngmeter.operators.joins import by_name, lookup
+from throngmeter.operators.joins import lookup
 from throngmeter.operators.ordered import OrderedGroups, previous, scan, sum_before
 from throngmeter.operators.ranking import exact_percentiles
 from throngmeter.sources.inputs import read_history
@@ -16,6 +16,13 @@ from throngmeter.sources.scratch import materialize
 SURGE_FACTOR = 3
 
 
+def _named(events: DataFrame, event_id: str, origin: DataFrame, communities: DataFrame) -> DataFrame:
+    """``events`` by name. A community can have as many of them as it has rows in ``origin``."""
+    names = communities.select("community_id", "name")
+    named = lookup(events, names, ["community_id"], event_id, keys_like=origin)
+    return named.select("name", *events.drop("community_id").columns)
+
+
 def surge_episodes(samples: DataFrame, communities: DataFrame, factor: float = SURGE_FACTOR) -> DataFrame:
     """Runs of successive samples with at least ``factor`` times the community's usual active users.
 
@@ -46,7 +53,7 @@ def surge_episodes(samples: DataFrame, communities: DataFrame, factor: float = S
             F.max("ratio").alias("peak_ratio"),
         )
     )
-    return by_name(episodes.drop("last_calm"), communities)
+    return _named(episodes.drop("last_calm"), "first_sample_id", samples, communities)
 
 
 def quarantine_impact(samples: DataFrame, communities: DataFrame) -> DataFrame:
@@ -99,7 +106,7 @@ def quarantine_impact(samples: DataFrame, communities: DataFrame) -> DataFrame:
             percent(mean("accounts", 1), mean("subscribers", 1)).alias("active_after"),
         )
     )
-    return by_name(onsets, communities)
+    return _named(onsets, "sample_id", marks, communities)
 
 
 def run_surge_episodes(spark: SparkSession, folder: str, factor: float = SURGE_FACTOR) -> DataFrame:

@@ -53,7 +53,7 @@ def publish(spark: SparkSession, source: str, target: str) -> None:
 
 
 class OwnFolder:
-    """A new folder with a random name. These are the only folders that the library ever removes."""
+    """A new folder, at first under a random name. These are the only folders that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         self._spark = spark
@@ -64,11 +64,22 @@ class OwnFolder:
         """Where the folder is. It comes into being with the first write."""
         return self._path
 
-    def discard(self) -> None:
-        """Remove the folder with what was written to it."""
-        system, location = _locate(self._spark, self._path)
+    def publish_as(self, target: str) -> None:
+        """Give the finished folder its final name."""
+        publish(self._spark, self._path, target)
+        self._path = target
+
+    def discard(self, part: str = "") -> None:
+        """Remove the folder, or a ``part`` of it, with what was written there."""
+        system, location = _locate(self._spark, f"{self._path}/{part}")
         system.delete(location, True)
 
+    def discard_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        system, location = _locate(self._spark, self._path)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text to a new file, which appears whole or not at all."""

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from throngmeter.sources.tables import Table, label_of, number_of
+from throngmeter.sources.tables import KEPT_VERSIONS, Table, label_of, number_of
 
 
 class MergedTable:
@@ -44,12 +44,15 @@ class MergedTable:
         if pending := self._pending():
             touched, _ = self._split_by(pending)
             self.merged.append(self._revise(touched, pending), str(number_of(pending[-1])))
+            older = self.merged.loads()[:-KEPT_VERSIONS]
+            needed = {folder.partition("/")[0] for folder in self._newest_parts(older).values()}
+            self.merged.release(set(older) - needed)
 
     def read(self) -> DataFrame:
         """The current content, with one row per key."""
         pending = self._pending()
         if not pending:
-            return self.merged.read(self._current().values())
+            return self.merged.read(self._newest_parts(self.merged.loads()).values())
         touched, untouched = self._split_by(pending)
         return self._revise(touched, pending).unionByName(self.merged.read(untouched))
 
@@ -57,14 +60,15 @@ class MergedTable:
         folded = max((int(label_of(load)) for load in self.merged.loads()), default=0)
         return [load for load in self.changes.loads() if number_of(load) > folded]
 
-    def _current(self) -> dict[str, str]:
-        """The folder that holds the newest version of each part."""
-        return {part: f"{load}/{part}" for load in self.merged.loads() for part in _parts(self.merged, load)}
+    def _newest_parts(self, loads: list[str]) -> dict[str, str]:
+        """The folder that holds each part's newest version among ``loads``."""
+        loads = loads if self.merged.by_day else loads[-1:]
+        return {part: f"{load}/{part}" for load in loads for part in _parts(self.merged, load)}
 
     def _split_by(self, pending: list[str]) -> tuple[list[str], list[str]]:
         """The current folders that the ``pending`` changes touch, and those that they do not."""
         changed = {part for load in pending for part in _parts(self.changes, load)}
-        current = self._current()
+        current = self._newest_parts(self.merged.loads())
         touched = [current.pop(part) for part in sorted(changed) if part in current]
         return touched, list(current.values())
 

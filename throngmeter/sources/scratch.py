@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from throngmeter.sources.files import OwnFolder
 
 _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
+_application_folders: dict[tuple[str, str], OwnFolder] = {}
 
 
 @functools.cache
@@ -28,7 +29,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if named:
         return named
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can read and write")
     return f"file://{_local_folder().name}"
 
@@ -38,13 +39,22 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return OwnFolder(spark, shared_folder(spark), purpose).path
 
 
+def _application_folder(spark: SparkSession) -> OwnFolder:
+    key = spark.sparkContext.applicationId, shared_folder(spark)
+    if key not in _application_folders:
+        folder = _application_folders[key] = OwnFolder(spark, shared_folder(spark), "scratch")
+        folder.discard_at_exit()
+    return _application_folders[key]
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, as a Parquet table under the shared folder, and read on from there.
 
     Unlike a cache this cuts the lineage, survives lost executors and tells the planner the true size.
+    The table lasts until the enclosing :func:`scratch_scope` ends, or else the application.
     """
-    spark, scope = rows.sparkSession, _scope.get()
-    path = OwnFolder(spark, scope.path if scope else shared_folder(spark), "rows").path
+    spark = rows.sparkSession
+    path = OwnFolder(spark, (_scope.get() or _application_folder(spark)).path, "rows").path
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

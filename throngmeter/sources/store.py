@@ -64,9 +64,9 @@ class Store:
         return bool(files.exists(self.spark, self._dump_note) or self.registry.loads() or self.history.loads())
 
     def adopt(self, dump: str) -> Store:
-        """Start a new store from the communities, samples and settings in a dump, without copying them.
+        """Start a new store from the communities, samples and settings in a dump.
 
-        The dump is only ever read, and must stay where it is.
+        Only the communities are copied. The rest is read where it lies, so the dump must stay there.
         """
         dump = files.absolute(self.spark, dump)
         if files.read_note(self.spark, self._dump_note) != dump:
@@ -75,11 +75,12 @@ class Store:
             if not files.exists(self.spark, f"{dump}/communities.parquet"):
                 raise FileNotFoundError(f"{dump} holds no communities.parquet")
             files.write_note(self.spark, self._dump_note, dump)
+        self.registry.append(self._adopted("communities"), "adopted")
         return self
 
     def standing(self) -> DataFrame:
         """The current registry with ``gone_at``, the id of the response that switched a community off, if any."""
-        registered = self._adopted("communities").unionByName(self.registry.read())
+        registered = self.registry.read()
         if not (loads := self.deactivations.loads()):
             return registered.withColumn("gone_at", F.lit(None).cast(LONG))
         gone = self.deactivations.read(loads).groupBy("community_id")

@@ -13,7 +13,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -21,6 +21,9 @@ from pyspark.sql.types import StructType
 from throngmeter.sources import files
 from throngmeter.sources.literals import no_rows
 
+# A stream writes a version per batch. It keeps this many, so that a reader of an older one can finish.
+KEPT_VERSIONS = 10
+
 
 def label_of(load: str) -> str:
     """The label in a load's folder name."""
@@ -41,6 +44,7 @@ class Table:
     schema: StructType
     by_day: bool = False
     file_format: str = "parquet"
+    _written: dict[str, files.OwnFolder] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def loads(self) -> list[str]:
         """The folder names of the finished loads, oldest first."""
@@ -73,10 +77,10 @@ class Table:
             # Rebalancing gives few files per day, yet spreads a very large day over many tasks.
             rows = rows.hint("rebalance", "day")
         with self._draft() as draft:
-            self._writer(rows).partitionBy(["day"] if self.by_day else []).save(draft)
-            if label is None and self._reader().load(draft).isEmpty():
-                return None
-            return self._publish(draft, loads, label)
+            self._writer(rows).partitionBy(["day"] if self.by_day else []).save(draft.path)
+            if label is not None or not self._reader().load(draft.path).isEmpty():
+                return self._publish(draft, loads, label)
+        return None
 
     def create(self) -> None:
         """Give a new table a first load without rows, from which any engine can learn its schema."""
@@ -84,14 +88,21 @@ class Table:
             with self._draft() as draft:
                 blank = no_rows(self.spark, self.schema)
                 if self.by_day:
-                    self._writer(blank.drop("day")).save(f"{draft}/day=1970-01-01")
+                    self._writer(blank.drop("day")).save(f"{draft.path}/day=1970-01-01")
                 else:
-                    self._writer(blank).save(draft)
+                    self._writer(blank).save(draft.path)
                 self._publish(draft, [], "blank")
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, even none, the table's :meth:`latest` version."""
-        self.append(rows, f"version-{uuid.uuid4().hex[:12]}")
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+        """Make ``rows``, even none, the table's :meth:`latest` version, unless a recent version has this label."""
+        self.append(rows, label or f"version-{uuid.uuid4().hex[:12]}")
+        self.release(self.loads()[:-KEPT_VERSIONS])
+
+    def release(self, folders: Iterable[str]) -> None:
+        """Of some superseded load or day folders, remove those that this very object wrote. All others stay."""
+        for load, _, day in (folder.partition("/") for folder in folders):
+            if load in self._written and (not day or day in self.days(load)):
+                (self._written[load] if day else self._written.pop(load)).discard(day)
 
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
         """The rows of all loads, or of some load or day folders. A table that does not exist yet is empty."""
@@ -115,18 +126,20 @@ class Table:
         return rows.write.format(self.file_format).option("ignoreNullFields", False)
 
     @contextmanager
-    def _draft(self) -> Iterator[str]:
-        """A hidden place to write a load. Whatever is not published from it is discarded."""
-        folder = files.OwnFolder(self.spark, self.path, "_draft")
+    def _draft(self) -> Iterator[files.OwnFolder]:
+        """A hidden folder to write a load to. It is discarded unless it gets published."""
+        draft = files.OwnFolder(self.spark, f"{self.path}/_drafts", "load")
         try:
-            yield f"{folder.path}/rows"
+            yield draft
         finally:
-            folder.discard()
+            if draft not in self._written.values():
+                draft.discard()
 
-    def _publish(self, draft: str, loads: list[str], label: str | None) -> str:
+    def _publish(self, draft: files.OwnFolder, loads: list[str], label: str | None) -> str:
         number = number_of(loads[-1]) + 1 if loads else 1
         load = f"load={number:09d}-{label or uuid.uuid4().hex[:8]}"
-        files.publish(self.spark, draft, f"{self.path}/{load}")
+        draft.publish_as(f"{self.path}/{load}")
+        self._written[load] = draft
         return load
 
 

@@ -111,8 +111,8 @@ class LiveRanking:
             F.col("ts_ms").alias("last_ts_ms"),
             F.col("accounts_active").alias("last_accounts_active"),
         )
-        self.status.append(status_of(standings, self.communities), label)
-        self.leaders.append(top(figures, self.k, highest_first("active")), label)
+        self.status.replace(status_of(standings, self.communities), label)
+        self.leaders.replace(top(figures, self.k, highest_first("active")), label)
 
     def read(self) -> DataFrame:
         """The ranking as last published, each row with the ``total_records`` of the same batch."""

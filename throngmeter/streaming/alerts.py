@@ -45,8 +45,8 @@ class SilenceAlerts:
         # No silence fits inside a span of its own length, so each span's samples are one stretch already.
         spans = samples.groupBy("community_id", floor_div("ts_ms", self.silence_ms).alias("span"))
         added = spans.agg(F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms")).drop("span")
-        self.stretches.append(self._join_up(self.stretches.latest().unionByName(added)), label)
-        self.alerts.append(self._silences(self.stretches.latest()), label)
+        self.stretches.replace(self._join_up(self.stretches.latest().unionByName(added)), label)
+        self.alerts.replace(self._silences(self.stretches.latest()), label)
 
     def read(self) -> DataFrame:
         """The current alerts. ``resumed_ms`` is null while a silence lasts."""
@@ -106,7 +106,7 @@ class SurgeAlerts:
         kept = materialize(rated.where(surges | is_recent))
         names = self.communities.select("community_id", "name")
         self.alerts.append(lookup(kept.where(surges), names, ["community_id"], "sample_id"), label)
-        self.recent.append(kept.where(is_recent), label)
+        self.recent.replace(kept.where(is_recent), label)
 
     def read(self) -> DataFrame:
         """All alerts so far."""
