@@ -16,6 +16,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,6 +32,13 @@ def shared_tables(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def few_examples(count: int) -> settings:
+    """Hypothesis settings for tests in which every example costs Spark jobs: repeatable, and without shrinking."""
+    return settings(
+        max_examples=count, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=HealthCheck
+    )
+
+
 def arrow_table(rows: Iterable[Sequence], schema: StructType) -> pa.Table:
     """Rows as an Arrow table. A short row ends in nulls."""
     return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))

@@ -10,11 +10,11 @@ import unicodedata
 from decimal import Decimal
 from zoneinfo import ZoneInfo
 
-from hypothesis import HealthCheck, Phase, given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, frame, physical_plan
+from tests.support import assert_rows, few_examples, frame, physical_plan
 from throngmeter.functions import clock, text
 from throngmeter.functions.activity import percent
 from throngmeter.functions.strict_json import Json, with_json
@@ -122,7 +122,7 @@ _BODIES = st.builds(
 )
 
 
-@settings(max_examples=8, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=HealthCheck)
+@few_examples(8)
 @given(st.lists(_BODIES, min_size=40, max_size=40))
 def test_json_agrees_with_python_on_damaged_documents(spark, bodies):
     _assert_read_like_python(spark, bodies)

@@ -5,7 +5,7 @@ The answer decides only how rows are spread over tasks. Results never depend on
 
 from __future__ import annotations
 
-import itertools
+import collections
 import math
 from collections.abc import Sequence
 
@@ -41,16 +41,19 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str
         return {}
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(MAX_SLICES, max(SLICES_PER_PARTITION * partitions, total // PREFERRED_SLICE_ROWS))
-    wanted = slices * PROBES_PER_SLICE
+    step = min(PROBES_PER_SLICE, math.ceil(total / slices))
     probe = (
-        rows.sample(min(1.0, wanted / total), seed=0)
-        .select(group_hash(keys).alias("group"), place(order).alias("place"))
-        .orderBy("group", "place")
-        .limit(2 * wanted)
-        .select("group", F.to_json("place").alias("place"))
-        .collect()
+        rows.sample(min(1.0, slices * step / total), seed=0)
+        .select(F.struct(group_hash(keys).alias("group"), place(order).alias("place")).alias("entry"))
+        .orderBy("entry")
+        .limit(2 * slices * step)
+        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
     )
-    step = max(1, math.ceil(len(probe) / slices))
-    by_group = itertools.groupby(probe, key=lambda row: row.group)
-    cuts = {group: [row.place for row in members][step::step] for group, members in by_group}
-    return {group: places for group, places in cuts.items() if places}
+
+    def is_cut(entry: Column, index: Column) -> Column:
+        return (index % step == 0) & (F.get("entries", index - step)["group"] == entry["group"])
+
+    chosen, cuts = probe.select(F.inline(F.filter("entries", is_cut))), collections.defaultdict(list)
+    for group, text in chosen.select("group", F.to_json("place")).collect():
+        cuts[group].append(text)
+    return dict(cuts)

@@ -33,7 +33,7 @@ def _series(daily: DataFrame, value: Column) -> DataFrame:
 
 
 def median_slope(days: np.ndarray, values: np.ndarray) -> float:
-    """The Theil-Sen slope of a series of at least two days."""
+    """The Theil-Sen slope of a series of at least two days. The slopes between days never become rows."""
     earlier, later = np.triu_indices(len(days), 1)
     return float(np.median((values[later] - values[earlier]) / (days[later] - days[earlier])))
 

@@ -98,6 +98,7 @@ def site_activity_index(
     """Per UTC hour, ``100 * e ** effect``. Among hours linked by shared communities the effects average 0."""
     spark = samples.sparkSession
     counted, hour = samples.where(F.col("accounts_active") > 0), hour_bucket("ts_ms").alias("hour")
+    # The calendar bounds the hours, however many communities and samples there are.
     starts = sorted(row.hour for row in counted.select(hour).distinct().collect())
     numbering = F.broadcast(literal_rows(spark, enumerate(starts), schema(number=INT, hour=LONG)))
     cells = audience(counted, hour).join(numbering, "hour").withColumn("value", F.log("audience"))

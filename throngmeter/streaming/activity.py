@@ -17,7 +17,10 @@ from throngmeter.sources import files
 from throngmeter.sources.literals import no_rows
 from throngmeter.sources.merged import MergedTable
 from throngmeter.sources.tables import Table
-from throngmeter.streaming.batches import BATCHES_PER_FOLD, for_each_batch, start
+from throngmeter.streaming.batches import for_each_batch, start
+
+# A batch is small next to the days of hourly totals that it touches, so several are folded in together.
+BATCHES_PER_FOLD = 16
 
 CLOSED_HOURS = schema(name=TEXT, hour=LONG, sample_count=LONG, active=DOUBLE)
 STANDINGS = schema(

@@ -9,9 +9,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from throngmeter.sources.scratch import scratch_scope
 
-# Batches are small next to the tables they change, so the changes of several are folded in together.
-BATCHES_PER_FOLD = 16
-
 
 def start(writer: DataStreamWriter, path: str, interval: str | None) -> StreamingQuery:
     """Start a job that lives at ``path``.

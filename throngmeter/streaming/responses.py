@@ -14,7 +14,7 @@ from throngmeter.schemas import DATE, LONG, TEXT, schema
 from throngmeter.sources.merged import MergedTable
 from throngmeter.sources.store import Store
 from throngmeter.sources.tables import Table
-from throngmeter.streaming.batches import BATCHES_PER_FOLD, for_each_batch
+from throngmeter.streaming.batches import for_each_batch
 
 COUNTED_RESPONSES = schema(response_id=LONG, received_ms=LONG, outcome=TEXT, day=DATE)
 WINDOW_COUNTS = schema(start_ms=LONG, **dict.fromkeys(["response_count", *OUTCOMES], LONG))
@@ -38,7 +38,7 @@ class ErrorRates:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self.counted = Table(spark, f"{path}/counted", COUNTED_RESPONSES, by_day=True)
-        self.windows = MergedTable(spark, f"{path}/windows", WINDOW_COUNTS, self._merge, fold_every=BATCHES_PER_FOLD)
+        self.windows = MergedTable(spark, f"{path}/windows", WINDOW_COUNTS, self._merge)
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
