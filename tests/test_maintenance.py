@@ -186,5 +186,8 @@ def test_a_consolidated_store_carries_on_where_the_old_one_was(spark, store, tmp
     for view in (store_overview, store_ranking, dispositions, Store.standing):
         assert_rows(view(target), view(store).collect())
     assert [folder.name for folder in Path(target.history.path).glob("*/day=*")] == ["day=2017-03-06"]
-    with pytest.raises(ValueError, match="content already"):
-        consolidate(target, store)
+
+    store.append_samples(frame(spark, [(30, 1, later)], schemas.SAMPLES))
+    for old, new in [(target, store), (store, target)]:
+        with pytest.raises(ValueError, match="content already"):
+            consolidate(old, new)

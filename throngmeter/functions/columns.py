@@ -11,6 +11,16 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def array_sum(values: Column | str) -> Column:
+    """The sum of an array of doubles; null if it holds a null."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def array_mean(values: Column | str) -> Column:
+    """The mean of an array of doubles that is not empty."""
+    return array_sum(values) / F.size(values)
+
+
 def computed_once(value: Column) -> Column:
     """``value``, as a column that the optimizer will not copy into the expressions that use it.
 

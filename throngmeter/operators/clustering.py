@@ -6,14 +6,14 @@ size. Spark then refines the best of them on all points.
 
 from __future__ import annotations
 
+import itertools
 import logging
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from throngmeter.schemas import DOUBLE
-from throngmeter.sources.literals import literal_array
+from throngmeter.functions.columns import computed_once
 
 logger = logging.getLogger(__name__)
 
@@ -57,16 +57,14 @@ def _starting_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
     return min((_probe_start(places, weights, k, random) for _ in range(STARTS)), key=lambda run: run[0])[1]
 
 
-def _with_nearest(points: DataFrame, centres: np.ndarray, name: str) -> DataFrame:
-    """Add the struct ``name``: the squared distance to the nearest centre and its ``cluster`` number."""
-    count, width = centres.shape
+def _nearest(centres: np.ndarray) -> Column:
+    """A struct of the ``square`` of the distance to the nearest centre, and that centre's ``cluster`` number."""
 
-    def candidate(cluster: int) -> Column:
-        terms = (f"pow(point[{axis}] - _centres[{cluster * width + axis}], 2)" for axis in range(width))
-        return F.expr(f"struct({' + '.join(terms)} AS square, {cluster} AS cluster)")
+    def candidate(cluster: int, centre: list[float]) -> Column:
+        square = " + ".join(f"pow(point[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre))
+        return F.expr(f"struct({square} AS square, {cluster} AS cluster)")
 
-    located = points.withColumn("_centres", literal_array(centres.ravel().tolist(), DOUBLE))
-    return located.withColumn(name, F.array_min(F.array(*map(candidate, range(count))))).drop("_centres")
+    return F.array_min(F.array(*itertools.starmap(candidate, enumerate(centres.tolist()))))
 
 
 def k_means(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
@@ -80,7 +78,7 @@ def k_means(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
         return points.withColumn("cluster", F.lit(0))
     is_whole = False
     for _ in range(MAX_PASSES):
-        compared = _with_nearest(_with_nearest(points, centres, "now"), earlier, "before")
+        compared = points.withColumns({"now": _nearest(centres), "before": _nearest(earlier)})
         clusters = compared.groupBy(F.col("now.cluster").alias("cluster")).agg(
             F.count("*").alias("size"),
             F.count_if(F.col("now.cluster") != F.col("before.cluster")).alias("moved"),
@@ -96,4 +94,4 @@ def k_means(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
         earlier, centres = centres, np.array([means.get(cluster, outlier) for cluster in range(len(centres))])
     else:
         logger.warning("k-means has not settled after %d passes", MAX_PASSES)
-    return _with_nearest(points, earlier, "cluster").withColumn("cluster", F.col("cluster.cluster"))
+    return points.withColumn("cluster", computed_once(_nearest(earlier)["cluster"]))

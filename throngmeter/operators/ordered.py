@@ -32,7 +32,12 @@ _BLOCK_LENGTHS = 64
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function of ``value`` that can be put together from slices."""
+    """A window function of ``value`` that can be put together from slices.
+
+    * ``over(column_name, window)`` is the function itself;
+    * ``summarise(column, place)`` aggregates a slice to one value that stands for it; ``place`` orders the rows;
+    * ``merge(inside, across)`` combines the result from a row's own slice with that from the others, which may be null.
+    """
 
     value: Column | str
     over: Callable[[str, WindowSpec], Column]

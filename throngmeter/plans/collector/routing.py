@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from throngmeter.operators.joins import lookup
+from throngmeter.operators.sizes import is_small
 from throngmeter.plans.collector.responses import NOT_FOUND, OK, UNUSABLE, classify_responses, with_outcome
 from throngmeter.schemas import RESPONSES
 from throngmeter.sources.inputs import read_table, trial_store
@@ -49,7 +50,8 @@ def route(answers: DataFrame, communities: DataFrame) -> DataFrame:
         .when(F.col("outcome") == OK, STORED)
         .otherwise(F.col("outcome"))
     )
-    gated = lookup(answers, gates, ["name"], "response_id", "left")
+    # Written out, the gates have a known size, which can save a large batch its shuffle by name.
+    gated = lookup(answers, gates if is_small(answers) else materialize(gates), ["name"], "response_id", "left")
     return gated.select(*answers.columns, "community_id", disposition.alias("disposition"))
 
 

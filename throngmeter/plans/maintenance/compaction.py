@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from throngmeter.functions.activity import TIME_ORDER
 from throngmeter.functions.clock import utc_day
 from throngmeter.operators.joins import lookup
-from throngmeter.operators.ordered import following, group_sum, previous, rows_before, scan, sum_before
+from throngmeter.operators.ordered import OrderedGroups, following, previous, rows_before
 from throngmeter.schemas import READING, SAMPLES
 from throngmeter.sources.inputs import read_table
 from throngmeter.sources.scratch import materialize, work_folder
@@ -16,6 +16,7 @@ from throngmeter.sources.tables import save
 
 MOMENT = ("community_id", "ts_ms")
 TRACKED_FLAGS = ("quarantine", "public_traffic")
+_FLAG_KEY = ("community_id", "flag")
 
 
 def repeated_moments(samples: DataFrame) -> DataFrame:
@@ -51,34 +52,36 @@ def compact_repeated_readings(samples: DataFrame, output: str) -> DataFrame:
 def flag_history(samples: DataFrame) -> DataFrame:
     """The periods in which each tracked flag of each community kept its value. Nulls neither end nor start one.
 
-    One pass over the samples finds the changes of both flags; periods are then built from the changes alone.
+    Most flags never change, and their one period follows from an aggregate. Only the others are put in order.
     """
-    measures, changes = {}, []
-    for flag in TRACKED_FLAGS:
-        value, known = F.col(flag), F.col(flag).isNotNull().cast("int")
-        measures |= {f"{flag}_was": previous(flag), f"{flag}_seen": sum_before(known), f"{flag}_all": group_sum(known)}
-        change = F.struct(
-            F.lit(flag).alias("flag"),
-            F.when(~value.eqNullSafe(F.col(f"{flag}_was")), value).alias("flag_value"),
-            F.col(f"{flag}_seen").alias("seen"),
-            F.col(f"{flag}_all").alias("total"),
+    flags = samples.unpivot(["community_id", *TIME_ORDER], TRACKED_FLAGS, "flag", "flag_value").dropna()
+    overall = materialize(
+        flags.groupBy(*_FLAG_KEY).agg(
+            F.lit(1).alias("version"),
+            F.min("flag_value").alias("flag_value"),
+            F.min("ts_ms").alias("valid_from_ms"),
+            F.lit(None).cast("bigint").alias("valid_to_ms"),
+            F.count("*").alias("sample_count"),
+            (F.min("flag_value") != F.max("flag_value")).alias("changes"),
         )
-        changes.append(change)
-    flags = samples.select("community_id", *TIME_ORDER, *TRACKED_FLAGS)
-    starts = materialize(
-        scan(flags, ["community_id"], TIME_ORDER, **measures)
-        .select("community_id", *TIME_ORDER, F.inline(F.array(*changes)))
-        .where(F.col("flag_value").isNotNull())
     )
-    successor = following(F.struct("ts_ms", "seen"))
-    return scan(starts, ["community_id", "flag"], TIME_ORDER, earlier=rows_before(), successor=successor).select(
-        "community_id",
-        "flag",
+    changing = overall.where("changes").select(*_FLAG_KEY, F.col("sample_count").alias("total"))
+    periods = _periods(materialize(lookup(flags, changing, _FLAG_KEY, "sample_id")))
+    return periods.unionByName(overall.where(~F.col("changes")).drop("changes"))
+
+
+def _periods(flags: DataFrame) -> DataFrame:
+    """One row per run of equal values, from rows that know the ``total`` number of their flag's values."""
+    history = OrderedGroups(flags, _FLAG_KEY, TIME_ORDER)
+    compared = history.scan(flags, before=previous("flag_value"), position=rows_before())
+    starts = materialize(compared.where(~F.col("flag_value").eqNullSafe(F.col("before"))))
+    return history.scan(starts, earlier=rows_before(), successor=following(F.struct("ts_ms", "position"))).select(
+        *_FLAG_KEY,
         (F.col("earlier") + 1).cast("int").alias("version"),
         "flag_value",
         F.col("ts_ms").alias("valid_from_ms"),
         F.col("successor.ts_ms").alias("valid_to_ms"),
-        (F.coalesce("successor.seen", "total") - F.col("seen")).alias("sample_count"),
+        (F.coalesce("successor.position", "total") - F.col("position")).alias("sample_count"),
     )
 
 

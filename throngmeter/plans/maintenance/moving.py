@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from throngmeter.plans.collector.ingest import ledger_label, settle
@@ -9,33 +12,35 @@ from throngmeter.plans.maintenance.peers import typed_reading
 from throngmeter.sources.sqlite import read_sqlite_table
 from throngmeter.sources.store import Store
 
-_LABEL = "moved"
 # What the ledger holds only until its decisions are carried out.
 _CARRIED_OUT = ("content_type", "body", "public_traffic", "created_utc", "quarantine", "accounts_active_is_fuzzed")
 
 
-def _require_new(store: Store) -> None:
-    """Refuse a target with content of its own. One that an interrupted move left behind is carried on with."""
-    if store.exists() and _LABEL not in store.registry.labels():
-        raise ValueError(f"the store at {store.root} has content already")
+def _label_for_move(target: Store, *source_state: object) -> str:
+    """The label of a move. Its ``target`` must be new, or left by an interrupted move of the very same content."""
+    label = "moved-" + hashlib.sha256(repr(source_state).encode()).hexdigest()[:16]
+    if target.exists() and label not in target.registry.labels():
+        raise ValueError(f"the store at {target.root} has content already")
+    return label
 
 
 def import_sqlite_store(path: str, store: Store) -> None:
     """Fill the new ``store`` from a SQLite file, keeping all ids, so that its reports carry on unchanged.
 
     A value that is not of its column's type becomes null. A sample without a community id or a time cannot be
-    placed, and goes to the store's ``peer_quarantine``.
+    placed, and goes to the store's ``peer_quarantine``. Later responses need ids above those of the samples.
     """
-    _require_new(store)
+    file = Path(path).resolve()
+    label = _label_for_move(store, str(file), file.stat().st_size, file.stat().st_mtime_ns)
     communities = read_sqlite_table(store.spark, path, "peer_communities").withColumnRenamed("peer_id", "community_id")
-    store.registry.append(communities.withColumn("is_active", F.col("is_active").eqNullSafe(1)), _LABEL)
-    store.setting_versions.append(read_sqlite_table(store.spark, path, "store_settings"), _LABEL)
+    store.registry.append(communities.withColumn("is_active", F.col("is_active").eqNullSafe(1)), label)
+    store.setting_versions.append(read_sqlite_table(store.spark, path, "store_settings"), label)
 
     rows = read_sqlite_table(store.spark, path, "peer_samples")
     is_placed = F.isnotnull("peer_id") & F.isnotnull("ts_ms")
-    store.peer_quarantine.append(rows.where(~is_placed).withColumn("reason", F.lit("unplaced")), _LABEL)
+    store.peer_quarantine.append(rows.where(~is_placed).withColumn("reason", F.lit("unplaced")), label)
     samples = rows.where(is_placed).withColumnsRenamed({"row_id": "sample_id", "peer_id": "community_id"})
-    store.append_samples(samples.withColumns(typed_reading()), _LABEL)
+    store.append_samples(samples.withColumns(typed_reading()), label)
 
 
 def consolidate(source: Store, target: Store) -> None:
@@ -44,12 +49,14 @@ def consolidate(source: Store, target: Store) -> None:
     This merges the small files that a stream leaves, drops the days that retention has retired and ends the
     dependence on an adopted dump. Nothing may write to ``source`` meanwhile; removing it is left to its owner.
     """
-    _require_new(target)
+    if not source.exists():
+        raise ValueError(f"there is no store at {source.root}")
     settle(source)
-    target.registry.append(source.communities(), _LABEL)
-    target.setting_versions.append(source.settings(), _LABEL)
-    target.damaged_lines.append(source.damaged_lines.read(), _LABEL)
-    target.peer_quarantine.append(source.peer_quarantine.read(), _LABEL)
+    label = _label_for_move(target, source.root, [table.loads() for table in source.tables()])
+    target.registry.append(source.communities(), label)
+    target.setting_versions.append(source.settings(), label)
+    target.damaged_lines.append(source.damaged_lines.read(), label)
+    target.peer_quarantine.append(source.peer_quarantine.read(), label)
     if horizon := source.horizon():
         target.daily_summaries.append(source.daily_summaries.read(), horizon._replace(last_load=0).label())
 
@@ -58,4 +65,4 @@ def consolidate(source: Store, target: Store) -> None:
     target.append_samples(source.samples(), settled)
     target.dead_letters.append(source.dead_letters.read(), settled)
     target.deactivations.append(source.deactivations.read(), settled)
-    target.ledger.append(source.ledger.read().withColumns(dict.fromkeys(_CARRIED_OUT, F.lit(None))), _LABEL)
+    target.ledger.append(source.ledger.read().withColumns(dict.fromkeys(_CARRIED_OUT, F.lit(None))), label)

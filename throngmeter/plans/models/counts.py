@@ -43,8 +43,11 @@ def _sums() -> list[Column]:
     return [F.count("value").alias("n"), F.coalesce(F.sum("value"), F.lit(0)).alias("sum")]
 
 
-def _circles(valued: DataFrame) -> DataFrame:
-    """Per community and hour, the number and the sum of the known log counts in four circles around it."""
+def _contexts(valued: DataFrame) -> DataFrame:
+    """Per community and hour, the number and the sum of the known log counts in four contexts.
+
+    These are the ``own_hour``, the hours ``nearby``, the same ``time_of_day`` and the community's ``lifetime``.
+    """
     slots = valued.groupBy("community_id", slot_of_day("ts_ms").alias("slot")).agg(*_sums())
     pooled = [F.sum(F.col("closeness") * F.col(part)).alias(part) for part in _PARTS]
     rhythms = (
@@ -72,11 +75,11 @@ def _circles(valued: DataFrame) -> DataFrame:
 
 
 def _log_expectation(own_n: int, own_sum: float) -> Column:
-    """The expectation in an hour, after taking ``own_n`` log counts that add up to ``own_sum`` out of its circles."""
+    """The expectation in an hour, after taking ``own_n`` log counts that add up to ``own_sum`` out of its contexts."""
 
-    def deviation(circle: str, base: Column, prior: float) -> Column:
-        others = F.col(f"{circle}.n") - own_n
-        return F.try_divide(F.col(f"{circle}.sum") - own_sum - others * base, others + prior)
+    def deviation(context: str, base: Column, prior: float) -> Column:
+        others = F.col(f"{context}.n") - own_n
+        return F.try_divide(F.col(f"{context}.sum") - own_sum - others * base, others + prior)
 
     mean = deviation("lifetime", F.lit(0), 0)
     usual = mean + deviation("time_of_day", mean, RHYTHM_PRIOR) + deviation("nearby", mean, NEARBY_PRIOR)
@@ -93,7 +96,7 @@ def with_expected_count(samples: DataFrame, min_known: int) -> DataFrame:
     # The expectation is linear in the value taken out, so three numbers per hour serve all of its samples.
     without_one = _log_expectation(1, 0)
     lines = (
-        _circles(valued)
+        _contexts(valued)
         .where(F.col("lifetime.n") >= min_known)
         .select(
             "community_id",

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from throngmeter.functions.clock import utc_day
+from throngmeter.functions.columns import array_mean
 from throngmeter.operators.joins import by_name
 from throngmeter.plans.reports.rhythm import audience
 from throngmeter.plans.reports.trends import daily_closings
@@ -97,7 +98,7 @@ def activity_change_points(
         F.array_min("period.day").alias("first_day"),
         F.array_max("period.day").alias("last_day"),
         F.size("period").cast("bigint").alias("day_count"),
-        (F.aggregate("period.value", F.lit(0.0), lambda total, value: total + value) / F.size("period")).alias("level"),
+        array_mean("period.value").alias("level"),
     )
     return by_name(described, communities)
 

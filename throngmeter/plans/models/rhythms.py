@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from throngmeter.functions.clock import slot_of_day
+from throngmeter.functions.columns import array_sum, computed_once
 from throngmeter.operators.clustering import k_means
 from throngmeter.operators.joins import by_name
 from throngmeter.operators.neighbours import nearest_neighbours
@@ -23,15 +24,14 @@ def rhythm_profiles(samples: DataFrame, communities: DataFrame) -> DataFrame:
     Communities with a slot that was never sampled, or without any audience, have no profile.
     """
     counted = samples.where(F.col("accounts_active") >= 0).withColumn("slot", slot_of_day("ts_ms", SLOT_HOURS))
-    means = [F.avg(F.when(F.col("slot") == slot, F.col("accounts_active"))).alias(f"slot_{slot}") for slot in SLOTS]
-    slots = [F.col(f"slot_{slot}") for slot in SLOTS]
+    means = F.array(*(F.avg(F.when(F.col("slot") == slot, F.col("accounts_active"))) for slot in SLOTS))
     total = F.col("total")
     profiles = (
         counted.groupBy("community_id")
-        .agg(*means)
-        .withColumn("total", sum(slots[1:], slots[0]))
+        .agg(means.alias("means"))
+        .withColumn("total", computed_once(array_sum("means")))
         .where(total > 0)
-        .select("community_id", F.array(*(slot / total for slot in slots)).alias("point"))
+        .select("community_id", F.transform("means", lambda mean: mean / total).alias("point"))
     )
     return by_name(profiles, communities)
 

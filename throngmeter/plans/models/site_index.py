@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from throngmeter.functions.clock import hour_bucket
+from throngmeter.functions.columns import array_mean
 from throngmeter.plans.reports.rhythm import audience
 from throngmeter.schemas import BOOLEAN, DOUBLE, INT, LONG, schema
 from throngmeter.sources.inputs import read_history
@@ -43,10 +44,6 @@ class IndexFit:
         return literal_rows(self.index.sparkSession, [(self.converged, self.steps, self.largest_error)], FIT_REPORT)
 
 
-def _array_mean(values: Column) -> Column:
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value) / F.size(values)
-
-
 def _through_communities(
     polled: DataFrame, by_hour: np.ndarray, within: Callable[[Column], Column], across: Callable[[str], Column]
 ) -> np.ndarray:
@@ -83,7 +80,7 @@ def _solve(
     effects, errors = np.zeros(len(counts)), residuals / counts
     direction, steps = errors, 0
     while np.abs(errors).max(initial=0) > tolerance and steps < max_steps:
-        response = counts * direction - _through_communities(polled, direction, _array_mean, F.sum)
+        response = counts * direction - _through_communities(polled, direction, array_mean, F.sum)
         energy = residuals @ errors
         stride = energy / (direction @ response)
         effects, residuals = effects + stride * direction, residuals - stride * response

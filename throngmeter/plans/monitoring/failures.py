@@ -92,7 +92,7 @@ def reactivation_candidates(responses: DataFrame, communities: DataFrame) -> Dat
     last_id = F.col("last_not_found_id")
     switched_off = communities.join(last_missing, "name", "left").where(~F.col("is_active") | last_id.isNotNull())
     return (
-        lookup(answers.where(~is_missing), switched_off, ["name"], "response_id")
+        lookup(answers.where(~is_missing), materialize(switched_off), ["name"], "response_id")
         .where(last_id.isNull() | (F.col("response_id") > last_id))
         .groupBy("community_id", "name", "last_not_found_id")
         .agg(F.count("*").alias("good_responses"), F.max("received_ms").alias("last_good_ms"))

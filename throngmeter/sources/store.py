@@ -59,6 +59,10 @@ class Store:
         self.setting_versions = Table(spark, f"{root}/store_settings", schemas.SETTINGS)
         self._dump_note = f"{root}/_adopted_dump"
 
+    def tables(self) -> list[Table]:
+        """All tables of the store."""
+        return [value for value in vars(self).values() if isinstance(value, Table)]
+
     def exists(self) -> bool:
         """Whether anything has been registered, stored or adopted here."""
         return bool(files.exists(self.spark, self._dump_note) or self.registry.loads() or self.history.loads())
