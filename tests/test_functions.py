@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime
 import json
+import math
 import re
 import sys
 import unicodedata
@@ -12,13 +13,15 @@ from zoneinfo import ZoneInfo
 
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, few_examples, frame, physical_plan
 from throngmeter.functions import clock, text
 from throngmeter.functions.activity import percent
+from throngmeter.functions.sliding import wide_sliding_sum
 from throngmeter.functions.strict_json import Json, with_json
-from throngmeter.schemas import LONG, TEXT, schema
+from throngmeter.schemas import DOUBLE, LONG, TEXT, schema
 
 # Around 1970, an hour's end, the repeated hours of New York and Sao Paulo, and the session zone's spring gap.
 MOMENTS = [-1, 0, 1487077199999, 1509858000000, 1509861600000, 1487467800000, 1487471400000, 1489285800123]
@@ -50,6 +53,17 @@ def test_local_labels_use_the_offset_of_their_moment(spark):
     assert_rows(frame(spark, zip(MOMENTS), schema(ms=LONG)).select(*labels), expected, ordered=True)
 
 
+def test_a_huge_value_does_not_spoil_the_sliding_sums_after_it(spark):
+    values = {0: 2.0**62, 1: 0.1, 2: None, 5: 3.0, 6: -1 / 3, 7: 0.0, 9: 0.0, 20: None, 30: 1e-3}
+    expected = [
+        (time, math.fsum(value or 0 for other, value in values.items() if time - 2 <= other <= time + 1))
+        for time in values
+    ]
+    total = wide_sliding_sum("value", Window.partitionBy("key").orderBy("time"), back=2, ahead=1)
+    rows = frame(spark, values.items(), schema(time=LONG, value=DOUBLE, key=LONG))
+    assert_rows(rows.select("time", total), expected)
+
+
 def test_white_space_holds_every_unicode_separator():
     separators = {chr(code) for code in range(sys.maxunicode) if unicodedata.category(chr(code)).startswith("Z")}
     assert set(text.WHITE_SPACE) == separators | set("\t\n\v\f\r\N{ZERO WIDTH NO-BREAK SPACE}")

@@ -21,8 +21,9 @@ from throngmeter.plans.maintenance.moving import consolidate, import_sqlite_stor
 from throngmeter.plans.maintenance.peers import import_peer_store, merge_peer_store
 from throngmeter.plans.maintenance.retention import downsample, retired_folders, run_retention_downsample
 from throngmeter.plans.maintenance.saved_answers import parse_saved_responses
-from throngmeter.plans.maintenance.summaries import HourlyRollup, LatestSnapshot
+from throngmeter.plans.maintenance.summaries import HourlyRollup, LatestSnapshot, catch_up
 from throngmeter.plans.monitoring.quality import sample_quality_audit
+from throngmeter.plans.reports.activity import hourly_activity
 from throngmeter.plans.reports.sql import ACTIVITY_BY_COMMUNITY
 from throngmeter.sources.inputs import read_history, read_table
 from throngmeter.sources.sqlite import read_sqlite_table
@@ -101,6 +102,17 @@ def test_summaries_do_not_depend_on_loads_repeats_or_crashes(spark, tmp_path, od
     assert_matches_sql(snapshot.current(read_table(spark, odd_dump, "communities")), odd_dump, sql.LATEST_SNAPSHOT)
 
 
+def test_a_summary_catches_up_with_its_own_store_only(spark, store, tmp_path):
+    rollup = HourlyRollup(spark, str(tmp_path / "hours"))
+    catch_up(rollup, store)
+    store.append_samples(frame(spark, [(11, 1, SAMPLES[0][2], 300, 70)], schemas.SAMPLES))
+    catch_up(rollup, store)
+    report = hourly_activity(store.samples(), store.communities())
+    assert_rows(rollup.activity(store.communities()).drop("sample_count"), report.collect())
+    with pytest.raises(ValueError, match="not from the store"):
+        catch_up(rollup, Store(spark, str(tmp_path / "another")))
+
+
 def test_retention_keeps_the_ranking_and_takes_in_late_samples(spark, tmp_path, odd_dump):
     samples, communities = read_history(spark, odd_dump)
     store = Store(spark, str(tmp_path))

@@ -150,7 +150,10 @@ def test_watch_list_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     (tmp_path / "b.txt").write_text("\n".join([*lines[300:], "no line end"]))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "256")
-    assert_rows(landing.read_watchlist(session, str(tmp_path)), enumerate([*lines, "no line end"], 1))
+    numbered = landing.read_watchlist(session, str(tmp_path))
+    # Splits change like this when executors come or go.
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    assert_rows(numbered, enumerate([*lines, "no line end"], 1))
 
 
 def test_landed_lines_that_are_no_response_are_marked(spark, tmp_path):

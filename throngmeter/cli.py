@@ -16,6 +16,7 @@ from throngmeter.plans.collector.startup import start
 from throngmeter.plans.maintenance.moving import consolidate, import_sqlite_store
 from throngmeter.plans.maintenance.peers import merge_peer_store, read_peer
 from throngmeter.plans.maintenance.retention import downsample, retired_folders
+from throngmeter.plans.maintenance.summaries import HourlyRollup, LatestSnapshot, catch_up
 from throngmeter.session import build_session
 from throngmeter.sources.landing import stream_responses, stream_samples
 from throngmeter.sources.scratch import scratch_scope
@@ -42,6 +43,13 @@ def _settings_file(path: str) -> CollectorSettings:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _existing_store(spark: SparkSession, root: str) -> Store:
+    store = Store(spark, root)
+    if not store.exists():
+        raise SystemExit(f"there is no store at {root}; the start command sets one up")
+    return store
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {option.name: getattr(args, option.name) for option in catalog.options_of(args.job)}
     with scratch_scope(spark):
@@ -62,9 +70,7 @@ def _collect(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = args.settings
-    store, path = Store(spark, settings.store), f"{settings.output}/{args.stream}"
-    if not store.exists():
-        raise SystemExit(f"there is no store at {settings.store}; run the start command first")
+    store, path = _existing_store(spark, settings.store), f"{settings.output}/{args.stream}"
     if args.stream in SAMPLE_STREAMS:
         job = SAMPLE_STREAMS[args.stream](spark, path, store.communities())
         query = job.start(stream_samples(spark, store.history.path), args.every)
@@ -93,12 +99,18 @@ def _consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _retain(spark: SparkSession, args: argparse.Namespace) -> None:
-    store = Store(spark, args.store)
+    store = _existing_store(spark, args.store)
     downsample(store, args.days)
     for folder in retired_folders(store):
         print(f"{store.history.path}/{folder}")
 
 
+def _summarise(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = _existing_store(spark, args.store)
+    catch_up(HourlyRollup(spark, f"{store.root}/hourly_totals"), store)
+    catch_up(LatestSnapshot(spark, f"{store.root}/latest_values"), store)
+
+
 def _add_jobs(run: argparse.ArgumentParser) -> None:
     names = run.add_subparsers(required=True, metavar="JOB")
     for name, job in catalog.jobs().items():
@@ -147,6 +159,8 @@ def build_parser() -> argparse.ArgumentParser:
         mover.add_argument("source", help=source)
         mover.add_argument("store")
 
+    command("summarise", _summarise, "Update a store's hourly totals and latest values.").add_argument("store")
+
     retain = command("retain", _retain, "Summarise old raw samples and list the folders that are no longer read.")
     retain.add_argument("store")
     retain.add_argument("--days", type=int, default=7, help="how many days of raw samples to keep")

@@ -15,6 +15,7 @@ from throngmeter.operators import totals
 from throngmeter.operators.joins import with_names
 from throngmeter.schemas import DATE, LONG, READING, schema
 from throngmeter.sources.merged import MergedTable
+from throngmeter.sources.store import Store
 
 HOURLY_TOTALS = schema(schema(community_id=LONG, hour=LONG), totals.TOTALS, day=DATE)
 # Each value is kept with the time and id of its sample, so that a late sample cannot replace a newer one.
@@ -76,3 +77,16 @@ class LatestSnapshot:
         """Every registered community with the span of its history and its latest values."""
         values = self.table.read().withColumns({name: F.col(name).value for name in READING.names})
         return communities.join(values, "community_id", "left")
+
+
+def catch_up(summary: HourlyRollup | LatestSnapshot, store: Store) -> None:
+    """Give ``summary`` the loads of ``store`` that it has not had yet. Do so before retired days are deleted."""
+    loads = {load.removeprefix("load="): load for load in store.history.loads()}
+    done = summary.table.changes.labels()
+    if not done <= {"adopted", *loads}:
+        raise ValueError(f"the summary holds loads that are not from the store at {store.root}")
+    if "adopted" not in done:
+        summary.upsert(store.adopted("samples"), "adopted")
+    for label, load in loads.items():
+        if label not in done:
+            summary.upsert(store.history.read([load]), label)

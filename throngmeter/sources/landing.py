@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from throngmeter import schemas
 from throngmeter.schemas import LONG, TEXT, schema
 from throngmeter.sources.literals import literal_rows
+from throngmeter.sources.scratch import materialize
 
 # Without these a landed line is no response at all.
 _ENVELOPE = ["response_id", "name", "received_ms", "status"]
@@ -17,14 +18,16 @@ _ENVELOPE = ["response_id", "name", "received_ms", "status"]
 def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
     """The lines of a text file, or of a folder's files in name order, as ``line_no`` (from 1) and ``line``.
 
-    The file is read in parallel. A first pass counts the lines of each split, which is one row per task, and
-    gives every split the number of its first line.
+    The file is read in parallel, and only once, since its splits depend on the executors of the moment. Their line
+    counts, one row per split, then give every split the number of its first line.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("tick"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
+    lines = materialize(
+        spark.read.text(path, lineSep="\n").select(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("start"),
+            F.monotonically_increasing_id().alias("tick"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
+        )
     )
     splits = lines.groupBy("file", "start").agg(F.min("tick"), F.count("*")).collect()
     shifts, next_line = [], 1
@@ -32,7 +35,7 @@ def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
         shifts.append((file, start, next_line - first_tick))
         next_line += line_count
     numbering = literal_rows(spark, shifts, schema(file=TEXT, start=LONG, shift=LONG))
-    return lines.join(F.broadcast(numbering), ["file", "start"], "left").select(
+    return lines.join(F.broadcast(numbering), ["file", "start"]).select(
         (F.col("tick") + F.col("shift")).alias("line_no"), "line"
     )
 

@@ -79,7 +79,7 @@ class Store:
             if not files.exists(self.spark, f"{dump}/communities.parquet"):
                 raise FileNotFoundError(f"{dump} holds no communities.parquet")
             files.write_note(self.spark, self._dump_note, dump)
-        self.registry.append(self._adopted("communities"), "adopted")
+        self.registry.append(self.adopted("communities"), "adopted")
         return self
 
     def standing(self) -> DataFrame:
@@ -99,7 +99,7 @@ class Store:
     def samples(self) -> DataFrame:
         """The raw samples that the store holds, with their UTC ``day``."""
         loads, horizon = self.history.loads(), self.horizon()
-        adopted = self._adopted("samples").withColumn("day", utc_day("ts_ms"))
+        adopted = self.adopted("samples").withColumn("day", utc_day("ts_ms"))
         if horizon is None:
             return adopted.unionByName(self.history.read(loads))
         thinned = self.history.read(load for load in loads if number_of(load) <= horizon.last_load)
@@ -130,9 +130,10 @@ class Store:
 
     def settings(self) -> DataFrame:
         """The store's key/value settings."""
-        return self.setting_versions.latest() if self.setting_versions.loads() else self._adopted("store_settings")
+        return self.setting_versions.latest() if self.setting_versions.loads() else self.adopted("store_settings")
 
-    def _adopted(self, table: str) -> DataFrame:
+    def adopted(self, table: str) -> DataFrame:
+        """A table of the dump that the store started from; empty if there is none."""
         dump = files.read_note(self.spark, self._dump_note)
         if dump is None or not files.exists(self.spark, f"{dump}/{table}.parquet"):
             return no_rows(self.spark, schemas.INPUT_TABLES[table])
