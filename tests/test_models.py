@@ -9,7 +9,6 @@ import random
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel
 
 from tests.support import assert_rows, frame, json_documents, read_rows, run_sql, shared_tables
 from throngmeter import schemas
@@ -267,7 +266,7 @@ def test_risk_is_learned_from_the_history_and_the_saved_model_scores(spark, tmp_
     assert scores.risk.between(0, 1).all() and area_under_curve(scores) >= 0.7
     (evaluation,) = json_documents(tmp_path / "evaluation")
     assert evaluation["held_out_auc"] == pytest.approx(area_under_curve(scores))
-    model = LogisticRegressionModel.load(str(tmp_path / "model"))
+    model = risk.load_risk_model(spark, str(tmp_path))
     features = risk.risk_features(read_table(spark, folder, "samples"))
     rescored = risk.with_risk(model, features).select("community_id", "risk")
     assert scores.merge(rescored.toPandas(), on="community_id")[["risk_x", "risk_y"]].corr().iloc[0, 1] > 0.95

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import time
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -15,6 +16,7 @@ from throngmeter.operators.periods import newest_ms
 from throngmeter.plans.collector.responses import NOT_FOUND, with_outcome
 from throngmeter.schemas import DOUBLE, LONG, schema
 from throngmeter.session import side_by_side
+from throngmeter.sources import files
 from throngmeter.sources.inputs import read_history, read_table
 from throngmeter.sources.literals import literal_rows
 from throngmeter.sources.scratch import materialize, work_folder
@@ -54,6 +56,13 @@ def with_risk(model: LogisticRegressionModel, featured: DataFrame) -> DataFrame:
     return model.transform(featured).select(*featured.columns, vector_to_array("probability")[1].alias("risk"))
 
 
+def load_risk_model(spark: SparkSession, output: str) -> LogisticRegressionModel:
+    """The model that :func:`deactivation_risk` last saved under ``output``."""
+    if not (versions := files.children(spark, f"{output}/model")):
+        raise FileNotFoundError(f"no model has been saved under {output}")
+    return LogisticRegressionModel.load(f"{output}/model/{versions[-1]}")
+
+
 def _fit(examples: DataFrame) -> LogisticRegressionModel:
     return LogisticRegression(family="binomial", regParam=PENALTY, tol=1e-4).fit(examples)
 
@@ -66,8 +75,8 @@ def _count_labels(tallies: list[Row]) -> tuple[int, int]:
 def deactivation_risk(samples: DataFrame, communities: DataFrame, responses: DataFrame, output: str) -> DataFrame:
     """The ``risk`` of each active, sampled community, next to whether ``responses`` show that it ``vanished``.
 
-    Each risk comes from a logistic regression that has not seen the community's own label. Under the new folder
-    ``output`` go these ``scores``, their ``evaluation``, and a ``model`` fitted to all communities for later use.
+    Each risk comes from a logistic regression that has not seen the community's own label. Under ``output`` go
+    these ``scores``, their ``evaluation``, and a ``model`` fitted to all communities for later use.
     """
     spark = samples.sparkSession
     gone = with_outcome(responses).where(F.col("outcome") == NOT_FOUND).select("name").distinct()
@@ -90,7 +99,9 @@ def deactivation_risk(samples: DataFrame, communities: DataFrame, responses: Dat
 
     def save_model() -> None:
         if tallies:
-            _fit(examples).save(f"{output}/model")
+            draft = files.OwnFolder(spark, f"{output}/_drafts", "model")
+            _fit(examples).save(draft.path)
+            draft.publish_as(f"{output}/model/saved={time.time_ns()}")
 
     *folds, _ = side_by_side(spark, *(functools.partial(score_fold, fold) for fold in range(FOLDS)), save_model)
     scored = functools.reduce(DataFrame.unionByName, folds)
