@@ -154,7 +154,7 @@ def search_index(
     index: DataFrame,
     queries: DataFrame,
     k: int = 20,
-    factor: float = 2.0,
+    factor: float = 1.25,
     match_own_id: bool = False,
     block_values: int = 1 << 16,
 ) -> DataFrame:
