@@ -23,12 +23,15 @@ from pyspark.sql.types import StructType
 
 from throngmeter import schemas
 from throngmeter.sources import files
+from throngmeter.sources.tables import Table
 
 DUCKDB_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
 
 def shared_tables(scale: str) -> str:
     """The folder of the shared tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -76,6 +79,52 @@ def physical_plan(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def logged_events(spark: SparkSession, folder: Path, action: Callable[[], object]) -> list[dict]:
+    """Run ``action`` with Spark's event log written to the empty ``folder``, and return the events."""
+    context, jvm = spark._jsc.sc(), spark._jvm
+    conf = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = jvm.java.net.URI(folder.as_uri())
+    logger = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), place, conf)
+    logger.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(logger)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(logger)
+        logger.stop()
+    return [json.loads(line) for line in (folder / "events").read_text(encoding="utf-8").split("\n") if line]
+
+
+def rows_scanned(events: list[dict], table: str) -> int:
+    """How many rows the logged queries read from ``<table>.parquet``."""
+
+    def counters(node: dict) -> Iterator[int]:
+        if f"/{table}.parquet" in node["metadata"].get("Location", ""):
+            yield from (metric["accumulatorId"] for metric in node["metrics"] if "output rows" in metric["name"])
+        for child in node["children"]:
+            yield from counters(child)
+
+    scans = {counter for event in events if "sparkPlanInfo" in event for counter in counters(event["sparkPlanInfo"])}
+    tasks = [event["Task Info"] for event in events if event["Event"] == "SparkListenerTaskEnd"]
+    return sum(int(update["Update"]) for task in tasks for update in task["Accumulables"] if update["ID"] in scans)
+
+
+@contextmanager
+def opened_loads() -> Iterator[list[str]]:
+    """The paths of the load and day folders that any table opens inside the block."""
+    opened, read = [], Table.read
+
+    def recording(table: Table, folders: Iterable[str] | None = None) -> DataFrame:
+        folders = list(table.loads() if folders is None else folders)
+        opened.extend(f"{table.path}/{folder}" for folder in folders)
+        return read(table, folders)
+
+    with mock.patch.object(Table, "read", recording):
+        yield opened
+
+
 @contextmanager
 def failing_writes(table: str) -> Iterator[None]:
     """Make the block crash where it would publish a load of the table with this folder name, and expect that."""

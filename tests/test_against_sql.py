@@ -36,7 +36,8 @@ def sql_of(name: str) -> str | None:
 
 
 def reads_only_history(name: str) -> bool:
-    return not re.search(r"\b(responses|saved_responses|watchlist|peer_samples|store_settings)\b", sql_of(name))
+    others = r"\b(responses|saved_responses|watchlist|peer_samples|store_settings)\b"
+    return name != "merge_case_twins" and not re.search(others, sql_of(name))
 
 
 CASES = [(tables, name) for tables in ("shared", "odd", "empty") for name in JOBS if sql_of(name) or tables == "empty"]
@@ -44,12 +45,13 @@ CASES = [(tables, name) for tables in ("shared", "odd", "empty") for name in JOB
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, large_spark, odd_dump, empty_dump, tmp_path_factory):
-    store = Store(spark, str(tmp_path_factory.mktemp("store"))).adopt(shared_tables("sf0.01"))
-    setups = {"shared": (spark, shared_tables("sf0.01")), "odd": (large_spark, odd_dump), "empty": (spark, empty_dump)}
+    stores = tmp_path_factory.mktemp("stores")
+    setups = {"odd": (large_spark, odd_dump), "empty": (spark, empty_dump)}
 
     def compare(tables: str, name: str) -> None:
-        session, folder = setups[tables]
-        result = JOBS[name](session, store.root if tables == "shared" and reads_only_history(name) else folder)
+        session, folder = setups.get(tables) or (spark, shared_tables("sf0.01"))
+        is_stored = tables == "shared" and reads_only_history(name)
+        result = JOBS[name](session, Store(spark, str(stores / name)).adopt(folder).root if is_stored else folder)
         if sql := sql_of(name):
             assert_matches_sql(result, folder, sql, ordered=name in ORDERED)
         else:
@@ -64,5 +66,6 @@ def test_job_matches_its_sql(comparisons, tables, name):
     comparisons[tables, name].result()
 
 
-def test_only_models_lack_sql():
-    assert all(".models." in job.__module__ for name, job in JOBS.items() if not sql_of(name))
+def test_only_models_and_the_lenient_replay_lack_sql():
+    others = [name for name, job in JOBS.items() if not sql_of(name) and ".models." not in job.__module__]
+    assert others == ["replay_dead_letters"]

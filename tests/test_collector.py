@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 
 import pytest
 
@@ -12,6 +13,7 @@ from tests.support import (
     failing_writes,
     frame,
     json_documents,
+    opened_loads,
     read_rows,
     stored_files,
     write_tables,
@@ -22,6 +24,7 @@ from throngmeter.plans.collector import sql
 from throngmeter.plans.collector.cycle import CollectorSettings, collect_and_report
 from throngmeter.plans.collector.ingest import dispositions, ingest, store_overview
 from throngmeter.plans.collector.registry import register_communities
+from throngmeter.plans.collector.replay import replay_dead_letters, replay_report
 from throngmeter.plans.collector.responses import classify_responses, extract_samples
 from throngmeter.plans.collector.routing import keep_dead_letters
 from throngmeter.plans.collector.startup import start, upgrade_settings
@@ -146,6 +149,59 @@ def test_a_response_is_taken_once_its_name_is_registered(spark, store):
     assert ingest(store, landed).collect() == []
     store.registry.append(frame(spark, [(7, "new1", True)], schemas.COMMUNITIES))
     assert_rows(ingest(store, landed).select("sample_id", "community_id"), [(20, 7)])
+    assert_rows(dispositions(store), [(20, 7, "stored", 5, 2)])
+
+
+def test_a_batch_opens_only_the_loads_that_overlap_it_and_writes_no_empty_one(spark, store):
+    ingest(store, answers(spark, (1001, "alpha", GOOD)))
+    for table in (store.ledger, store.history):
+        (first,) = table.loads()
+        for number in range(2, 501):
+            name = f"load={number:09d}-ledger-{number}~{1000 + number}~{1000 + number}"
+            shutil.copytree(f"{table.path}/{first}", f"{table.path}/{name}")
+    store.ledger.merge_small_loads()
+
+    with opened_loads() as opened:
+        assert ingest(store, answers(spark, (2000, "alpha", GOOD))).count() == 1
+    assert all(path.endswith("~2000~2000") for path in opened if "/communities/" not in path)
+    with opened_loads() as opened:
+        assert ingest(store, answers(spark, (1001, "alpha", GOOD))).count() == 0
+    assert [path.partition("~")[2] for path in opened if "~" in path] == ["1001~1500", "1001~1001"]
+    assert store.dead_letters.loads() == store.deactivations.loads() == []
+    assert store.samples((2000, 2000)).inputFiles() == store.history.latest().inputFiles()
+
+
+def test_a_replay_recovers_each_letter_once_even_after_a_crash(spark, store):
+    # Deliberately broken bodies, made up for the test, with their lenient outcome and subscribers.
+    letters = {
+        10: ("{'data':{'subscribers':1}}", "ok", 10),
+        11: ("{'data':{'subscribers':7,'accounts_active':NaN , } ,} tail", "ok", 7),
+        12: ('{"data":{"x":"NaN,}\\"","subscribers":8,}}{"error":404}', "ok", 8),
+        13: ("{'error':404}", "not_found", None),
+        14: ('{"data":{"subscribers":9}} "', "ok", 9),
+        15: ('{"data":NaN}', "missing_data", None),
+        16: ("{\"data\":{'a':1}}", "parse_error", None),
+        17: ('{"data":{,}}', "parse_error", None),
+        18: ('{"data":{"a":1,,}}', "parse_error", None),
+        19: ('{"data":[1,]}', "parse_error", None),
+        20: ('{"data":{"a":-NaN}}', "parse_error", None),
+        21: ('{"data":{"a":1}', "parse_error", None),
+        22: ("[1] tail", "parse_error", None),
+        23: (None, "parse_error", None),
+    }
+    ingest(store, answers(spark, *((key, "alpha", body) for key, (body, *_) in letters.items())))
+    with failing_writes("recovered_letters"):
+        replay_dead_letters(store)
+    replay_dead_letters(store)
+    expected = [(key, outcome, key in (11, 12, 14), size) for key, (_, outcome, size) in letters.items()]
+    assert_rows(replay_report(store).select("response_id", "outcome", "added", "subscribers"), expected)
+    assert_rows(store.open_letters().select("response_id", "body"), [(key, letters[key][0]) for key in range(15, 24)])
+    assert_rows(store_overview(store).where("name = 'alpha'").drop("last_ts_ms"), [(1, "alpha", False, 6, 9)])
+    assert dispositions(store).where("response_id = 11").first().disposition == "stored"
+
+    before = stored_files(store.root)
+    replay_dead_letters(store)
+    assert stored_files(store.root) == before
 
 
 def test_dead_letters_are_kept_whole_and_once(spark, tmp_path):

@@ -11,6 +11,7 @@ import unicodedata
 from decimal import Decimal
 from zoneinfo import ZoneInfo
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import Window
@@ -20,7 +21,7 @@ from tests.support import assert_rows, few_examples, frame, physical_plan
 from throngmeter.functions import clock, text
 from throngmeter.functions.activity import percent
 from throngmeter.functions.sliding import wide_sliding_sum
-from throngmeter.functions.strict_json import Json, with_json
+from throngmeter.functions.strict_json import REPEATED_MEMBERS, Json, with_json
 from throngmeter.schemas import DOUBLE, LONG, TEXT, schema
 
 # Around 1970, an hour's end, the repeated hours of New York and Sao Paulo, and the session zone's spring gap.
@@ -121,6 +122,7 @@ def test_json_is_strict_and_typed(spark):
     values = ["1", "0", "1.0", "1e0", "-0.9", "1.5e3", "1e400", "true", "false", "null", "[1]", '{"a":1}', "NaN", "01"]
     values += ['"12"', '"-12"', '"1.5"', '"12\\n"', '"true"', '"\\u0031"', '"\t"', '"\\x"', "1.", "+1", "'x'", "1,"]
     values += [str(2**63 - 1), str(2**63), str(-(2**63)), f'"{2**63}"', f"{2**63 - 1}.9", "9007199254740993.0"]
+    values += ["9.223372036854775808e18", "-9.223372036854775808e18", "1e18"]
     texts = [None, "", " ", "7", "null", "1,2", "{}]", "{} x", "{}{}", "\f{}", " {}\r\n", "[{}", '"cut', "{}/**/"]
     repeats = ['{"a":1,"a":"2"}', '{"a":1,"b":2,"a":null}', '{"A":1}', '{"\\u0061":3}']
     _assert_read_like_python(spark, [*texts, *repeats, *('{"a":%s}' % value for value in values)])
@@ -142,6 +144,28 @@ def test_json_agrees_with_python_on_damaged_documents(spark, bodies):
     _assert_read_like_python(spark, bodies)
 
 
+def test_json_beyond_the_parsers_limits_is_still_judged_strictly(spark):
+    digits, name = "7" * 5000, "n" * 50_001
+    valid = [digits, f"-0.{digits}e-{'0' * 2000}1", f'{{"{name}\\n":1}}', *("[" * n + "]" * n for n in (999, 200_000))]
+    valid.append('{"]":' * 1500 + f'"{digits}"' + "}" * 1500)
+    invalid = [f"0{digits}", f'{{"{name}\\x":1}}', "[" * 3000 + "1 2" + "]" * 3000, "[" * 3000 + "]" * 2999]
+    invalid += [f"[{digits},NaN]", f"[{digits},'x']", f"{digits}}},{{\"c\":1", f"{digits}}}]"]
+    bodies = [f'{{"a":"{digits}","b":{value},"c":5.{digits}}}' for value in valid + invalid]
+    doc = Json("doc")
+    rows = with_json(frame(spark, zip(bodies), schema(body=TEXT)), "body", "doc")
+    found = rows.select(doc.is_valid(), doc["a"].string() == digits, doc["c"].count(), doc["b"].count()).collect()
+    assert [row[0] for row in found] == [True] * len(valid) + [False] * len(invalid)
+    assert [row[1:] for row in found[: len(valid)]] == [(True, 5, None), (True, 5, 0), *[(True, 5, None)] * 4]
+
+
+def test_parsing_leaves_the_session_alone_and_says_what_it_needs(spark):
+    session = spark.newSession()
+    session.conf.set(REPEATED_MEMBERS, "false")
+    with pytest.raises(RuntimeError, match="allow_repeated_members"):
+        with_json(frame(session, [], schema(body=TEXT)), "body", "doc")
+    assert session.conf.get(REPEATED_MEMBERS) == "false"
+
+
 def test_a_body_is_parsed_once_however_often_it_is_tested(spark):
     doc = Json("doc")
     rows = with_json(spark.range(3).select(F.col("id").cast("string").alias("body")), "body", "doc")

@@ -11,7 +11,7 @@ import pytest
 
 from tests.support import assert_matches_sql, assert_rows, failing_writes, frame, read_rows, stored_files
 from tests.worked_example import COMMUNITIES, SAMPLES
-from throngmeter import schemas
+from throngmeter import catalog, schemas
 from throngmeter.functions.clock import DAY_MS
 from throngmeter.plans.collector.cycle import store_ranking
 from throngmeter.plans.collector.ingest import dispositions, ingest, store_overview
@@ -22,6 +22,7 @@ from throngmeter.plans.maintenance.peers import import_peer_store, merge_peer_st
 from throngmeter.plans.maintenance.retention import downsample, retired_folders, run_retention_downsample
 from throngmeter.plans.maintenance.saved_answers import parse_saved_responses
 from throngmeter.plans.maintenance.summaries import HourlyRollup, LatestSnapshot, catch_up
+from throngmeter.plans.maintenance.twins import merge_case_twins
 from throngmeter.plans.monitoring.quality import sample_quality_audit
 from throngmeter.plans.reports.activity import hourly_activity
 from throngmeter.plans.reports.sql import ACTIVITY_BY_COMMUNITY
@@ -76,16 +77,22 @@ def test_a_merge_survives_a_crash_and_changes_nothing_the_second_time(store, pee
     assert stored_files(store.root) == before
 
 
-def test_saved_answers_lose_their_token_even_where_the_body_quotes_it(spark):
-    token = "MADE-UP-FOR-THE-TEST"  # not a real credential
-    request = {"path": "/r/alpha/about", "headers": {"Authorization": f"bearer {token}"}}
-    text = json.dumps({"request": request, "status": 400, "content": f"bad token {token}!", "error": {}})
-    saved = frame(spark, [("data/1.txt", text), ("data/2.txt", text[:-3])], schemas.SAVED_RESPONSES)
+def test_saved_answers_lose_their_token_wherever_it_is_quoted(spark):
+    def file(header: str, value: str, token: str) -> str:
+        request = {"path": f"/r/alpha{token}/about", "headers": {header: value}}
+        answer = {"status": 400, "headers": {"content-type": token}, "content": f"bad token {token}!", "error": {}}
+        return json.dumps({"request": request, **answer})
+
+    # The tokens are made up for the test.
+    texts = [file("Authorization", "bearer MADE-UP", "MADE-UP"), file("authorization", "BEARER x", "x")]
+    texts += [file("AUTHORIZATION", "$. y", "$. y"), file("Authorization", "bearer ", ""), texts[0][:-3]]
+    saved = frame(spark, [(f"data/{key}.txt", text) for key, text in enumerate(texts)], schemas.SAVED_RESPONSES)
     expected = [
-        ("data/1.txt", 1, "parse_error", "alpha", 400, None, "bad token [redacted]!"),
-        ("data/2.txt", 2, "unreadable", None, None, None, None),
+        *((key, "parse_error", "alpha[redacted]", 400, "[redacted]", "bad token [redacted]!") for key in range(3)),
+        (3, "parse_error", "alpha", 400, "", "bad token !"),
+        (4, "unreadable", None, None, None, None),
     ]
-    assert_rows(parse_saved_responses(saved), expected)
+    assert_rows(parse_saved_responses(saved), [(f"data/{row[0]}.txt", *row) for row in expected])
 
 
 def test_summaries_do_not_depend_on_loads_repeats_or_crashes(spark, tmp_path, odd_dump):
@@ -135,6 +142,40 @@ def test_retention_keeps_the_ranking_and_takes_in_late_samples(spark, tmp_path,
     assert stored_files(tmp_path) == before
 
 
+def test_the_core_reports_are_the_same_after_retention(spark, tmp_path, odd_dump):
+    store, jobs = Store(spark, str(tmp_path)).adopt(odd_dump), catalog.jobs()
+    store.append_samples(frame(spark, [(2**62, 1, 0, 10, 1)], schemas.SAMPLES))
+    names = ["activity_by_community", "top_communities", "stale_communities", "collection_status", "export_json"]
+    before = {name: jobs[name](spark, store.root).collect() for name in names}
+    downsample(store, keep_days=1)
+    assert 2 * store.samples().count() < before["collection_status"][0].total_records
+    for name in names:
+        assert_rows(jobs[name](spark, store.root), before[name])
+
+
+def test_twins_are_united_with_their_summaries_once_even_after_a_crash(spark, store, tmp_path):
+    later = SAMPLES[0][2] + 20 * DAY_MS
+    store.append_samples(frame(spark, [(11, 6, 0, 100, 1), (12, 6, later, 100, 1)], schemas.SAMPLES))
+    downsample(store)
+    before = store_overview(store).collect()
+    with failing_writes("moved_samples"):
+        merge_case_twins(store)
+    assert_rows(store_overview(store), before)
+    merge_case_twins(store)
+    store.append_samples(frame(spark, [(13, 6, later + 20 * DAY_MS)], schemas.SAMPLES))
+    merge_case_twins(store)
+    assert_rows(store.samples().select("sample_id", "community_id"), [(12, 1), (13, 1)])
+
+    unchanged = stored_files(store.root)
+    merge_case_twins(store)
+    assert stored_files(store.root) == unchanged
+    downsample(store)
+    consolidate(store, consolidated := Store(spark, str(tmp_path / "consolidated")))
+    for united in (store, consolidated):
+        counts = store_overview(united).where("community_id IN (1, 6)").select("name", "is_active", "sample_count")
+        assert_rows(counts, [("alpha", True, 6), ("Alpha", False, 0)])
+
+
 def test_the_retention_job_shrinks_its_own_copy_and_no_other_store(spark, tmp_path, odd_dump):
     run_retention_downsample(spark, odd_dump, keep_days=3, output=str(tmp_path))
     assert len(list(tmp_path.glob("samples/*/day=*"))) == 3
@@ -194,10 +235,15 @@ def test_a_consolidated_store_carries_on_where_the_old_one_was(spark, store, tmp
     with failing_writes("ledger"):
         consolidate(store, target)
     consolidate(store, target)
+    finished = stored_files(target.root)
+    consolidate(store, target)
     assert ingest(target, landed).collect() == []
+    assert target.append_samples(frame(spark, SAMPLES, schemas.SAMPLES), "first") is None
+    assert stored_files(target.root) == finished and all(len(table.loads()) <= 1 for table in target.tables())
     for view in (store_overview, store_ranking, dispositions, Store.standing):
         assert_rows(view(target), view(store).collect())
     assert [folder.name for folder in Path(target.history.path).glob("*/day=*")] == ["day=2017-03-06"]
+    assert ingest(target, frame(spark, [(23, "alpha", later, 200, None, bodies[0])], schemas.RESPONSES)).count() == 1
 
     store.append_samples(frame(spark, [(30, 1, later)], schemas.SAMPLES))
     for old, new in [(target, store), (store, target)]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import itertools
 import math
 import random
 
@@ -13,7 +14,7 @@ import pytest
 from tests.support import assert_rows, frame, json_documents, read_rows, run_sql, shared_tables
 from throngmeter import schemas
 from throngmeter.functions.clock import DAY_MS, HOUR_MS
-from throngmeter.plans.models import counts, forecast, growth, rhythms, risk, site_index, sketches, vitality
+from throngmeter.plans.models import confidence, counts, forecast, growth, rhythms, risk, site_index, sketches, vitality
 from throngmeter.plans.reports.sql import DAY, HOUR, NAMED, SAMPLE_ACTIVE
 from throngmeter.sources.inputs import read_history, read_table
 
@@ -133,6 +134,7 @@ def test_rhythm_clusters_are_tight_and_their_centres_are_stored(spark, tmp_path)
     assert (members.distance**2).sum() <= ((profiles - profiles.mean()) ** 2).to_numpy().sum() / 4
     stored = sorted(spark.read.parquet(str(tmp_path)).collect())
     assert np.allclose([row.centre for row in stored], centres) and sum(row.size for row in stored) == len(members)
+    assert all(row.converged for row in stored)
 
 
 def _linked_hours(chance: random.Random) -> dict[tuple[int, int], int]:
@@ -232,12 +234,58 @@ def test_defuzzing_comes_closer_to_the_truth_and_its_range_holds_it(spark, blurr
     *rows, unsupported = sorted(counts.defuzz_active_counts(*history_of(spark, readings + odd + lone)).collect())
     assert unsupported.estimate == 3 and unsupported.low == 0 and unsupported.high > 6
 
-    reported, estimate, low, high = np.array([row[3:] for row in rows]).T
+    reported, estimate, low, high = np.array([row[3:7] for row in rows]).T
     assert np.abs(estimate - truth).mean() < 0.8 * np.abs(reported - truth).mean()
     assert 0.85 <= ((low <= truth) & (truth <= high)).mean() <= 0.97
     assert ((0 <= low) & (low <= estimate) & (estimate <= high)).all() and np.abs(estimate - truth).max() < 12
 
 
+def test_defuzzing_gives_no_range_where_the_blur_cannot_be_learned(spark):
+    readings = [(1, hour * HOUR_MS, 1, 3 + hour % 4, None, None, None, True) for hour in range(9)]
+    rows = counts.defuzz_active_counts(*history_of(spark, readings)).select("estimate", "low", "high", "known")
+    assert_rows(rows, [(float(reading[3]), None, None, 9) for reading in readings])
+
+
+def test_every_sampled_community_is_ranked_and_bought_subscribers_lead_however_little_is_seen(spark):
+    samples, communities = read_history(spark, shared_tables("sf0.1"))
+    unvisited = [(-1, hour * HOUR_MS, 500 if hour < 200 else 5000, 0) for hour in range(400)]
+    rarely_polled = [(-2, day * DAY_MS, 500 if day < 14 else 5000, 5 + day % 3) for day in range(0, 28, 2)]
+    planted, registered = history_of(spark, [*unvisited, *rarely_polled, (-3, 0, None, None)])
+    ranking = sorted(vitality.unusual_communities(samples.union(planted), communities.union(registered)).collect())
+    assert len(ranking) == communities.join(samples, "community_id", "left_semi").count() + 3
+    assert [(row.name, row.hours) for row in ranking[:2]] == [("c-1", 400), ("c-2", 14)]
+    assert [(row.score, row.hours) for row in ranking if row.name == "c-3"] == [(None, 0)]
+
+
+def test_ranking_confidence_is_close_to_that_of_all_possible_resamples(spark):
+    chance, days = random.Random(8), range(5)
+    readings = [(key, day * DAY_MS, 100, chance.randrange(4)) for key in range(14) for day in days if (key + day) % 4]
+    readings += [(20, 0, 0, 1), (21, 0, 10, None), (22, DAY_MS, 1, 1), (1000, 9 * DAY_MS, 1, 1)]
+    values, places = collections.defaultdict(list), collections.Counter()
+    for drawn in itertools.product(days, repeat=len(days)):
+        seen = collections.defaultdict(list)
+        for key, time, subscribers, accounts in readings:
+            if subscribers and accounts is not None:
+                seen[f"c{key}"] += [100 * accounts // subscribers] * drawn.count(time // DAY_MS)
+        ranked = sorted((-sum(own) / len(own), name) for name, own in seen.items() if own)
+        places.update(name for _, name in ranked[:3])
+        for value, name in ranked:
+            values[name].append(-value)
+
+    samples, communities = history_of(spark, readings)
+    rows = confidence.ranking_confidence(samples, communities, k=3).collect()
+    assert len(rows) == 17
+    for row in rows:
+        assert row.chance == pytest.approx(places[row.name] / 5**5, abs=0.07)
+        if row.name not in values:
+            assert row.active is row.low is row.high is None
+            continue
+        for found, shares in ((row.low, [0.02, 0.08]), (row.high, [0.92, 0.98])):
+            least, most = np.quantile(values[row.name], shares)
+            assert least - 1e-9 <= found <= most + 1e-9
+    assert_rows(confidence.ranking_confidence(samples.repartition(5), communities, k=3), rows)
+
+
 def test_planted_oddities_lead_the_unusual_communities(spark):
     chance, readings = random.Random(7), [(70, 0, 5, 5), (1000, 0, 5, 5), (4, 0, None, None)]
     for key in range(60):
@@ -253,7 +301,7 @@ def test_planted_oddities_lead_the_unusual_communities(spark):
                 subscribers *= 10
             readings.append((key, hour * HOUR_MS, int(subscribers), int(crowd)))
     ranking = sorted(vitality.unusual_communities(*history_of(spark, readings)).collect())
-    assert [row.rank for row in ranking] == list(range(1, 61))
+    assert [row.rank for row in ranking] == list(range(1, 62))
     assert {(row.name, row.reason) for row in ranking[:2]} == {("c0", "subscriber_jump"), ("c1", "rhythm_strength")}
     assert ranking[2].score < ranking[1].score / 4
 
@@ -272,6 +320,17 @@ def test_risk_is_learned_from_the_history_and_the_saved_model_scores(spark, tmp_
     assert scores.merge(rescored.toPandas(), on="community_id")[["risk_x", "risk_y"]].corr().iloc[0, 1] > 0.95
 
 
+def test_a_communitys_own_label_does_not_move_its_risk(spark, tmp_path):
+    history = history_of(spark, [(key, day * DAY_MS, 100 + key, key * day % 17) for key in range(60) for day in (0, 9)])
+
+    def risks(vanished: list[int]) -> dict[int, float]:
+        gone = frame(spark, [(key, f"c{key}", 0, 404, None, '{"error":404}') for key in vanished], schemas.RESPONSES)
+        return dict(risk.deactivation_risk(*history, gone, str(tmp_path)).select("community_id", "risk").collect())
+
+    before, after = risks([*range(15)]), risks([*range(15), 40])
+    assert after[40] == pytest.approx(before[40]) and after != pytest.approx(before)
+
+
 def test_every_community_gets_a_risk_when_none_has_vanished(spark, tmp_path, odd_dump):
     nothing = frame(spark, [], schemas.RESPONSES)
     scores = risk.deactivation_risk(*read_history(spark, odd_dump), nothing, str(tmp_path)).collect()

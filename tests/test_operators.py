@@ -188,3 +188,11 @@ def test_k_means_finds_separate_groups_whatever_the_row_order(spark):
 def test_k_means_gives_few_distinct_points_a_cluster_each(spark):
     clustered = k_means(frame(spark, _named([[0, 0]] * 20 + [[0, 1], [5, 5], [5, 5]]), POINTS), 6)
     assert sorted(row.cluster for row in clustered.select("point", "cluster").distinct().collect()) == [0, 1, 2]
+
+
+def test_k_means_finds_a_very_rare_group_and_says_if_it_has_not_settled(spark):
+    place = F.when(F.col("id") < 2, 500.0).otherwise(F.col("id") % 2 + F.col("id") / 1e7)
+    points = spark.range(100_000).select("id", F.array(place).alias("point"))
+    sizes = k_means(points, 3).groupBy("cluster", "converged").count().drop("cluster")
+    assert_rows(sizes, [(True, 2), (True, 49_999), (True, 49_999)])
+    assert not k_means(points.where("id < 9"), 3, max_passes=1).first().converged

@@ -6,9 +6,11 @@ import re
 
 import pytest
 
-from tests.support import frame, physical_plan
+from tests.support import frame, logged_events, physical_plan, rows_scanned, shared_tables
 from tests.worked_example import COMMUNITIES, CUTOFF, SAMPLES
 from throngmeter import catalog, schemas
+from throngmeter.plans.monitoring.payloads import payload_shapes
+from throngmeter.sources.inputs import read_table
 from throngmeter.sources.store import Store
 
 JOBS = catalog.jobs()
@@ -61,9 +63,13 @@ def test_a_cutoff_reaches_the_files_and_the_day_folders(spark, tmp_path):
     assert re.search(r"PartitionFilters: .*day#\d+ >= 2017-02-14", scan)
 
 
-@pytest.mark.parametrize("name", ["classify_responses", "extract_samples", "salvage_broken_bodies"])
+def shapes_of(spark, folder: str):
+    return payload_shapes(read_table(spark, folder, "responses"))
+
+
+@pytest.mark.parametrize("name", ["classify_responses", "extract_samples", "salvage_broken_bodies", "payload_shapes"])
 def test_bodies_are_parsed_once_and_never_shuffled(large_spark, odd_dump, name):
-    plan = physical_plan(JOBS[name](large_spark, odd_dump))
+    plan = physical_plan(JOBS.get(name, shapes_of)(large_spark, odd_dump))
     exchanges = [node for node in plan.split("\n\n") if re.match(r"\s*\(\d+\) Exchange", node)]
     assert plan.count("parseJson") == 1
     assert exchanges and not any("body#" in node for node in exchanges)
@@ -71,3 +77,25 @@ def test_bodies_are_parsed_once_and_never_shuffled(large_spark, odd_dump, name):
 
 def test_the_balanced_sample_is_trimmed_before_the_shuffle(spark, odd_dump):
     assert re.search(r"row_number\(\), 50, Partial", physical_plan(JOBS["balanced_sample"](spark, odd_dump)))
+
+
+@pytest.mark.parametrize(
+    ("name", "passes"),
+    [
+        ("late_arrivals", 2),
+        ("poll_cadence", 2),
+        ("activity_percentiles", 2),
+        ("time_weighted_activity", 2),
+        ("frozen_readings", 2),
+        ("flag_history", 2),
+        ("sample_quality_audit", 2),
+        ("impute_active_counts", 2),
+        ("compact_repeated_readings", 3),
+        ("quarantine_impact", 3),
+        ("surge_episodes", 4),
+    ],
+)
+def test_a_job_passes_over_the_samples_few_times_eager_passes_included(large_spark, tmp_path, name, passes):
+    folder = shared_tables("sf0.01")
+    events = logged_events(large_spark, tmp_path, lambda: JOBS[name](large_spark, folder).collect())
+    assert 1 <= rows_scanned(events, "samples") / read_table(large_spark, folder, "samples").count() <= passes

@@ -18,7 +18,7 @@ from throngmeter.sources import files, landing, scratch
 from throngmeter.sources.inputs import read_table
 from throngmeter.sources.merged import MergedTable
 from throngmeter.sources.store import HISTORY, Store
-from throngmeter.sources.tables import KEPT_VERSIONS, Table, export_json, save
+from throngmeter.sources.tables import MERGE_LOADS, Table, export_json, retired_under, save
 
 COUNTS = schema(key=TEXT, count=LONG, day=DATE)
 MONDAY, TUESDAY = datetime.date(2017, 2, 13), datetime.date(2017, 2, 14)
@@ -47,7 +47,7 @@ def test_samples_come_back_unchanged_and_a_repeated_load_adds_nothing(spark, tmp
         store.append_samples(frame(spark, load, schemas.SAMPLES), label)
     expected = [(*row, datetime.date(1970, 1, 1) + datetime.timedelta(milliseconds=row[2])) for row in rows]
     assert_rows(read_table(spark, str(tmp_path), "samples"), expected)
-    assert list(tmp_path.glob("samples/load=*-early/day=2017-02-13/*.parquet"))
+    assert list(tmp_path.glob("samples/load=*-early~*/day=2017-02-13/*.parquet"))
     assert spark.read.parquet(store.history.path).count() == len(rows)
 
 
@@ -69,21 +69,36 @@ def test_a_table_refuses_unsafe_labels_and_missing_columns(spark, tmp_path):
         table.append(rows.drop("count"))
 
 
-def test_saving_again_adds_a_version_and_removes_nothing(spark, tmp_path):
+def test_a_result_saved_again_reads_back_once_and_nothing_is_removed(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("mine")
-    save(frame(spark, [("a", 1, MONDAY)], COUNTS), str(tmp_path))
-    before = stored_files(tmp_path)
-    assert save(frame(spark, [], COUNTS), str(tmp_path)).collect() == []
-    assert before.items() <= stored_files(tmp_path).items()
+    for number in range(3):
+        save(frame(spark, [("a", number)], COUNTS), str(tmp_path / "result"))
+    assert_rows(spark.read.parquet(str(tmp_path / "result")).select("count"), [(2,)])
+    (retired,) = retired_under(spark, str(tmp_path))
+    assert_rows(spark.read.parquet(f"{retired}/*").select("count"), [(0,), (1,)])
+    assert (tmp_path / "notes.txt").exists()
 
 
 def test_a_run_clears_away_its_own_old_versions_and_no_others(spark, tmp_path):
     Table(spark, str(tmp_path), COUNTS).replace(frame(spark, [], COUNTS), "earlier-run")
     table = Table(spark, str(tmp_path), COUNTS)
-    for number in range(KEPT_VERSIONS + 2):
+    for number in range(3):
         table.replace(frame(spark, [("a", number)], COUNTS), str(number))
-    assert table.labels() == {"earlier-run", *map(str, range(2, KEPT_VERSIONS + 2))}
-    assert_rows(table.latest(), [("a", KEPT_VERSIONS + 1, None)])
+    assert table.labels() == {"2"}
+    assert [folder.name for folder in tmp_path.glob("_retired/*")] == ["load=000000001-earlier-run"]
+    assert_rows(table.latest(), [("a", 2, None)])
+
+
+def test_small_loads_are_merged_with_their_span_and_a_crash_doubles_nothing(spark, tmp_path):
+    table, rows = Table(spark, str(tmp_path), COUNTS, True), [("a", key, MONDAY) for key in range(-1, MERGE_LOADS - 1)]
+    for row in rows:
+        table.merge_small_loads()
+        table.append(frame(spark, [row], COUNTS), ids="count")
+    assert len(table.loads((-5, 0))) == 2
+    with mock.patch.object(Table, "retire", side_effect=OSError), pytest.raises(OSError):
+        table.merge_small_loads()
+    assert len(table.loads()) == len(table.loads((-1, -1))) == 1 and table.loads((MERGE_LOADS, 99)) == []
+    assert_rows(table.read(), rows)
 
 
 def test_json_keeps_nulls_and_text(spark, tmp_path):
@@ -105,12 +120,14 @@ def test_a_merged_table_has_the_same_content_whenever_it_folds(spark, tmp_path,
         assert len(list(tmp_path.glob(f"merged/*/day={MONDAY}"))) == 1
 
 
-def test_a_merged_table_keeps_an_old_version_while_one_of_its_days_is_current(spark, tmp_path):
-    table = MergedTable(spark, str(tmp_path), COUNTS, add_up, by_day=True)
-    for number, day in enumerate([MONDAY, *[TUESDAY] * (KEPT_VERSIONS + 2)]):
-        table.upsert(frame(spark, [("x", 1, day)], COUNTS), str(number))
-    assert "1" in table.merged.labels() and "2" not in table.merged.labels()
-    assert_rows(table.read(), [("x", 1, MONDAY), ("x", KEPT_VERSIONS + 2, TUESDAY)])
+def test_a_streamed_table_keeps_only_its_current_days_and_last_change(spark, tmp_path):
+    for number, days in enumerate([[MONDAY, TUESDAY], [TUESDAY], [], [TUESDAY]]):
+        table = MergedTable(spark, str(tmp_path), COUNTS, add_up, by_day=True, streamed=True)
+        table.upsert(frame(spark, [("x", 1, day) for day in days], COUNTS), str(number))
+    assert (table.merged.labels(), table.changes.labels()) == ({"1", "4"}, {"3"})
+    assert_rows(table.read(), [("x", 1, MONDAY), ("x", 3, TUESDAY)])
+    assert_rows(table.read(since=TUESDAY), [("x", 3, TUESDAY)])
+    assert_rows(spark.read.parquet(table.merged.path).drop("load"), table.read().collect())
 
 
 def test_only_a_new_store_adopts_a_dump(spark, tmp_path, odd_dump, empty_dump):

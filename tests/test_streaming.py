@@ -6,6 +6,8 @@ import collections
 import itertools
 import json
 import os
+import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,8 +20,11 @@ from tests.support import (
     failing_writes,
     frame,
     json_documents,
+    opened_loads,
     read_rows,
     run_sql,
+    stored_files,
+    write_tables,
 )
 from tests.worked_example import COMMUNITIES
 from throngmeter import schemas
@@ -29,7 +34,7 @@ from throngmeter.plans.collector.ingest import dispositions
 from throngmeter.plans.collector.responses import OUTCOMES
 from throngmeter.plans.reports import sql as reports_sql
 from throngmeter.sources.inputs import read_table
-from throngmeter.sources.landing import stream_responses, stream_samples
+from throngmeter.sources.landing import follow_store, stream_responses, stream_samples
 from throngmeter.sources.store import Store
 from throngmeter.streaming.activity import ClosedHours, HourlyActivity, LiveRanking
 from throngmeter.streaming.alerts import SilenceAlerts, SurgeAlerts
@@ -131,6 +136,81 @@ def test_an_hour_is_closed_once_even_by_an_orphan(spark, landing, path, communit
     assert_rows(job.read(), [("alpha", 36000, 2, 2.0)])
 
 
+def test_an_hour_before_1970_closes_too(spark, landing, path, communities):
+    job = ClosedHours(spark, path, communities)
+    stream = landing.samples([(1, 1, -10 * HOUR_MS, 100, 1)], [(2, 1, -9 * HOUR_MS - 1, 100, 3), (3, 99, -7 * HOUR_MS)])
+    with failing_writes("hours"):
+        job.start(stream).awaitTermination()
+    job.start(stream).awaitTermination()
+    assert_rows(job.read(), [("alpha", -36000, 2, 2.0)])
+
+
+def test_a_stream_sees_adopted_samples_and_communities_registered_while_it_runs(spark, tmp_path, path):
+    dump = write_tables(tmp_path / "dump", {"communities": COMMUNITIES, "samples": [(1, 1, 0, 100, 1)]})
+    store = Store(spark, str(tmp_path / "store")).adopt(dump)
+    job = ClosedHours(spark, path, store.communities)
+    query = job.start(follow_store(store), "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        store.registry.append(frame(spark, [(7, "new", True)], schemas.COMMUNITIES))
+        store.append_samples(frame(spark, [(2, 7, 0, 100, 5), (3, 7, 3 * HOUR_MS)], schemas.SAMPLES))
+        # The first call may be answered by a look at the folder that began before the load appeared.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.read(), [("alpha", 0, 1, 1.0), ("new", 0, 1, 5.0)])
+
+
+@pytest.mark.parametrize("kind", [HourlyActivity, ClosedHours, LiveRanking, SilenceAlerts, SurgeAlerts, ErrorRates])
+def test_a_stream_refuses_to_start_without_its_checkpoint(spark, landing, tmp_path, path, communities, kind):
+    if kind is ErrorRates:
+        options, stream = [], landing.responses([(1, "alpha", 0, 200)])
+    else:
+        options, stream = [communities], landing.samples([(1, 1, 0, 100, 1)])
+    kind(spark, path, *options).start(stream).awaitTermination()
+    restored = shutil.copytree(path, tmp_path / "restored", ignore=shutil.ignore_patterns("_checkpoint"))
+    with pytest.raises(ValueError, match="checkpoint that is gone"):
+        kind(spark, str(restored), *options).start(stream)
+
+
+def test_a_batch_of_error_rates_neither_opens_nor_rewrites_other_days(spark, path):
+    job = ErrorRates(spark, path)
+    job.apply(frame(spark, [(1, "alpha", HOUR_MS, 500)], schemas.RESPONSES), "first")
+    (first_day,) = Path(job.windows.merged.path).glob("*/day=1970-01-01")
+    before = stored_files(first_day)
+    with opened_loads() as opened:
+        job.apply(frame(spark, [(2, "alpha", DAY_MS + HOUR_MS, 500)], schemas.RESPONSES), "second")
+    assert stored_files(first_day) == before and not any("load=000000001" in folder for folder in opened)
+    assert job.read().count() == 4
+
+
+def test_a_batch_of_silences_neither_opens_nor_rewrites_closed_alerts(spark, path, communities):
+    job = SilenceAlerts(spark, path, communities)
+    job.apply(frame(spark, [(1, 1, 0), (2, 1, 2 * DAY_MS)], schemas.SAMPLES), "first")
+    (closed,) = Path(job.closed.merged.path).glob("*/day=*")
+    before = stored_files(closed)
+    with opened_loads() as opened:
+        job.apply(frame(spark, [(3, 1, 4 * DAY_MS)], schemas.SAMPLES), "second")
+    assert stored_files(closed) == before and str(closed) not in opened
+    assert_rows(job.read(), [("alpha", 0, 2 * DAY_MS, 2 * DAY_MS), ("alpha", 2 * DAY_MS, 4 * DAY_MS, 2 * DAY_MS)])
+
+
+def test_silences_do_not_depend_on_the_order_of_arrival(spark, path):
+    chance, keys = random.Random(2), range(40)
+    rows = [(number, chance.choice(keys), chance.randrange(-20, 20) * DAY_MS // 2) for number in range(400)]
+    rows.sort(key=lambda row: row[2] + chance.randrange(12) * DAY_MS)
+    job = SilenceAlerts(spark, path, frame(spark, [(key, str(key), True) for key in keys], schemas.COMMUNITIES))
+    for start in range(0, 400, 100):
+        job.apply(frame(spark, rows[start : start + 100], schemas.SAMPLES), str(start))
+    now, expected = max(row[2] for row in rows), []
+    for key in keys:
+        times = sorted(row[2] for row in rows if row[1] == key)
+        gaps = zip(times, [*times[1:], None], [*times[1:], now])
+        expected += [(str(key), seen, resumed, end - seen) for seen, resumed, end in gaps if end - seen > DAY_MS]
+    assert_rows(job.read(), expected)
+
+
 def test_a_community_returns_to_the_live_ranking_with_its_whole_history(spark, landing, path, communities):
     job = LiveRanking(spark, path, communities, k=1)
     job.start(landing.samples([(1, 1, 9000, 100, 10), (2, 2, 8000, 100, 20)])).awaitTermination()

@@ -12,15 +12,18 @@ from pyspark.sql import SparkSession
 
 from throngmeter import catalog
 from throngmeter.plans.collector.cycle import CollectorSettings, collect_and_report
+from throngmeter.plans.collector.replay import replay_dead_letters, replay_report
 from throngmeter.plans.collector.startup import start
 from throngmeter.plans.maintenance.moving import consolidate, import_sqlite_store
 from throngmeter.plans.maintenance.peers import merge_peer_store, read_peer
 from throngmeter.plans.maintenance.retention import downsample, retired_folders
 from throngmeter.plans.maintenance.summaries import HourlyRollup, LatestSnapshot, catch_up
+from throngmeter.plans.maintenance.twins import merge_case_twins
 from throngmeter.session import build_session
-from throngmeter.sources.landing import stream_responses, stream_samples
+from throngmeter.sources.landing import follow_store, stream_responses
 from throngmeter.sources.scratch import scratch_scope
 from throngmeter.sources.store import Store
+from throngmeter.sources.tables import retired_under
 from throngmeter.streaming.activity import ClosedHours, HourlyActivity, LiveRanking
 from throngmeter.streaming.alerts import SilenceAlerts, SurgeAlerts
 from throngmeter.streaming.responses import ErrorRates, ingest_stream
@@ -72,8 +75,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     settings = args.settings
     store, path = _existing_store(spark, settings.store), f"{settings.output}/{args.stream}"
     if args.stream in SAMPLE_STREAMS:
-        job = SAMPLE_STREAMS[args.stream](spark, path, store.communities())
-        query = job.start(stream_samples(spark, store.history.path), args.every)
+        job = SAMPLE_STREAMS[args.stream](spark, path, store.communities)
+        query = job.start(follow_store(store), args.every)
     elif args.stream == "ingest":
         query = ingest_stream(stream_responses(spark, settings.landing, settings.landing_format), store, args.every)
     else:
@@ -111,6 +114,21 @@ def _summarise(spark: SparkSession, args: argparse.Namespace) -> None:
     catch_up(LatestSnapshot(spark, f"{store.root}/latest_values"), store)
 
 
+def _replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = _existing_store(spark, args.store)
+    replay_dead_letters(store)
+    replay_report(store).groupBy("outcome", "added").count().show()
+
+
+def _merge_twins(spark: SparkSession, args: argparse.Namespace) -> None:
+    merge_case_twins(_existing_store(spark, args.store))
+
+
+def _retired(spark: SparkSession, args: argparse.Namespace) -> None:
+    for folder in retired_under(spark, args.folder):
+        print(folder)
+
+
 def _add_jobs(run: argparse.ArgumentParser) -> None:
     names = run.add_subparsers(required=True, metavar="JOB")
     for name, job in catalog.jobs().items():
@@ -160,6 +178,9 @@ def build_parser() -> argparse.ArgumentParser:
         mover.add_argument("store")
 
     command("summarise", _summarise, "Update a store's hourly totals and latest values.").add_argument("store")
+    command("replay", _replay, "Recover the dead letters that a lenient reading can use.").add_argument("store")
+    command("merge-twins", _merge_twins, "Unite the communities that differ only in case.").add_argument("store")
+    command("retired", _retired, "List the superseded versions under a store or output folder.").add_argument("folder")
 
     retain = command("retain", _retain, "Summarise old raw samples and list the folders that are no longer read.")
     retain.add_argument("store")

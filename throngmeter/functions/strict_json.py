@@ -4,26 +4,94 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from throngmeter.functions.columns import as_column, computed_once
 from throngmeter.functions.text import parse_integer
 
+REPEATED_MEMBERS = "spark.sql.variant.allowDuplicateKeys"
+# Patterns for a JSON string and for JSON white space. They never backtrack, so that long texts need no stack.
+STRING = r'"(?:[^"\\]++|\\.)*+"'
+SPACE = r"[ \t\n\r]*+"
 
-def with_json(rows: DataFrame, text: Column | str, name: str) -> DataFrame:
+# Spark's parser gives up at 1,000 digits, 1,000 levels and names of 50,000 characters. No shorter text meets a limit.
+_SHORTEST_OVERSIZED = 1000
+_KEPT_LEVELS = 500
+_KEPT_NAME_CHARACTERS = 25_000
+_WITHOUT_LIMITS = {
+    **dict.fromkeys(["maxNumLen", "maxNestingDepth", "maxStringLen"], str(2**31 - 1)),
+    **dict.fromkeys(["allowSingleQuotes", "allowNonNumericNumbers"], "false"),
+}
+
+
+def allow_repeated_members(spark: SparkSession) -> None:
+    """Let the last of a repeated member count, as in a browser. Spark offers this per session only."""
+    spark.conf.set(REPEATED_MEMBERS, "true")
+
+
+def replace_outside_strings(text: Column, pattern: str, replacement: str) -> Column:
+    """Replace the matches of ``pattern`` that begin outside JSON strings."""
+    return F.regexp_replace(text, rf'\G((?:(?!{pattern})(?:{STRING}|[^"]))*+){pattern}', f"$1{replacement}")
+
+
+def _with_short_names(text: Column) -> Column:
+    character = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+    head, tail = f'"{character}{{{_KEPT_NAME_CHARACTERS}}}+', f'{character}++"{SPACE}:'
+    return F.regexp_replace(text, rf'\G((?:[^"]++|(?!{head}{tail}){STRING})*+{head}){tail}', '$1":')
+
+
+def _with_few_levels(text: Column) -> Column:
+    """Valid JSON with its deepest arrays and objects emptied."""
+    pieces = F.regexp_extract_all(text, F.lit(rf'\G(?:[^"\[\]{{}}]++|{STRING})*+[\[\]{{}}]'), 0)
+
+    def step(seen: Column, piece: Column) -> Column:
+        opens, end = F.right(piece, F.lit(1)).isin("[", "{"), seen.end + F.length(piece)
+        level = seen.level + F.when(opens, 1).otherwise(-1)
+        at_edge = F.least(level, seen.level) == _KEPT_LEVELS
+        kept = F.concat(seen.kept, F.substring(text, seen.start, end - seen.start + 1))
+        return F.struct(
+            level.alias("level"),
+            F.when(at_edge & ~opens, end).otherwise(seen.start).alias("start"),
+            end.alias("end"),
+            F.when((at_edge & opens) | (level == 0), kept).otherwise(seen.kept).alias("kept"),
+        )
+
+    return F.aggregate(pieces, F.expr("struct(0 AS level, 1 AS start, 0 AS end, '' AS kept)"), step).kept
+
+
+def _parse_oversized(text: Column) -> Column:
+    """Parse a JSON array that is beyond the usual limits, leaving out only what no job reads.
+
+    The whole text is validated by skipping over it, which needs no stack at any depth. Names are then cut to
+    ``_KEPT_NAME_CHARACTERS``, and what lies below ``_KEPT_LEVELS`` levels is left out.
+    """
+
+    def parse(short: Column) -> Column:
+        skipped = F.from_json(F.concat(F.lit('{"skip":'), short, F.lit(',"end":true}')), "end boolean", _WITHOUT_LIMITS)
+        return F.when(skipped.end, F.from_json(_with_few_levels(short), "variant", _WITHOUT_LIMITS))
+
+    return F.transform(F.array(_with_short_names(text)), parse)[0]
+
+
+def with_json(rows: DataFrame, text: Column | str, name: str, allow_trailing: bool = False) -> DataFrame:
     """Add the column ``name``, the parsed form of ``text``, to be read through :class:`Json`.
 
     Spark's parser stops at the end of the first value and ignores what follows. The text is therefore parsed
-    as ``[text, checksum]``: the checksum comes out second only if the text is exactly one value.
-
-    Turns on ``spark.sql.variant.allowDuplicateKeys`` in the session, so that the last of a repeated member
-    counts, as it does in a browser. Spark has no way to ask for this per expression.
+    as ``[text, checksum]``: the checksum comes out second only if the text is exactly one value. With
+    ``allow_trailing``, whatever follows a complete leading object is ignored instead. A long text that is
+    rejected gets a second try without the parser's size limits.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if rows.sparkSession.conf.get(REPEATED_MEMBERS).lower() != "true":
+        raise RuntimeError(f"parsing JSON needs {REPEATED_MEMBERS}; use build_session or allow_repeated_members")
     text = as_column(text)
     checksum = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]")))
+    paired = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
+    retried = F.when(F.octet_length(text) >= _SHORTEST_OVERSIZED, _parse_oversized(paired))
+    pair = F.coalesce(F.try_parse_json(paired), retried)
+    if allow_trailing:
+        leading = F.when(text.rlike(rf"\A{SPACE}\{{"), F.try_parse_json(text))
+        pair = F.when(leading.isNotNull(), F.array(leading, checksum.cast("variant")).cast("variant")).otherwise(pair)
     parsed = F.struct(pair.alias("pair"), checksum.alias("checksum"))
     return rows.withColumn(name, computed_once(parsed))
 
@@ -92,7 +160,13 @@ class Json:
 
     def count(self) -> Column:
         """A number without its fraction, or a string of digits with an optional minus, within 64 bits."""
-        return F.when(self.type() == "number", self._cast("bigint")).otherwise(parse_integer(self._cast("string")))
+        # The cast would turn the double 2 ** 63 into the largest integer, which no double can equal.
+        sql_type, number = F.substring(F.schema_of_variant(self._cast("variant")), 1, 2), self._cast("bigint")
+        return (
+            F.when(sql_type.isin("BI", "DE"), number)
+            .when(sql_type == "DO", F.when(number < 2**63 - 1, number))
+            .otherwise(parse_integer(self._cast("string")))
+        )
 
     def flag(self) -> Column:
         """``true`` or ``false``, or the number 1 or 0."""

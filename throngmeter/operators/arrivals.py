@@ -9,7 +9,7 @@ from throngmeter.sources.scratch import materialize
 
 
 class Arrivals:
-    """A materialized batch of ``rows`` that have a rising id and a ``day``, with the range of both."""
+    """A materialized batch of ``rows`` that have a rising id and a ``day``. ``ids`` is their span, if any has one."""
 
     def __init__(self, rows: DataFrame, id_column: str):
         self.rows = materialize(rows)
@@ -17,6 +17,7 @@ class Arrivals:
         self._low, self._high, self._days, self.without_id = self.rows.agg(
             F.min(id_column), F.max(id_column), F.collect_set("day"), F.count_if(F.isnull(id_column))
         ).first()
+        self.ids = None if self._low is None else (self._low, self._high)
 
     def held_in(self, stored: DataFrame) -> DataFrame:
         """The rows of ``stored`` whose id occurs in the batch.

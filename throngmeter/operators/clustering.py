@@ -1,30 +1,33 @@
 """K-means that needs few passes over the data and gives the same answer however the rows are laid out.
 
-The search for good starting centres, which takes many iterations from many starts, is made on a probe of fixed
-size. Spark then refines the best of them on all points.
+It is seeded as in k-means|| (Bahmani et al. 2012). A few passes over all points draw candidates by their squared
+distance from those drawn before, so that even a very rare kind of point gets some. Each candidate is weighted by the
+points nearest to it, the best clustering of the candidates gives the first centres, and Spark refines these.
 """
 
 from __future__ import annotations
 
 import itertools
-import logging
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from throngmeter.functions.columns import computed_once
+from throngmeter.schemas import DOUBLE
+from throngmeter.sources.literals import literal_array
+from throngmeter.sources.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
-PROBE_POINTS = 1000
+SEEDING_PASSES = 5
+CANDIDATES_PER_CLUSTER = 4
 STARTS = 20
 MAX_PASSES = 100
 # Refinement ends when no more than this share of the points would still change their cluster.
 SETTLED_SHARE = 0.002
 
 
-def _probe_start(
+def _cluster_candidates(
     points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> tuple[float, np.ndarray]:
     """The cost and the centres of one k-means++ run on distinct, weighted points."""
@@ -46,15 +49,33 @@ def _probe_start(
     return float(weights @ squares(centres).min(axis=1)), centres
 
 
+def _nearest_candidate(candidates: list[list[float]]) -> Column:
+    """:func:`_nearest` as a loop, for more points than generated code can hold."""
+    point = F.col("point")
+
+    def compare(candidate: Column, number: Column) -> Column:
+        square = sum(F.pow(point[axis] - candidate[axis], 2) for axis in range(len(candidates[0])))
+        return F.struct(square.alias("square"), number.alias("cluster"))
+
+    return F.array_min(F.transform(literal_array(candidates, ArrayType(DOUBLE)), compare))
+
+
 def _starting_centres(points: DataFrame, k: int, seed: int) -> np.ndarray:
     """``k`` centres, or one per distinct point if there are fewer."""
-    distinct = points.groupBy("point").count()
-    probe = distinct.orderBy(F.xxhash64(F.lit(seed), "point"), "point").limit(max(PROBE_POINTS, k)).collect()
-    if not probe:
-        return np.empty((0, 0))
-    places, weights = np.array([row.point for row in probe]), np.array([float(row["count"]) for row in probe])
+    distinct, candidates = materialize(points.groupBy("point").count()), []
+    for turn in range(SEEDING_PASSES):
+        odds = F.col("count") * (_nearest_candidate(candidates).square if candidates else 1)
+        # Waiting times from a hash make a weighted draw that needs no sum, and so is the same in any order of rows.
+        lot = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(turn), "point"), 12) + 0.5) / 2**52
+        open_points = distinct.withColumn("odds", computed_once(odds)).where(F.col("odds") > 0)
+        waiting = open_points.select((-F.log(lot) / F.col("odds")).alias("wait"), "point").orderBy("wait", "point")
+        candidates += [row.point for row in waiting.limit(CANDIDATES_PER_CLUSTER * k).collect()]
+        if not candidates:
+            return np.empty((0, 0))
+    nearest = dict(distinct.groupBy(_nearest_candidate(candidates).cluster).agg(F.sum("count")).collect())
+    places, weights = np.array(candidates), np.array([float(nearest.get(key, 0)) for key in range(len(candidates))])
     random = np.random.default_rng(seed)
-    return min((_probe_start(places, weights, k, random) for _ in range(STARTS)), key=lambda run: run[0])[1]
+    return min((_cluster_candidates(places, weights, k, random) for _ in range(STARTS)), key=lambda run: run[0])[1]
 
 
 def _nearest(centres: np.ndarray) -> Column:
@@ -67,17 +88,17 @@ def _nearest(centres: np.ndarray) -> Column:
     return F.array_min(F.array(*itertools.starmap(candidate, enumerate(centres.tolist()))))
 
 
-def k_means(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
+def k_means(points: DataFrame, k: int, seed: int = 0, max_passes: int = MAX_PASSES) -> DataFrame:
     """Add a ``cluster`` from 0 to rows with a ``point``, an array of doubles. No cluster is empty.
 
-    There are ``k`` clusters, or one per distinct point if there are fewer. ``points`` is read several times,
-    so materialize it first.
+    There are ``k`` clusters, or one per distinct point if there are fewer. ``converged`` says whether they settled
+    within ``max_passes``. ``points`` is read several times, so materialize it first.
     """
     centres = earlier = _starting_centres(points, k, seed)
     if not len(centres):
-        return points.withColumn("cluster", F.lit(0))
-    is_whole = False
-    for _ in range(MAX_PASSES):
+        return points.withColumns({"cluster": F.lit(0), "converged": F.lit(True)})
+    is_whole = converged = False
+    for _ in range(max_passes):
         compared = points.withColumns({"now": _nearest(centres), "before": _nearest(earlier)})
         clusters = compared.groupBy(F.col("now.cluster").alias("cluster")).agg(
             F.count("*").alias("size"),
@@ -87,11 +108,10 @@ def k_means(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
         )
         rows = clusters.collect()
         # The centres are the means of the earlier assignment, so "moved" counts who is nearer to another's mean.
-        if is_whole and sum(row.moved for row in rows) <= SETTLED_SHARE * sum(row.size for row in rows):
+        if converged := is_whole and sum(row.moved for row in rows) <= SETTLED_SHARE * sum(row.size for row in rows):
             break
         means, outlier = {row.cluster: row.mean for row in rows}, max(row.farthest for row in rows).point
         is_whole = len(means) == len(centres)
         earlier, centres = centres, np.array([means.get(cluster, outlier) for cluster in range(len(centres))])
-    else:
-        logger.warning("k-means has not settled after %d passes", MAX_PASSES)
-    return points.withColumn("cluster", computed_once(_nearest(earlier)["cluster"]))
+    clustered = points.withColumn("cluster", computed_once(_nearest(earlier)["cluster"]))
+    return clustered.withColumn("converged", F.lit(converged))

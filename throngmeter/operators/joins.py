@@ -32,28 +32,28 @@ def lookup(
     keys: Sequence[str],
     spread_by: str,
     how: str = "inner",
-    keys_like: DataFrame | None = None,
+    hot: skew.HotGroups | None = None,
 ) -> DataFrame:
     """An inner or left join of ``rows`` to ``table`` in which no task receives all the rows of a frequent key.
 
     A small table is left to Spark, which broadcasts it; materialize a computed one so that its size is known.
     Otherwise the rows of each frequent key are salted by ``spread_by``, a column that tells those rows apart,
-    and the key's row of ``table`` is copied to each salt. Frequent keys are found by reading ``rows``, or the
-    cheaper ``keys_like`` if it is given.
+    and the key's row of ``table`` is copied to each salt. Frequent keys are found by reading ``rows``, unless the
+    ``hot`` groups are given, by all or some of the keys.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a lookup is an inner or a left join, not {how!r}")
     keys = list(keys)
     if is_small(table) or is_small(rows):
         return rows.join(table, keys, how)
-    if not (cuts := skew.find_cuts(rows if keys_like is None else keys_like, keys)):
+    hot = hot or skew.HotGroups.probed(rows, keys)
+    if not hot.slices:
         return rows.join(table, keys, how)
 
-    salts = [(group, len(places) + 1) for group, places in cuts.items()]
-    frequent = F.broadcast(literal_rows(rows.sparkSession, salts, schema(_group=LONG, _salts=INT)))
+    frequent = F.broadcast(literal_rows(rows.sparkSession, hot.slices.items(), schema(_group=LONG, _salts=INT)))
 
     def with_salt_count(side: DataFrame) -> DataFrame:
-        return side.join(frequent, skew.group_hash(keys) == F.col("_group"), "left").fillna({"_salts": 1})
+        return side.join(frequent, skew.group_hash(hot.keys) == F.col("_group"), "left").fillna({"_salts": 1})
 
     salt = F.pmod(F.hash(spread_by), F.col("_salts"))
     every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))

@@ -7,8 +7,8 @@ whole, is the group. Here large groups are cut into consecutive slices, and a me
 2. across the slices of a group, by the same window over one summary row per slice;
 3. by merging the two.
 
-The rows are shuffled once. The summaries are aggregated before they move, and their number is bounded by that
-of the slices, so they are broadcast. Results are exactly those of the plain window.
+The rows are computed and shuffled once, and the first two steps read the same shuffle. The number of summaries is
+bounded by that of the slices, so they are broadcast. Results are exactly those of the plain window.
 """
 
 from __future__ import annotations
@@ -124,9 +124,10 @@ class OrderedGroups:
         self._place = skew.place(order)
         self._place_type = rows.select(self._place).schema[0].dataType
         self._cuts = skew.find_cuts(rows, keys, order)
+        self.hot = skew.HotGroups(keys, lambda: {group: len(cuts) + 1 for group, cuts in self._cuts.items()})
 
     def scan(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """``rows`` with one more column for each of ``measures``."""
+        """``rows`` with one more column for each of ``measures``. All columns are shuffled, so drop the idle ones."""
         valued = rows.withColumns({name: as_column(measure.value) for name, measure in measures.items()})
         if not self._cuts:
             window = Window.partitionBy(*self._keys).orderBy(*self._order)
@@ -134,16 +135,19 @@ class OrderedGroups:
                 {name: measure.merge(measure.over(name, window), F.lit(None)) for name, measure in measures.items()}
             )
 
-        sliced = self._with_slice(valued)
-        slice_keys = [*self._keys, "_slice"]
+        dealt_by = ["_group", "_slice"]
+        # Packed, the rows look the same to both readers of the shuffle, so Spark runs it once and not once for each.
+        packed = self._with_slice(valued).select(*dealt_by, F.struct(*valued.columns, "_is_large").alias("_row"))
+        shuffled = packed.repartition(*dealt_by).select(*dealt_by, computed_once(F.col("_row")).alias("_row"))
+        sliced, slice_keys = shuffled.select(*dealt_by, "_row.*"), [*dealt_by, *self._keys]
         inside = Window.partitionBy(*slice_keys).orderBy(*self._order)
-        across = Window.partitionBy(*self._keys, "_group").orderBy("_slice")
+        across = Window.partitionBy("_group", *self._keys).orderBy("_slice")
 
-        summaries = [measure.summarise(F.col(name), F.col("_place")).alias(name) for name, measure in measures.items()]
+        summaries = [measure.summarise(F.col(name), self._place).alias(name) for name, measure in measures.items()]
         carried = (
             sliced.where("_is_large")
             .groupBy(*slice_keys)
-            .agg(F.min("_group").alias("_group"), *summaries)
+            .agg(*summaries)
             .select(*slice_keys, *(measure.over(name, across).alias(f"_{name}") for name, measure in measures.items()))
         )
         return (
@@ -169,7 +173,8 @@ class OrderedGroups:
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, the number of its group's cuts that lie at or before each row."""
-        rows = rows.withColumns({"_group": skew.group_hash(self._keys), "_place": self._place, "_slice": F.lit(0)})
+        rows = rows.withColumn("_group", computed_once(skew.group_hash(self._keys)))
+        rows = rows.withColumns({"_place": self._place, "_slice": F.lit(0)})
         rows = self._with_cuts(rows).withColumn("_is_large", F.isnotnull("_cuts"))
         # A binary search, unrolled so that it runs in generated code, which reads the cuts where they lie.
         for bit in reversed(range(max(map(len, self._cuts.values())).bit_length())):

@@ -18,6 +18,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def source_bytes(rows: DataFrame) -> int | None:
+    """The size of the files and other sources that ``rows`` are computed from; None if one is of unknown size."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    total = sum(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
+    return total if total < 2**63 - 1 else None
+
+
 def is_small(rows: DataFrame, parts: int = 1) -> bool:
     """Whether ``rows``, or each of so many ``parts`` of them, is within ``spark.sql.autoBroadcastJoinThreshold``."""
     return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession) * parts

@@ -6,18 +6,21 @@ The answer decides only how rows are spread over tasks. Results never depend on
 from __future__ import annotations
 
 import collections
-import math
-from collections.abc import Sequence
+import functools
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from throngmeter.functions.columns import as_column
+from throngmeter.operators.sizes import source_bytes
 
 SLICES_PER_PARTITION = 4
-PREFERRED_SLICE_ROWS = 4_000_000
+PREFERRED_SLICE_BYTES = 48 << 20
 MAX_SLICES = 20_000
 PROBES_PER_SLICE = 20
+# A probe is drawn as if a row took this many bytes of its source. Samples take fewer, which only makes it fuller.
+ASSUMED_ROW_BYTES = 100
 
 
 def group_hash(keys: Sequence[str]) -> Column:
@@ -30,30 +33,65 @@ def place(order: Sequence[Column | str]) -> Column:
     return F.struct(*(as_column(part).alias(f"order_{index}") for index, part in enumerate(order)))
 
 
+def _slices(rows: DataFrame, size: int) -> int:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(MAX_SLICES, max(SLICES_PER_PARTITION * partitions, size // PREFERRED_SLICE_BYTES))
+
+
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = ()) -> dict[int, list[str]]:
     """For each large group, the places at which to cut it into slices of about a quarter of a shuffle partition.
 
     The result maps a :func:`group_hash` to values of :func:`place` as JSON, all in ascending order. It comes
-    from a random probe whose size does not grow with the data, and holds about ``MAX_SLICES`` cuts at most.
+    from a random probe whose size does not grow with the data, and holds ``MAX_SLICES`` cuts at most. The size of
+    the source files sets the probe's rate, so it takes one pass, and another only if the rows prove far fewer.
     """
-    total = rows.count()
-    if total < 2:
-        return {}
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(MAX_SLICES, max(SLICES_PER_PARTITION * partitions, total // PREFERRED_SLICE_ROWS))
-    step = min(PROBES_PER_SLICE, math.ceil(total / slices))
-    probe = (
-        rows.sample(min(1.0, slices * step / total), seed=0)
-        .select(F.struct(group_hash(keys).alias("group"), place(order).alias("place")).alias("entry"))
-        .orderBy("entry")
-        .limit(2 * slices * step)
-        .agg(F.sort_array(F.collect_list("entry")).alias("entries"))
-    )
+    size = source_bytes(rows) or ASSUMED_ROW_BYTES * rows.count()
+    slices = _slices(rows, size)
+    wanted, step = slices * PROBES_PER_SLICE, F.ceil(F.size("entries") / slices).cast("int")
+    entry = F.struct(group_hash(keys).alias("group"), place(order).alias("place")).alias("entry")
 
     def is_cut(entry: Column, index: Column) -> Column:
         return (index % step == 0) & (F.get("entries", index - step)["group"] == entry["group"])
 
-    chosen, cuts = probe.select(F.inline(F.filter("entries", is_cut))), collections.defaultdict(list)
-    for group, text in chosen.select("group", F.to_json("place")).collect():
+    chosen = F.transform(F.filter("entries", is_cut), lambda cut: F.struct(cut["group"], F.to_json(cut["place"])))
+    fraction = min(1.0, wanted * ASSUMED_ROW_BYTES / max(size, 1))
+    while True:
+        probe = rows.sample(fraction, seed=0).select(entry, F.rand(1).alias("lot")).orderBy("lot").limit(wanted)
+        entries = probe.agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+        drawn, found = entries.select(F.size("entries"), chosen).first()
+        if fraction == 1 or 2 * drawn >= wanted:
+            break
+        fraction = min(1.0, 4 * fraction * wanted / (drawn + 1))
+    cuts = collections.defaultdict(list)
+    for group, text in found:
         cuts[group].append(text)
     return dict(cuts)
+
+
+class HotGroups:
+    """The large groups by ``keys``. They are looked for when they are first needed, and then serve any join."""
+
+    def __init__(self, keys: Sequence[str], find: Callable[[], dict[int, int]]):
+        self.keys = list(keys)
+        self._find = find
+
+    @functools.cached_property
+    def slices(self) -> dict[int, int]:
+        """For the :func:`group_hash` of each large group, the number of tasks to spread it over."""
+        return self._find()
+
+    @classmethod
+    def probed(cls, rows: DataFrame, keys: Sequence[str]) -> HotGroups:
+        """From a pass over ``rows``."""
+        return cls(keys, lambda: {group: len(cuts) + 1 for group, cuts in find_cuts(rows, keys).items()})
+
+    @classmethod
+    def counted(cls, tallies: DataFrame, keys: Sequence[str], count: str) -> HotGroups:
+        """From a materialized aggregate whose column ``count`` counts the rows, without reading these again."""
+
+        def find() -> dict[int, int]:
+            total = tallies.agg(F.sum(count)).first()[0] or 1
+            slices = F.ceil(F.sum(count) / total * _slices(tallies, ASSUMED_ROW_BYTES * total)).alias("slices")
+            return dict(tallies.groupBy(group_hash(keys)).agg(slices).where(F.col("slices") > 1).collect())
+
+        return cls(keys, find)

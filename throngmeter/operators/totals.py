@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType
 
@@ -23,6 +23,8 @@ TOTALS = schema(
     subscribers_min=LONG,
     subscribers_max=LONG,
 )
+# The sample that arrived last, which need not be the newest, and the time of the newest.
+LAST_SEEN = schema(sample_id=LONG, ts_ms=LONG, accounts_active=LONG, subscribers=LONG, last_ts_ms=LONG)
 
 
 def of_samples(sum_type: DataType = DOUBLE) -> list[Column]:
@@ -44,6 +46,18 @@ def of_totals() -> list[Column]:
     return [merge[name.rpartition("_")[2]](name).alias(name) for name in TOTALS.names]
 
 
+def last_stored() -> list[Column]:
+    """Aggregates: the id, time and counts of the sample that arrived last. They also merge their own results."""
+    kept = ("ts_ms", "accounts_active", "subscribers")
+    return [F.max("sample_id").alias("sample_id"), *(F.max_by(name, "sample_id").alias(name) for name in kept)]
+
+
+def summarise(samples: DataFrame, *keys: str, sum_type: DataType = DOUBLE) -> DataFrame:
+    """``TOTALS`` and ``LAST_SEEN`` per ``community_id`` and further ``keys``. Unused ones cost nothing."""
+    newest = F.max("ts_ms").alias("last_ts_ms")
+    return samples.groupBy("community_id", *keys).agg(*of_samples(sum_type), *last_stored(), newest)
+
+
 def _mean(prefix: str) -> Column:
     return F.try_divide(F.col(f"{prefix}_sum").cast("double"), f"{prefix}_count")
 

@@ -12,7 +12,7 @@ from throngmeter.functions.activity import highest_first
 from throngmeter.operators import totals
 from throngmeter.plans.collector.ingest import ingest
 from throngmeter.plans.collector.startup import prepare
-from throngmeter.plans.reports.status import collection_status
+from throngmeter.plans.reports.status import status_of
 from throngmeter.sources.landing import read_responses
 from throngmeter.sources.store import Store
 from throngmeter.sources.tables import export_json
@@ -61,6 +61,6 @@ def collect_and_report(spark: SparkSession, settings: CollectorSettings) -> Data
     responses = read_responses(spark, settings.landing, settings.landing_format)
     prepare(store, settings.watchlist)
     ingest(store, responses)
-    status = collection_status(store.samples(), store.communities(), settings.time_zone)
+    status = status_of(store.lifetime_totals(), store.communities(), settings.time_zone)
     export_json(status, f"{settings.output}/status")
     return export_json(store_ranking(store), f"{settings.output}/ranking").orderBy(*highest_first("active"))

@@ -1,9 +1,12 @@
 """Takes responses into a store, exactly once.
 
-One ingest changes three tables, and files offer no transaction across them. So the decision about every response
+One ingest changes several tables, and files offer no transaction across them. So the decision about every response
 is first written to the store's ledger, as one load. Samples, dead letters and deactivations are then copied out
-of that load under its label. A run that was cut short is completed from the ledger by the next one, without
-deciding anything again, and a response that is in the ledger is never taken a second time.
+of that load under its label, and the load is marked as settled. A run that was cut short is completed from the ledger
+by the next one, without deciding anything again, and a response that is in the ledger is never taken a second time.
+
+A batch costs what it holds, however old the store is: it opens only the loads whose ids overlap its own, writes no
+empty load, and merges the small loads of the tables that no stream follows.
 """
 
 from __future__ import annotations
@@ -12,17 +15,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from throngmeter.functions.clock import utc_day
+from throngmeter.functions.strict_json import allow_repeated_members
+from throngmeter.operators import totals
 from throngmeter.operators.arrivals import Arrivals
 from throngmeter.plans.collector import routing
 from throngmeter.plans.collector.responses import UNUSABLE, as_samples, reading, with_outcome
-from throngmeter.schemas import RESPONSES, TEXT
+from throngmeter.schemas import COMMUNITIES, RESPONSES, TEXT
 from throngmeter.session import side_by_side
+from throngmeter.sources import files
 from throngmeter.sources.scratch import scratch_scope
 from throngmeter.sources.store import Store
-from throngmeter.sources.tables import number_of
+from throngmeter.sources.tables import MERGED, label_of, number_of, span_of
 
 # The disposition of a good response whose id the history holds already, as after adopting a dump.
 ALREADY_STORED = "already_stored"
+# How labels begin: of the rows copied out of a ledger load, and of ledger loads from a replay or from another store.
+CARRIED_OUT, REPLAYED, MOVED = "ledger-", "replayed-", "moved-"
 
 
 def ingest(store: Store, responses: DataFrame) -> DataFrame:
@@ -31,16 +39,18 @@ def ingest(store: Store, responses: DataFrame) -> DataFrame:
     A response that was turned away as unregistered is considered again once its name has been registered.
     Landed lines that are no response at all are kept in the store's ``damaged_lines``.
     """
-    before = set(store.history.loads())
-    settle(store)
+    allow_repeated_members(responses.sparkSession)
+    appended = [settle(store)]
     with scratch_scope(store.spark):
         arrivals = Arrivals(_digest(responses), "response_id")
         if arrivals.without_id:
             damaged = arrivals.rows.select("damaged_line").dropna()
             store.damaged_lines.append(damaged.subtract(store.damaged_lines.read()))
-        store.ledger.append(_decide(store, arrivals))
-    settle(store)
-    return store.history.read(load for load in store.history.loads() if load not in before).drop("day")
+        if arrivals.ids and store.ledger.append(_decide(store, arrivals), ids=arrivals.ids):
+            appended.append(settle(store))
+    for table in (store.ledger, store.dead_letters, store.deactivations, store.damaged_lines):
+        table.merge_small_loads()
+    return store.history.read(filter(None, appended)).drop("day")
 
 
 def _digest(responses: DataFrame) -> DataFrame:
@@ -58,59 +68,74 @@ def _digest(responses: DataFrame) -> DataFrame:
 
 def _decide(store: Store, arrivals: Arrivals) -> DataFrame:
     """The ledger rows for those of the arrivals that are new."""
-    decided = arrivals.held_in(store.ledger.read()).select(
+    decided = arrivals.held_in(store.ledger.read(store.ledger.loads(arrivals.ids))).select(
         F.col("response_id").alias("decided_id"), F.col("community_id").alias("decided_for")
     )
-    # The community is tested apart from the join key, so that both joins below share one shuffle by id.
+    # The community is tested apart from the join key, so that this join and the next share one shuffle by id.
     is_final = F.isnotnull("decided_for") | F.isnull("community_id")
-    sample_ids = store.samples().select(F.col("sample_id").alias("response_id"), F.lit(True).alias("is_held"))
-    is_repeat = (F.col("disposition") == routing.STORED) & F.col("is_held")
-    return (
-        routing.route(arrivals.rows.dropna(subset="response_id"), store.standing())
-        .join(decided, (F.col("response_id") == F.col("decided_id")) & is_final, "left_anti")
-        .join(arrivals.held_in(sample_ids), "response_id", "left")
-        .withColumn("disposition", F.when(is_repeat, ALREADY_STORED).otherwise(F.col("disposition")))
-    )
-
+    routed = routing.route(arrivals.rows.dropna(subset="response_id"), store.standing())
+    new = routed.join(decided, (F.col("response_id") == F.col("decided_id")) & is_final, "left_anti")
+    return spare_held_samples(store, arrivals, new).withColumn("is_replay", F.lit(False))
 
-def ledger_label(number: int) -> str:
-    """The label under which the rows of the ledger's load with this number stand in the other tables."""
-    return f"ledger-{number}"
 
+def spare_held_samples(store: Store, arrivals: Arrivals, routed: DataFrame) -> DataFrame:
+    """Turn ``stored`` into ``already_stored`` for those ``routed`` arrivals whose id is a sample's already."""
+    held = store.samples(arrivals.ids).select(F.col("sample_id").alias("response_id"), F.lit(True).alias("is_held"))
+    is_repeat = (F.col("disposition") == routing.STORED) & F.col("is_held")
+    marked = routed.join(arrivals.held_in(held), "response_id", "left")
+    return marked.withColumn("disposition", F.when(is_repeat, ALREADY_STORED).otherwise(F.col("disposition")))
 
-def settle(store: Store) -> None:
-    """Carry out the ledger loads whose writes are not complete."""
-    done = store.history.labels() & store.dead_letters.labels() & store.deactivations.labels()
-    for load in store.ledger.loads():
-        if (label := ledger_label(number_of(load))) not in done:
-            _carry_out(store, store.ledger.read([load]), label)
 
+def settle(store: Store) -> str | None:
+    """Carry out the ledger's newest load unless that is done, and return the load of samples that this added.
 
-def _carry_out(store: Store, routed: DataFrame, label: str) -> None:
+    Every writer settles before it adds to the ledger, so no older load can be open.
+    """
+    load = next(reversed(store.ledger.loads()), None)
+    mark = f"{store.ledger.path}/{load}/_SETTLED"
+    if load is None or label_of(load).startswith((MERGED, MOVED)) or files.exists(store.spark, mark):
+        return None
+    routed, label = store.ledger.read([load]), f"{CARRIED_OUT}{number_of(load)}"
     samples = as_samples(routed.where(F.col("disposition") == routing.STORED)).withColumn("day", utc_day("ts_ms"))
-    side_by_side(
+    appended, *_ = side_by_side(
         store.spark,
-        lambda: store.history.append(samples, label, gather_days=False),
-        lambda: store.dead_letters.append(routing.dead_letters_of(routed), label),
-        lambda: store.deactivations.append(routing.deactivations_of(routed), label),
+        lambda: store.history.append(samples, label, ids=span_of(load), gather_days=False, keep_empty=False),
+        lambda: store.dead_letters.append(routing.dead_letters_of(routed), label, keep_empty=False),
+        lambda: store.deactivations.append(routing.deactivations_of(routed), label, keep_empty=False),
     )
+    if label_of(load).startswith(REPLAYED):
+        store.recovered_letters.append(routed, label)
+    files.write_note(store.spark, mark, "")
+    return appended
 
 
 def dispositions(store: Store) -> DataFrame:
-    """The account of every response the store was given, with the two counts of those that became samples."""
+    """The final account of every response the store was given, with the two counts of those that became samples.
+
+    The ledger can hold earlier ones too: from before a name was registered, or before a dead letter was replayed.
+    """
     is_stored = F.col("disposition") == routing.STORED
     counts = [F.when(is_stored, F.col(name)).alias(name) for name in ("subscribers", "accounts_active")]
-    return store.ledger.read().select("response_id", "community_id", "disposition", *counts)
+    finality = F.isnotnull("community_id").cast("int") + F.col("is_replay").eqNullSafe(True).cast("int")
+    final = F.max_by(F.struct("community_id", "disposition", *counts), finality)
+    return store.ledger.read().groupBy("response_id").agg(final.alias("final")).select("response_id", "final.*")
 
 
-def store_overview(store: Store) -> DataFrame:
-    """Each community with the number and last time of its samples and the number of its dead letters."""
-    sampled = store.lifetime_totals().select("community_id", "sample_count", "last_ts_ms")
-    letters = store.dead_letters.read().groupBy("name").agg(F.count("*").alias("dead_letter_count"))
+def _accounts(store: Store) -> DataFrame:
+    letters = store.open_letters().groupBy("name").agg(F.count("*").alias("dead_letter_count"))
     return (
         store.communities()
-        .join(sampled, "community_id", "left")
+        .join(store.lifetime_totals(), "community_id", "left")
         .join(letters, "name", "left")
         .fillna({"sample_count": 0, "dead_letter_count": 0})
-        .select("community_id", "name", "is_active", "sample_count", "last_ts_ms", "dead_letter_count")
     )
+
+
+def store_overview(store: Store) -> DataFrame:
+    """Each community with the number and last time of its samples and the number of its dead letters."""
+    return _accounts(store).select(*COMMUNITIES.names, "sample_count", "last_ts_ms", "dead_letter_count")
+
+
+def store_balance(store: Store) -> DataFrame:
+    """Each community with its numbers of samples and dead letters and its ranking figures. No upkeep may change it."""
+    return _accounts(store).select(*COMMUNITIES.names, "sample_count", "dead_letter_count", *totals.ranking_figures())

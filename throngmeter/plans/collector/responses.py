@@ -8,11 +8,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from throngmeter.functions.strict_json import Json, with_json
+from throngmeter.functions.columns import computed_once
+from throngmeter.functions.strict_json import SPACE, Json, replace_outside_strings, with_json
 from throngmeter.operators.joins import lookup
 from throngmeter.operators.sizes import keep_cores_busy
+from throngmeter.operators.skew import HotGroups
 from throngmeter.schemas import BOOLEAN, READING
-from throngmeter.sources.inputs import read_table
+from throngmeter.sources.inputs import read_for_parsing, read_table
 
 OK = "ok"
 SERVER_ERROR = "server_error"
@@ -32,7 +34,15 @@ def is_server_error() -> Column:
     return (F.col("status") >= 500) | F.col("content_type").eqNullSafe("text/html")
 
 
-def with_outcome(responses: DataFrame) -> DataFrame:
+def _mended(body: Column) -> Column:
+    """A body with single quotes as double if it has no others, NaN as null, and no comma after a last member."""
+    quoted = F.when(body.contains('"'), body).otherwise(F.replace(body, F.lit("'"), F.lit('"')))
+    # An object without members is given a second comma, so that it stays as broken as it is.
+    guarded = replace_outside_strings(replace_outside_strings(quoted, "NaN", "null"), rf"\{{{SPACE},", "{,,")
+    return replace_outside_strings(guarded, rf",{SPACE}\}}", "}")
+
+
+def with_outcome(responses: DataFrame, lenient: bool = False) -> DataFrame:
     """Add the parsed ``payload`` and the ``outcome``, which is the first of these that applies.
 
     * ``server_error``: see :func:`is_server_error`;
@@ -40,6 +50,9 @@ def with_outcome(responses: DataFrame) -> DataFrame:
     * ``not_found``: the body's ``error`` is 404, as a number or as text; the HTTP status alone does not count;
     * ``missing_data``: the body has no ``data``, or it is null;
     * ``ok``: anything else, even if ``data`` is empty.
+
+    A ``lenient`` reading also takes single quotes in a body without double ones, ``NaN`` for null, one comma after an
+    object's last member, and any text after a complete leading object. A truncated body still fails.
     """
     failing = is_server_error()
     outcome = (
@@ -49,7 +62,12 @@ def with_outcome(responses: DataFrame) -> DataFrame:
         .when(~DATA.has_value(), MISSING_DATA)
         .otherwise(OK)
     )
-    parsed = with_json(keep_cores_busy(responses), F.when(~failing, F.col("body")), PAYLOAD.column)
+    rows, body = keep_cores_busy(responses), F.when(~failing, F.col("body"))
+    if lenient:
+        mended = rows.withColumn("mended", computed_once(_mended(body)))
+        parsed = with_json(mended, "mended", PAYLOAD.column, allow_trailing=True).drop("mended")
+    else:
+        parsed = with_json(rows, body, PAYLOAD.column)
     return parsed.withColumn("outcome", outcome)
 
 
@@ -78,14 +96,14 @@ def extract_samples(responses: DataFrame, communities: DataFrame) -> DataFrame:
     usable = with_outcome(responses).where(F.col("outcome") == OK)
     readings = usable.select("response_id", "name", "received_ms", *reading()).distinct()
     ids = communities.select("name", "community_id")
-    return as_samples(lookup(readings, ids, ["name"], "response_id", keys_like=responses))
+    return as_samples(lookup(readings, ids, ["name"], "response_id", hot=HotGroups.probed(responses, ["name"])))
 
 
 def run_classify_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Give each response its outcome."""
-    return classify_responses(read_table(spark, folder, "responses"))
+    return classify_responses(read_for_parsing(spark, folder))
 
 
 def run_extract_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild typed samples from the archive of responses."""
-    return extract_samples(read_table(spark, folder, "responses"), read_table(spark, folder, "communities"))
+    return extract_samples(read_for_parsing(spark, folder), read_table(spark, folder, "communities"))

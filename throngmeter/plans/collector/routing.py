@@ -9,7 +9,7 @@ from throngmeter.operators.joins import lookup
 from throngmeter.operators.sizes import is_small
 from throngmeter.plans.collector.responses import NOT_FOUND, OK, UNUSABLE, classify_responses, with_outcome
 from throngmeter.schemas import RESPONSES
-from throngmeter.sources.inputs import read_table, trial_store
+from throngmeter.sources.inputs import read_for_parsing, read_table, trial_store
 from throngmeter.sources.scratch import materialize, scratch_scope, work_folder
 from throngmeter.sources.store import DEAD_LETTERS, Store
 from throngmeter.sources.tables import Table
@@ -103,15 +103,15 @@ def deactivate_missing(store: Store, responses: DataFrame) -> DataFrame:
 
 def run_drop_deactivated(spark: SparkSession, folder: str) -> DataFrame:
     """List the responses that count, leaving out those of unknown, inactive and vanished communities."""
-    return drop_deactivated(read_table(spark, folder, "responses"), read_table(spark, folder, "communities"))
+    return drop_deactivated(read_for_parsing(spark, folder), read_table(spark, folder, "communities"))
 
 
 def run_dead_letters(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep the unusable responses whole, with the reason, for inspection and replay."""
-    responses, communities = read_table(spark, folder, "responses"), read_table(spark, folder, "communities")
+    responses, communities = read_for_parsing(spark, folder), read_table(spark, folder, "communities")
     return keep_dead_letters(responses, communities, output or work_folder(spark, "dead-letters"))
 
 
 def run_deactivate_missing(spark: SparkSession, folder: str) -> DataFrame:
     """Switch off the communities that the site no longer knows, and show which response did it."""
-    return deactivate_missing(trial_store(spark, folder), read_table(spark, folder, "responses"))
+    return deactivate_missing(trial_store(spark, folder), read_for_parsing(spark, folder))

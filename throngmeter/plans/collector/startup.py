@@ -14,6 +14,7 @@ from throngmeter.sources.landing import read_watchlist
 from throngmeter.sources.literals import literal_rows
 from throngmeter.sources.scratch import materialize, scratch_scope
 from throngmeter.sources.store import Store
+from throngmeter.sources.tables import number_of
 
 # The settings of a new store: its format version and build, and the poller's bookmark.
 FIRST_SETTINGS = [(1, "version", "0.0.2"), (2, "build", "2"), (3, "last_query", "0")]
@@ -56,8 +57,8 @@ def refresh_poll_queue(store: Store) -> DataFrame:
 
     The queue is labelled with the state of the tables it comes from, and rewritten only when they have changed.
     """
-    sources = store.registry, store.deactivations, store.history
-    label = "after-" + ".".join(str(len(table.loads())) for table in sources)
+    sources = store.registry, store.deactivations, store.history, store.moved_samples
+    label = "after-" + ".".join(str(max(map(number_of, table.loads()), default=0)) for table in sources)
     if label not in store.poll_queue.labels():
         with scratch_scope(store.spark):
             waiting = materialize(last_seen(store.lifetime_totals(), store.communities()))

@@ -9,6 +9,7 @@ from throngmeter.functions.activity import TIME_ORDER
 from throngmeter.functions.clock import utc_day
 from throngmeter.operators.joins import lookup
 from throngmeter.operators.ordered import OrderedGroups, following, previous, rows_before
+from throngmeter.operators.skew import HotGroups
 from throngmeter.schemas import READING, SAMPLES
 from throngmeter.sources.inputs import read_table
 from throngmeter.sources.scratch import materialize, work_folder
@@ -20,9 +21,9 @@ _FLAG_KEY = ("community_id", "flag")
 
 
 def repeated_moments(samples: DataFrame) -> DataFrame:
-    """Each community and time with several samples, materialized, with the lowest of their ids as ``original_id``."""
+    """Each community and time with several samples, materialized: their number of ``copies`` and the first's id."""
     moments = samples.groupBy(*MOMENT).agg(F.min("sample_id").alias("original_id"), F.count("*").alias("copies"))
-    return materialize(moments.where(F.col("copies") > 1).drop("copies"))
+    return materialize(moments.where(F.col("copies") > 1))
 
 
 def compact_repeated_readings(samples: DataFrame, output: str) -> DataFrame:
@@ -31,7 +32,8 @@ def compact_repeated_readings(samples: DataFrame, output: str) -> DataFrame:
     The result is written by UTC day to ``history`` under ``output``, and the samples left out to ``removed``.
     """
     repeats = repeated_moments(samples)
-    marked = lookup(samples.select(*SAMPLES.names), repeats, MOMENT, "sample_id", "left")
+    hot = HotGroups.counted(repeats, MOMENT, "copies")
+    marked = lookup(samples.select(*SAMPLES.names), repeats.drop("copies"), MOMENT, "sample_id", "left", hot)
     alone = marked.where(F.isnull("original_id")).withColumns({"copies": F.lit(1), "conflicting": F.lit(False)})
     repeated = materialize(marked.where(F.isnotnull("original_id")))
     save(repeated.where(F.col("sample_id") != F.col("original_id")), f"{output}/removed")
@@ -66,7 +68,8 @@ def flag_history(samples: DataFrame) -> DataFrame:
         )
     )
     changing = overall.where("changes").select(*_FLAG_KEY, F.col("sample_count").alias("total"))
-    periods = _periods(materialize(lookup(flags, changing, _FLAG_KEY, "sample_id")))
+    hot = HotGroups.counted(overall, _FLAG_KEY, "sample_count")
+    periods = _periods(materialize(lookup(flags, changing, _FLAG_KEY, "sample_id", hot=hot)))
     return periods.unionByName(overall.where(~F.col("changes")).drop("changes"))
 
 

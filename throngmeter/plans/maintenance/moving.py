@@ -7,18 +7,20 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from throngmeter.plans.collector.ingest import ledger_label, settle
+from throngmeter.plans.collector.ingest import CARRIED_OUT, MOVED, settle
 from throngmeter.plans.maintenance.peers import typed_reading
+from throngmeter.session import side_by_side
+from throngmeter.sources import files
 from throngmeter.sources.sqlite import read_sqlite_table
 from throngmeter.sources.store import Store
 
 # What the ledger holds only until its decisions are carried out.
-_CARRIED_OUT = ("content_type", "body", "public_traffic", "created_utc", "quarantine", "accounts_active_is_fuzzed")
+_TRANSIENT = ("content_type", "body", "public_traffic", "created_utc", "quarantine", "accounts_active_is_fuzzed")
 
 
 def _label_for_move(target: Store, *source_state: object) -> str:
     """The label of a move. Its ``target`` must be new, or left by an interrupted move of the very same content."""
-    label = "moved-" + hashlib.sha256(repr(source_state).encode()).hexdigest()[:16]
+    label = MOVED + hashlib.sha256(repr(source_state).encode()).hexdigest()[:16]
     if target.exists() and label not in target.registry.labels():
         raise ValueError(f"the store at {target.root} has content already")
     return label
@@ -46,23 +48,31 @@ def import_sqlite_store(path: str, store: Store) -> None:
 def consolidate(source: Store, target: Store) -> None:
     """Copy the current content of ``source`` to the new store ``target``, as one load per table.
 
-    This merges the small files that a stream leaves, drops the days that retention has retired and ends the
-    dependence on an adopted dump. Nothing may write to ``source`` meanwhile; removing it is left to its owner.
+    This merges the small files that a stream leaves, drops the days that retention has retired, writes in the current
+    flags and the keepers of twins, and ends the dependence on an adopted dump. Loads and responses that ``source``
+    has taken add nothing to ``target`` either. A run that was cut short can be repeated, and a finished one changes
+    nothing. Nothing may write to ``source`` meanwhile; removing it is left to its owner.
     """
     if not source.exists():
         raise ValueError(f"there is no store at {source.root}")
     settle(source)
     label = _label_for_move(target, source.root, [table.loads() for table in source.tables()])
+    if files.exists(target.spark, finished := f"{target.root}/_{label}"):
+        return
     target.registry.append(source.communities(), label)
-    target.setting_versions.append(source.settings(), label)
-    target.damaged_lines.append(source.damaged_lines.read(), label)
-    target.peer_quarantine.append(source.peer_quarantine.read(), label)
+    target.inherit_labels({taken for taken in source.sample_labels() if not taken.startswith(CARRIED_OUT)})
     if horizon := source.horizon():
-        target.daily_summaries.append(source.daily_summaries.read(), horizon._replace(last_load=0).label())
-
-    # These three carry the label of the ledger's first load, which marks it as carried out before it appears.
-    settled = ledger_label(1)
-    target.append_samples(source.samples(), settled)
-    target.dead_letters.append(source.dead_letters.read(), settled)
-    target.deactivations.append(source.deactivations.read(), settled)
-    target.ledger.append(source.ledger.read().withColumns(dict.fromkeys(_CARRIED_OUT, F.lit(None))), label)
+        target.daily_summaries.append(source.summaries(), horizon._replace(last_load=0).label())
+    ledger = source.ledger.read().withColumns(dict.fromkeys(_TRANSIENT, F.lit(None)))
+    side_by_side(
+        target.spark,
+        lambda: target.append_samples(source.samples(), label),
+        lambda: target.setting_versions.append(source.settings(), label),
+        lambda: target.damaged_lines.append(source.damaged_lines.read(), label),
+        lambda: target.peer_quarantine.append(source.peer_quarantine.read(), label),
+        lambda: target.dead_letters.append(source.dead_letters.read(), label),
+        lambda: target.recovered_letters.append(source.recovered_letters.read(), label),
+        lambda: target.deactivations.append(source.deactivations.read(), label),
+        lambda: target.ledger.append(ledger, label, ids="response_id"),
+    )
+    files.write_note(target.spark, finished, "")

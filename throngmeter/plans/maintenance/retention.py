@@ -19,7 +19,7 @@ def downsample(store: Store, keep_days: int = 7) -> None:
 
     The raw days leave the store in the very step that publishes their summaries, so no reader sees a sample
     twice or not at all. Late samples for those days stay raw until the next run. A run with nothing to
-    summarise changes nothing. The ranking of :func:`~throngmeter.plans.collector.cycle.store_ranking` is unaffected.
+    summarise changes nothing. The rankings, the poll queue and the status reports are unaffected.
     """
     if keep_days < 1:
         raise ValueError("at least one day of raw samples must be kept")
@@ -32,8 +32,7 @@ def downsample(store: Store, keep_days: int = 7) -> None:
     if reached := store.horizon():
         first_day = max(first_day, reached.first_day)
     if oldest < first_day:
-        days = samples.where(F.col("day") < first_day).groupBy("community_id", "day")
-        summaries = days.agg(F.max("ts_ms").alias("last_ts_ms"), *totals.of_samples(totals.EXACT_SUM))
+        summaries = totals.summarise(samples.where(F.col("day") < first_day), "day", sum_type=totals.EXACT_SUM)
         store.daily_summaries.append(summaries, Horizon(first_day, last_load).label())
 
 
@@ -50,7 +49,7 @@ def retention_report(store: Store) -> DataFrame:
     raw = store.samples().groupBy("community_id").agg(*totals.of_samples())
     is_summary, count = F.col("day").isNotNull(), F.col("sample_count")
     return (
-        raw.unionByName(store.daily_summaries.read(), allowMissingColumns=True)
+        raw.unionByName(store.summaries(), allowMissingColumns=True)
         .groupBy("community_id")
         .agg(
             F.sum(F.when(is_summary, 0).otherwise(count)).alias("raw_kept"),
@@ -79,5 +78,5 @@ def run_retention_downsample(
         raise ValueError(f"the store at {store.root} has content already")
     store.append_samples(read_table(spark, folder, "samples"), "copy")
     downsample(store, keep_days)
-    store.history.release(retired_folders(store))
+    store.history.retire(retired_folders(store))
     return retention_report(store)

@@ -5,31 +5,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from throngmeter.functions.strict_json import Json, with_json
+from throngmeter.functions.strict_json import Json, json_type, with_json
+from throngmeter.functions.text import ascii_lower
 from throngmeter.plans.collector.responses import MISSING_DATA, PARSE_ERROR, UNUSABLE
-from throngmeter.sources.inputs import read_table
+from throngmeter.sources.inputs import read_for_parsing
 from throngmeter.sources.scratch import work_folder
 from throngmeter.sources.tables import save
 
-# The name of a saved file, the path of a poll, and the token in an authorization header.
+# The name of a saved file, the path of a poll, and what goes before the token in an authorization header.
 FILE_NAME = r"\Adata/([0-9]+)\.txt\z"
 POLL_PATH = r"(?s)\A/r/(.*)/about\z"
-BEARER_TOKEN = r"(?i)\Abearer\s+(\S{8,})"
+BEARER = r"(?i)\Abearer "
 
 _SAVED = Json("saved")
 
 
-def _without_token(text: Column) -> Column:
+def _tokens() -> Column:
+    """The tokens of the request's authorization headers, however these are spelt, longest first."""
+    headers = F.map_filter(
+        _SAVED["request"]["headers"].members(),
+        lambda name, value: (ascii_lower(name) == "authorization") & (json_type(value) == "string"),
+    )
+    tokens = F.transform(F.map_values(headers), lambda value: F.regexp_replace(value.cast("string"), BEARER, ""))
+    distinct = F.array_except(F.coalesce(tokens, F.array()), F.array(F.lit("")))
+    return F.array_sort(distinct, lambda one, other: F.length(other) - F.length(one))
+
+
+def _redacted(text: Column) -> Column:
     """``text`` with the request's token blanked out, as an error page may quote the request."""
-    header = F.coalesce(_SAVED["request"]["headers"]["Authorization"].string(), F.lit(""))
-    return F.replace(text, F.regexp_extract(header, BEARER_TOKEN, 1), F.lit("[redacted]"))
+    return F.aggregate("tokens", text, lambda kept, token: F.replace(kept, token, F.lit("[redacted]")))
 
 
 def parse_saved_responses(saved: DataFrame) -> DataFrame:
     """One row per file, with its ``kind`` and, for a failed poll, the community and the answer.
 
     A file that is ``unreadable`` or records a ``login_failure`` is listed by name and time only, since its text
-    may hold credentials. Request headers are never kept.
+    may hold credentials. Request headers are never kept, and the token is blanked out of every text.
     """
     kind = (
         F.when(~_SAVED.is_valid() | _SAVED.members().isNull(), "unreadable")
@@ -38,14 +49,14 @@ def parse_saved_responses(saved: DataFrame) -> DataFrame:
         .otherwise(MISSING_DATA)
     )
     details = {
-        "name": F.get(F.regexp_extract_all(_SAVED["request"]["path"].string(), F.lit(POLL_PATH)), 0),
+        "name": _redacted(F.get(F.regexp_extract_all(_SAVED["request"]["path"].string(), F.lit(POLL_PATH)), 0)),
         "status": _SAVED["status"].plain_int(),
-        "content_type": _SAVED["headers"]["content-type"].string(),
-        "raw_body": _without_token(_SAVED["content"].string()),
+        "content_type": _redacted(_SAVED["headers"]["content-type"].string()),
+        "raw_body": _redacted(_SAVED["content"].string()),
     }
     return (
         with_json(saved, "file_text", _SAVED.column)
-        .withColumn("kind", kind)
+        .withColumns({"kind": kind, "tokens": _tokens()})
         .select(
             "file_name",
             F.regexp_extract("file_name", FILE_NAME, 1).try_cast("bigint").alias("saved_ms"),
@@ -57,5 +68,5 @@ def parse_saved_responses(saved: DataFrame) -> DataFrame:
 
 def run_import_saved_responses(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Turn the poller's saved bad answers into a dead-letter table without credentials."""
-    saved = read_table(spark, folder, "saved_responses")
+    saved = read_for_parsing(spark, folder, "saved_responses")
     return save(parse_saved_responses(saved), output or work_folder(spark, "saved-dead-letters"))

@@ -61,7 +61,13 @@ def _saved_string(path: str) -> str:
     return f"CASE WHEN json_type(answer, '{path}') = 'VARCHAR' THEN json_extract_string(answer, '{path}') END"
 
 
-_POLL_PATH = _saved_string("$.request.path")
+def _redacted(text: str) -> str:
+    return f"if(token <> '', replace({text}, token, '[redacted]'), {text})"
+
+
+_POLL_NAME = f"regexp_extract_all({_saved_string('$.request.path')}, '(?s)^/r/(.*)/about$', 1)[1]"
+_AUTHORIZATION = "[key FOR key IN json_keys(doc, '$.request.headers') IF lower(key) = 'authorization'][1]"
+_TOKEN = f"regexp_replace(json_extract_string(doc, '$.request.headers.' || {_AUTHORIZATION}), '(?i)^bearer ', '')"
 _CONTENT_TYPE = _saved_string('$.headers."content-type"')
 IMPORT_SAVED_RESPONSES = rf"""
 WITH kinds AS (
@@ -72,11 +78,11 @@ WITH kinds AS (
     FROM (SELECT file_name, {STRICT_SAVED_FILE} AS doc FROM saved_responses)
 )
 SELECT file_name, TRY_CAST(regexp_extract(file_name, '^data/([0-9]+)\.txt$', 1) AS BIGINT) AS saved_ms, kind,
-    regexp_extract_all({_POLL_PATH}, '(?s)^/r/(.*)/about$', 1)[1] AS name,
+    {_redacted(_POLL_NAME)} AS name,
     CASE WHEN json_type(answer, '$.status') IN ('BIGINT', 'UBIGINT')
         THEN TRY_CAST(json_extract_string(answer, '$.status') AS INT) END AS status,
-    {_CONTENT_TYPE} AS content_type, {_saved_string("$.content")} AS raw_body
-FROM (SELECT *, CASE WHEN kind IN ('parse_error', 'missing_data') THEN doc END AS answer FROM kinds)
+    {_redacted(_CONTENT_TYPE)} AS content_type, {_redacted(_saved_string("$.content"))} AS raw_body
+FROM (SELECT *, CASE WHEN kind IN ('parse_error', 'missing_data') THEN doc END AS answer, {_TOKEN} AS token FROM kinds)
 """
 
 HOURLY_TOTALS = f"""
@@ -129,3 +135,21 @@ SELECT community_id, flag, version, flag_value, min(ts_ms) AS valid_from_ms,
     lead(min(ts_ms)) OVER (PARTITION BY community_id, flag ORDER BY version) AS valid_to_ms, count(*) AS sample_count
 FROM numbered GROUP BY 1, 2, 3, 4
 """
+
+MERGE_CASE_TWINS = f"""
+WITH kept AS (
+    SELECT *, first(community_id) OVER (
+        PARTITION BY translate(name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+        ORDER BY is_active DESC, community_id
+    ) AS keeper_id
+    FROM communities
+)
+SELECT community_id, name, keeper_id, is_active AND community_id = keeper_id AS is_active,
+    coalesce(had, 0) AS samples_before, coalesce(has, 0) AS samples_after, active
+FROM kept
+LEFT JOIN (SELECT community_id, count(*) AS had FROM samples GROUP BY 1) USING (community_id)
+LEFT JOIN (
+    SELECT keeper_id AS community_id, count(*) AS has, {ACTIVE} AS active
+    FROM samples JOIN kept USING (community_id) GROUP BY keeper_id
+) USING (community_id)
+"""

@@ -30,8 +30,8 @@ DATED_VALUES = schema(
 class HourlyRollup:
     """The totals of each community and UTC hour. A load rewrites only the days that it has samples for."""
 
-    def __init__(self, spark: SparkSession, path: str, fold_every: int = 1):
-        self.table = MergedTable(spark, path, HOURLY_TOTALS, self._merge, by_day=True, fold_every=fold_every)
+    def __init__(self, spark: SparkSession, path: str, fold_every: int = 1, streamed: bool = False):
+        self.table = MergedTable(spark, path, HOURLY_TOTALS, self._merge, True, fold_every, streamed)
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ class LatestSnapshot:
 
 def catch_up(summary: HourlyRollup | LatestSnapshot, store: Store) -> None:
     """Give ``summary`` the loads of ``store`` that it has not had yet. Do so before retired days are deleted."""
-    loads = {load.removeprefix("load="): load for load in store.history.loads()}
+    loads = {load.removeprefix("load=").partition("~")[0]: load for load in store.history.loads()}
     done = summary.table.changes.labels()
     if not done <= {"adopted", *loads}:
         raise ValueError(f"the summary holds loads that are not from the store at {store.root}")

@@ -8,8 +8,6 @@ expectation is an honest test wherever the count is known.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,6 +15,7 @@ from pyspark.sql import functions as F
 from throngmeter.functions.clock import HOUR_S, SECOND_MS, hour_bucket, slot_of_day
 from throngmeter.functions.sliding import sliding_sum
 from throngmeter.operators.joins import lookup
+from throngmeter.operators.skew import HotGroups
 from throngmeter.plans.models.forecast import RHYTHM_PRIOR, nearby_hours
 from throngmeter.schemas import SAMPLES
 from throngmeter.sources.inputs import read_history, read_table
@@ -39,16 +38,19 @@ MIN_LEARNED_SIZE = 2
 MIN_BLURRED_SHARE = 0.01
 
 
-def _sums() -> list[Column]:
-    return [F.count("value").alias("n"), F.coalesce(F.sum("value"), F.lit(0)).alias("sum")]
+def _hourly_sums(valued: DataFrame) -> DataFrame:
+    """Per community and hour, materialized: its ``samples``, and the number and the sum of its known log counts."""
+    sums = [F.count("value").alias("n"), F.coalesce(F.sum("value"), F.lit(0)).alias("sum")]
+    return materialize(valued.groupBy("community_id", "hour").agg(F.count("*").alias("samples"), *sums))
 
 
-def _contexts(valued: DataFrame) -> DataFrame:
+def _contexts(hours: DataFrame) -> DataFrame:
     """Per community and hour, the number and the sum of the known log counts in four contexts.
 
     These are the ``own_hour``, the hours ``nearby``, the same ``time_of_day`` and the community's ``lifetime``.
     """
-    slots = valued.groupBy("community_id", slot_of_day("ts_ms").alias("slot")).agg(*_sums())
+    slot = slot_of_day(F.col("hour") * SECOND_MS)
+    slots = hours.groupBy("community_id", slot.alias("slot")).agg(*(F.sum(part).alias(part) for part in _PARTS))
     pooled = [F.sum(F.col("closeness") * F.col(part)).alias(part) for part in _PARTS]
     rhythms = (
         slots.repartition("community_id")
@@ -60,7 +62,6 @@ def _contexts(valued: DataFrame) -> DataFrame:
     )
     community = Window.partitionBy("community_id")
     nearby = community.orderBy("hour"), NEARBY_REACH, NEARBY_REACH
-    hours = valued.groupBy("community_id", "hour").agg(*_sums())
     return (
         hours.select(
             "community_id",
@@ -70,7 +71,7 @@ def _contexts(valued: DataFrame) -> DataFrame:
             F.struct(*(F.sum(part).over(community).alias(part) for part in _PARTS)).alias("lifetime"),
         )
         .join(rhythms, "community_id")
-        .withColumn("time_of_day", F.col("by_slot")[slot_of_day(F.col("hour") * SECOND_MS)])
+        .withColumn("time_of_day", F.col("by_slot")[slot])
     )
 
 
@@ -86,21 +87,21 @@ def _log_expectation(own_n: int, own_sum: float) -> Column:
     return usual + deviation("own_hour", usual, HOUR_PRIOR)
 
 
-def with_expected_count(samples: DataFrame, min_known: int) -> DataFrame:
-    """Add ``expected`` to the samples. It never rests on the sample's own count.
+def with_expected_count(samples: DataFrame, min_known: int = 1) -> DataFrame:
+    """Add the community's number of ``known`` counts, and ``expected``, which never rests on the sample's own.
 
     It is null in communities with fewer than ``min_known`` known counts, or with no other.
     """
     known = F.when(F.col("accounts_active") >= 0, F.log1p("accounts_active"))
     valued = samples.withColumns({"hour": hour_bucket("ts_ms"), "value": known})
     # The expectation is linear in the value taken out, so three numbers per hour serve all of its samples.
-    without_one = _log_expectation(1, 0)
+    without_one, hours, keys = _log_expectation(1, 0), _hourly_sums(valued), ["community_id", "hour"]
     lines = (
-        _contexts(valued)
+        _contexts(hours)
         .where(F.col("lifetime.n") >= min_known)
         .select(
-            "community_id",
-            "hour",
+            *keys,
+            F.col("lifetime.n").alias("known"),
             _log_expectation(0, 0).alias("with_all"),
             without_one.alias("intercept"),
             (_log_expectation(1, 1) - without_one).alias("slope"),
@@ -108,7 +109,8 @@ def with_expected_count(samples: DataFrame, min_known: int) -> DataFrame:
     )
     estimate = F.expm1(F.nvl2("value", F.col("intercept") + F.col("slope") * F.col("value"), "with_all"))
     expected = F.when(estimate < 0, 0).otherwise(estimate).alias("expected")
-    return lookup(valued, lines, ["community_id", "hour"], "sample_id", "left").select(*samples.columns, expected)
+    joined = lookup(valued, lines, keys, "sample_id", "left", HotGroups.counted(hours, keys, "samples"))
+    return joined.select(*samples.columns, "known", expected)
 
 
 def impute_active_counts(samples: DataFrame, filled_path: str) -> DataFrame:
@@ -154,26 +156,30 @@ def _scatter_by_size(counts: DataFrame) -> DataFrame:
     )
 
 
-def _split_variance(scatter: DataFrame) -> list[float]:
-    """The variance of the blur, and the natural variance per squared count.
+def _split_variance(scatter: DataFrame) -> tuple[float | None, float]:
+    """The variance of the blur, or None if the data cannot show it, and the natural variance per squared count.
 
     Blur is the same at any size, whereas natural variation grows with the count. A regression over the size
     classes, each weighted by how well its variance is known, tells the two apart.
     """
     classes = sorted(scatter.select("square", "blurred_share", "variance", "counts").collect())
-    if not classes:
-        return [0.0, 0.0]
+    if len(classes) < 2:
+        return None, 0.0
     squares, blurred_shares, variances, counts = np.array(classes).T
-    weights = np.sqrt(counts) / (variances + 1)
-    design = np.column_stack([weights * blurred_shares, weights * squares])
-    return np.maximum(np.linalg.lstsq(design, weights * variances, rcond=None)[0], 0).tolist()
+    weights = np.sqrt((counts - 1) / 2) / (variances + 1)
+    solver = np.linalg.pinv(np.column_stack([weights * blurred_shares, weights * squares]))
+    blur, natural = (solver @ (weights * variances)).tolist()
+    is_shown = np.linalg.matrix_rank(solver) == 2 and blur > NINETY_PERCENT * np.linalg.norm(solver[0])
+    return blur if is_shown else None, max(natural, 0.0)
 
 
 def defuzz_active_counts(samples: DataFrame, communities: DataFrame) -> DataFrame:
     """For each blurred count, an ``estimate`` of the true one and a 90% range from ``low`` to ``high``.
 
     The reported and the expected count are averaged by their precision, both of which are learned from the data.
-    A count is never moved further than blur can explain, so a real surge stays a surge.
+    A count is never moved further than blur can explain, so a real surge stays a surge. ``known`` is the number of
+    the community's counts: the fewer, the less its expectation weighs, and a lone count stays as reported. If the
+    data are too thin to show how large the blur is, all counts stay as reported and the range is null.
     """
     reported, flag = F.col("accounts_active"), F.col("accounts_active_is_fuzzed")
     known = samples.where(reported >= 0).select("sample_id", "community_id", "ts_ms", reported, flag)
@@ -181,15 +187,18 @@ def defuzz_active_counts(samples: DataFrame, communities: DataFrame) -> DataFram
     histories = materialize(lookup(known, affected, ["community_id"], "sample_id"))
     # Four size classes to each doubling make about 250 at most.
     size = F.when(F.col("expected") >= MIN_LEARNED_SIZE, F.floor(4 * F.log2("expected")))
-    flagged = with_expected_count(histories, MIN_KNOWN_COUNTS).where(flag.isNotNull())
+    flagged = with_expected_count(histories).where(flag.isNotNull())
     counts = materialize(flagged.withColumn("size", size))
     scatter = materialize(_scatter_by_size(counts).where(F.col("blurred_share") >= MIN_BLURRED_SHARE))
-    blur, natural = _split_variance(scatter)
+    learned, natural = _split_variance(scatter)
+    blur = F.lit(learned).cast("double")
 
     expected = F.col("expected") + F.coalesce("bias", F.lit(0))
-    share = F.coalesce(F.try_divide(F.lit(blur), blur + natural * F.pow(expected + 1, 2)), F.lit(0))
-    reach = NINETY_PERCENT * math.sqrt(blur)
-    shift = F.least(F.greatest(F.coalesce(share * (expected - reported), F.lit(0)), F.lit(-reach)), F.lit(reach))
+    doubt = natural * F.pow(expected + 1, 2)
+    doubt += F.try_divide(doubt + blur, F.col("known") - 1)
+    share, reach = F.coalesce(blur / (blur + doubt), F.lit(0)), NINETY_PERCENT * F.sqrt(blur)
+    pull = F.coalesce(share * (expected - reported), F.lit(0))
+    shift = F.least(F.greatest(pull, -reach), reach)
     estimate, margin = F.col("estimate"), reach * F.sqrt(1 - share)
     return (
         lookup(counts.where(flag), communities.select("community_id", "name"), ["community_id"], "sample_id")
@@ -201,8 +210,9 @@ def defuzz_active_counts(samples: DataFrame, communities: DataFrame) -> DataFram
             "ts_ms",
             "accounts_active",
             "estimate",
-            F.greatest(estimate - margin, F.lit(0)).alias("low"),
+            F.when(estimate < margin, 0).otherwise(estimate - margin).alias("low"),
             (estimate + margin).alias("high"),
+            "known",
         )
     )
 

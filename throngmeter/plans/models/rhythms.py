@@ -50,11 +50,13 @@ def rhythm_clusters(
 ) -> DataFrame:
     """Each community's ``cluster`` among ``k`` kinds of daily rhythm, and its ``distance`` from the centre.
 
-    The centres, each the mean profile of its members, are written with their sizes to ``centres_path``.
+    The centres, each the mean profile of its members, go to ``centres_path`` with their sizes and whether the fit
+    ``converged``.
     """
     members = k_means(materialize(rhythm_profiles(samples, communities)), k, seed)
     mean = F.array(*(F.avg(F.col("point")[slot]) for slot in SLOTS))
-    centres = save(members.groupBy("cluster").agg(F.count("*").alias("size"), mean.alias("centre")), centres_path)
+    clusters = members.groupBy("cluster", "converged").agg(F.count("*").alias("size"), mean.alias("centre"))
+    centres = save(clusters, centres_path)
     placed = members.join(F.broadcast(centres), "cluster")
     return placed.select("name", "cluster", _distance("point", "centre").alias("distance"))
 

@@ -17,7 +17,7 @@ from throngmeter.plans.collector.responses import NOT_FOUND, with_outcome
 from throngmeter.schemas import DOUBLE, LONG, schema
 from throngmeter.session import side_by_side
 from throngmeter.sources import files
-from throngmeter.sources.inputs import read_history, read_table
+from throngmeter.sources.inputs import read_for_parsing, read_history
 from throngmeter.sources.literals import literal_rows
 from throngmeter.sources.scratch import materialize, work_folder
 from throngmeter.sources.tables import export_json, save
@@ -115,5 +115,5 @@ def deactivation_risk(samples: DataFrame, communities: DataFrame, responses: Dat
 
 def run_deactivation_risk(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Learn from the history which active communities are about to vanish."""
-    responses = read_table(spark, folder, "responses")
+    responses = read_for_parsing(spark, folder)
     return deactivation_risk(*read_history(spark, folder), responses, output or work_folder(spark, "deactivation-risk"))

@@ -4,19 +4,21 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from throngmeter.functions.activity import highest_first
-from throngmeter.functions.clock import DAY_S, hour_bucket
+from throngmeter.functions.clock import DAY_S, SECOND_MS, hour_bucket, slot_of_day
 from throngmeter.operators.joins import by_name
 from throngmeter.operators.ranking import exact_percentiles, with_rank
 from throngmeter.plans.reports.comparisons import sound_percentages
 from throngmeter.sources.inputs import read_history
 from throngmeter.sources.scratch import materialize
 
-MIN_HOURS = 24
-MIN_PEERS = 30
+# A community with this many sampled hours has its squared distances count half.
+EVIDENCE_HOURS = 12
+# The norms of a peer group with this many members count half, and those of all communities the other half.
+EVIDENCE_PEERS = 30
 # The traits by which a community is judged, each with the least spread that counts as normal variation.
 TRAITS = {
     "subscriber_jump": 0.01,
@@ -43,7 +45,7 @@ def size_activity_model(samples: DataFrame, communities: DataFrame) -> DataFrame
 
 
 def community_traits(samples: DataFrame) -> DataFrame:
-    """The ``TRAITS``, all on log scales, of each community with ``MIN_HOURS`` sampled hours and some audience.
+    """The ``TRAITS``, all on log scales, of every sampled community, and its ``hours`` with sound counts.
 
     * ``subscriber_jump``: the largest rise in size from one day to the next that was never taken back;
     * ``hollow_growth``: the weekly growth in size that growth in audience does not match;
@@ -51,63 +53,78 @@ def community_traits(samples: DataFrame) -> DataFrame:
     * ``rhythm_strength``: the swing of the audience over the day, which bots lack;
     * ``irregularity``: how much the audience changes from poll to poll.
 
-    ``peer_group`` is the order of magnitude of the audience, since small counts are noisier.
+    ``peer_group`` is the order of magnitude of the audience, since small counts are noisier. A trait is null where
+    the samples cannot show it, as with the rhythm of a community that is always empty or always polled at noon.
     """
-    hourly = (
-        sound_percentages(samples)
-        .groupBy("community_id", hour_bucket("ts_ms").alias("hour"))
-        .agg(F.avg(F.log1p("accounts_active")).alias("crowd"), F.log(F.max("subscribers")).alias("size"))
+    is_sound = (F.col("accounts_active") >= 0) & (F.col("subscribers") > 0)
+    hourly = samples.groupBy("community_id", hour_bucket("ts_ms").alias("hour")).agg(
+        F.avg(F.when(is_sound, F.log1p("accounts_active"))).alias("crowd"),
+        F.log(F.max(F.when(is_sound, F.col("subscribers")))).alias("size"),
     )
     in_order = Window.partitionBy("community_id").orderBy("hour")
     until_yesterday = in_order.rangeBetween(Window.unboundedPreceding, -DAY_S)
     backwards = Window.partitionBy("community_id").orderBy(F.desc("hour"))
     # A glitch is no jump: it neither raises the least size from then on nor lowers the greatest before.
     lasting_rise = F.min("size").over(backwards) - F.max("size").over(until_yesterday)
-    moves = hourly.withColumns({"rise": lasting_rise, "step": F.abs(F.col("crowd") - F.lag("crowd").over(in_order))})
+    step = F.abs(F.col("crowd") - F.expr("lag(crowd) IGNORE NULLS").over(in_order))
+    moves = hourly.withColumns({"rise": lasting_rise, "step": step, "hour": F.when(F.isnotnull("size"), F.col("hour"))})
 
     weeks, angle = F.col("hour") / (7 * DAY_S), F.col("hour") * (2 * math.pi / DAY_S)
     waves = [F.covar_pop("crowd", wave(cycles * angle)) for cycles in (1, 2) for wave in (F.cos, F.sin)]
     swing = 2 * F.sqrt(sum(F.pow(wave, 2) for wave in waves))
     unmatched = F.regr_slope("size", weeks) - F.greatest(F.regr_slope("crowd", weeks), F.lit(0))
-    traits = moves.groupBy("community_id").agg(
-        ((F.count("*") >= MIN_HOURS) & (F.max("crowd") > 0)).alias("is_judged"),
-        F.floor(F.avg("crowd") / math.log(10)).alias("peer_group"),
+    # Growth over less than a week counts for what was seen of it, not for what a week of it would be.
+    observed = F.least(F.max(weeks) - F.min(weeks), F.lit(1))
+    quarters = F.size(F.collect_set(slot_of_day(F.col("hour") * SECOND_MS, 6)))
+    is_visited = F.max("crowd") > 0
+    return moves.groupBy("community_id").agg(
+        F.count("hour").alias("hours"),
+        F.floor(F.coalesce(F.avg("crowd"), F.lit(0)) / math.log(10)).alias("peer_group"),
         F.greatest(F.max("rise"), F.lit(0)).alias("subscriber_jump"),
-        F.greatest(unmatched, F.lit(0)).alias("hollow_growth"),
+        F.greatest(observed * unmatched, F.lit(0)).alias("hollow_growth"),
         F.avg(F.col("crowd") - F.col("size")).alias("audience_share"),
-        F.log(swing + 0.01).alias("rhythm_strength"),
-        F.log(F.avg("step") + 0.01).alias("irregularity"),
+        F.when(is_visited & (quarters == 4), F.log(swing + 0.01)).alias("rhythm_strength"),
+        F.when(is_visited, F.log(F.avg("step") + 0.01)).alias("irregularity"),
     )
-    return traits.where("is_judged").drop("is_judged")
+
+
+def _norms(values: DataFrame) -> DataFrame:
+    """The ``middle`` and ``spread`` of each trait in each peer group, drawn towards those of all communities."""
+    everyone, size = F.lit(-1), F.col("group_size")
+    pooled = values.withColumn("peer_group", F.explode(F.array("peer_group", everyone)))
+    fractions = {"low": 0.25, "middle": 0.5, "high": 0.75}
+    quartiles = exact_percentiles(pooled, ["peer_group", "trait"], "value", "name", fractions)
+
+    def blended(own: Column) -> Column:
+        overall = F.max(F.when(F.col("peer_group") == everyone, own)).over(Window.partitionBy("trait"))
+        return (size * own + EVIDENCE_PEERS * overall) / (size + EVIDENCE_PEERS)
+
+    least_spread = F.map_from_arrays(F.lit(list(TRAITS)), F.lit(list(TRAITS.values())))[F.col("trait")]
+    spread = F.greatest(blended(F.col("high") - F.col("low")) / QUARTILE_SPAN, least_spread)
+    return quartiles.select("peer_group", "trait", blended(F.col("middle")).alias("middle"), spread.alias("spread"))
 
 
 def unusual_communities(samples: DataFrame, communities: DataFrame) -> DataFrame:
-    """Communities ranked by how far their :func:`community_traits` together lie from those of their peers.
+    """Every sampled community, ranked by how far its :func:`community_traits` together lie from those of its peers.
 
     Each trait is given as its distance from the peers' median, in robust standard deviations. ``score`` is the
-    length of these five together and ``reason`` names the largest. Where a peer group has fewer than
-    ``MIN_PEERS`` members, all communities are the peers. A high score calls for a look, and proves nothing.
+    length of these five together, damped for a community of few ``hours``, and ``reason`` names the largest.
+    A high score calls for a look, and proves nothing.
     """
     traits = materialize(by_name(community_traits(samples), communities))
-    values = traits.unpivot(["name", "peer_group"], list(TRAITS), "trait", "value")
-    everyone = F.lit(-1)
-    pooled = values.withColumn("peers", F.explode(F.array("peer_group", everyone)))
-    norms = exact_percentiles(pooled, ["peers", "trait"], "value", "name", {"low": 0.25, "middle": 0.5, "high": 0.75})
-    norms = norms.where((F.col("group_size") >= MIN_PEERS) | (F.col("peers") == everyone))
-
-    least_spread = F.map_from_arrays(F.lit(list(TRAITS)), F.lit(list(TRAITS.values())))[F.col("trait")]
-    spread = F.greatest((F.col("high") - F.col("low")) / QUARTILE_SPAN, least_spread)
+    values = traits.unpivot(["name", "hours", "peer_group"], list(TRAITS), "trait", "value")
     # There are five traits and no more peer groups than a 64-bit count has digits.
-    compared = pooled.join(F.broadcast(norms), ["peers", "trait"]).withColumn(
-        "distance", (F.col("value") - F.col("middle")) / spread
-    )
-    distances = compared.groupBy("name").agg(
-        *(F.max_by("distance", F.when(F.col("trait") == trait, F.col("peers"))).alias(trait) for trait in TRAITS)
+    compared = values.join(F.broadcast(_norms(values)), ["peer_group", "trait"], "left")
+    distance = (F.col("value") - F.col("middle")) / F.col("spread")
+    evidence = F.col("hours") / (F.col("hours") + EVIDENCE_HOURS)
+    scored = materialize(
+        compared.groupBy("name", "hours").agg(
+            F.sqrt(evidence * F.sum(F.pow(distance, 2))).alias("score"),
+            F.max_by("trait", F.when(distance != 0, F.struct(F.abs(distance), "trait"))).alias("reason"),
+            *(F.max(F.when(F.col("trait") == trait, distance)).alias(trait) for trait in TRAITS),
+        )
     )
-    strongest = F.greatest(*(F.struct(F.abs(trait).alias("size"), F.lit(trait).alias("trait")) for trait in TRAITS))
-    score = F.sqrt(sum(F.pow(trait, 2) for trait in TRAITS))
-    scored = materialize(distances.select("name", score.alias("score"), strongest.trait.alias("reason"), *TRAITS))
-    return with_rank(scored, [], highest_first("score")).select("rank", *scored.columns)
+    return with_rank(scored, [], highest_first("score")).select("rank", "name", "score", "reason", *TRAITS, "hours")
 
 
 def run_size_activity_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from throngmeter.functions.clock import floor_div
 from throngmeter.operators.joins import lookup
 from throngmeter.operators.ordered import following, max_before, scan
+from throngmeter.operators.skew import HotGroups
 from throngmeter.plans.collector.responses import DATA, NOT_FOUND, OK, classify_responses, is_server_error, with_outcome
 from throngmeter.plans.monitoring.polling import ERROR_PAUSE_MS, busy_spans
-from throngmeter.sources.inputs import read_table
+from throngmeter.sources.inputs import read_for_parsing, read_table
 from throngmeter.sources.scratch import materialize
 
 
@@ -44,7 +45,7 @@ def server_error_incidents(responses: DataFrame, pause_ms: int = ERROR_PAUSE_MS)
     )
     events = events.withColumn("span", floor_div(time, pause_ms))
     return (
-        lookup(events.distinct(), reach, ["span"], "response_id", keys_like=events)
+        lookup(events.distinct(), reach, ["span"], "response_id", hot=HotGroups.probed(events, ["span"]))
         .withColumn("start_ms", incident)
         .where(F.col("start_ms").isNotNull())
         .groupBy("start_ms")
@@ -106,9 +107,9 @@ def run_server_error_incidents(spark: SparkSession, folder: str, pause_ms: int =
 
 def run_failure_streaks(spark: SparkSession, folder: str, min_failures: int = 3) -> DataFrame:
     """Find the communities whose polls keep failing."""
-    return failure_streaks(read_table(spark, folder, "responses"), min_failures)
+    return failure_streaks(read_for_parsing(spark, folder), min_failures)
 
 
 def run_reactivation_candidates(spark: SparkSession, folder: str) -> DataFrame:
     """Find switched-off communities that have answered properly since."""
-    return reactivation_candidates(read_table(spark, folder, "responses"), read_table(spark, folder, "communities"))
+    return reactivation_candidates(read_for_parsing(spark, folder), read_table(spark, folder, "communities"))

@@ -10,23 +10,31 @@ from throngmeter.functions.columns import computed_once
 from throngmeter.functions.strict_json import json_type
 from throngmeter.operators.pairs import pairs_to_map
 from throngmeter.plans.collector.responses import DATA, OK, PARSE_ERROR, with_outcome
-from throngmeter.sources.inputs import read_table
+from throngmeter.sources.inputs import read_for_parsing
 from throngmeter.sources.scratch import materialize, work_folder
 from throngmeter.sources.tables import save
 
 
+def payload_shapes(responses: DataFrame) -> DataFrame:
+    """Each good response whose ``data`` is an object, once, with the names and JSON types of its members as ``shape``.
+
+    Copies are recognised in this form, so that no body is shuffled.
+    """
+    good = with_outcome(responses).where(F.col("outcome") == OK)
+    shape = F.map_entries(F.transform_values(DATA.members(), lambda _, value: json_type(value)))
+    return good.select("response_id", "received_ms", computed_once(shape).alias("shape")).dropna().distinct()
+
+
 def payload_schema_drift(responses: DataFrame) -> DataFrame:
     """Per UTC day, how many good responses have each member of ``data`` with each JSON type, and since when.
 
     A member that appears, disappears or changes type shows here before it turns into nulls in the samples.
     """
-    good = with_outcome(responses.distinct()).where(F.col("outcome") == OK)
-    members = good.select("received_ms", computed_once(DATA.members()).alias("members")).dropna()
-    entries = members.select("received_ms", F.posexplode_outer("members").alias("position", "member", "value"))
+    entries = payload_shapes(responses).select("received_ms", F.posexplode_outer("shape").alias("position", "entry"))
     day = utc_day("received_ms").alias("day")
     # Each response has exactly one row that is its first, or that stands in for an empty object.
     profile = materialize(
-        entries.groupBy(day, "member", json_type(F.col("value")).alias("json_type")).agg(
+        entries.groupBy(day, F.col("entry.key").alias("member"), F.col("entry.value").alias("json_type")).agg(
             F.count("*").alias("response_count"),
             F.min("received_ms").alias("first_ms"),
             F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("firsts"),
@@ -66,15 +74,15 @@ def salvage_broken_bodies(responses: DataFrame) -> DataFrame:
 
 def run_payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Profile the members and types of the site's payloads by day."""
-    return payload_schema_drift(read_table(spark, folder, "responses"))
+    return payload_schema_drift(read_for_parsing(spark, folder))
 
 
 def run_pairs_to_map(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store each community's latest text attributes as one map, and list the entries."""
-    stored = save(text_attributes(read_table(spark, folder, "responses")), output or work_folder(spark, "attributes"))
+    stored = save(text_attributes(read_for_parsing(spark, folder)), output or work_folder(spark, "attributes"))
     return stored.select("name", F.explode("attributes"), F.size("attributes").alias("map_size"))
 
 
 def run_salvage_broken_bodies(spark: SparkSession, folder: str) -> DataFrame:
     """Recover the two counts from bodies that did not parse."""
-    return salvage_broken_bodies(read_table(spark, folder, "responses"))
+    return salvage_broken_bodies(read_for_parsing(spark, folder))

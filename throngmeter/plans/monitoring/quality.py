@@ -10,8 +10,9 @@ from throngmeter.functions.clock import HOUR_MS, utc_day
 from throngmeter.functions.text import ascii_lower
 from throngmeter.operators.joins import lookup
 from throngmeter.operators.ordered import OrderedGroups, following, previous, rows_before
+from throngmeter.operators.skew import HotGroups
 from throngmeter.plans.collector.registry import clean_watchlist
-from throngmeter.plans.maintenance.compaction import MOMENT, repeated_moments
+from throngmeter.plans.maintenance.compaction import MOMENT
 from throngmeter.schemas import SAMPLES
 from throngmeter.sources.inputs import read_history, read_table
 from throngmeter.sources.scratch import materialize, work_folder
@@ -32,12 +33,26 @@ def _rules() -> dict[str, Column]:
     }
 
 
-def violating_samples(samples: DataFrame, communities: DataFrame) -> DataFrame:
+def _tallies(samples: DataFrame) -> DataFrame:
+    """The samples' ``count`` per community and day, materialized. A repeated moment has a row with its ``ts_ms``."""
+    moments = samples.groupBy(*MOMENT).agg(F.min("sample_id").alias("original_id"), F.count("*").alias("count"))
+    repeated_at = F.when(F.col("count") > 1, F.col("ts_ms")).alias("ts_ms")
+    days = moments.groupBy("community_id", utc_day("ts_ms").alias("day"), repeated_at)
+    return materialize(days.agg(F.min("original_id").alias("original_id"), F.sum("count").alias("count")))
+
+
+def _violating_samples(samples: DataFrame, tallies: DataFrame, communities: DataFrame) -> DataFrame:
     """Each sample that breaks a rule, once, with the names of its ``broken_rules``."""
-    unknown = materialize(samples.select("community_id").distinct().join(communities, "community_id", "left_anti"))
+    unknown = tallies.select("community_id").distinct().join(communities, "community_id", "left_anti")
+    exceptions = {
+        ("community_id",): unknown.withColumn("is_orphan", F.lit(True)),
+        MOMENT: tallies.dropna(subset="ts_ms").select(*MOMENT, "original_id"),
+    }
     # Only the exceptions are joined back. They are usually few enough to leave the samples where they are.
-    checked = lookup(samples, unknown.withColumn("is_orphan", F.lit(True)), ["community_id"], "sample_id", "left")
-    checked = lookup(checked, repeated_moments(samples), MOMENT, "sample_id", "left", keys_like=samples)
+    checked = samples
+    for keys, table in exceptions.items():
+        hot = HotGroups.counted(tallies.dropna(subset=list(keys)), keys, "count")
+        checked = lookup(checked, materialize(table), keys, "sample_id", "left", hot)
     rules = _rules()
     broken = F.array_compact(F.array(*(F.when(test, name) for name, test in rules.items())))
     return checked.where(F.greatest(*rules.values())).select(*SAMPLES.names, broken.alias("broken_rules"))
@@ -45,8 +60,8 @@ def violating_samples(samples: DataFrame, communities: DataFrame) -> DataFrame:
 
 def sample_quality_audit(samples: DataFrame, communities: DataFrame, quarantine_path: str) -> DataFrame:
     """Write the violating samples to ``quarantine_path`` and count the violations per UTC day and rule."""
-    day = utc_day("ts_ms").alias("day")
-    quarantined = save(violating_samples(samples, communities), quarantine_path)
+    day, tallies = utc_day("ts_ms").alias("day"), _tallies(samples)
+    quarantined = save(_violating_samples(samples, tallies, communities), quarantine_path)
     violations = (
         quarantined.select(day, F.explode("broken_rules").alias("rule"), "community_id", "sample_id")
         .groupBy("day", "rule")
@@ -56,7 +71,7 @@ def sample_quality_audit(samples: DataFrame, communities: DataFrame, quarantine_
             F.min("sample_id").alias("first_sample_id"),
         )
     )
-    shared = violations.join(samples.groupBy(day).count(), "day")
+    shared = violations.join(tallies.groupBy("day").agg(F.sum("count").alias("count")), "day")
     return shared.withColumn("share", F.col("violations") / F.col("count")).drop("count")
 
 

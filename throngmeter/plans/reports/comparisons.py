@@ -11,6 +11,7 @@ from throngmeter.operators import totals
 from throngmeter.operators.joins import by_name, lookup, with_names
 from throngmeter.operators.ordered import group_size, rows_before, scan
 from throngmeter.operators.ranking import decides, exact_percentiles, percentile_of
+from throngmeter.operators.skew import HotGroups
 from throngmeter.plans.reports.activity import hourly_series, top_communities
 from throngmeter.plans.reports.rhythm import audience
 from throngmeter.schemas import LONG, TEXT, schema
@@ -125,11 +126,11 @@ def leader_correlation(samples: DataFrame, communities: DataFrame, k: int = 10,
     entry = F.struct(F.col("community_id").alias("leader_id"), F.col("active").alias("lead"))
     by_hour = materialize(leading.groupBy("hour").agg(F.collect_list(entry).alias("leads")))
 
-    hours = samples.select(hour_bucket("ts_ms").alias("hour"))
+    hot = HotGroups.probed(samples.select(hour_bucket("ts_ms").alias("hour")), ["hour"])
     varies = (F.min("active") < F.max("active")) & (F.min("lead") < F.max("lead"))
     pearson = F.try_divide(F.covar_pop("active", "lead"), F.stddev_pop("active") * F.stddev_pop("lead"))
     pairs = (
-        lookup(hourly_series(samples).dropna(), by_hour, ["hour"], "community_id", keys_like=hours)
+        lookup(hourly_series(samples).dropna(), by_hour, ["hour"], "community_id", hot=hot)
         .select("community_id", "active", F.inline("leads"))
         .where(F.col("community_id") != F.col("leader_id"))
         .groupBy("community_id", "leader_id")

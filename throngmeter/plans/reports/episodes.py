@@ -10,16 +10,17 @@ from throngmeter.functions.clock import WEEK_MS, slot_of_day
 from throngmeter.operators.joins import lookup
 from throngmeter.operators.ordered import OrderedGroups, previous, scan, sum_before
 from throngmeter.operators.ranking import exact_percentiles
+from throngmeter.operators.skew import HotGroups
 from throngmeter.sources.inputs import read_history
 from throngmeter.sources.scratch import materialize
 
 SURGE_FACTOR = 3
 
 
-def _named(events: DataFrame, event_id: str, origin: DataFrame, communities: DataFrame) -> DataFrame:
-    """``events`` by name. A community can have as many of them as it has rows in ``origin``."""
+def _named(events: DataFrame, event_id: str, hot: HotGroups, communities: DataFrame) -> DataFrame:
+    """``events`` by name. The ``hot`` communities can have very many of them."""
     names = communities.select("community_id", "name")
-    named = lookup(events, names, ["community_id"], event_id, keys_like=origin)
+    named = lookup(events, names, ["community_id"], event_id, hot=hot)
     return named.select("name", *events.drop("community_id").columns)
 
 
@@ -34,14 +35,14 @@ def surge_episodes(samples: DataFrame, communities: DataFrame, factor: float = S
     slot = ["community_id", "slot"]
     baselines = exact_percentiles(counted, slot, "accounts_active", "sample_id", {"baseline": 0.5})
     baseline, accounts = F.col("baseline"), F.col("accounts_active")
-    rated = lookup(counted, materialize(baselines.drop("group_size")), slot, "sample_id").withColumn(
+    history = OrderedGroups(counted, ["community_id"], TIME_ORDER)
+    rated = lookup(counted, materialize(baselines.drop("group_size")), slot, "sample_id", hot=history.hot).withColumn(
         "ratio", F.when((baseline > 0) & (accounts >= factor * baseline), accounts / baseline)
     )
     # The samples of one episode, and only they, share the calm sample that went before it.
     calm = F.when(F.col("ratio").isNull(), F.col("sample_id"))
     episodes = (
-        OrderedGroups(counted, ["community_id"], TIME_ORDER)
-        .scan(rated, last_calm=previous(calm))
+        history.scan(rated.drop("slot", "baseline"), last_calm=previous(calm))
         .where(F.col("ratio").isNotNull())
         .groupBy("community_id", "last_calm")
         .agg(
@@ -53,7 +54,7 @@ def surge_episodes(samples: DataFrame, communities: DataFrame, factor: float = S
             F.max("ratio").alias("peak_ratio"),
         )
     )
-    return _named(episodes.drop("last_calm"), "first_sample_id", samples, communities)
+    return _named(episodes.drop("last_calm"), "first_sample_id", history.hot, communities)
 
 
 def quarantine_impact(samples: DataFrame, communities: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def quarantine_impact(samples: DataFrame, communities: DataFrame) -> DataFrame:
             percent(mean("accounts", 1), mean("subscribers", 1)).alias("active_after"),
         )
     )
-    return _named(onsets, "sample_id", marks, communities)
+    return _named(onsets, "sample_id", HotGroups.probed(marks, ["community_id"]), communities)
 
 
 def run_surge_episodes(spark: SparkSession, folder: str, factor: float = SURGE_FACTOR) -> DataFrame:

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from throngmeter.functions.clock import epoch_seconds, local_datetime
+from throngmeter.operators import totals
 from throngmeter.operators.pairs import pairs_to_map
-from throngmeter.sources.inputs import read_history, read_table
+from throngmeter.sources.inputs import read_lifetime, read_table
 from throngmeter.sources.scratch import work_folder
 from throngmeter.sources.tables import export_json
 
@@ -23,18 +24,7 @@ def last_seen(sampled: DataFrame, communities: DataFrame) -> DataFrame:
 
 def stale_communities(samples: DataFrame, communities: DataFrame) -> DataFrame:
     """The active communities with the time of their newest sample: never sampled first, then oldest first."""
-    sampled = samples.groupBy("community_id").agg(F.max("ts_ms").alias("last_ts_ms"))
-    return last_seen(sampled, communities).orderBy(*STALEST_FIRST)
-
-
-def last_stored() -> list[Column]:
-    """Aggregates: the id, time and counts of the sample that arrived last, which need not be the newest."""
-    kept = ("ts_ms", "accounts_active", "subscribers")
-    return [F.max("sample_id").alias("sample_id"), *(F.max_by(name, "sample_id").alias(name) for name in kept)]
-
-
-def _per_community(samples: DataFrame) -> DataFrame:
-    return samples.groupBy("community_id").agg(F.count("*").alias("sample_count"), *last_stored())
+    return last_seen(totals.summarise(samples), communities).orderBy(*STALEST_FIRST)
 
 
 def _check(time_zone: str) -> list[Column | str]:
@@ -42,7 +32,7 @@ def _check(time_zone: str) -> list[Column | str]:
 
 
 def status_of(per_community: DataFrame, communities: DataFrame, time_zone: str = "UTC") -> DataFrame:
-    """:func:`collection_status` from one row per community with ``sample_count`` and :func:`last_stored`."""
+    """:func:`collection_status` from one row per community with ``sample_count`` and :func:`totals.last_stored`."""
     named = per_community.join(communities, "community_id", "left")
     arrival = F.when(F.col("name").isNotNull(), F.col("sample_id"))
     return named.agg(
@@ -56,12 +46,12 @@ def collection_status(samples: DataFrame, communities: DataFrame, time_zone: str
 
     An empty store gives 0 and a null ``last_check``.
     """
-    return status_of(_per_community(samples), communities, time_zone)
+    return status_of(totals.summarise(samples), communities, time_zone)
 
 
-def community_status(samples: DataFrame, communities: DataFrame, time_zone: str = "UTC") -> DataFrame:
+def community_status(lifetime: DataFrame, communities: DataFrame, time_zone: str = "UTC") -> DataFrame:
     """For every community its flag, ``total_records`` and nested ``last_check``, null if it was never sampled."""
-    return communities.join(_per_community(samples), "community_id", "left").select(
+    return communities.join(lifetime, "community_id", "left").select(
         "name",
         "is_active",
         F.coalesce("sample_count", F.lit(0)).alias("total_records"),
@@ -71,20 +61,20 @@ def community_status(samples: DataFrame, communities: DataFrame, time_zone: str
 
 def run_stale_communities(spark: SparkSession, folder: str) -> DataFrame:
     """List the active communities by the time of their last sample, stalest first."""
-    return stale_communities(*read_history(spark, folder))
+    return last_seen(*read_lifetime(spark, folder)).orderBy(*STALEST_FIRST)
 
 
 def run_collection_status(
     spark: SparkSession, folder: str, time_zone: str = "UTC", output: str | None = None
 ) -> DataFrame:
     """Publish how many samples there are and which was stored last, as one JSON document."""
-    status = collection_status(*read_history(spark, folder), time_zone)
+    status = status_of(*read_lifetime(spark, folder), time_zone)
     return export_json(status, output or work_folder(spark, "status")).select("total_records", "last_check.*")
 
 
 def run_export_json(spark: SparkSession, folder: str, time_zone: str = "UTC", output: str | None = None) -> DataFrame:
     """Publish a JSON status document for every community."""
-    documents = community_status(*read_history(spark, folder), time_zone)
+    documents = community_status(*read_lifetime(spark, folder), time_zone)
     published = export_json(documents, output or work_folder(spark, "community-status"))
     return published.select("name", "is_active", "total_records", "last_check.*")
 

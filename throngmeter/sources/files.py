@@ -22,6 +22,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the entry at ``path`` is a folder."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files under ``path``."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """``path`` with its file system and in full, so that it means the same to any later job."""
     system, location = _locate(spark, path)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from throngmeter.functions.strict_json import allow_repeated_members
+from throngmeter.operators import totals
 from throngmeter.schemas import INPUT_TABLES
 from throngmeter.sources import files
 from throngmeter.sources.scratch import work_folder
@@ -12,12 +14,24 @@ from throngmeter.sources.store import Store
 _STORED = {"communities": Store.communities, "samples": Store.samples, "store_settings": Store.settings}
 
 
+def _store_at(spark: SparkSession, folder: str, table: str) -> Store | None:
+    """The store from which ``table`` is to be read, unless ``folder`` is a dump."""
+    if table in _STORED and not files.exists(spark, f"{folder}/{table}.parquet"):
+        return store if (store := Store(spark, folder)).exists() else None
+    return None
+
+
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """A table with its declared schema. ``folder`` is a dump, which holds ``<table>.parquet``, or a store."""
-    path = f"{folder}/{table}.parquet"
-    if table in _STORED and not files.exists(spark, path) and (store := Store(spark, folder)).exists():
+    if store := _store_at(spark, folder, table):
         return _STORED[table](store)
-    return spark.read.schema(INPUT_TABLES[table]).parquet(path)
+    return spark.read.schema(INPUT_TABLES[table]).parquet(f"{folder}/{table}.parquet")
+
+
+def read_for_parsing(spark: SparkSession, folder: str, table: str = "responses") -> DataFrame:
+    """:func:`read_table` for a job that parses the table's JSON, with the session set up for that."""
+    allow_repeated_members(spark)
+    return read_table(spark, folder, table)
 
 
 def read_history(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -25,6 +39,13 @@ def read_history(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame
     return read_table(spark, folder, "samples"), read_table(spark, folder, "communities")
 
 
+def read_lifetime(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Each community's totals, which include the days that retention has summarised, and the communities."""
+    store = _store_at(spark, folder, "samples")
+    lifetime = store.lifetime_totals() if store else totals.summarise(read_table(spark, folder, "samples"))
+    return lifetime, read_table(spark, folder, "communities")
+
+
 def trial_store(spark: SparkSession, dump: str) -> Store:
     """A new store in a work folder that starts from ``dump``, so that a job can change it and not the dump."""
     return Store(spark, work_folder(spark, "store")).adopt(dump)

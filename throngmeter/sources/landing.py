@@ -8,8 +8,10 @@ from pyspark.sql.streaming import DataStreamReader
 
 from throngmeter import schemas
 from throngmeter.schemas import LONG, TEXT, schema
+from throngmeter.sources import files
 from throngmeter.sources.literals import literal_rows
 from throngmeter.sources.scratch import materialize
+from throngmeter.sources.store import Store
 
 # Without these a landed line is no response at all.
 _ENVELOPE = ["response_id", "name", "received_ms", "status"]
@@ -70,10 +72,20 @@ def stream_responses(
 
 
 def stream_samples(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files of samples under ``path`` as a stream. A store's ``samples`` folder can be followed so."""
+    """The Parquet files of samples under ``path`` as a stream."""
     return _stream_reader(spark, files_per_batch).schema(schemas.SAMPLES).parquet(path, recursiveFileLookup=True)
 
 
+def follow_store(store: Store) -> DataFrame:
+    """All samples of a store as a stream, as they were written: those of an adopted dump, and every load."""
+    store.history.create()
+    loads, dump = stream_samples(store.spark, store.history.path), store.dump()
+    if dump is None or not files.exists(store.spark, f"{dump}/samples.parquet"):
+        return loads
+    # A stream takes a single file only by a pattern.
+    return loads.union(stream_samples(store.spark, f"{dump}/{{samples.parquet}}"))
+
+
 def read_saved_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The text files in which a poller kept bad answers, one row each, named ``data/<file>``."""
     return spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt").select(

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from throngmeter.sources.tables import KEPT_VERSIONS, Table, label_of, number_of
+from throngmeter.sources.tables import Table, label_of, number_of
 
 
 class MergedTable:
@@ -17,6 +18,8 @@ class MergedTable:
     changes are folded into a new version under ``merged``; with ``by_day`` only the days that they touch are
     rewritten. Reading always includes the changes not folded yet, so a higher ``fold_every`` trades slower reads
     for less rewriting and never changes the content.
+
+    A stream repeats its last batch at most. For a ``streamed`` table, older changes are cleared once they are folded.
     """
 
     def __init__(
@@ -27,11 +30,13 @@ class MergedTable:
         merge: Callable[[DataFrame], DataFrame],
         by_day: bool = False,
         fold_every: int = 1,
+        streamed: bool = False,
     ):
         self.changes = Table(spark, f"{path}/changes", schema, by_day)
         self.merged = Table(spark, f"{path}/merged", schema, by_day)
         self._merge = merge
         self._fold_every = fold_every
+        self._streamed = streamed
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Merge ``rows`` into the table, unless rows with this label have been merged before."""
@@ -40,43 +45,42 @@ class MergedTable:
             self.fold()
 
     def fold(self) -> None:
-        """Rewrite the parts of the table that have pending changes."""
-        if pending := self._pending():
-            touched, _ = self._split_by(pending)
-            self.merged.append(self._revise(touched, pending), str(number_of(pending[-1])))
-            older = self.merged.loads()[:-KEPT_VERSIONS]
-            needed = {folder.partition("/")[0] for folder in self._newest_parts(older).values()}
-            self.merged.release(set(older) - needed)
-
-    def read(self) -> DataFrame:
-        """The current content, with one row per key."""
+        """Rewrite the parts of the table that have pending changes, and retire what that supersedes."""
+        if not (pending := self._pending()):
+            return
+        parts = self._parts(self.merged, self.merged.loads())
+        touched, untouched = self._split_by(parts, pending)
+        self.merged.append(self._revise(touched, pending), str(number_of(pending[-1])))
+        for load, names in parts.items():
+            folders = {f"{load}/{name}" for name in names}
+            self.merged.retire([load] if folders.isdisjoint(untouched) else folders.difference(untouched))
+        if self._streamed:
+            self.changes.retire(self.changes.loads()[:-1])
+
+    def read(self, since: datetime.date | None = None) -> DataFrame:
+        """The current content, with one row per key. Days before ``since`` may be left out, and are not opened."""
         pending = self._pending()
-        if not pending:
-            return self.merged.read(self._newest_parts(self.merged.loads()).values())
-        touched, untouched = self._split_by(pending)
-        return self._revise(touched, pending).unionByName(self.merged.read(untouched))
+        touched, untouched = self._split_by(self._parts(self.merged, self.merged.loads()), pending)
+        wanted = [folder for folder in untouched if not since or folder.partition("/")[2] >= f"day={since}"]
+        settled = self.merged.read(wanted)
+        return self._revise(touched, pending).unionByName(settled) if pending else settled
 
     def _pending(self) -> list[str]:
         folded = max((int(label_of(load)) for load in self.merged.loads()), default=0)
         return [load for load in self.changes.loads() if number_of(load) > folded]
 
-    def _newest_parts(self, loads: list[str]) -> dict[str, str]:
-        """The folder that holds each part's newest version among ``loads``."""
-        loads = loads if self.merged.by_day else loads[-1:]
-        return {part: f"{load}/{part}" for load in loads for part in _parts(self.merged, load)}
+    @staticmethod
+    def _parts(table: Table, loads: list[str]) -> dict[str, list[str]]:
+        """The pieces in which each load is replaced: its days, or else the load as a whole."""
+        return {load: table.days(load) if table.by_day else [""] for load in loads}
 
-    def _split_by(self, pending: list[str]) -> tuple[list[str], list[str]]:
-        """The current folders that the ``pending`` changes touch, and those that they do not."""
-        changed = {part for load in pending for part in _parts(self.changes, load)}
-        current = self._newest_parts(self.merged.loads())
-        touched = [current.pop(part) for part in sorted(changed) if part in current]
+    def _split_by(self, parts: dict[str, list[str]], pending: list[str]) -> tuple[list[str], list[str]]:
+        """The newest folders of the ``parts`` that the ``pending`` changes touch, and of those that they do not."""
+        changed = set().union(*self._parts(self.changes, pending).values())
+        current = {name: f"{load}/{name}" for load, names in parts.items() for name in names}
+        touched = [current.pop(name) for name in sorted(changed) if name in current]
         return touched, list(current.values())
 
     def _revise(self, folders: list[str], pending: list[str]) -> DataFrame:
         rows = self.merged.read(folders).unionByName(self.changes.read(pending))
         return self._merge(rows).select(*self.merged.schema.names)
-
-
-def _parts(table: Table, load: str) -> list[str]:
-    """The pieces in which a load is replaced: its days, or else the load as a whole."""
-    return table.days(load) if table.by_day else [""]

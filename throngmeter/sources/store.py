@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime
+import functools
+import json
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,19 +14,21 @@ from pyspark.sql import functions as F
 from throngmeter import schemas
 from throngmeter.functions.clock import utc_day
 from throngmeter.operators import totals
-from throngmeter.schemas import DATE, LONG, TEXT, schema
+from throngmeter.schemas import BOOLEAN, DATE, LONG, TEXT, schema
 from throngmeter.sources import files
 from throngmeter.sources.literals import no_rows
-from throngmeter.sources.tables import Table, label_of, number_of
+from throngmeter.sources.tables import Span, Table, label_of, number_of, overlap, span_in
 
 HISTORY = schema(schemas.SAMPLES, day=DATE)
 DEACTIVATIONS = schema(community_id=LONG, response_id=LONG, deactivated_ms=LONG)
 DEAD_LETTERS = schema(schemas.RESPONSES, outcome=TEXT)
-LEDGER = schema(schemas.RESPONSES, schemas.READING, community_id=LONG, disposition=TEXT, day=DATE)
+LEDGER = schema(schemas.RESPONSES, schemas.READING, community_id=LONG, disposition=TEXT, is_replay=BOOLEAN, day=DATE)
+RECOVERED_LETTERS = schema(response_id=LONG, disposition=TEXT)
 DAMAGED_LINES = schema(damaged_line=TEXT)
 PEER_QUARANTINE = schema(schemas.PEER_SAMPLES, reason=TEXT)
 POLL_QUEUE = schema(position=LONG, id=LONG, name=TEXT, ts=LONG)
-DAILY_SUMMARIES = schema(schema(community_id=LONG, day=DATE, last_ts_ms=LONG), totals.TOTALS)
+DAILY_SUMMARIES = schema(schema(community_id=LONG, day=DATE), totals.TOTALS, totals.LAST_SEEN)
+TWINS = schema(community_id=LONG, keeper_id=LONG)
 
 
 class Horizon(NamedTuple):
@@ -40,8 +45,10 @@ class Horizon(NamedTuple):
 class Store:
     """The tables under ``root``. A store that does not exist yet reads as empty, typed tables.
 
-    Tables only grow. A community is switched off by a row in ``deactivations`` and old samples leave by the
-    retention :class:`Horizon`, so a change costs as much as the rows it concerns, not as much as the table.
+    Tables only grow. A community is switched off by a row in ``deactivations``, old samples leave by the retention
+    :class:`Horizon`, and twins are united by ``twins`` and ``moved_samples``. So a change costs as much as the rows
+    it concerns, not as much as the table. The folders hold the rows as they were written; the methods of this class
+    apply the later changes, and consolidating a store writes them in.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -53,11 +60,15 @@ class Store:
         self.daily_summaries = Table(spark, f"{root}/daily_summaries", DAILY_SUMMARIES)
         self.ledger = Table(spark, f"{root}/ledger", LEDGER, by_day=True)
         self.dead_letters = Table(spark, f"{root}/dead_letters", DEAD_LETTERS)
+        self.recovered_letters = Table(spark, f"{root}/recovered_letters", RECOVERED_LETTERS)
+        self.twins = Table(spark, f"{root}/twins", TWINS)
+        self.moved_samples = Table(spark, f"{root}/moved_samples", HISTORY, by_day=True)
         self.damaged_lines = Table(spark, f"{root}/damaged_lines", DAMAGED_LINES)
         self.peer_quarantine = Table(spark, f"{root}/peer_quarantine", PEER_QUARANTINE)
         self.poll_queue = Table(spark, f"{root}/poll_queue", POLL_QUEUE)
         self.setting_versions = Table(spark, f"{root}/store_settings", schemas.SETTINGS)
         self._dump_note = f"{root}/_adopted_dump"
+        self._labels_note = f"{root}/_inherited_labels"
 
     def tables(self) -> list[Table]:
         """All tables of the store."""
@@ -73,7 +84,7 @@ class Store:
         Only the communities are copied. The rest is read where it lies, so the dump must stay there.
         """
         dump = files.absolute(self.spark, dump)
-        if files.read_note(self.spark, self._dump_note) != dump:
+        if self.dump() != dump:
             if self.exists():
                 raise ValueError(f"the store at {self.root} has content already and cannot adopt {dump}")
             if not files.exists(self.spark, f"{dump}/communities.parquet"):
@@ -96,29 +107,69 @@ class Store:
         """The current registry."""
         return self.standing().drop("gone_at")
 
-    def samples(self) -> DataFrame:
-        """The raw samples that the store holds, with their UTC ``day``."""
-        loads, horizon = self.history.loads(), self.horizon()
-        adopted = self.adopted("samples").withColumn("day", utc_day("ts_ms"))
-        if horizon is None:
-            return adopted.unionByName(self.history.read(loads))
-        thinned = self.history.read(load for load in loads if number_of(load) <= horizon.last_load)
-        later = self.history.read(load for load in loads if number_of(load) > horizon.last_load)
-        return adopted.unionByName(thinned).where(F.col("day") >= horizon.first_day).unionByName(later)
+    def open_letters(self) -> DataFrame:
+        """The dead letters that no replay has recovered."""
+        return self.dead_letters.read().join(self.recovered_letters.read(), "response_id", "left_anti")
+
+    def samples(self, ids: Span | None = None) -> DataFrame:
+        """The raw samples that the store holds, with their UTC ``day``.
+
+        With ``ids``, only the loads that may hold one of them are opened, and other samples may be missing.
+        """
+        loads = self.history.loads(ids)
+        is_needed = ids is None or overlap(self._adopted_ids(), ids)
+        adopted = self.adopted("samples") if is_needed else no_rows(self.spark, schemas.SAMPLES)
+        rows = adopted.withColumn("day", utc_day("ts_ms"))
+        for last_load, revise in self._revisions():
+            rows = revise(rows.unionByName(self.history.read(load for load in loads if number_of(load) <= last_load)))
+            loads = [load for load in loads if number_of(load) > last_load]
+        return rows.unionByName(self.history.read(loads))
+
+    def _revisions(self) -> list[tuple[int, Callable[[DataFrame], DataFrame]]]:
+        """The changes to the history in their order, each with the number of the last load that it concerns."""
+
+        def unite(label: str, rows: DataFrame) -> DataFrame:
+            staying = rows.join(self.twins.labelled(label), "community_id", "left_anti")
+            return self.moved_samples.labelled(label).unionByName(staying)
+
+        labels = map(label_of, self.moved_samples.loads())
+        revisions = [(int(label.partition(".")[0]), functools.partial(unite, label)) for label in labels]
+        if horizon := self.horizon():
+            revisions.append((horizon.last_load, lambda rows: rows.where(F.col("day") >= horizon.first_day)))
+        return sorted(revisions, key=lambda revision: revision[0])
 
     def append_samples(self, samples: DataFrame, label: str | None = None) -> str | None:
         """:meth:`Table.append` for samples, each to the folder of its own UTC day. Equal readings are not merged."""
-        return self.history.append(samples.withColumn("day", utc_day("ts_ms")), label)
+        if label in self.sample_labels():
+            return None
+        return self.history.append(samples.withColumn("day", utc_day("ts_ms")), label, ids="sample_id")
+
+    def sample_labels(self) -> set[str]:
+        """The labels of all loads of samples taken so far, also by the stores that this one was consolidated from."""
+        return self.history.labels().union((files.read_note(self.spark, self._labels_note) or "").split())
+
+    def inherit_labels(self, labels: set[str]) -> None:
+        """Record, once, the :meth:`sample_labels` of the store that this one is consolidated from."""
+        if not files.exists(self.spark, self._labels_note):
+            files.write_note(self.spark, self._labels_note, "\n".join(sorted(labels)))
+
+    def summaries(self) -> DataFrame:
+        """What retention has left of old days, with the summaries of twins under their keeper."""
+        rows = self.daily_summaries.read()
+        for load in self.moved_samples.loads():
+            rows = rows.join(self.twins.labelled(label_of(load)), "community_id", "left")
+            rows = rows.withColumn("community_id", F.coalesce("keeper_id", "community_id")).drop("keeper_id")
+        return rows
 
     def lifetime_totals(self) -> DataFrame:
-        """Totals and ``last_ts_ms`` per ``community_id`` over everything ever stored, raw or summarised."""
-        raw = self.samples().groupBy("community_id").agg(*totals.of_samples(), F.max("ts_ms").alias("last_ts_ms"))
+        """:func:`totals.summarise` over everything ever stored, raw or summarised."""
+        raw = totals.summarise(self.samples())
         if self.horizon() is None:
             return raw
         return (
-            raw.unionByName(self.daily_summaries.read().drop("day"))
+            raw.unionByName(self.summaries().drop("day"))
             .groupBy("community_id")
-            .agg(*totals.of_totals(), F.max("last_ts_ms").alias("last_ts_ms"))
+            .agg(*totals.of_totals(), *totals.last_stored(), F.max("last_ts_ms").alias("last_ts_ms"))
         )
 
     def horizon(self) -> Horizon | None:
@@ -132,9 +183,19 @@ class Store:
         """The store's key/value settings."""
         return self.setting_versions.latest() if self.setting_versions.loads() else self.adopted("store_settings")
 
+    def dump(self) -> str | None:
+        """The folder of the dump that the store started from, if there is one."""
+        return files.read_note(self.spark, self._dump_note)
+
     def adopted(self, table: str) -> DataFrame:
         """A table of the dump that the store started from; empty if there is none."""
-        dump = files.read_note(self.spark, self._dump_note)
-        if dump is None or not files.exists(self.spark, f"{dump}/{table}.parquet"):
+        if (dump := self.dump()) is None or not files.exists(self.spark, f"{dump}/{table}.parquet"):
             return no_rows(self.spark, schemas.INPUT_TABLES[table])
         return self.spark.read.schema(schemas.INPUT_TABLES[table]).parquet(f"{dump}/{table}.parquet")
+
+    def _adopted_ids(self) -> Span | None:
+        """The span of the adopted samples' ids. The dump is searched for it once."""
+        note = f"{self.root}/_adopted_ids"
+        if self.dump() and not files.exists(self.spark, note):
+            files.write_note(self.spark, note, json.dumps(span_in(self.adopted("samples"), "sample_id")))
+        return json.loads(files.read_note(self.spark, note) or "null")

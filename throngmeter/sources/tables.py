@@ -2,13 +2,17 @@
 
 A load is written under a hidden name and then renamed to ``load=<number>-<label>``. Readers therefore see it
 whole or not at all, a job that is run again recognises the loads it has finished by their labels, and nothing
-is ever overwritten. Any engine can read the folder as an ordinary partitioned table.
+is ever overwritten. A name may end in ``~<low>~<high>``, the span of the load's ids, so that a search for some ids
+opens no other load. Loads that a newer one supersedes go to ``_retired``, which readers skip, so any engine finds
+each row of the folder once.
 
 Like a streaming checkpoint, a table needs a file system that renames atomically, and one writer at a time.
 """
 
 from __future__ import annotations
 
+import itertools
+import math
 import re
 import uuid
 from collections.abc import Iterable, Iterator
@@ -16,18 +20,25 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from throngmeter.sources import files
 from throngmeter.sources.literals import no_rows
 
-# A stream writes a version per batch. It keeps this many, so that a reader of an older one can finish.
-KEPT_VERSIONS = 10
+RETIRED = "_retired"
+# The newest loads are merged into one when this many of them fit into so many bytes.
+MERGE_LOADS, MERGE_BYTES = 16, 64 << 20
+# The label of a merged load, ahead of the number of the first load that it stands for.
+MERGED = "merged@"
+
+# The lowest and the highest of some ids.
+Span = tuple[int, int]
 
 
 def label_of(load: str) -> str:
     """The label in a load's folder name."""
-    return load.partition("-")[2]
+    return load.partition("-")[2].partition("~")[0]
 
 
 def number_of(load: str) -> int:
@@ -35,6 +46,22 @@ def number_of(load: str) -> int:
     return int(load.partition("-")[0].removeprefix("load="))
 
 
+def span_of(load: str) -> Span | None:
+    """The span of ids in a load's folder name, if it has one."""
+    return tuple(map(int, load.split("~")[1:])) or None
+
+
+def span_in(rows: DataFrame, column: str) -> Span | None:
+    """The span of a column of ids; None without any."""
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    return None if low is None else (low, high)
+
+
+def overlap(one: Span | None, other: Span | None) -> bool:
+    """Whether two spans may share an id. An unknown span may hold any."""
+    return not (one and other) or (one[0] <= other[1] and other[0] <= one[1])
+
+
 @dataclass(frozen=True)
 class Table:
     """A table at ``path``. With ``by_day``, each load has one folder per value of the schema's ``day`` column."""
@@ -46,40 +73,49 @@ class Table:
     file_format: str = "parquet"
     _written: dict[str, files.OwnFolder] = field(default_factory=dict, init=False, repr=False, compare=False)
 
-    def loads(self) -> list[str]:
-        """The folder names of the finished loads, oldest first."""
-        return [name for name in files.children(self.spark, self.path) if name.startswith("load=")]
+    def loads(self, ids: Span | None = None) -> list[str]:
+        """The folder names of the loads in force, oldest first; with ``ids``, of those that may hold one of them."""
+        found, merged_from = [], math.inf
+        for load in reversed(self._folders()):
+            if number_of(load) < merged_from:
+                found.append(load)
+                if label_of(load).startswith(MERGED):
+                    merged_from = int(label_of(load).removeprefix(MERGED))
+        return [load for load in reversed(found) if overlap(span_of(load), ids)]
 
     def days(self, load: str) -> list[str]:
         """The names of a load's day folders, such as ``day=2017-02-13``."""
         return [name for name in files.children(self.spark, f"{self.path}/{load}") if name.startswith("day=")]
 
     def labels(self) -> set[str]:
-        """The labels of the finished loads."""
+        """The labels of the loads in force."""
         return {label_of(load) for load in self.loads()}
 
-    def append(self, rows: DataFrame, label: str | None = None, gather_days: bool = True) -> str | None:
+    def append(
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        *,
+        ids: Span | str | None = None,
+        gather_days: bool = True,
+        keep_empty: bool = True,
+    ) -> str | None:
         """Add ``rows`` as a new load and return its folder name, or None if the table did not change.
 
-        A labelled load is written once, even if it is empty, and ignored when it comes again. A load without a
-        label is written whenever it has rows. Rows that come from day folders need not ``gather_days`` again.
+        A labelled load is written once and ignored when it comes again. An empty load is written only if it has a
+        label and ``keep_empty`` holds. ``ids`` is the load's span, or the column in which to find it. Rows that come
+        from day folders need not ``gather_days`` again.
         """
         if label is not None and not re.fullmatch(r"[A-Za-z0-9_.-]+", label):
             raise ValueError(f"a label may hold letters, digits, '_', '.' and '-' only: {label!r}")
         loads = self.loads()
         if label in map(label_of, loads):
             return None
-
-        if missing := set(self.schema.names) - set(rows.columns):
-            raise ValueError(f"rows for {self.path} lack the columns {', '.join(sorted(missing))}")
-        rows = rows.to(self.schema)
-        if self.by_day and gather_days:
-            # Rebalancing gives few files per day, yet spreads a very large day over many tasks.
-            rows = rows.hint("rebalance", "day")
         with self._draft() as draft:
-            self._writer(rows).partitionBy(["day"] if self.by_day else []).save(draft.path)
-            if label is not None or not self._reader().load(draft.path).isEmpty():
-                return self._publish(draft, loads, label)
+            self._write(rows, draft, gather_days)
+            if (label and keep_empty) or self._has_rows(draft):
+                span = span_in(self._reader().load(draft.path), ids) if isinstance(ids, str) else ids
+                return self._publish(draft, loads, label, span)
         return None
 
     def create(self) -> None:
@@ -94,15 +130,36 @@ class Table:
                 self._publish(draft, [], "blank")
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make ``rows``, even none, the table's :meth:`latest` version, unless a recent version has this label."""
+        """Make ``rows``, even none, the table's only version, unless its version has this label already."""
         self.append(rows, label or f"version-{uuid.uuid4().hex[:12]}")
-        self.release(self.loads()[:-KEPT_VERSIONS])
+        self.retire(self.loads()[:-1])
+
+    def merge_small_loads(self) -> None:
+        """Rewrite the newest loads as one, if they are many and small. Their labels are forgotten."""
+        if len(loads := self.loads()) < MERGE_LOADS:
+            return
+        sizes = itertools.accumulate(files.size(self.spark, f"{self.path}/{load}") for load in reversed(loads))
+        count = sum(1 for _ in itertools.takewhile(lambda size: size <= MERGE_BYTES, sizes))
+        if count >= MERGE_LOADS:
+            spans = [span_of(load) for load in loads[-count:]]
+            ids = (min(low for low, _ in spans), max(high for _, high in spans)) if all(spans) else None
+            first = max(map(number_of, loads[:-count]), default=0) + 1
+            with self._draft() as draft:
+                self._write(self.read(loads[-count:]).coalesce(1), draft, gather_days=False)
+                self._publish(draft, loads, f"{MERGED}{first}", ids)
+            self.retire(set(self._folders()) - set(self.loads()))
+
+    def retire(self, folders: Iterable[str]) -> None:
+        """Take superseded load or day folders out of the table.
 
-    def release(self, folders: Iterable[str]) -> None:
-        """Of some superseded load or day folders, remove those that this very object wrote. All others stay."""
-        for load, _, day in (folder.partition("/") for folder in folders):
-            if load in self._written and (not day or day in self.days(load)):
+        Those that this very object wrote are removed. All others are kept under ``_retired``, for their owner.
+        """
+        for folder in folders:
+            load, _, day = folder.partition("/")
+            if load in self._written:
                 (self._written[load] if day else self._written.pop(load)).discard(day)
+            else:
+                files.publish(self.spark, f"{self.path}/{folder}", f"{self.path}/{RETIRED}/{folder.replace('/', '.')}")
 
     def read(self, folders: Iterable[str] | None = None) -> DataFrame:
         """The rows of all loads, or of some load or day folders. A table that does not exist yet is empty."""
@@ -119,12 +176,29 @@ class Table:
         """The newest load alone, for a table in which each load is a whole version."""
         return self.read(self.loads()[-1:])
 
+    def _folders(self) -> list[str]:
+        return [name for name in files.children(self.spark, self.path) if name.startswith("load=")]
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format(self.file_format).schema(self.schema)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format(self.file_format).option("ignoreNullFields", False)
 
+    def _write(self, rows: DataFrame, draft: files.OwnFolder, gather_days: bool) -> None:
+        if missing := set(self.schema.names) - set(rows.columns):
+            raise ValueError(f"rows for {self.path} lack the columns {', '.join(sorted(missing))}")
+        rows = rows.to(self.schema)
+        if self.by_day and gather_days:
+            # Rebalancing gives few files per day, yet spreads a very large day over many tasks.
+            rows = rows.hint("rebalance", "day")
+        self._writer(rows).partitionBy(["day"] if self.by_day else []).save(draft.path)
+
+    def _has_rows(self, draft: files.OwnFolder) -> bool:
+        if self.by_day:
+            return any(name.startswith("day=") for name in files.children(self.spark, draft.path))
+        return not self._reader().load(draft.path).isEmpty()
+
     @contextmanager
     def _draft(self) -> Iterator[files.OwnFolder]:
         """A hidden folder to write a load to. It is discarded unless it gets published."""
@@ -135,26 +209,35 @@ class Table:
             if draft not in self._written.values():
                 draft.discard()
 
-    def _publish(self, draft: files.OwnFolder, loads: list[str], label: str | None) -> str:
+    def _publish(self, draft: files.OwnFolder, loads: list[str], label: str | None, ids: Span | None = None) -> str:
         number = number_of(loads[-1]) + 1 if loads else 1
-        load = f"load={number:09d}-{label or uuid.uuid4().hex[:8]}"
+        load = "~".join([f"load={number:09d}-{label or uuid.uuid4().hex[:8]}", *map(str, ids or ())])
         draft.publish_as(f"{self.path}/{load}")
         self._written[load] = draft
         return load
 
 
 def save(rows: DataFrame, path: str, by_day: bool = False) -> DataFrame:
-    """Store ``rows`` as the newest version of the Parquet table at ``path`` and return them as read back."""
+    """Store ``rows`` as the current version of the Parquet table at ``path`` and return them as read back."""
     table = Table(rows.sparkSession, path, rows.schema.toNullable(), by_day)
     table.replace(rows)
     return table.latest()
 
 
 def export_json(rows: DataFrame, path: str) -> DataFrame:
-    """Store ``rows`` as the newest version of a UTF-8 JSON Lines table and return them as read back.
+    """Store ``rows`` as the current version of a UTF-8 JSON Lines table and return them as read back.
 
     Each row is one document. Null members are written as ``null``, never left out.
     """
     table = Table(rows.sparkSession, path, rows.schema.toNullable(), file_format="json")
     table.replace(rows)
     return table.latest()
+
+
+def retired_under(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The ``_retired`` folders of all tables under ``folder``. Nothing reads them, and their owner may delete them."""
+    for name in files.children(spark, folder):
+        if name == RETIRED:
+            yield f"{folder}/{name}"
+        elif not name.startswith(("_", "load=")) and files.is_folder(spark, f"{folder}/{name}"):
+            yield from retired_under(spark, f"{folder}/{name}")

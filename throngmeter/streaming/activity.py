@@ -7,36 +7,41 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from throngmeter.functions.activity import highest_first, relative_activity
+from throngmeter.functions.clock import HOUR_MS, HOUR_S
 from throngmeter.operators import totals
 from throngmeter.operators.joins import with_names
 from throngmeter.operators.ranking import top
 from throngmeter.plans.maintenance.summaries import HourlyRollup
-from throngmeter.plans.reports.status import last_stored, status_of
+from throngmeter.plans.reports.status import status_of
 from throngmeter.schemas import DOUBLE, INT, LONG, TEXT, schema
-from throngmeter.sources import files
-from throngmeter.sources.literals import no_rows
 from throngmeter.sources.merged import MergedTable
+from throngmeter.sources.scratch import materialize
 from throngmeter.sources.tables import Table
-from throngmeter.streaming.batches import for_each_batch, start
+from throngmeter.streaming.batches import Registry, current, for_each_batch
 
 # A batch is small next to the days of hourly totals that it touches, so several are folded in together.
 BATCHES_PER_FOLD = 16
+# Spark's watermark starts in 1970 and would drop all that is earlier, so event times are moved on by 100,000 years.
+EVENT_TIME_SHIFT_HOURS = 876_000_000
 
 CLOSED_HOURS = schema(name=TEXT, hour=LONG, sample_count=LONG, active=DOUBLE)
 STANDINGS = schema(
     schema(community_id=LONG, sample_id=LONG, ts_ms=LONG, accounts_active=LONG, subscribers=LONG), totals.TOTALS
 )
-LEADERS = schema(rank=INT, name=TEXT, active=DOUBLE, sample_count=LONG, last_ts_ms=LONG, last_accounts_active=LONG)
+LEADERS = schema(
+    schema(rank=INT, name=TEXT, active=DOUBLE, sample_count=LONG, last_ts_ms=LONG, last_accounts_active=LONG),
+    total_records=LONG,
+)
 STATUS = schema(total_records=LONG, last_check=schema(name=TEXT, datetime=TEXT, accounts_active=LONG, subscribers=LONG))
 
 
 class HourlyActivity:
     """Hourly activity that is published as hours fill, and revised whenever a late sample comes."""
 
-    def __init__(self, spark: SparkSession, path: str, communities: DataFrame):
+    def __init__(self, spark: SparkSession, path: str, communities: Registry):
         self.path = path
         self.communities = communities
-        self.rollup = HourlyRollup(spark, f"{path}/hours", BATCHES_PER_FOLD)
+        self.rollup = HourlyRollup(spark, f"{path}/hours", BATCHES_PER_FOLD, streamed=True)
 
     def start(self, samples: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of samples."""
@@ -44,7 +49,7 @@ class HourlyActivity:
 
     def read(self) -> DataFrame:
         """The current figures of every hour, the newest included."""
-        return self.rollup.activity(self.communities)
+        return self.rollup.activity(current(self.communities))
 
 
 class ClosedHours:
@@ -54,30 +59,31 @@ class ClosedHours:
     batch has closed is dropped.
     """
 
-    def __init__(self, spark: SparkSession, path: str, communities: DataFrame, delay: str = "2 hours"):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str, communities: Registry, delay: str = "2 hours"):
         self.path = path
         self.communities = communities
         self.delay = delay
+        self.hours = Table(spark, f"{path}/hours", CLOSED_HOURS)
 
     def start(self, samples: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of samples."""
         # Names are joined after the aggregation, so that orphans move the watermark too.
         hours = (
-            samples.withColumn("time", F.timestamp_millis("ts_ms"))
+            samples.withColumn("time", F.timestamp_millis(F.col("ts_ms") + EVENT_TIME_SHIFT_HOURS * HOUR_MS))
             .withWatermark("time", self.delay)
             .groupBy(F.window("time", "1 hour"), "community_id")
             .agg(F.count("*").alias("sample_count"), relative_activity().alias("active"))
-            .withColumn("hour", F.unix_seconds("window.start"))
+            .withColumn("hour", F.unix_seconds("window.start") - EVENT_TIME_SHIFT_HOURS * HOUR_S)
         )
-        writer = with_names(hours, self.communities).select(*CLOSED_HOURS.names).writeStream.outputMode("append")
-        return start(writer.format("parquet").option("path", f"{self.path}/hours"), self.path, interval)
+        return for_each_batch(hours, self._publish, self.path, interval)
+
+    def _publish(self, hours: DataFrame, label: str) -> None:
+        # The state moves on only as the hours are computed, so that must happen in full even for a replayed batch.
+        self.hours.append(with_names(materialize(hours), current(self.communities)), label, keep_empty=False)
 
     def read(self) -> DataFrame:
         """The hours closed so far."""
-        if not files.exists(self.spark, f"{self.path}/hours"):
-            return no_rows(self.spark, CLOSED_HOURS)
-        return self.spark.read.schema(CLOSED_HOURS).parquet(f"{self.path}/hours")
+        return self.hours.read()
 
 
 class LiveRanking:
@@ -86,17 +92,17 @@ class LiveRanking:
     Totals are kept for all communities, so one that drops out of the ranking returns with its whole history.
     """
 
-    def __init__(self, spark: SparkSession, path: str, communities: DataFrame, k: int = 10):
+    def __init__(self, spark: SparkSession, path: str, communities: Registry, k: int = 10):
         self.path = path
         self.communities = communities
         self.k = k
-        self.standings = MergedTable(spark, f"{path}/standings", STANDINGS, self._merge)
+        self.standings = MergedTable(spark, f"{path}/standings", STANDINGS, self._merge, streamed=True)
         self.leaders = Table(spark, f"{path}/leaders", LEADERS, file_format="json")
         self.status = Table(spark, f"{path}/status", STATUS, file_format="json")
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("community_id").agg(*last_stored(), *totals.of_totals())
+        return rows.groupBy("community_id").agg(*totals.last_stored(), *totals.of_totals())
 
     def start(self, samples: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of samples."""
@@ -104,20 +110,20 @@ class LiveRanking:
 
     def apply(self, samples: DataFrame, label: str) -> None:
         """Take in one batch and publish."""
-        added = samples.groupBy("community_id").agg(*last_stored(), *totals.of_samples(totals.EXACT_SUM))
+        added = samples.groupBy("community_id").agg(*totals.last_stored(), *totals.of_samples(totals.EXACT_SUM))
         self.standings.upsert(added, label)
-        standings = self.standings.read()
-        figures = with_names(standings, self.communities).select(
+        standings, communities = self.standings.read(), current(self.communities)
+        figures = with_names(standings, communities).select(
             "name",
             totals.activity().alias("active"),
             "sample_count",
             F.col("ts_ms").alias("last_ts_ms"),
             F.col("accounts_active").alias("last_accounts_active"),
         )
-        self.status.replace(status_of(standings, self.communities), label)
-        self.leaders.replace(top(figures, self.k, highest_first("active")), label)
+        self.status.replace(status_of(standings, communities), label)
+        total = F.lit(self.status.latest().first().total_records)
+        self.leaders.replace(top(figures, self.k, highest_first("active")).withColumn("total_records", total), label)
 
     def read(self) -> DataFrame:
         """The ranking as last published, each row with the ``total_records`` of the same batch."""
-        status = self.status.read(self.leaders.loads()[-1:])
-        return self.leaders.latest().withColumn("total_records", status.select("total_records").scalar())
+        return self.leaders.latest()

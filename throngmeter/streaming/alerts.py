@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from throngmeter.functions.clock import DAY_MS, floor_div
+from throngmeter.functions.clock import DAY_MS, floor_div, utc_day
 from throngmeter.operators.joins import lookup
 from throngmeter.operators.ordered import group_size, rows_before, scan, trailing_mean
 from throngmeter.plans.reports.episodes import SURGE_FACTOR
-from throngmeter.schemas import DOUBLE, LONG, TEXT, schema
+from throngmeter.schemas import DATE, DOUBLE, LONG, TEXT, schema
+from throngmeter.sources.merged import MergedTable
 from throngmeter.sources.scratch import materialize
 from throngmeter.sources.tables import Table
-from throngmeter.streaming.batches import for_each_batch
+from throngmeter.streaming.batches import Registry, current, for_each_batch
 
-STRETCHES = schema(community_id=LONG, first_ms=LONG, last_ms=LONG)
+SIGHTINGS = schema(community_id=LONG, first_ms=LONG, last_ms=LONG)
+GAP = ["community_id", "last_seen_ms", "resumed_ms"]
+# A gap's ``standing`` is 1, or 0 once it is withdrawn. Its day is that on which it ended.
+CLOSED_GAPS = schema(**dict.fromkeys(GAP, LONG), standing=LONG, day=DATE)
 SILENCES = schema(name=TEXT, last_seen_ms=LONG, resumed_ms=LONG, silent_ms=LONG)
 RECENT_READINGS = schema(community_id=LONG, sample_id=LONG, ts_ms=LONG, accounts_active=LONG)
 SURGES = schema(sample_id=LONG, name=TEXT, ts_ms=LONG, accounts_active=LONG, baseline=DOUBLE)
@@ -24,18 +30,26 @@ SURGES = schema(sample_id=LONG, name=TEXT, ts_ms=LONG, accounts_active=LONG, bas
 class SilenceAlerts:
     """An alert for each time an active community went unsampled for longer than ``silence_ms``.
 
-    The state is each community's stretches of steady polling; silences are the gaps between them, and the time
-    from the last one to the newest sample of all. A late sample extends or joins stretches, and so shortens,
-    splits or withdraws an alert. The wall clock plays no part.
+    Silences are the gaps between a community's stretches of steady polling, and the time from its last sample to the
+    newest of all. A late sample extends or joins stretches, and so shortens, splits or withdraws an alert. The wall
+    clock plays no part.
+
+    Closed silences are stored by day, and a batch rewrites only the days on which one appears or changes. The open
+    alerts, which grow with every batch, and each community's first and last time are one row per community at most.
     """
 
-    def __init__(self, spark: SparkSession, path: str, communities: DataFrame, silence_ms: int = DAY_MS):
+    def __init__(self, spark: SparkSession, path: str, communities: Registry, silence_ms: int = DAY_MS):
         self.path = path
         self.communities = communities
         self.silence_ms = silence_ms
-        self.stretches = Table(spark, f"{path}/stretches", STRETCHES)
+        self.seen = Table(spark, f"{path}/seen", SIGHTINGS)
+        self.closed = MergedTable(spark, f"{path}/closed", CLOSED_GAPS, self._net, by_day=True, streamed=True)
         self.alerts = Table(spark, f"{path}/alerts", SILENCES)
 
+    @staticmethod
+    def _net(gaps: DataFrame) -> DataFrame:
+        return gaps.groupBy(*GAP).agg(F.sum("standing").alias("standing")).withColumn("day", utc_day("resumed_ms"))
+
     def start(self, samples: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of samples."""
         return for_each_batch(samples, self.apply, self.path, interval)
@@ -44,13 +58,36 @@ class SilenceAlerts:
         """Take in one batch and store the alerts of all communities, also of those that it does not mention."""
         # No silence fits inside a span of its own length, so each span's samples are one stretch already.
         spans = samples.groupBy("community_id", floor_div("ts_ms", self.silence_ms).alias("span"))
-        added = spans.agg(F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms")).drop("span")
-        self.stretches.replace(self._join_up(self.stretches.latest().unionByName(added)), label)
-        self.alerts.replace(self._silences(self.stretches.latest()), label)
+        added = materialize(spans.agg(F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms")).drop("span"))
+        self.closed.upsert(self._changed_gaps(added), label)
+        sightings = self.seen.latest().unionByName(added).groupBy("community_id")
+        self.seen.replace(sightings.agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms")), label)
+        seen = self.seen.latest()
+        lasting = seen.withColumns({"last_seen_ms": F.col("last_ms"), "resumed_ms": F.lit(None).cast(LONG)})
+        self.alerts.replace(self._alerts(lasting, seen.agg(F.max("last_ms")).first()[0]), label)
 
     def read(self) -> DataFrame:
         """The current alerts. ``resumed_ms`` is null while a silence lasts."""
-        return self.alerts.latest()
+        return self._alerts(self.closed.read().where(F.col("standing") > 0)).unionByName(self.alerts.latest())
+
+    def _changed_gaps(self, added: DataFrame) -> DataFrame:
+        """The gaps that the ``added`` stretches make (1) and withdraw (-1). Those that ended earlier are not read."""
+        since = added.agg(utc_day(F.min("first_ms"))).first()[0] or datetime.date.max
+        known = self.closed.read(since).where(F.col("standing") > 0).select(*GAP, "standing")
+        # What lies between a community's known gaps, and between these and its first and last time, was steady.
+        edges = self.seen.latest().select("community_id", F.expr("stack(2, NULL, first_ms, last_ms, NULL)")).toDF(*GAP)
+        in_order = Window.partitionBy("community_id").orderBy("last_seen_ms")
+        steady = (
+            known.select(*GAP)
+            .union(edges)
+            .withColumns({"first_ms": F.col("resumed_ms"), "last_ms": F.lead("last_seen_ms").over(in_order)})
+            .select(*SIGHTINGS.names)
+            .dropna()
+        )
+        resumed = F.lead("first_ms").over(Window.partitionBy("community_id").orderBy("first_ms"))
+        gaps = self._join_up(steady.unionByName(added)).select("community_id", "last_ms", resumed, F.lit(1))
+        withdrawn = known.withColumn("standing", -F.col("standing"))
+        return self._net(withdrawn.union(gaps).dropna()).where(F.col("standing") != 0)
 
     def _join_up(self, stretches: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("community_id").orderBy("first_ms", "last_ms")
@@ -62,14 +99,12 @@ class SilenceAlerts:
             .agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"))
         )
 
-    def _silences(self, stretches: DataFrame) -> DataFrame:
-        now = F.lit(stretches.agg(F.max("last_ms")).first()[0])
-        resumed = F.lead("first_ms").over(Window.partitionBy("community_id").orderBy("first_ms"))
+    def _alerts(self, gaps: DataFrame, now_ms: int | None = None) -> DataFrame:
         return (
-            stretches.select("community_id", F.col("last_ms").alias("last_seen_ms"), resumed.alias("resumed_ms"))
-            .withColumn("silent_ms", F.coalesce("resumed_ms", now) - F.col("last_seen_ms"))
+            gaps.withColumn("silent_ms", F.coalesce("resumed_ms", F.lit(now_ms)) - F.col("last_seen_ms"))
             .where(F.col("silent_ms") > self.silence_ms)
-            .join(self.communities.where("is_active"), "community_id")
+            .join(current(self.communities).where("is_active"), "community_id")
+            .select(*SILENCES.names)
         )
 
 
@@ -80,7 +115,7 @@ class SurgeAlerts:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, communities: DataFrame, history: int = 12, factor: float = SURGE_FACTOR
+        self, spark: SparkSession, path: str, communities: Registry, history: int = 12, factor: float = SURGE_FACTOR
     ):
         self.path = path
         self.communities = communities
@@ -104,7 +139,7 @@ class SurgeAlerts:
         surges = F.col("is_new") & (baseline > 0) & (F.col("accounts_active") >= self.factor * baseline)
         is_recent = F.col("position") >= F.col("readings") - self.history
         kept = materialize(rated.where(surges | is_recent))
-        names = self.communities.select("community_id", "name")
+        names = current(self.communities).select("community_id", "name")
         self.alerts.append(lookup(kept.where(surges), names, ["community_id"], "sample_id"), label)
         self.recent.replace(kept.where(is_recent), label)
 

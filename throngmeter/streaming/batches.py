@@ -4,29 +4,60 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from throngmeter.sources import files
 from throngmeter.sources.scratch import scratch_scope
 
+# The communities that a stream reports on: fixed, or a function such as ``Store.communities`` that is asked per batch.
+Registry = DataFrame | Callable[[], DataFrame]
 
-def start(writer: DataStreamWriter, path: str, interval: str | None) -> StreamingQuery:
-    """Start a job that lives at ``path``.
+
+def current(registry: Registry) -> DataFrame:
+    """The communities as they are now."""
+    return registry if isinstance(registry, DataFrame) else registry()
+
+
+def start(
+    stream: DataFrame, apply: Callable[[DataFrame, str], object], path: str, interval: str | None
+) -> StreamingQuery:
+    """Start a job that lives at ``path`` and calls ``apply(rows, label)`` for each batch.
 
     With an ``interval`` such as ``"1 minute"`` it runs until it is stopped. Without one it works through what has
-    arrived so far and ends.
+    arrived so far and ends. A batch that is replayed after a failure has the same label.
     """
+
+    def run(rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            apply(rows, f"batch-{batch_id}")
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{path}/_checkpoint").trigger(**trigger).start()
+    writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", f"{path}/_checkpoint")
+    return writer.trigger(**trigger).start()
+
+
+def _query_of(spark: SparkSession, path: str) -> str | None:
+    """What identifies the query of the job's checkpoint; None if it has not begun a batch."""
+    has_begun = files.children(spark, f"{path}/_checkpoint/offsets")
+    return files.read_note(spark, f"{path}/_checkpoint/metadata") if has_begun else None
 
 
 def for_each_batch(
     stream: DataFrame, apply: Callable[[DataFrame, str], object], path: str, interval: str | None
 ) -> StreamingQuery:
-    """Call ``apply(rows, label)`` for each batch. A batch that is replayed after a failure has the same label."""
+    """:func:`start` for a job that knows a replayed batch by its label alone.
 
-    def run(rows: DataFrame, batch_id: int) -> None:
-        with scratch_scope(rows.sparkSession):
-            apply(rows, f"batch-{batch_id}")
+    Another checkpoint would give the same labels to other rows, which would then be skipped. So the query's identity
+    is stored ahead of its first output, and the job refuses to start under any other.
+    """
+    spark, note = stream.sparkSession, f"{path}/_query"
+    if files.read_note(spark, note) not in (None, _query_of(spark, path)):
+        raise ValueError(f"the tables at {path} belong to a checkpoint that is gone; restore it or use a new folder")
+
+    def claim_and_apply(rows: DataFrame, label: str) -> None:
+        if not files.exists(spark, note):
+            files.write_note(spark, note, _query_of(spark, path))
+        apply(rows, label)
 
-    return start(stream.writeStream.foreachBatch(run), path, interval)
+    return start(stream, claim_and_apply, path, interval)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from throngmeter.functions.clock import utc_day
+from throngmeter.functions.strict_json import allow_repeated_members
 from throngmeter.operators.arrivals import Arrivals
 from throngmeter.plans.collector.ingest import ingest
 from throngmeter.plans.collector.responses import OK, OUTCOMES, with_outcome
@@ -14,10 +15,11 @@ from throngmeter.schemas import DATE, LONG, TEXT, schema
 from throngmeter.sources.merged import MergedTable
 from throngmeter.sources.store import Store
 from throngmeter.sources.tables import Table
-from throngmeter.streaming.batches import for_each_batch
+from throngmeter.streaming.batches import for_each_batch, start
 
 COUNTED_RESPONSES = schema(response_id=LONG, received_ms=LONG, outcome=TEXT, day=DATE)
-WINDOW_COUNTS = schema(start_ms=LONG, **dict.fromkeys(["response_count", *OUTCOMES], LONG))
+COUNTS = ["response_count", *OUTCOMES]
+WINDOW_COUNTS = schema(start_ms=LONG, **dict.fromkeys(COUNTS, LONG), day=DATE)
 
 
 def ingest_stream(responses: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -26,41 +28,48 @@ def ingest_stream(responses: DataFrame, store: Store, interval: str | None = Non
     The store's ledger holds the state. Copies in later batches, replayed batches and even a lost checkpoint
     therefore add nothing twice, and a deactivation holds for all later input.
     """
-    return for_each_batch(responses, lambda rows, _: ingest(store, rows), store.root, interval)
+    return start(responses, lambda rows, _: ingest(store, rows), store.root, interval)
 
 
 class ErrorRates:
     """The mix of outcomes in ten-minute windows that start every five minutes.
 
-    A response counts once, however late it or a copy of it arrives.
+    A response counts once, however late it or a copy of it arrives. A batch looks for copies only in the loads whose
+    ids overlap its own, and rewrites only the days of windows that it adds to.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self.counted = Table(spark, f"{path}/counted", COUNTED_RESPONSES, by_day=True)
-        self.windows = MergedTable(spark, f"{path}/windows", WINDOW_COUNTS, self._merge)
+        self.windows = MergedTable(spark, f"{path}/windows", WINDOW_COUNTS, self._merge, by_day=True, streamed=True)
 
     @staticmethod
     def _merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("start_ms").agg(*(F.sum(name).alias(name) for name in WINDOW_COUNTS.names[1:]))
+        return rows.groupBy("start_ms", "day").agg(*(F.sum(name).alias(name) for name in COUNTS))
 
     def start(self, responses: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Follow a stream of responses."""
+        allow_repeated_members(responses.sparkSession)
         return for_each_batch(responses, self.apply, self.path, interval)
 
     def apply(self, responses: DataFrame, label: str) -> None:
         """Count one batch."""
-        outcomes = with_outcome(responses).withColumn("day", utc_day("received_ms"))
-        arrivals = Arrivals(outcomes.select(*COUNTED_RESPONSES.names).dropna().distinct(), "response_id")
-        repeats = arrivals.held_in(self.counted.read())
-        self.counted.append(arrivals.rows.join(repeats, "response_id", "left_anti"), label)
+        if label not in self.counted.labels():
+            self.counted.merge_small_loads()
+            outcomes = with_outcome(responses).withColumn("day", utc_day("received_ms"))
+            arrivals = Arrivals(outcomes.select(*COUNTED_RESPONSES.names).dropna().distinct(), "response_id")
+            if not arrivals.ids:
+                return
+            repeats = arrivals.held_in(self.counted.read(self.counted.loads(arrivals.ids)))
+            self.counted.append(arrivals.rows.join(repeats, "response_id", "left_anti"), label, ids=arrivals.ids)
 
         window = F.window(F.timestamp_millis("received_ms"), "10 minutes", "5 minutes")
         counts = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in OUTCOMES]
         added = self.counted.labelled(label).groupBy(window).agg(F.count("*").alias("response_count"), *counts)
-        self.windows.upsert(added.withColumn("start_ms", F.unix_millis("window.start")), label)
+        start_ms = F.unix_millis("window.start")
+        self.windows.upsert(added.withColumns({"start_ms": start_ms, "day": utc_day(start_ms)}), label)
 
     def read(self) -> DataFrame:
         """Every window with a response: its counts and ``failure_rate``, the share that is not ``ok``."""
         total = F.col("response_count")
-        return self.windows.read().withColumn("failure_rate", (total - F.col(OK)) / total)
+        return self.windows.read().drop("day").withColumn("failure_rate", (total - F.col(OK)) / total)
