@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import string
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +19,6 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def ascii_lower(text: Column) -> Column:
-    """The text with A to Z in lower case and all else unchanged."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-
-
 def document_key(docs: DataFrame) -> Column:
     """A struct that names a document. It is never null, and sorts by ``doc_id`` with nulls first."""
     return F.struct(docs["doc_id"].cast("bigint").alias("doc_id"), F.hash(docs["text"]).alias("text_hash"))

@@ -14,7 +14,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from throngmeter.llm.corpus import ascii_lower, keyed_texts, read_corpus_table, whole_text, without_documents
+from throngmeter.functions.text import ascii_lower
+from throngmeter.llm.corpus import keyed_texts, read_corpus_table, whole_text, without_documents
 from throngmeter.llm.joins import attach, broadcast_if_small, sift
 from throngmeter.sources.scratch import materialize
 

@@ -13,12 +13,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from throngmeter.llm.batches import bounds, lists, ranks_within, structs, text_bytes, text_function
 from throngmeter.llm.corpus import in_fold, read_corpus_table, whole_text
 from throngmeter.llm.joins import broadcast_if_small
+from throngmeter.operators.ranking import top_per_group
 from throngmeter.operators.sizes import keep_cores_busy
 from throngmeter.sources.scratch import materialize
 
@@ -126,8 +127,7 @@ def train_languages(labelled: DataFrame, sample_texts: int = 500, sample_bytes:
     texts = labelled.where(lang.isNotNull() & _has_letter(text)).select(lang, text.alias("text"))
     drawn = texts.withColumn("lot", F.xxhash64("text"))
     lots = materialize(drawn.select("lang", "lot").distinct())
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("lot"))
-    chosen = materialize(lots.withColumn("turn", turn).where(F.col("turn") <= sample_texts))
+    chosen = materialize(top_per_group(lots, ["lang"], sample_texts, ["lot"]))
     samples = drawn.join(broadcast_if_small(chosen), ["lang", "lot"], "left_semi").distinct().groupBy("lang")
     automata = samples.applyInArrow(lambda rows: _learn_language(rows, sample_bytes), MODEL_SCHEMA)
     return materialize(automata.join(lots.groupBy("lang").agg(F.count("*").alias("texts")), "lang"))
