@@ -134,8 +134,11 @@ class Table:
         self.append(rows, label or f"version-{uuid.uuid4().hex[:12]}")
         self.retire(self.loads()[:-1])
 
-    def merge_small_loads(self) -> None:
-        """Rewrite the newest loads as one, if they are many and small. Their labels are forgotten."""
+    def merge_small_loads(self, has_readers: bool = False) -> None:
+        """Rewrite the newest loads as one, if they are many and small. Their labels are forgotten.
+
+        If the table ``has_readers`` in other jobs, the old loads stay in place for them until the next merge.
+        """
         if len(loads := self.loads()) < MERGE_LOADS:
             return
         sizes = itertools.accumulate(files.size(self.spark, f"{self.path}/{load}") for load in reversed(loads))
@@ -147,7 +150,7 @@ class Table:
             with self._draft() as draft:
                 self._write(self.read(loads[-count:]).coalesce(1), draft, gather_days=False)
                 self._publish(draft, loads, f"{MERGED}{first}", ids)
-            self.retire(set(self._folders()) - set(self.loads()))
+            self.retire(set(self._folders()).difference(self.loads(), loads if has_readers else []))
 
     def retire(self, folders: Iterable[str]) -> None:
         """Take superseded load or day folders out of the table.
