@@ -146,8 +146,10 @@ def build_index(vectors: DataFrame, shard_values: int = 1 << 20, leaf_size: int
     """
     if leaf_size < 2:
         raise ValueError("a leaf holds two vectors at least")
-    shards, _ = _dealt(vectors, "shard", shard_values)
-    return materialize(shards.groupBy("shard").applyInArrow(lambda rows: _build_tree(rows, leaf_size), INDEX_SCHEMA))
+    dealt, count = _dealt(vectors, "shard", shard_values)
+    # A tree is one large row, so a task and its file should hold about one.
+    shards = dealt.repartition(count, "shard").groupBy("shard")
+    return materialize(shards.applyInArrow(lambda rows: _build_tree(rows, leaf_size), INDEX_SCHEMA))
 
 
 def search_index(
