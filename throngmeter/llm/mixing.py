@@ -12,7 +12,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from throngmeter.llm.corpus import document_key, only_documents, read_corpus_table, whole_text
+from throngmeter.functions.columns import computed_once
+from throngmeter.llm.corpus import document_key, read_corpus_table, whole_text
 from throngmeter.llm.joins import attach
 from throngmeter.operators.sizes import keep_cores_busy
 from throngmeter.sources.scratch import materialize
@@ -33,17 +34,17 @@ def _lexical_topic(words: Column) -> Column:
 
 
 def profile_documents(docs: DataFrame, topic: str | None = None) -> DataFrame:
-    """Each row's ``key``, ``source``, ``lang``, ``topic`` and ``n_tokens``, which white space parts.
+    """Each row's ``key``, ``source``, ``lang``, ``topic``, ``n_tokens`` (parted by white space) and whole ``row``.
 
     ``topic`` names a column of labels. Without one, texts are sorted into ``LEXICAL_TOPICS`` by their vocabulary.
     """
     labels = {"source": F.col("source"), "lang": F.col("lang"), "topic": F.col(topic) if topic else F.lit(None)}
     named = [column.cast("string").alias(name) for name, column in labels.items()]
-    texts = keep_cores_busy(docs.select(document_key(docs).alias("key"), *named, whole_text().alias("text")))
-    split = texts.withColumn("words", F.array_remove(F.split("text", r"\s"), ""))
+    words = F.array_remove(F.split(whole_text(), r"\s"), "").alias("words")
+    split = keep_cores_busy(docs).select(document_key(docs).alias("key"), *named, words, F.struct("*").alias("row"))
     if topic is None:
         split = split.withColumn("topic", _lexical_topic(F.col("words")))
-    return split.select("key", *DIMENSIONS, F.size("words").cast("bigint").alias("n_tokens"))
+    return split.select("key", *DIMENSIONS, F.size("words").cast("bigint").alias("n_tokens"), "row")
 
 
 def _shares(cells: DataFrame, dimension: str, target: Target) -> DataFrame:
@@ -109,11 +110,11 @@ def rake(
     return cells.select(*DIMENSIONS, "tokens", probability.alias("probability"), F.lit(converged).alias("converged"))
 
 
-def _draw(docs: DataFrame, topic: str | None, seed: int, **raking) -> DataFrame:
-    profile, cell = materialize(profile_documents(docs, topic)), F.struct(*DIMENSIONS).alias("cell")
-    cells = materialize(rake(profile, **raking).select(cell, "probability", "converged"))
+def _draw(profile: DataFrame, seed: int, **raking) -> DataFrame:
+    cell = F.struct(*DIMENSIONS)
+    cells = materialize(rake(profile, **raking).select(cell.alias("cell"), "probability", "converged"))
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 11) / (1 << 53)
-    drawn = attach(profile.select("*", cell), cells, ["cell"], "key").drop("cell")
+    drawn = attach(profile.withColumn("cell", computed_once(cell)), cells, ["cell"], "key").drop("cell")
     return drawn.withColumn("sampled", lot < F.col("probability"))
 
 
@@ -123,13 +124,13 @@ def mixture_plan(docs: DataFrame, topic: str | None = None, seed: int = 0, **rak
     ``docs`` also needs ``source`` and ``lang``, and ``raking`` takes the arguments of :func:`rake`. The draw is a hash
     of the seed, id and text: it is the same in every run, and repeats of a document all count and share one fate.
     """
-    drawn = _draw(docs, topic, seed, **raking)
+    drawn = _draw(materialize(profile_documents(docs, topic).drop("row")), seed, **raking)
     return drawn.select("key.doc_id", *drawn.drop("key").columns)
 
 
 def sample_mixture(docs: DataFrame, topic: str | None = None, seed: int = 0, **raking) -> DataFrame:
-    """The rows of ``docs`` that :func:`mixture_plan` samples."""
-    return only_documents(docs, materialize(_draw(docs, topic, seed, **raking).where("sampled").select("key")))
+    """The rows of ``docs`` that :func:`mixture_plan` samples. They are read twice, which spares them a shuffle."""
+    return _draw(profile_documents(docs, topic), seed, **raking).where("sampled").select("row.*")
 
 
 def run_source_mixing(spark: SparkSession, folder: str) -> DataFrame:
