@@ -254,7 +254,7 @@ def test_every_sampled_community_is_ranked_and_bought_subscribers_lead_however_l
     ranking = sorted(vitality.unusual_communities(samples.union(planted), communities.union(registered)).collect())
     assert len(ranking) == communities.join(samples, "community_id", "left_semi").count() + 3
     assert [(row.name, row.hours) for row in ranking[:2]] == [("c-1", 400), ("c-2", 14)]
-    assert [(row.score, row.hours) for row in ranking if row.name == "c-3"] == [(None, 0)]
+    assert [(row.score, row.hours) for row in ranking if row.name == "c-3"] == [(0.0, 0)]
 
 
 def test_ranking_confidence_is_close_to_that_of_all_possible_resamples(spark):
