@@ -21,11 +21,11 @@ from throngmeter.llm.batches import bounds, chunks
 from throngmeter.llm.binary_files import read_files, write_records
 from throngmeter.llm.corpus import read_corpus_table, whole_text
 from throngmeter.llm.joins import broadcast_if_small
-from throngmeter.llm.tokenizing import Encoder
+from throngmeter.llm.tokenizing import Encoder, token_sizes
 from throngmeter.sources.scratch import materialize, work_folder
 
-SEGMENT_TEXT_BYTES = 4 << 20
-SEGMENTS_PER_FILE = 16
+SEGMENT_TEXT_BYTES = 1 << 20
+SEGMENTS_PER_FILE = 64
 #: Positions find their file by an equi-join on pages of this many bits.
 PAGE_BITS = 22
 LOOKUPS_PER_BATCH = 1 << 14
@@ -52,24 +52,28 @@ def write_tokens(
     """Encode every row's text, append ``end_id``, and write the ids to a new folder in the order of ``doc_id``.
 
     ``tokenizer_file`` is a local JSON file of the ``tokenizers`` library; it is sent to the executors. An empty text
-    is the end id alone. Null ids come first, rows with equal ids follow each other by their text, and repeats are
-    all written.
+    is the end id alone. Null ids come first, rows with equal ids follow each other by the CRC-32 of their text, and
+    repeats are all written.
     """
     if not chunk_bits or set(chunk_bits) - {1, 2, 4, 8}:
         raise ValueError("chunks have 1, 2, 4 or 8 bits")
     spark, definition = docs.sparkSession, Path(tokenizer_file).read_text(encoding="utf-8")
+    token_bytes = token_sizes(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for batch in batches:
-            encoder = encoder or Encoder(definition)
+            encoder = encoder or Encoder(definition, token_bytes)
             for part in chunks(batch["text"], SEGMENT_TEXT_BYTES):
                 ids, sizes = encoder.encode(batch["text"][part])
                 ended = np.insert(ids, bounds(sizes)[1:], end_id)
                 yield pa.record_batch({"value": [encode_segment(batch["doc_id"][part], sizes + 1, ended, chunk_bits)]})
+            # The encoder's arrays grow with every segment, and Arrow would hold on to each outgrown size.
+            pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    order = ["doc_id", F.crc32("text")]
+    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order, "text")
     write_records(ordered.mapInArrow(encode, "value binary"), f"{folder}/tokens", ".dac", TERMINATOR, SEGMENTS_PER_FILE)
     sizes = _token_files(spark, folder).mapInArrow(_measure, "file string, n_tokens bigint")
     start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")

@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from throngmeter.llm.batches import bounds, chunks, lists, text_bytes
 
 #: An encoder forgets its pieces when they and their ids take more than this many bytes.
-MEMO_BYTES = 32 << 20
+MEMO_BYTES = 16 << 20
 #: New pieces go to the library in strings of this many, as a string costs it more than a word does.
 PIECES_PER_STRING = 256
 #: The library needs about a hundred bytes for each token of a call, so calls are kept to this much text.
@@ -58,20 +58,25 @@ def _strings(data: np.ndarray, edges: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(edges) - 1, pa.py_buffer(edges), pa.py_buffer(data))
 
 
+def token_sizes(definition: str) -> np.ndarray | None:
+    """The bytes of text that each id stands for, or None for a tokenizer that must get each text whole."""
+    settings = json.loads(definition)
+    if not _respects_breaks(settings):
+        return None
+    sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
+    sizes |= {added["id"]: len(added["content"].encode()) for added in settings["added_tokens"]}
+    return np.bincount(list(sizes), list(sizes.values())).astype(np.int32)
+
+
 class Encoder:
-    """Turns texts into ids without adding special tokens. Other kinds of tokenizer get each text whole."""
+    """Turns texts into ids without adding special tokens, given a tokenizer's JSON and its :func:`token_sizes`."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, token_bytes: np.ndarray | None):
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer, settings = Tokenizer.from_str(definition), json.loads(definition)
+        self._tokenizer, self._token_bytes = Tokenizer.from_str(definition), token_bytes
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = None
-        if _respects_breaks(settings):
-            sizes = {number: len(token) for token, number in settings["model"]["vocab"].items()}
-            sizes |= {added["id"]: len(added["content"].encode()) for added in settings["added_tokens"]}
-            self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
         self._forget()
 
     def _forget(self) -> None:
