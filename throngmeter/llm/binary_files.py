@@ -33,6 +33,9 @@ def write_records(records: DataFrame, folder: str, suffix: str, terminator: str,
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The ``file`` name and ``content`` of each file in ``folder`` that matches the glob ``pattern``."""
+    """The ``file`` name and ``content`` of each file in ``folder`` that matches the glob ``pattern``.
+
+    A filter on ``file`` keeps the other files from being opened.
+    """
     found = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
-    return found.select(F.substring_index("path", "/", -1).alias("file"), "content")
+    return found.select(F.col("_metadata.file_name").alias("file"), "content")

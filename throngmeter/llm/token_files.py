@@ -98,7 +98,10 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
-    """The ``token`` at each distinct ``position`` of the run. Positions that are null or outside it give no row."""
+    """The ``token`` at each distinct ``position`` of the run, from those files alone that hold one.
+
+    Positions that are null or outside the run give no row.
+    """
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,13 +112,14 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
     spark, last = positions.sparkSession, F.col("start") + F.col("n_tokens") - 1
     page = F.explode(F.sequence(F.shiftright("start", PAGE_BITS), F.shiftright(last, PAGE_BITS)))
     asked = positions.select(F.col("position").cast("bigint")).withColumn("page", F.shiftright("position", PAGE_BITS))
-    by_file = (
+    by_file = materialize(
         asked.join(_manifest(spark, folder).withColumn("page", page), "page")
         .where(F.col("position").between(F.col("start"), last))
         .groupBy("file", "start")
         .agg(F.collect_set("position").alias("wanted"))
     )
-    located = _token_files(spark, folder).join(broadcast_if_small(materialize(by_file)), "file")
+    needed = F.col("file").isin([row.file for row in by_file.select("file").collect()])
+    located = _token_files(spark, folder).where(needed).join(broadcast_if_small(by_file), "file")
     return located.mapInArrow(look_up, "position bigint, token bigint")
 
 
