@@ -24,6 +24,8 @@ from throngmeter.sources.scratch import materialize
 
 #: Rounding may move a distance by this share of the sphere's radius; bounds are widened by it.
 SLACK = 1e-6
+#: So many queries of a block go down a tree together.
+QUERIES_PER_DESCENT = 2048
 INDEX_SCHEMA = "shard bigint, ids array<bigint>, vectors array<double>, vantages array<bigint>, splits array<double>"
 
 
@@ -81,7 +83,7 @@ def _build_tree(shard: pa.Table, leaf_size: int) -> pa.Table:
 
 
 class _Search:
-    """The search of one tree for a block of queries, which go down the tree together."""
+    """The search of one tree for queries that go down it together."""
 
     def __init__(self, tree: dict[str, np.ndarray], query_ids: np.ndarray, queries: np.ndarray, k: int, own: bool):
         self.ids, self.vantages, self.splits = tree["ids"], tree["vantages"], tree["splits"]
@@ -158,7 +160,7 @@ def search_index(
     k: int = 20,
     factor: float = 1.25,
     match_own_id: bool = False,
-    block_values: int = 1 << 16,
+    block_values: int = 1 << 20,
 ) -> DataFrame:
     """Each query's ``k`` largest inner products: ``query_id``, ``rank`` (from 1), ``vec_id`` and the exact ``score``.
 
@@ -176,8 +178,10 @@ def search_index(
         for batch in batches:
             for row in range(len(batch)):
                 tree = {name: batch[name][row].values.to_numpy() for name in ("ids", "vectors", "vantages", "splits")}
-                ids, vectors = batch["queries"][row].values.flatten()
-                yield _Search(tree, ids.to_numpy(), _matrix(vectors), k, match_own_id).run(factor)
+                block = batch["queries"][row].values
+                for start in range(0, len(block), QUERIES_PER_DESCENT):
+                    ids, vectors = block.slice(start, QUERIES_PER_DESCENT).flatten()
+                    yield _Search(tree, ids.to_numpy(), _matrix(vectors), k, match_own_id).run(factor)
 
     def for_each(rows: DataFrame, name: str, last: int) -> DataFrame:
         return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(last).cast("bigint"))))
