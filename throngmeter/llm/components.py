@@ -6,13 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from throngmeter.llm.joins import attach
+from throngmeter.operators.sizes import source_bytes
 from throngmeter.sources.scratch import materialize
 
+TASK_BYTES = 8 << 20
+
+
+def _written(rows: DataFrame) -> DataFrame:
+    """Materialize with a task per ``TASK_BYTES`` of input. The session's partitions suit the corpus, not its links."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, source_bytes(rows)
+    return materialize(rows.coalesce(max(cores, size // TASK_BYTES)))
+
 
 def _downhill(links: DataFrame, one: Column, other: Column, moved: Column) -> DataFrame:
     """Distinct links from the larger node to the smaller, and whether each differs from what it was made of."""
     pairs = links.where(one != other).groupBy(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    return materialize(pairs.agg(F.bool_or(moved).alias("moved")))
+    return pairs.agg(F.bool_or(moved).alias("moved"))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -22,12 +31,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     the node that it hangs on. Paths halve, the links never grow in number, and no step gathers a node's neighbours.
     """
     node, root = F.col("node"), F.col("root")
-    links = _downhill(links, node, root, F.lit(True))
+    links = materialize(_downhill(links, node, root, F.lit(True)))
     while not links.where("moved").isEmpty():
-        parents = materialize(links.groupBy("node").agg(F.min("root").alias("parent")))
+        parents = _written(links.groupBy("node").agg(F.min("root").alias("parent")))
         with_parent = attach(links, parents, ["node"], "root")
         with_next = attach(with_parent, parents.toDF("root", "next"), ["root"], "node", "left")
         is_smallest = root == F.col("parent")
         origin = F.when(is_smallest, node).otherwise(F.col("parent"))
-        links = _downhill(with_next, origin, F.coalesce("next", "root"), ~is_smallest | F.col("next").isNotNull())
+        moved = ~is_smallest | F.col("next").isNotNull()
+        links = _written(_downhill(with_next, origin, F.coalesce("next", "root"), moved))
     return links.select("node", "root")
