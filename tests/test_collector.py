@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import shutil
+from unittest import mock
 
 import pytest
 
@@ -29,6 +30,7 @@ from throngmeter.plans.collector.responses import classify_responses, extract_sa
 from throngmeter.plans.collector.routing import keep_dead_letters
 from throngmeter.plans.collector.startup import start, upgrade_settings
 from throngmeter.sources.store import Store
+from throngmeter.sources.tables import MERGE_LOADS, Table
 
 GOOD = '{"data":{"subscribers":5,"accounts_active":"2","created_utc":1201233135.0,"quarantine":false}}'
 GONE = '{"error":404}'
@@ -159,14 +161,14 @@ def test_a_batch_opens_only_the_loads_that_overlap_it_and_writes_no_empty_one(sp
         for number in range(2, 501):
             name = f"load={number:09d}-ledger-{number}~{1000 + number}~{1000 + number}"
             shutil.copytree(f"{table.path}/{first}", f"{table.path}/{name}")
-    store.ledger.merge_small_loads()
 
+    for key, added in ((1001, 0), (2000, 1)):
+        with opened_loads() as opened, mock.patch.object(Table, "merge_small_loads"):
+            assert ingest(store, answers(spark, (key, "alpha", GOOD))).count() == added
+        assert {path.partition("~")[2] for path in opened if "/communities/" not in path} == {f"{key}~{key}"}
     with opened_loads() as opened:
-        assert ingest(store, answers(spark, (2000, "alpha", GOOD))).count() == 1
-    assert all(path.endswith("~2000~2000") for path in opened if "/communities/" not in path)
-    with opened_loads() as opened:
-        assert ingest(store, answers(spark, (1001, "alpha", GOOD))).count() == 0
-    assert [path.partition("~")[2] for path in opened if "~" in path] == ["1001~1500", "1001~1001"]
+        assert ingest(store, answers(spark, (2000, "alpha", GOOD))).count() == 0
+    assert len(store.ledger.loads()) == 502 - MERGE_LOADS and len(opened) < MERGE_LOADS + 5
     assert store.dead_letters.loads() == store.deactivations.loads() == []
     assert store.samples((2000, 2000)).inputFiles() == store.history.latest().inputFiles()
 

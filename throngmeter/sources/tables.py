@@ -11,7 +11,6 @@ Like a streaming checkpoint, a table needs a file system that renames atomically
 
 from __future__ import annotations
 
-import itertools
 import math
 import re
 import uuid
@@ -139,18 +138,17 @@ class Table:
 
         If the table ``has_readers`` in other jobs, the old loads stay in place for them until the next merge.
         """
-        if len(loads := self.loads()) < MERGE_LOADS:
+        loads = self.loads()
+        older, newest = loads[:-MERGE_LOADS], loads[-MERGE_LOADS:]
+        sizes = (files.size(self.spark, f"{self.path}/{load}") for load in newest)
+        if len(newest) < MERGE_LOADS or sum(sizes) > MERGE_BYTES:
             return
-        sizes = itertools.accumulate(files.size(self.spark, f"{self.path}/{load}") for load in reversed(loads))
-        count = sum(1 for _ in itertools.takewhile(lambda size: size <= MERGE_BYTES, sizes))
-        if count >= MERGE_LOADS:
-            spans = [span_of(load) for load in loads[-count:]]
-            ids = (min(low for low, _ in spans), max(high for _, high in spans)) if all(spans) else None
-            first = max(map(number_of, loads[:-count]), default=0) + 1
-            with self._draft() as draft:
-                self._write(self.read(loads[-count:]).coalesce(1), draft, gather_days=False)
-                self._publish(draft, loads, f"{MERGED}{first}", ids)
-            self.retire(set(self._folders()).difference(self.loads(), loads if has_readers else []))
+        spans = [span_of(load) for load in newest]
+        ids = (min(low for low, _ in spans), max(high for _, high in spans)) if all(spans) else None
+        with self._draft() as draft:
+            self._write(self.read(newest).coalesce(1), draft, gather_days=False)
+            self._publish(draft, loads, f"{MERGED}{max(map(number_of, older), default=0) + 1}", ids)
+        self.retire(set(self._folders()).difference(self.loads(), newest if has_readers else []))
 
     def retire(self, folders: Iterable[str]) -> None:
         """Take superseded load or day folders out of the table.
