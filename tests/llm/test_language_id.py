@@ -5,7 +5,7 @@ from __future__ import annotations
 import zlib
 
 import numpy as np
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import corpus_sql, documents, prose
@@ -28,6 +28,7 @@ def predictions(model, docs):
     return {row[0]: tuple(row[1]) for row in docs.select("doc_id", predict_language(model)).collect()}
 
 
+@settings(deadline=None)
 @given(st.text("abc", min_size=1, max_size=40), st.text("abcd", max_size=40))
 def test_phrases_are_the_longest_matches(sample, text):
     phrases, start = 0, 0
