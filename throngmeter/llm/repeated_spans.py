@@ -1,27 +1,28 @@
 """Removes repeated passages by sliding spans of sentences (Raffel et al. 2020).
 
 Every run of a few consecutive sentences is hashed. The hashes meet across the corpus, the first occurrence of each
-stays, and the sentences of all others are cut out. Only hashes and offsets are shuffled, and a span that a third of
-the corpus shares is reduced to one row per task before that.
+stays, and the sentences of all others are cut out. Only hashes and offsets are shuffled, once. Repeats within a
+batch of texts are settled on the spot, so a span that a third of the corpus shares meets once per batch.
 """
 
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from throngmeter.llm.batches import is_space, lists, structs, text_bytes, text_function, word_starts
+from throngmeter.llm.batches import chunks, is_space, lists, structs, text_bytes, word_starts
 from throngmeter.llm.corpus import document_key, keyed_texts, read_corpus_table, whole_text
-from throngmeter.llm.joins import attach, broadcast_if_small, sift
+from throngmeter.llm.joins import broadcast_if_small
 from throngmeter.sources.scratch import materialize
 
-_SPANS = "array<struct<hash: bigint, check: int, start: int, end: int>>"
+_OCCURRENCES = "key struct<doc_id: bigint, text_hash: int>, start int, end int, hash bigint, check int, settled boolean"
 
 
 class SpanRule(NamedTuple):
@@ -51,7 +52,7 @@ def _runs(words: np.ndarray, low: np.ndarray, high: np.ndarray, rule: SpanRule)
     return np.divmod(codes[np.diff(codes, prepend=-1) > 0], len(words))
 
 
-def _hash_spans(texts: pa.Array, rule: SpanRule) -> pa.Array:
+def hash_spans(texts: pa.Array, rule: SpanRule) -> pa.Array:
     """Each text's spans: 96 bits of hash over their words, and their bytes with the white space that follows."""
     data, edges = text_bytes(texts)
     space = is_space(data)
@@ -82,6 +83,28 @@ def _hash_spans(texts: pa.Array, rule: SpanRule) -> pa.Array:
     return lists(spans, np.bincount(owner[first], minlength=len(texts)))
 
 
+def _occurrences(batches: Iterator[pa.RecordBatch], rule: SpanRule) -> Iterator[pa.RecordBatch]:
+    """A row per span. One that repeats an earlier span of its batch is ``settled``, and has a number for a hash."""
+    for unordered in batches:
+        doc_ids, text_hashes = unordered["key"].flatten()
+        keys = np.column_stack([doc_ids.is_valid(), doc_ids.fill_null(0), text_hashes])
+        batch = unordered.take(np.unique(keys, axis=0, return_index=True)[1])
+        spans = pa.concat_arrays([hash_spans(batch["text"][part], rule) for part in chunks(batch["text"])])
+        hashes, checks, starts, ends = (field.to_numpy() for field in spans.flatten().flatten())
+        by_hash, settled = np.argsort(hashes, kind="stable"), np.zeros(len(hashes), bool)
+        settled[by_hash[1:]] = (np.diff(hashes[by_hash]) == 0) & (np.diff(checks[by_hash]) == 0)
+        yield pa.record_batch(
+            {
+                "key": batch["key"].take(spans.value_parent_indices()),
+                "start": starts,
+                "end": ends,
+                "hash": np.where(settled, np.arange(len(hashes)), hashes),
+                "check": np.where(settled, 0, checks),
+                "settled": settled,
+            }
+        )
+
+
 def _merged(spans: Column) -> Column:
     """Join sorted spans that touch. None lies strictly inside another, so only neighbours need comparing."""
     opening = F.filter(spans, lambda span, index: (index == 0) | (span.start > F.get(spans, index - 1).end))
@@ -91,14 +114,9 @@ def _merged(spans: Column) -> Column:
 
 def _cuts(docs: DataFrame, rule: SpanRule) -> DataFrame:
     """The ``key`` of each document that loses something, with the ranges of bytes that are ``removed``."""
-    hashed = text_function(functools.partial(_hash_spans, rule=rule), _SPANS)(F.col("text"))
-    spans = materialize(keyed_texts(docs).select("key", hashed.alias("spans"))).select("key", F.inline("spans"))
-    repeated = spans.groupBy("hash").count().where("count > 1")
-    named = [F.struct("hash", "check").alias("span"), F.struct("key", "start", "end").alias("place")]
-    suspects = materialize(sift(spans, repeated, "hash").where("sifted").select(*named))
-    counted = suspects.groupBy("span").agg(F.min("place").alias("first"), F.count("*").alias("count"))
-    firsts = materialize(counted.where("count > 1").drop("count"))
-    later = attach(suspects, firsts, ["span"], "place").where(F.col("place") > F.col("first")).select("place.*")
+    occurrences = keyed_texts(docs).mapInArrow(functools.partial(_occurrences, rule=rule), _OCCURRENCES)
+    turn = F.rank().over(Window.partitionBy("hash", "check").orderBy("key.doc_id", "key.text_hash", "start"))
+    later = occurrences.withColumn("turn", turn).where(F.col("settled") | (F.col("turn") > 1))
     gathered = later.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     return gathered.select("key", _merged(F.col("spans")).alias("removed"))
 
