@@ -50,13 +50,13 @@ def test_the_job_follows_the_formula_and_beats_unigrams_on_held_out_texts(spark)
     assert sum(gain > 0 for gain in gains) > 0.7 * len(gains)
 
 
-@pytest.mark.parametrize("order", [2, 3, 5])
-def test_many_blocks_and_shards_and_odd_rows(large_spark, order):
+@pytest.mark.parametrize(("order", "max_fan_out"), [(2, 100), (3, 4), (5, 3)])
+def test_many_blocks_shards_and_relays_and_odd_rows(large_spark, order, max_fan_out):
     rng = random.Random(order)
     docs = [(number, " ".join(rng.choices(["a", "B", "b", "é", "É"], k=rng.randrange(90)))) for number in range(80)]
     docs += [(80, None), (81, ""), (82, " \t"), (83, "new\x0bwords"), (None, "a b"), (84, prose(1, 20_000)), *docs[:3]]
-    held_out = F.col("doc_id") % 3 == 2
-    found = score_texts(documents(large_spark, docs), held_out, order, block_bytes=900, shard_keys=3000)
+    sizes = {"block_bytes": 900, "shard_keys": 3000, "max_fan_out": max_fan_out}
+    found = score_texts(documents(large_spark, docs), F.col("doc_id") % 3 == 2, order, **sizes)
     assert_rows(found, scored(docs, lambda doc_id: doc_id is not None and doc_id % 3 == 2, order))
 
 

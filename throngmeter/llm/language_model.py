@@ -4,7 +4,8 @@ Nothing is pruned, so the model grows with the corpus and is never in one place:
 
 1. Texts are tokenised once into *blocks* of bounded size.
 2. A block counts its own n-grams and sends them, packed, to *shards* that own them by their hash. A shard adds up the
-   counts and answers each block in the order of its question. The commonest n-gram arrives once per block.
+   counts and answers each block in the order of its question. The commonest n-gram arrives once per block. Where the
+   shards are so many that a question would hold only a few keys, relays pool the questions of many blocks.
 3. From the answers a block builds the states and arcs that it can reach, and walks its texts through them.
 
 Words are told apart by 64-bit hashes. Longer n-grams are told apart by their shard and a 40-bit fingerprint, and
@@ -20,12 +21,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from throngmeter.llm.backoff import END, Automaton, Smoothing, distinct_grams
-from throngmeter.llm.batches import bounds, chunks, hash_words, lists, split_words
+from throngmeter.llm.batches import bounds, chunks, extend_hash, hash_words, lists, split_words
 from throngmeter.llm.corpus import in_fold, read_corpus_table, whole_text
 from throngmeter.operators.sizes import keep_cores_busy
 from throngmeter.sources.scratch import materialize
@@ -93,29 +95,78 @@ def _open_block(blocks: pa.RecordBatch | pa.Table, row: int) -> _Block:
     return _Block(tokens, np.cumsum(_unpack(blocks["words"][row])), sizes, np.repeat(~held_out, sizes))
 
 
+def _pooled(questions: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The distinct keys of some questions, their summed counts, and the places of each question's keys among them."""
+    asked = [np.cumsum(_unpack(part)) for part in questions["keys"]]
+    keys, places = np.unique(np.concatenate(asked), return_inverse=True)
+    counts = np.bincount(places, np.concatenate([_unpack(part) for part in questions["counts"]]))
+    return keys, counts, np.split(places, bounds([len(part) for part in asked])[1:-1])
+
+
+def _answers(questions: pa.Table, counts: np.ndarray, places: list[np.ndarray], learned: int) -> pa.Table:
+    """An answer to each question. The first also carries a number of keys ``learned``, that is seen in training."""
+    packed, carried = [_pack(counts[part]) for part in places], [learned] + [0] * (len(places) - 1)
+    return pa.table({"shard": questions["shard"], "block": questions["block"], "counts": packed, "learned": carried})
+
+
+def _answer_as_owner(questions: pa.Table) -> pa.Table:
+    _, counts, places = _pooled(questions)
+    return _answers(questions, counts, places, np.count_nonzero(counts))
+
+
 class _Shards(NamedTuple):
-    """So many owners of counts, which know what they own by the lowest ``bits`` of its hash."""
+    """``fan_out ** hops`` owners of counts, which know what they own by the lowest ``bits`` of its hash.
+
+    Each hop lets a key choose one digit of its owner's number; ``hop`` is the one at hand.
+    """
 
-    number: int
+    fan_out: int
+    hops: int
     bits: int
+    hop: int = 0
+
+    @classmethod
+    def at_least(cls, number: float, max_fan_out: int, bits: int) -> _Shards:
+        """So many shards, reached in the fewest hops."""
+        hops = max(1, math.ceil(math.log(max(number, 1), max_fan_out)))
+        return cls(math.ceil(max(number, 1) ** (1 / hops)), hops, bits)
 
     def route(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The order in which these hashes are asked about, their keys in that order, and the bounds of each shard's."""
-        keys = hashes & np.uint64((1 << self.bits) - 1)
-        owners = (hashes % np.uint64(self.number)).astype(np.min_scalar_type(self.number))
-        order = np.argsort(keys)
-        order = order[np.argsort(owners[order], kind="stable")]
-        return order, keys[order], bounds(np.bincount(owners, minlength=self.number))
+        """The order in which these hashes are asked about, their keys in that order, and the bounds of each digit's."""
+        bits = min(64, self.bits + (self.hops - 1 - self.hop) * self.fan_out.bit_length())
+        keys = hashes & np.uint64((1 << bits) - 1)
+        digits = extend_hash(hashes, np.uint64(self.hop)) % np.uint64(self.fan_out)
+        digits, order = digits.astype(np.min_scalar_type(self.fan_out)), np.argsort(keys)
+        order = order[np.argsort(digits[order], kind="stable")]
+        return order, keys[order], bounds(np.bincount(digits, minlength=self.fan_out))
 
     def ask(self, block: pa.Scalar, hashes: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        """A block's question to each shard, which also tells the shard what the block has counted."""
+        """The questions of a block or relay, which also tell what it has counted."""
         order, keys, edges = self.route(hashes)
-        shards = np.flatnonzero(np.diff(edges))
-        parts = [slice(edges[shard], edges[shard + 1]) for shard in shards]
+        digits, unit = np.flatnonzero(np.diff(edges)), self.fan_out**self.hop
+        home = block.as_py() if self.hop else xxhash.xxh3_64_intdigest(str(block).encode()) % self.fan_out**self.hops
+        shards = home + (digits - home // unit % self.fan_out) * unit
+        parts = [slice(edges[digit], edges[digit + 1]) for digit in digits]
         gaps = [_pack(np.diff(keys[part], prepend=np.uint64(0))) for part in parts]
         told = [_pack(counts[order[part]]) for part in parts]
         return pa.record_batch({"shard": shards, "block": pa.repeat(block, len(parts)), "keys": gaps, "counts": told})
 
+    def answer(self, questions: DataFrame) -> DataFrame:
+        """The answers to all questions of this hop."""
+        if self.hop == self.hops - 1:
+            return questions.groupBy("shard").applyInArrow(_answer_as_owner, _ANSWERS)
+        onward, relays = self._replace(hop=self.hop + 1), materialize(questions).groupBy("shard")
+
+        def pass_on(asked: pa.Table) -> pa.Table:
+            return pa.Table.from_batches([onward.ask(asked["shard"][0], *_pooled(asked)[:2])])
+
+        def pass_back(asked: pa.Table, heard: pa.Table) -> pa.Table:
+            keys, _, places = _pooled(asked)
+            return _answers(asked, onward.read(heard, keys), places, sum(heard["learned"].to_pylist()))
+
+        replies = onward.answer(relays.applyInArrow(pass_on, _QUESTIONS))
+        return relays.cogroup(replies.groupBy("block")).applyInArrow(pass_back, _ANSWERS)
+
     def read(self, answers: pa.Table, hashes: np.ndarray) -> np.ndarray:
         """The corpus's counts of the hashes that a block asked about."""
         counts = np.empty(len(hashes), np.int64)
@@ -123,16 +174,6 @@ class _Shards(NamedTuple):
         return counts
 
 
-def _answer(questions: pa.Table) -> pa.Table:
-    """One shard's answers. Each also says how many of the shard's keys were ``learned``, that is seen in training."""
-    keys = [np.cumsum(_unpack(part)) for part in questions["keys"]]
-    _, places = np.unique(np.concatenate(keys), return_inverse=True)
-    totals = np.bincount(places, np.concatenate([_unpack(part) for part in questions["counts"]]))
-    counts = [_pack(totals[part]) for part in np.split(places, bounds([len(part) for part in keys])[1:-1])]
-    learned = np.full(len(counts), np.count_nonzero(totals))
-    return pa.table({"shard": questions["shard"], "block": questions["block"], "counts": counts, "learned": learned})
-
-
 def _ask_words(batches: Iterator[pa.RecordBatch], shards: _Shards) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, name in enumerate(batch["block"]):
@@ -193,6 +234,7 @@ def score_texts(
     smoothing: Smoothing | None = None,
     block_bytes: int = 8 << 20,
     shard_keys: int = 2_000_000,
+    max_fan_out: int = 16_384,
 ) -> DataFrame:
     """Learn from the rows that are not ``held_out``, and score every row.
 
@@ -200,7 +242,7 @@ def score_texts(
     result has ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (those seen in training), ``train_tokens``, and the
     text's log10 probability under add-one unigrams (``base_score``) and under the model (``score``). All unseen words
     are one event. An empty text is its end token alone. Every row counts and is scored, repeats included; a null
-    ``held_out`` is false; and with nothing to learn from, both scores are 0. The last two arguments size the tasks.
+    ``held_out`` is false; and with nothing to learn from, both scores are 0. The last three arguments size the tasks.
     """
     if order < 2:
         raise ValueError("the order is 2 at least; base_score is the unigram model")
@@ -210,17 +252,15 @@ def score_texts(
     blocks = materialize(tokenised.withColumn("block", F.monotonically_increasing_id()))
     sizes = blocks.agg(*(F.sum(name) for name in ("n_words", "n_tokens", "train_tokens"))).first()
     n_words, n_tokens, train_tokens = (size or 0 for size in sizes)
-    # With an odd number of shards, a key's shard says nothing about its fingerprint.
-    word_shards = _Shards(math.ceil(n_words / shard_keys) | 1, 64)
-    gram_shards = _Shards(math.ceil(n_tokens * (order - 1) / shard_keys) | 1, FINGERPRINT_BITS)
+    word_shards = _Shards.at_least(n_words / shard_keys, max_fan_out, 64)
+    gram_shards = _Shards.at_least(n_tokens * (order - 1) / shard_keys, max_fan_out, FINGERPRINT_BITS)
 
     def answers_to(ask, shards: _Shards) -> DataFrame:
-        questions = blocks.mapInArrow(functools.partial(ask, shards=shards), _QUESTIONS)
-        return questions.groupBy("shard").applyInArrow(_answer, _ANSWERS)
+        return shards.answer(blocks.mapInArrow(functools.partial(ask, shards=shards), _QUESTIONS))
 
     words = materialize(answers_to(_ask_words, word_shards))
     grams = answers_to(functools.partial(_ask_grams, order=order), gram_shards)
-    vocabulary = words.select("shard", "learned").distinct().agg(F.sum("learned")).first()[0] or 0
+    vocabulary = words.agg(F.sum("learned")).first()[0] or 0
     model = _Model(order, smoothing or Smoothing(), train_tokens, vocabulary, word_shards, gram_shards)
     answers = words.withColumn("of_words", F.lit(True)).union(grams.withColumn("of_words", F.lit(False)))
     paired = blocks.groupBy("block").cogroup(answers.groupBy("block"))
