@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import corpus_sql, documents, prose
 from tests.support import assert_rows, frame, shared_tables
-from throngmeter.llm.addressable_codes import CHUNK_BITS, TERMINATOR, encode_segment, segments, take_tokens
+from throngmeter.llm.addressable_codes import CHUNK_BITS, MARKER_BYTES, encode_segment, segments, take_tokens
 from throngmeter.llm.token_files import DEFAULT_TOKENIZER, read_tokens, run_token_files, tokens_at, write_tokens
 from throngmeter.llm.tokenizing import Encoder, token_sizes
 from throngmeter.schemas import LONG, schema
@@ -57,7 +57,8 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(name):
 def test_every_id_can_be_read_on_its_own(chunk_bits, count):
     rng = np.random.default_rng(count)
     ids = rng.integers(1 << 32, size=count) >> rng.integers(33, size=count)
-    content = 2 * (encode_segment(pa.array([7]), np.array([count]), ids, chunk_bits) + TERMINATOR.encode())
+    both = [encode_segment(pa.array([7]), np.array([count]), ids, chunk_bits, before) for before in (0, count)]
+    content = bytes(MARKER_BYTES).join(both)
     assert [part.decode().tolist() for _, part in segments(content)] == [ids.tolist()] * 2
     places = rng.permutation(2 * count + 1)
     assert np.array_equal(take_tokens(content, places), np.concatenate([ids, ids, [-1]])[places])
@@ -66,7 +67,7 @@ def test_every_id_can_be_read_on_its_own(chunk_bits, count):
 def test_damage_and_ids_that_do_not_fit_are_errors():
     segment = encode_segment(pa.array([1]), np.array([1]), np.array([5]), CHUNK_BITS)
     with pytest.raises(ValueError, match="damaged"):
-        list(segments(segment + b"garbage!"))
+        list(segments(segment + bytes(MARKER_BYTES) + b"garbage!"))
     with pytest.raises(ValueError, match="8 bits"):
         encode_segment(pa.array([1]), np.array([1]), np.array([256]), (8,))
 
@@ -80,7 +81,8 @@ def test_the_job_gives_the_places_and_checksums_of_all_documents(spark):
 def test_odd_rows_in_several_files(spark, tmp_path):
     session, folder = spark.newSession(), str(tmp_path / "out")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    docs = [(None, "no id"), (-3, None), (1, ""), (2, "b"), (2, "b"), (2, "a"), (3, prose(1, 100_000))]
+    session.conf.set("spark.sql.files.maxPartitionBytes", "300000")
+    docs = [(None, "no id"), (-3, None), (1, ""), (2, "b"), (2, "b"), (2, "a"), (3, prose(1, 200_000))]
     docs += [(number, prose(number, 30)) for number in range(10, 120)] + [(1 << 62, "last 😀")]
     write_tokens(documents(session, docs), folder, tokenizer_file())
     expected = list(laid_out(docs))

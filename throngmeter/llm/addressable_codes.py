@@ -7,10 +7,11 @@ a few lookups and nothing around it is decoded.
 
 A file is a run of segments of whole documents. All numbers are little-endian, and every array is padded to 8 bytes:
 
-    MAGIC, documents u64, levels u64, then for each level: bits per chunk u64, chunks u64
+    MAGIC, tokens before it in the file u64, documents u64, levels u64
+    for each level: bits per chunk u64, chunks u64
     doc_id i64 per document, bitmap of the null ids, end of each document's tokens u64
     for each level: chunks, bitmap, directory u32
-    TERMINATOR
+    a marker of MARKER_BYTES, at which a reader can split the file
 """
 
 from __future__ import annotations
@@ -23,7 +24,10 @@ import pyarrow as pa
 
 from throngmeter.llm.batches import bounds
 
-MAGIC, TERMINATOR = b"DACTOK01", "DAC-END\n"
+MAGIC = b"DACTOK01"
+MARKER_BYTES = 32
+#: So many bytes of a segment tell its :func:`extent`.
+HEADER_BYTES = 48
 CHUNK_BITS = (8, 4, 4, 8, 8)
 RANK_BYTES = 64
 _ONES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).sum(axis=1, dtype=np.uint8)
@@ -41,9 +45,11 @@ def _padded(values: np.ndarray, multiple: int) -> np.ndarray:
     return np.pad(values, (0, -len(values) % multiple))
 
 
-def encode_segment(doc_ids: pa.Array, sizes: np.ndarray, ids: np.ndarray, chunk_bits: Sequence[int]) -> bytes:
-    """A segment, without its terminator, for documents with so many ``ids`` each."""
-    header, rest = [len(doc_ids), len(chunk_bits)], ids.astype(np.uint32, copy=False)
+def encode_segment(
+    doc_ids: pa.Array, sizes: np.ndarray, ids: np.ndarray, chunk_bits: Sequence[int], before: int = 0
+) -> bytes:
+    """A segment, without its marker, for documents with so many ``ids`` each."""
+    header, rest = [before, len(doc_ids), len(chunk_bits)], ids.astype(np.uint32, copy=False)
     is_null = doc_ids.is_null().to_numpy(zero_copy_only=False)
     arrays = [doc_ids.fill_null(0).to_numpy().astype("<i8"), _bitmap(is_null), np.cumsum(sizes, dtype="<u8")]
     for bits in chunk_bits:
@@ -104,9 +110,15 @@ class Segment(NamedTuple):
         return ids
 
 
+def extent(header: bytes) -> tuple[int, int]:
+    """The number of tokens before a segment in its file, and the number in it."""
+    _, before, *_, size = np.frombuffer(header, "<u8", HEADER_BYTES // 8).tolist()
+    return before, size
+
+
 def segments(content) -> Iterator[tuple[int, Segment]]:
-    """Each segment of a file, with the number of tokens before it. ``content`` is any buffer, such as a memory map."""
-    data, place, before = np.frombuffer(content, np.uint8), 0, 0
+    """Each segment in a buffer, such as the memory map of a file, with the number of tokens before it in its file."""
+    data, place = np.frombuffer(content, np.uint8), 0
 
     def read(kind: str, count: int) -> np.ndarray:
         nonlocal place
@@ -114,26 +126,22 @@ def segments(content) -> Iterator[tuple[int, Segment]]:
         place += values.nbytes + -values.nbytes % 8
         return values
 
-    def expect(marker: bytes) -> None:
-        if read("u1", len(marker)).tobytes() != marker:
-            raise ValueError(f"not a token file, or damaged before byte {place}")
-
     while place < len(data):
-        expect(MAGIC)
-        documents, depth = read("<u8", 2).tolist()
+        if read("u1", len(MAGIC)).tobytes() != MAGIC:
+            raise ValueError(f"not a token file, or damaged before byte {place}")
+        before, documents, depth = read("<u8", 3).tolist()
         shapes = read("<u8", 2 * depth).reshape(depth, 2).tolist()
         doc_ids = pa.array(read("<i8", documents), mask=_flags(read("u1", -(-documents // 8)), documents))
         ends, levels = read("<i8", documents), []
         for bits, size in shapes:
             packed, blocks = read("u1", -(-size * bits // 8)), -(-size // (8 * RANK_BYTES))
             levels.append(Level(bits, size, packed, read("u1", blocks * RANK_BYTES), read("<u4", blocks)))
-        expect(TERMINATOR.encode())
         yield before, Segment(doc_ids, ends, levels)
-        before += levels[0].size
+        place += MARKER_BYTES
 
 
 def take_tokens(content, places: np.ndarray) -> np.ndarray:
-    """The ids at these places of one file, or -1 outside it. Of a memory map, only the pages needed are touched."""
+    """The ids at these places of one file, or -1 outside ``content``. Only the bytes needed are touched."""
     ids = np.full(len(places), -1, np.int64)
     for before, segment in segments(content):
         inside = (places >= before) & (places < before + segment.levels[0].size)

@@ -15,7 +15,7 @@ from throngmeter.sources import files
 _PART = re.compile(r"part-(\d+)-.*c(\d+)\.txt(\.gz)?")
 
 
-def write_records(records: DataFrame, folder: str, suffix: str, terminator: str, per_file: int) -> None:
+def write_records(records: DataFrame, folder: str, suffix: str, terminator: str, per_file: int = 0) -> None:
     """Write one binary column to a new folder, with ``terminator`` after each value, gzipped if ``suffix`` says so.
 
     The files are numbered in the order of the rows. The folder appears whole or not at all, and must not exist.
@@ -33,9 +33,15 @@ def write_records(records: DataFrame, folder: str, suffix: str, terminator: str,
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    """The ``file`` name and ``content`` of each file in ``folder`` that matches the glob ``pattern``.
-
-    A filter on ``file`` keeps the other files from being opened.
-    """
+    """The ``file`` name and ``content`` of each file in ``folder`` that matches the glob ``pattern``."""
     found = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder)
     return found.select(F.col("_metadata.file_name").alias("file"), "content")
+
+
+def read_terminated(spark: SparkSession, folder: str, terminator: str) -> DataFrame:
+    """The ``file`` name and ``content`` of each record, where no record holds the ``terminator``.
+
+    Files are split and streamed, and a filter on ``file`` keeps the others from being opened.
+    """
+    records = spark.read.text(folder, lineSep=terminator)
+    return records.select(F.col("_metadata.file_name").alias("file"), F.col("value").cast("binary").alias("content"))

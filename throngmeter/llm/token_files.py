@@ -1,49 +1,69 @@
 """Writes a corpus as one long run of token ids, in files that give any token without decoding its neighbours.
 
-A folder holds ``tokens/``, files of :mod:`throngmeter.llm.addressable_codes` in the order of ``doc_id``, and
-``manifest/``, a Parquet table that says where each file starts. The manifest is written last. The texts are shuffled
-once, into ranges of ids; the running total is taken over files, never over documents.
+A folder holds ``tokens/``, files of :mod:`throngmeter.llm.addressable_codes` in the order of ``doc_id``; ``marker``,
+the random text that ends their segments; and ``manifest/``, a Parquet table that says where each file and segment
+starts. The manifest is written last. The texts are shuffled once, into ranges of ids; the running total is taken over
+files, never over documents.
 """
 
 from __future__ import annotations
 
 import os
+import secrets
 from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from throngmeter.llm.addressable_codes import CHUNK_BITS, TERMINATOR, encode_segment, segments, take_tokens
-from throngmeter.llm.batches import bounds, chunks
-from throngmeter.llm.binary_files import read_files, write_records
+from throngmeter.llm.addressable_codes import (
+    CHUNK_BITS,
+    HEADER_BYTES,
+    MARKER_BYTES,
+    encode_segment,
+    extent,
+    segments,
+    take_tokens,
+)
+from throngmeter.llm.batches import bounds, chunks, structs
+from throngmeter.llm.binary_files import read_terminated, write_records
 from throngmeter.llm.corpus import read_corpus_table, whole_text
 from throngmeter.llm.joins import broadcast_if_small
 from throngmeter.llm.tokenizing import Encoder, token_sizes
+from throngmeter.operators.ordered import scan, sum_before
+from throngmeter.sources import files
 from throngmeter.sources.scratch import materialize, work_folder
 
 SEGMENT_TEXT_BYTES = 1 << 20
-SEGMENTS_PER_FILE = 64
-#: Positions find their file by an equi-join on pages of this many bits.
-PAGE_BITS = 22
+#: Positions find their segment by an equi-join on pages of this many bits.
+PAGE_BITS = 18
 LOOKUPS_PER_BATCH = 1 << 14
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 
-def _token_files(spark: SparkSession, folder: str) -> DataFrame:
-    return read_files(spark, f"{folder}/tokens", "*.dac")
+def _segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Each segment's ``file``, ``content`` and ``header``, which tells it from the others of its file."""
+    found = read_terminated(spark, f"{folder}/tokens", files.read_note(spark, f"{folder}/marker"))
+    return found.withColumn("header", F.substring("content", 1, HEADER_BYTES))
 
 
 def _manifest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/manifest")
 
 
-def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sizes = [sum(part.levels[0].size for _, part in segments(file.as_buffer())) for file in batch["content"]]
-        yield pa.record_batch({"file": batch["file"], "n_tokens": pa.array(sizes, pa.int64())})
+def _describe(headers: pa.Array) -> pa.Array:
+    before, sizes = np.array([extent(header) for header in headers.to_pylist()]).T
+    return structs(before=before, n_tokens=sizes, header=headers)
+
+
+def _write_manifest(spark: SparkSession, folder: str) -> None:
+    headers = _segments(spark, folder).select("file", "header").repartition("file")
+    segment = F.arrow_udf(_describe, "before bigint, n_tokens bigint, header binary")("header")
+    by_file = headers.select("file", segment.alias("segment")).groupBy("file")
+    listed = by_file.agg(F.sum("segment.n_tokens").alias("n_tokens"), F.collect_list("segment").alias("segments"))
+    scan(materialize(listed), [], ["file"], start=sum_before("n_tokens")).write.parquet(f"{folder}/manifest")
 
 
 def write_tokens(
@@ -61,23 +81,25 @@ def write_tokens(
     token_bytes = token_sizes(definition)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        encoder, before = None, 0
         for batch in batches:
             encoder = encoder or Encoder(definition, token_bytes)
             for part in chunks(batch["text"], SEGMENT_TEXT_BYTES):
                 ids, sizes = encoder.encode(batch["text"][part])
                 ended = np.insert(ids, bounds(sizes)[1:], end_id)
-                yield pa.record_batch({"value": [encode_segment(batch["doc_id"][part], sizes + 1, ended, chunk_bits)]})
+                segment = encode_segment(batch["doc_id"][part], sizes + 1, ended, chunk_bits, before)
+                yield pa.record_batch({"value": [segment]})
+                before += len(ended)
             # The encoder's arrays grow with every segment, and Arrow would hold on to each outgrown size.
             pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     order = ["doc_id", F.crc32("text")]
     ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order, "text")
-    write_records(ordered.mapInArrow(encode, "value binary"), f"{folder}/tokens", ".dac", TERMINATOR, SEGMENTS_PER_FILE)
-    sizes = _token_files(spark, folder).mapInArrow(_measure, "file string, n_tokens bigint")
-    start = F.sum("n_tokens").over(Window.orderBy("file")) - F.col("n_tokens")
-    sizes.withColumn("start", start).write.parquet(f"{folder}/manifest")
+    marker = secrets.token_hex(MARKER_BYTES // 2)
+    write_records(ordered.mapInArrow(encode, "value binary"), f"{folder}/tokens", ".dac", marker)
+    files.write_note(spark, f"{folder}/marker", marker)
+    _write_manifest(spark, folder)
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,7 +115,8 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                     columns = [segment.doc_ids, start + before + edges[:-1], np.diff(edges), ids]
                     yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
 
-    located = _token_files(spark, folder).join(broadcast_if_small(_manifest(spark, folder)), "file")
+    starts = broadcast_if_small(materialize(_manifest(spark, folder).select("file", "start")))
+    located = _segments(spark, folder).join(starts, "file")
     return located.mapInArrow(decode, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
@@ -109,17 +132,19 @@ def tokens_at(positions: DataFrame, folder: str) -> DataFrame:
                 for part in np.array_split(wanted.values.to_numpy(), len(wanted) // LOOKUPS_PER_BATCH + 1):
                     yield pa.record_batch({"position": part, "token": take_tokens(content.as_buffer(), part - start)})
 
-    spark, last = positions.sparkSession, F.col("start") + F.col("n_tokens") - 1
-    page = F.explode(F.sequence(F.shiftright("start", PAGE_BITS), F.shiftright(last, PAGE_BITS)))
-    asked = positions.select(F.col("position").cast("bigint")).withColumn("page", F.shiftright("position", PAGE_BITS))
-    by_file = materialize(
-        asked.join(_manifest(spark, folder).withColumn("page", page), "page")
-        .where(F.col("position").between(F.col("start"), last))
-        .groupBy("file", "start")
+    spark, first = positions.sparkSession, F.col("start") + F.col("before")
+    last = first + F.col("n_tokens") - 1
+    page = F.explode(F.sequence(F.shiftright(first, PAGE_BITS), F.shiftright(last, PAGE_BITS)))
+    pages = _manifest(spark, folder).select("file", "start", F.inline("segments")).withColumn("page", page)
+    by_segment = materialize(
+        positions.select(F.col("position").cast("bigint"))
+        .join(pages, F.shiftright("position", PAGE_BITS) == F.col("page"))
+        .where(F.col("position").between(first, last))
+        .groupBy("file", "header", "start")
         .agg(F.collect_set("position").alias("wanted"))
     )
-    needed = F.col("file").isin([row.file for row in by_file.select("file").collect()])
-    located = _token_files(spark, folder).where(needed).join(broadcast_if_small(by_file), "file")
+    needed = F.col("file").isin([row.file for row in by_segment.select("file").distinct().collect()])
+    located = _segments(spark, folder).where(needed).join(broadcast_if_small(by_segment), ["file", "header"])
     return located.mapInArrow(look_up, "position bigint, token bigint")
 
 
