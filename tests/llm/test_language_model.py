@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import math
 import random
+import subprocess
+import sys
 import zlib
 from collections import Counter
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.llm.support import corpus_sql, documents, prose, tokens
 from tests.support import assert_rows, shared_tables
+from throngmeter.llm import language_model
 from throngmeter.llm.backoff import Smoothing
 from throngmeter.llm.language_model import run_language_model, score_texts
 
@@ -70,3 +74,9 @@ def test_the_probabilities_of_all_texts_add_up_to_one(spark):
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     assert_rows(score_texts(documents(spark, [(1, "a b")]), F.lit(True)), [(1, True, 3, 0, 0, 0.0, 0.0)])
     assert score_texts(documents(spark, []), F.lit(False)).isEmpty()
+
+
+def test_tasks_need_no_copy_of_the_package(tmp_path):
+    pickled = cloudpickle.dumps([language_model._Model, language_model._Shards])
+    loading = "import pickle, sys; sys.modules['throngmeter'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", loading], input=pickled, cwd=tmp_path, check=True)

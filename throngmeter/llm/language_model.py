@@ -151,22 +151,6 @@ class _Shards(NamedTuple):
         told = [_pack(counts[order[part]]) for part in parts]
         return pa.record_batch({"shard": shards, "block": pa.repeat(block, len(parts)), "keys": gaps, "counts": told})
 
-    def answer(self, questions: DataFrame) -> DataFrame:
-        """The answers to all questions of this hop."""
-        if self.hop == self.hops - 1:
-            return questions.groupBy("shard").applyInArrow(_answer_as_owner, _ANSWERS)
-        onward, relays = self._replace(hop=self.hop + 1), materialize(questions).groupBy("shard")
-
-        def pass_on(asked: pa.Table) -> pa.Table:
-            return pa.Table.from_batches([onward.ask(asked["shard"][0], *_pooled(asked)[:2])])
-
-        def pass_back(asked: pa.Table, heard: pa.Table) -> pa.Table:
-            keys, _, places = _pooled(asked)
-            return _answers(asked, onward.read(heard, keys), places, sum(heard["learned"].to_pylist()))
-
-        replies = onward.answer(relays.applyInArrow(pass_on, _QUESTIONS))
-        return relays.cogroup(replies.groupBy("block")).applyInArrow(pass_back, _ANSWERS)
-
     def read(self, answers: pa.Table, hashes: np.ndarray) -> np.ndarray:
         """The corpus's counts of the hashes that a block asked about."""
         counts = np.empty(len(hashes), np.int64)
@@ -174,6 +158,23 @@ class _Shards(NamedTuple):
         return counts
 
 
+def _exchange(questions: DataFrame, shards: _Shards) -> DataFrame:
+    """The answers to all questions of the shards' present hop."""
+    if shards.hop == shards.hops - 1:
+        return questions.groupBy("shard").applyInArrow(_answer_as_owner, _ANSWERS)
+    onward, relays = shards._replace(hop=shards.hop + 1), materialize(questions).groupBy("shard")
+
+    def pass_on(asked: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([onward.ask(asked["shard"][0], *_pooled(asked)[:2])])
+
+    def pass_back(asked: pa.Table, heard: pa.Table) -> pa.Table:
+        keys, _, places = _pooled(asked)
+        return _answers(asked, onward.read(heard, keys), places, sum(heard["learned"].to_pylist()))
+
+    replies = _exchange(relays.applyInArrow(pass_on, _QUESTIONS), onward)
+    return relays.cogroup(replies.groupBy("block")).applyInArrow(pass_back, _ANSWERS)
+
+
 def _ask_words(batches: Iterator[pa.RecordBatch], shards: _Shards) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for row, name in enumerate(batch["block"]):
@@ -256,7 +257,7 @@ def score_texts(
     gram_shards = _Shards.at_least(n_tokens * (order - 1) / shard_keys, max_fan_out, FINGERPRINT_BITS)
 
     def answers_to(ask, shards: _Shards) -> DataFrame:
-        return shards.answer(blocks.mapInArrow(functools.partial(ask, shards=shards), _QUESTIONS))
+        return _exchange(blocks.mapInArrow(functools.partial(ask, shards=shards), _QUESTIONS), shards)
 
     words = materialize(answers_to(_ask_words, word_shards))
     grams = answers_to(functools.partial(_ask_grams, order=order), gram_shards)
