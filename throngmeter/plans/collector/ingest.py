@@ -48,9 +48,11 @@ def ingest(store: Store, responses: DataFrame) -> DataFrame:
             store.damaged_lines.append(damaged.subtract(store.damaged_lines.read()))
         if arrivals.ids and store.ledger.append(_decide(store, arrivals), ids=arrivals.ids):
             appended.append(settle(store))
-    for table in (store.ledger, store.dead_letters, store.damaged_lines):
-        table.merge_small_loads()
-    store.deactivations.merge_small_loads(has_readers=True)
+    side_by_side(
+        store.spark,
+        *(table.merge_small_loads for table in (store.ledger, store.dead_letters, store.damaged_lines)),
+        lambda: store.deactivations.merge_small_loads(has_readers=True),
+    )
     return store.history.read(filter(None, appended)).drop("day")
 
 
