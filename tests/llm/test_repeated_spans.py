@@ -4,10 +4,17 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import pairwise
+
+import pyarrow as pa
+import pytest
+import xxhash
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.support import corpus_sql, documents, prose
 from tests.support import assert_rows, shared_tables
-from throngmeter.llm.repeated_spans import SpanRule, remove_repeated_spans, run_repeated_spans
+from throngmeter.llm.repeated_spans import SpanRule, hash_spans, remove_repeated_spans, run_repeated_spans
 
 
 def spans_of(sentences, rule):
@@ -21,10 +28,20 @@ def spans_of(sentences, rule):
     return sorted({*forward, *backward} - {None})
 
 
+def clauses_of(sentence, rule):
+    words = re.findall(r"\S+\s*", sentence, re.ASCII)
+    hashes, cuts = [xxhash.xxh3_64_intdigest(word.encode().strip()) for word in words], {0, len(words)}
+    if len(words) > rule.long_words:
+        windows = (range(end - rule.clause_words, end) for end in range(rule.clause_words, len(words) + 1))
+        cuts.update(min(window, key=hashes.__getitem__) for window in windows)
+    return ["".join(words[start:end]) for start, end in pairwise(sorted(cuts))]
+
+
 def cleaned(docs, rule):
     seen = set()
     for doc_id, text in sorted(docs):
-        pieces = re.findall(r"(?s)(?=\S).*?(?:[.!?]\s|\n|\Z)\s*", text, re.ASCII)
+        whole = re.findall(r"(?s)(?=\S).*?(?:[.!?]\s|\n|\Z)\s*", text, re.ASCII)
+        pieces = [clause for sentence in whole for clause in clauses_of(sentence, rule)]
         sentences, gone = [piece.encode().split() for piece in pieces], set()
         for start, end in spans_of(sentences, rule):
             if (words := tuple(word for sentence in sentences[start:end] for word in sentence)) in seen:
@@ -43,8 +60,9 @@ def test_the_job_cuts_what_a_single_pass_cuts(spark):
     assert 0 < sum(row.has_repeats for row in rows) < len(rows) / 3
 
 
-def test_dense_repeats_with_odd_white_space(large_spark):
-    rng, rule = random.Random(0), SpanRule(2, 4, 7)
+@pytest.mark.parametrize("rule", [SpanRule(2, 4, 7), SpanRule(2, 3, 4, clause_words=2)])
+def test_dense_repeats_with_odd_white_space(large_spark, rule):
+    rng = random.Random(0)
     words, gaps = ["a", "é", "b.", "c?", "x.y"], [" ", " ", " ", "  ", "\n", " \r\n\t"]
     texts = ["".join(rng.choice(gaps) + rng.choice(words) for _ in range(rng.randrange(40))) for _ in range(150)]
     docs = [(number, text[number % 2 :] + "\n" * (number % 3)) for number, text in enumerate(texts)]
@@ -69,5 +87,23 @@ def test_a_passage_goes_to_its_edges_from_all_but_its_first_document(spark):
     assert_rows(remove_repeated_spans(documents(spark, docs)).drop("removed"), expected)
 
 
+@settings(deadline=None)
+@given(st.integers(0, 10**6), st.lists(st.integers(0, 40), min_size=4, max_size=4), st.sampled_from(["ab", "abcdefgh"]))
+def test_fifty_words_without_punctuation_share_a_span_in_any_surroundings(seed, sizes, letters):
+    passage, around = prose(seed, 50, letters), [prose(seed + 1 + n, size, letters) for n, size in enumerate(sizes)]
+    texts = pa.array([f"{before} {passage} {after}" for before, after in (around[:2], around[2:])])
+    one, other = ({span["hash"] for span in spans} for spans in hash_spans(texts, SpanRule()).to_pylist())
+    assert one & other
+
+
+def test_a_passage_is_cut_out_of_a_text_without_punctuation(spark):
+    passage, before, after = prose(0, 200), prose(1, 77), prose(2, 50_000)
+    docs = [(1, f"{prose(3, 30)} {passage} {prose(4, 30)}"), (2, f"{before} {passage} {after}"), (3, prose(5, 500))]
+    texts = dict(remove_repeated_spans(documents(spark, docs)).drop("removed").collect())
+    assert (texts[1], texts[3]) == (docs[0][1], docs[2][1])
+    assert texts[2].startswith(before) and texts[2].endswith(after)
+    assert len(texts[2][len(before) : -len(after)].split()) < 2 * SpanRule().clause_words
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_spans(documents(spark, [])).isEmpty()

@@ -14,10 +14,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from throngmeter.llm.batches import chunks, is_space, lists, structs, text_bytes, word_starts
+from throngmeter.llm.batches import chunks, hash_words, is_space, lists, structs, text_bytes, word_starts
 from throngmeter.llm.corpus import document_key, keyed_texts, read_corpus_table, whole_text
 from throngmeter.llm.joins import broadcast_if_small
 from throngmeter.sources.scratch import materialize
@@ -28,12 +29,31 @@ _OCCURRENCES = "key struct<doc_id: bigint, text_hash: int>, start int, end int,
 class SpanRule(NamedTuple):
     """A span is a shortest run of ``sentences`` or more with ``min_words`` or more, or of fewer with ``long_words``.
 
-    The floor keeps runs such as "Yes. No. Yes." from matching by chance.
+    The floor keeps runs such as "Yes. No. Yes." from matching by chance. A sentence of more than ``long_words``, as in
+    a transcript without punctuation, counts as several clauses of up to ``clause_words``. With the defaults, every
+    repeated passage of 50 words within such sentences holds a span, wherever it begins.
     """
 
     sentences: int = 3
     min_words: int = 20
     long_words: int = 30
+    clause_words: int = 8
+
+
+def _clause_starts(words: pa.Array, opens: np.ndarray, rule: SpanRule) -> np.ndarray:
+    """The words of overlong sentences that have the first smallest hash among some ``clause_words`` in a row.
+
+    Only its neighbours decide on a word, so a passage is parted alike in any surroundings (Schleimer et al. 2003).
+    """
+    sentences = np.cumsum(opens[:-1])
+    places = np.flatnonzero(np.bincount(sentences)[sentences] > rule.long_words)
+    if len(places) < rule.clause_words:
+        return places[:0]
+    coded = words.take(places).dictionary_encode()
+    hashes = sliding_window_view(hash_words(coded.dictionary)[coded.indices.to_numpy()], rule.clause_words)
+    windows = sliding_window_view(places, rule.clause_words)
+    within_one = sentences[windows[:, 0]] == sentences[windows[:, -1]]
+    return (windows[:, 0] + hashes.argmin(axis=1))[within_one]
 
 
 def _runs(words: np.ndarray, low: np.ndarray, high: np.ndarray, rule: SpanRule) -> tuple[np.ndarray, np.ndarray]:
@@ -64,6 +84,8 @@ def hash_spans(texts: pa.Array, rule: SpanRule) -> pa.Array:
 
     opens = np.append(True, np.isin(packed[packed_starts[1:] - 1], list(b".!?")))
     opens[np.searchsorted(starts, np.concatenate([edges, np.flatnonzero(data == ord("\n"))]))] = True
+    buffers = [None, pa.py_buffer(packed_starts), pa.py_buffer(packed)]
+    opens[_clause_starts(pa.Array.from_buffers(pa.large_binary(), len(starts), buffers), opens, rule)] = True
     words = np.flatnonzero(opens)
     offsets = np.append(starts, len(data))[words]
     of_texts = np.searchsorted(offsets[:-1], edges)
@@ -124,10 +146,11 @@ def _cuts(docs: DataFrame, rule: SpanRule) -> DataFrame:
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule | None = None) -> DataFrame:
     """Each row's ``doc_id``, its ``text`` without repeated spans, and the ``removed`` ranges of its UTF-8 bytes.
 
-    A sentence ends at a line break or with a word that ends in ``.``, ``!`` or ``?``. Spans are equal if their words
-    are, whatever white space parts them. The first occurrence is the earliest in the document with the smallest id,
-    null being the smallest; later ones in the same document go too. A text that loses nothing is returned as it is,
-    null included, and a full copy becomes empty. Repeats of a document are one occurrence, and get equal rows.
+    A sentence ends at a line break or with a word that ends in ``.``, ``!`` or ``?``; see :class:`SpanRule` for those
+    that run on. Spans are equal if their words are, whatever white space parts them. The first occurrence is the
+    earliest in the document with the smallest id, null being the smallest; later ones in the same document go too.
+    A text that loses nothing is returned as it is, null included, and a full copy becomes empty. Repeats of a
+    document are one occurrence, and get equal rows.
     """
     rule = rule or SpanRule()
     if min(rule) < 1:
