@@ -25,7 +25,8 @@ LABELLED = [(seed, prose(seed, 200, letters), lang) for lang, letters in ALPHABE
 
 
 def predictions(model, docs):
-    return {row[0]: tuple(row[1]) for row in docs.select("doc_id", predict_language(model)).collect()}
+    rows = docs.select("doc_id", predict_language(model)).collect()
+    return {doc_id: (found.lang_pred, found.score) for doc_id, found in rows}
 
 
 @settings(deadline=None)
@@ -62,6 +63,14 @@ def test_odd_rows(large_spark):
     assert_rows(keep_identified(docs, model), docs.where("doc_id = 4 OR doc_id IS NULL").collect())
 
 
+def test_a_language_without_rivals_does_not_claim_an_unknown_script(spark):
+    model = train_languages(documents(spark, LABELLED[:4]))
+    own, foreign = prose(40, 100, ALPHABETS["aa"]), prose(41, 100, ALPHABETS["cc"])
+    docs = documents(spark, [(1, own), (2, foreign), (3, f"{own} {foreign[:40]}"), (4, "abc")])
+    assert set(predictions(model, docs).values()) == {("aa", 1.0)}
+    assert sorted(row.doc_id for row in keep_identified(docs, model).collect()) == [1, 3, 4]
+
+
 def test_nothing_to_learn_from_and_nothing_to_judge(spark):
     none, docs = documents(spark, []), documents(spark, [(1, "text"), (2, "42")])
     blank = train_languages(none)

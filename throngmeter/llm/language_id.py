@@ -31,6 +31,7 @@ STRETCH_BYTES = 256
 #: One phrase fewer makes a language this many times likelier in the score.
 PHRASE_ODDS = 8.0
 MODEL_SCHEMA = "lang string, sample_bytes bigint, origins array<int>, symbols array<int>, targets array<int>"
+PREDICTION_TYPE = "struct<lang_pred: string, score: double, phrase_bytes: double>"
 _ARC_PARTS = ("origins", "symbols", "targets")
 _SPACE, _PADDING = 0x20, 0xFF
 
@@ -141,39 +142,49 @@ def _automata(model: pa.Table) -> Iterator[tuple[float, list[np.ndarray]]]:
 
 
 def predict_language(model: DataFrame, text: Column | str = "text") -> Column:
-    """A struct of the text's ``lang_pred`` and a ``score`` from 0 to 1 for how clearly that language wins.
+    """A struct of the text's ``lang_pred``, a ``score`` from 0 to 1 for how clearly it wins, and ``phrase_bytes``.
 
+    That is the mean length of the winner's phrases, which is near 1 for a script that the model has not seen.
     Ties go to the language with more training texts, then to the first by name. A text that is null or has no
-    letter, and any text under a model without languages, is ``und`` with score 0.
+    letter, and any text under a model without languages, is ``und`` with both figures 0.
     """
     if (model.agg(F.sum(F.size("origins"))).first()[0] or 0) > MAX_ARCS:
         raise ValueError(f"the model has over {MAX_ARCS} arcs; train it with a smaller sample_bytes")
     table = model.toArrow().sort_by([("texts", "descending"), ("lang", "ascending")])
     if not len(table):
-        return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
+        return F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(0.0)).cast(PREDICTION_TYPE)
     names = [*table["lang"].to_pylist(), UNDETERMINED]
     automata = model.sparkSession.sparkContext.broadcast(list(_automata(table)))
 
     def predict(texts: pa.Array) -> pa.Array:
         stretches, counts = _stretches(texts)
         steps, edges = stretches.T.copy(), bounds(counts)
-        costs = np.array([cost * np.diff(bounds(count_phrases(steps, *arcs))[edges]) for cost, arcs in automata.value])
-        scores = 1 / np.power(PHRASE_ODDS, costs.min(axis=0) - costs).sum(axis=0)
-        winners = np.where(counts > 0, costs.argmin(axis=0), len(names) - 1)
-        return structs(lang_pred=pa.array(names).take(winners), score=np.where(counts > 0, scores, 0.0))
+        sizes = np.diff(bounds(np.count_nonzero(stretches != _PADDING, axis=1))[edges])
+        phrases = np.array([np.diff(bounds(count_phrases(steps, *arcs))[edges]) for _, arcs in automata.value])
+        costs = phrases * np.array([[cost] for cost, _ in automata.value])
+        winners, scores = costs.argmin(axis=0), 1 / np.power(PHRASE_ODDS, costs.min(axis=0) - costs).sum(axis=0)
+        return structs(
+            lang_pred=pa.array(names).take(np.where(counts > 0, winners, len(names) - 1)),
+            score=np.where(counts > 0, scores, 0.0),
+            phrase_bytes=sizes / np.maximum(phrases[winners, np.arange(len(texts))], 1),
+        )
 
     whole = whole_text(text)
-    return text_function(predict, "lang_pred string, score double")(F.when(_has_letter(whole), whole).otherwise(""))
+    return text_function(predict, PREDICTION_TYPE)(F.when(_has_letter(whole), whole).otherwise(""))
 
 
-def keep_identified(docs: DataFrame, model: DataFrame, min_score: float = 0.4) -> DataFrame:
-    """The rows whose language wins with ``min_score``: not those without letters, or that fit three languages alike.
+def keep_identified(
+    docs: DataFrame, model: DataFrame, min_score: float = 0.4, min_phrase_bytes: float = 1.5
+) -> DataFrame:
+    """The rows whose language wins with ``min_score``, and reads them in phrases of ``min_phrase_bytes`` on average.
 
+    So texts go that have no letters, fit three languages alike, or fit none, however few languages compete.
     A model without languages cannot judge, and turns away only the texts without letters.
     """
     if model.isEmpty():
         return docs.where(_has_letter(whole_text()))
-    return keep_cores_busy(docs).where(predict_language(model)["score"] >= min_score)
+    found = predict_language(model)
+    return keep_cores_busy(docs).where((found.score >= min_score) & (found.phrase_bytes >= min_phrase_bytes))
 
 
 def run_language_id(spark: SparkSession, folder: str) -> DataFrame:
