@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from throngmeter.functions.text import ascii_lower
 from throngmeter.llm.corpus import keyed_texts, read_corpus_table, whole_text, without_documents
-from throngmeter.llm.joins import attach, broadcast_if_small, sift
+from throngmeter.llm.joins import attach, sift
 from throngmeter.sources.scratch import materialize
 
 #: Everything in ASCII but digits and lower-case letters parts words.
@@ -132,10 +132,9 @@ def find_contamination(
     """
     scanned, matches, owners = _search(docs, benchmark, window_words, shingle_words, containment)
     stretch = F.sequence("start", F.col("start") + F.col("length") - 1)
+    by_window = matches.groupBy("key", "window").agg(F.flatten(F.collect_set(stretch)).alias("positions"))
     hits = (
-        matches.groupBy("key", "window")
-        .agg(F.flatten(F.collect_set(stretch)).alias("positions"))
-        .join(broadcast_if_small(owners), "window")
+        attach(materialize(by_window), owners, ["window"], "key")
         .groupBy("key")
         .agg(
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("positions")))).alias("hit_positions"),
