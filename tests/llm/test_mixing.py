@@ -44,6 +44,16 @@ def test_named_shares_a_budget_and_the_draw(large_spark):
     assert_rows(sample_mixture(docs, **options), [row for row in docs.collect() if row.doc_id in sampled])
 
 
+def test_few_cells_are_raked_to_the_same_probabilities_as_many(spark, large_spark):
+    rng = random.Random(1)
+    rows = [(number, "w " * rng.randint(1, 9), rng.choice("aab"), rng.choice([*"xxy", None])) for number in range(60)]
+    few, many = (
+        dict(mixture_plan(documents(session, rows), "topic", max_sweeps=3).select("doc_id", "probability").collect())
+        for session in (spark, large_spark)
+    )
+    assert few == pytest.approx(many)
+
+
 def test_targets_that_contradict_each_other_are_reported(spark):
     docs = documents(spark, [(1, "x", "a", "only-a"), (2, "y", "b", "only-b")])
     targets = {"source": {"only-a": 0.9, "only-b": 0.1}, "lang": {"a": 0.2, "b": 0.8}}

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from throngmeter.functions.columns import computed_once
 from throngmeter.llm.corpus import document_key, read_corpus_table, whole_text
 from throngmeter.llm.joins import attach
-from throngmeter.operators.sizes import keep_cores_busy
+from throngmeter.operators.sizes import is_small, keep_cores_busy
 from throngmeter.sources.scratch import materialize
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -62,18 +62,29 @@ def _shares(cells: DataFrame, dimension: str, target: Target) -> DataFrame:
     return values.select("value", (wanted / whole).alias(f"{dimension}_share"))
 
 
-def _sweep(cells: DataFrame, dimensions: list[str]) -> DataFrame:
+def _with_marginal(cells: DataFrame, dimension: str, few_cells: bool) -> DataFrame:
+    """Add the share of all tokens that the cell's value of ``dimension`` has ``reached`` under the present weights.
+
+    Cells that are few enough to broadcast stay in one task, which spares every step a shuffle. Many cells are summed
+    where they lie and joined back, so that no task gathers all those of a large language or topic.
+    """
+    reached = F.sum(F.col("weight") * F.col("tokens"))
+    if few_cells:
+        return cells.coalesce(1).withColumn("reached", reached.over(Window.partitionBy(dimension)))
+    keyed = materialize(cells.withColumns({"value": F.struct(dimension), "cell": F.xxhash64(*DIMENSIONS)}))
+    sums = materialize(keyed.groupBy("value").agg(reached.alias("reached")))
+    return attach(keyed, sums, ["value"], "cell").drop("value", "cell")
+
+
+def _sweep(cells: DataFrame, dimensions: list[str], few_cells: bool) -> DataFrame:
     """Scale the weights to meet each marginal in turn. ``drift`` is the largest change that a cell underwent."""
     cells = cells.withColumn("drift", F.lit(0.0))
     for dimension in dimensions:
-        reached = F.sum(F.col("weight") * F.col("tokens")).over(Window.partitionBy(dimension))
-        cells = cells.withColumn("factor", F.try_divide(f"{dimension}_share", reached)).withColumns(
-            {
-                "weight": F.coalesce(F.col("weight") * F.col("factor"), F.lit(0.0)),
-                "drift": F.greatest("drift", F.abs(F.col("factor") - 1)),
-            }
-        )
-    return cells.drop("factor")
+        factor = F.try_divide(f"{dimension}_share", "reached")
+        weight, drift = F.coalesce(F.col("weight") * factor, F.lit(0.0)), F.greatest("drift", F.abs(factor - 1))
+        measured = _with_marginal(cells, dimension, few_cells)
+        cells = measured.withColumns({"weight": weight, "drift": drift}).drop("reached")
+    return cells
 
 
 def rake(
@@ -97,8 +108,9 @@ def rake(
     for dimension, target in targets.items():
         shares = _shares(totals, dimension, target)
         cells = cells.join(shares, F.col(dimension).eqNullSafe(F.col("value")), "left").drop("value")
+    few_cells = is_small(totals)
     for sweep in range(1, max(max_sweeps, 1) + 1):
-        cells = _sweep(cells, list(targets))
+        cells = _sweep(cells, list(targets), few_cells)
         if sweep % SWEEPS_PER_CHECK == 0 or sweep >= max_sweeps:
             cells = materialize(cells)
             drift, heaviest = cells.agg(F.max("drift"), F.max("weight")).first()
