@@ -37,6 +37,14 @@ def test_the_job_finds_nine_in_ten_neighbours_at_least(spark):
     assert recall(run_nearest_vectors(spark, folder), nearest(queries, rows, 20)) >= 0.9
 
 
+def test_one_long_vector_hides_no_neighbours(spark, tmp_path):
+    points = np.random.default_rng(0).normal(size=(2000, 64))
+    points[1] *= 10
+    rows = list(enumerate(points.tolist()))
+    vectors(spark, rows).select("vec_id", "embedding").write.parquet(str(tmp_path / "embeddings.parquet"))
+    assert recall(run_nearest_vectors(spark, str(tmp_path)), nearest(rows[::20], rows, 20)) == 1
+
+
 def test_factor_one_is_exact_and_larger_factors_prune_more(spark):
     rng = np.random.default_rng(0)
     points = rng.normal(size=(900, 6)) * rng.lognormal(sigma=0.5, size=(900, 1))
@@ -46,8 +54,8 @@ def test_factor_one_is_exact_and_larger_factors_prune_more(spark):
     expected = list(nearest(rows[::10], rows, 7))
     assert index.count() == 3
     assert_rows(search_index(index, queries, 7, factor=1, block_values=200), expected)
-    usual, hasty = search_index(index, queries, 7), search_index(index, queries, 7, factor=100)
-    assert recall(hasty, expected) < 0.9 <= recall(usual, expected)
+    relaxed, hasty = search_index(index, queries, 7, factor=1.25), search_index(index, queries, 7, factor=100)
+    assert recall(hasty, expected) < 0.9 <= recall(relaxed, expected)
 
 
 def test_odd_vectors(large_spark):

@@ -1,4 +1,4 @@
-"""Approximate search for the largest inner products, with a vantage-point tree in each shard (Yianilos 1993).
+"""Search for the largest inner products, with a vantage-point tree in each shard (Yianilos 1993).
 
 An inner product is no metric. So each vector of a shard gets one more component that makes all equally long, and a
 query is scaled to that length with a zero there (Bachrach et al. 2014). The nearest points on that sphere have the
@@ -158,15 +158,18 @@ def search_index(
     index: DataFrame,
     queries: DataFrame,
     k: int = 20,
-    factor: float = 1.25,
+    factor: float = 1.0,
     match_own_id: bool = False,
     block_values: int = 1 << 20,
 ) -> DataFrame:
     """Each query's ``k`` largest inner products: ``query_id``, ``rank`` (from 1), ``vec_id`` and the exact ``score``.
 
     A branch is skipped when ``factor`` times the least distance to it exceeds the distance of the ``k``-th best so
-    far. With 1 the search is exact; larger factors trade recall for time. Ties go to the smaller ``vec_id``, and a
-    query with fewer than ``k`` candidates gets them all. ``queries`` has the columns and rules of :func:`build_index`.
+    far. With 1 the search is exact. Larger factors trade recall for time, and suit only vectors of like length: one
+    long vector makes all distances in its shard nearly equal, so that even 1.25 skips most true neighbours there.
+
+    Ties go to the smaller ``vec_id``, and a query with fewer than ``k`` candidates gets them all. ``queries`` has the
+    columns and rules of :func:`build_index`.
     """
     if k < 1 or factor < 1:
         raise ValueError("k and factor are 1 at least")
