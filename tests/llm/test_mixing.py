@@ -44,6 +44,33 @@ def test_named_shares_a_budget_and_the_draw(large_spark):
     assert_rows(sample_mixture(docs, **options), [row for row in docs.collect() if row.doc_id in sampled])
 
 
+@pytest.mark.parametrize("labels", [("a", "new"), (None, None)])
+def test_a_rare_label_is_taken_whole_and_does_not_shrink_the_sample(spark, labels):
+    rows = [(number, "w " * 1000, "aab"[number % 3], "xxxy"[number % 4]) for number in range(240)]
+    plan = mixture_plan(documents(spark, [*rows, (999, "w " * 20, *labels)]), "topic").orderBy("doc_id").collect()
+    *common, rare = plan
+    assert sum(row.n_tokens * row.probability for row in plan) / 240_020 == pytest.approx(0.4, rel=1e-3)
+    assert rare.probability == 1 and all(row.converged for row in plan) and not any(row.shortfall for row in common)
+    missed = []
+    for dimension in ("source", "lang"):
+        roots = {value: math.sqrt(share) for value, share in shares(plan, dimension, lambda row: 1).items()}
+        reached = shares(plan, dimension, lambda row: row.probability)[rare[dimension]]
+        missed.append(1 - reached * sum(roots.values()) / roots[rare[dimension]])
+        roots = {row[dimension]: roots[row[dimension]] for row in common}
+        wanted = {value: root / sum(roots.values()) for value, root in roots.items()}
+        assert shares(common, dimension, lambda row: row.probability) == pytest.approx(wanted, rel=1e-3)
+    assert rare.shortfall == pytest.approx(max(missed), rel=1e-3)
+
+
+def test_other_cells_make_up_for_one_that_is_taken_whole(spark):
+    cells = [(700, "a", "x"), (140, "a", "y"), (140, "b", "x"), (20, "b", "y")]
+    docs = documents(spark, [(number, "w " * words, *labels) for number, (words, *labels) in enumerate(cells)])
+    targets = {"source": {"x": 0.7, "y": 0.3}, "lang": {"a": 0.7, "b": 0.3}}
+    plan = mixture_plan(docs, "topic", targets=targets).orderBy("doc_id").collect()
+    assert [row.n_tokens * row.probability for row in plan] == pytest.approx([180, 100, 100, 20], rel=1e-3)
+    assert all(row.converged and not row.shortfall for row in plan)
+
+
 def test_few_cells_are_raked_to_the_same_probabilities_as_many(spark, large_spark):
     rng = random.Random(1)
     rows = [(number, "w " * rng.randint(1, 9), rng.choice("aab"), rng.choice([*"xxy", None])) for number in range(60)]

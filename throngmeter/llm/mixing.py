@@ -7,6 +7,7 @@ DataFrame functions. The raking sees one row per cell, so its cost follows the n
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,6 +23,8 @@ DIMENSIONS = ("source", "lang", "topic")
 #: The wanted shares of a dimension's values, or a power of their present shares: 1 keeps them and 0 evens them out.
 Target = Mapping[str | None, float] | float
 SQUARE_ROOTS: Mapping[str, Target] = dict.fromkeys(DIMENSIONS, 0.5)
+#: The part of the tokens below which no rare label can push the sample.
+MIN_SHARE = 0.4
 LEXICAL_TOPICS = 8
 KEYWORD_BYTES = 7
 SWEEPS_PER_CHECK = 5
@@ -62,76 +65,139 @@ def _shares(cells: DataFrame, dimension: str, target: Target) -> DataFrame:
     return values.select("value", (wanted / whole).alias(f"{dimension}_share"))
 
 
-def _with_marginal(cells: DataFrame, dimension: str, few_cells: bool) -> DataFrame:
+def _within_supply(cells: DataFrame, dimension: str, budget: float) -> DataFrame:
+    """Each ``value`` of a dimension with the share that it is ``granted`` in a sample of ``budget`` tokens.
+
+    A value that has too few tokens for its share gives them all, and the others make up for it in proportion.
+    """
+    values = cells.groupBy(F.col(dimension).alias("value")).agg(
+        F.max(f"{dimension}_share").alias("share"), (F.sum("supply") / budget).alias("most")
+    )
+    scale, exhausted = 1.0, 0
+    while True:
+        short = F.col("share") * scale > F.col("most")
+        sums = F.count_if(short), F.sum(F.when(short, F.col("most"))), F.sum(F.when(~short, F.col("share")))
+        count, given, rest = values.agg(*sums).first()
+        if count <= exhausted or not rest:
+            granted = F.when(short, F.col("most")).otherwise(F.col("share") * scale)
+            return values.select("value", granted.alias("granted"))
+        scale, exhausted = max(scale, (1 - given) / rest), count
+
+
+def _with_marginal(cells: DataFrame, dimension: str, few_cells: bool, ceiling: float) -> DataFrame:
     """Add the share of all tokens that the cell's value of ``dimension`` has ``reached`` under the present weights.
 
+    Weights count up to ``ceiling``, and ``free`` is the part that comes from cells below it.
+
     Cells that are few enough to broadcast stay in one task, which spares every step a shuffle. Many cells are summed
     where they lie and joined back, so that no task gathers all those of a large language or topic.
     """
-    reached = F.sum(F.col("weight") * F.col("tokens"))
+    taken = F.least("weight", F.lit(ceiling)) * F.col("tokens")
+    sums = {"reached": F.sum(taken), "free": F.sum(F.when(F.col("weight") < ceiling, taken))}
     if few_cells:
-        return cells.coalesce(1).withColumn("reached", reached.over(Window.partitionBy(dimension)))
+        window = Window.partitionBy(dimension)
+        return cells.coalesce(1).withColumns({name: total.over(window) for name, total in sums.items()})
     keyed = materialize(cells.withColumns({"value": F.struct(dimension), "cell": F.xxhash64(*DIMENSIONS)}))
-    sums = materialize(keyed.groupBy("value").agg(reached.alias("reached")))
-    return attach(keyed, sums, ["value"], "cell").drop("value", "cell")
+    marginal = materialize(keyed.groupBy("value").agg(*(total.alias(name) for name, total in sums.items())))
+    return attach(keyed, marginal, ["value"], "cell").drop("value", "cell")
 
 
-def _sweep(cells: DataFrame, dimensions: list[str], few_cells: bool) -> DataFrame:
-    """Scale the weights to meet each marginal in turn. ``drift`` is the largest change that a cell underwent."""
+def _sweep(cells: DataFrame, dimensions: list[str], few_cells: bool, ceiling: float) -> DataFrame:
+    """Scale the weights to meet each marginal in turn. ``drift`` is the most by which a cell's marginals were off."""
     cells = cells.withColumn("drift", F.lit(0.0))
     for dimension in dimensions:
-        factor = F.try_divide(f"{dimension}_share", "reached")
-        weight, drift = F.coalesce(F.col("weight") * factor, F.lit(0.0)), F.greatest("drift", F.abs(factor - 1))
-        measured = _with_marginal(cells, dimension, few_cells)
-        cells = measured.withColumns({"weight": weight, "drift": drift}).drop("reached")
+        gap = F.col(f"{dimension}_share") - F.col("reached")
+        # Only cells below the ceiling can give more.
+        change = F.try_divide(gap, F.when(gap > 0, F.col("free")).otherwise(F.col("reached")))
+        weight = F.col("weight") * (1 + F.coalesce(change, F.lit(0.0)))
+        drift = F.greatest("drift", F.abs(F.try_divide(gap, "reached")))
+        measured = _with_marginal(cells, dimension, few_cells, ceiling)
+        cells = measured.withColumns({"weight": weight, "drift": drift}).drop("reached", "free")
     return cells
 
 
+def _budgeted(
+    totals: DataFrame, targets: Mapping[str, Target], min_share: float, max_tokens: int | None
+) -> tuple[DataFrame, float]:
+    """The cells with the shares to rake to, their ``shortfall`` and a first ``weight``, and the budget in tokens."""
+
+    def joined(cells: DataFrame, values: DataFrame, dimension: str) -> DataFrame:
+        return cells.join(values, F.col(dimension).eqNullSafe(F.col("value")), "left").drop("value")
+
+    cells = totals
+    for dimension, target in targets.items():
+        cells = joined(cells, _shares(totals, dimension, target), dimension)
+    admitted = F.lit(True)
+    for dimension in targets:
+        admitted &= F.col(f"{dimension}_share") > 0
+    cells = wanted = materialize(cells.withColumn("supply", F.when(admitted, F.col("tokens")).otherwise(0)))
+    supply = wanted.agg(F.sum("supply")).first()[0] or 0
+    budget = min(min_share * supply, math.inf if max_tokens is None else max_tokens)
+    cells = cells.withColumn("shortfall", F.lit(0.0))
+    for dimension in targets if budget else ():
+        share = f"{dimension}_share"
+        shortfall = F.greatest("shortfall", 1 - F.try_divide("granted", share))
+        cells = joined(cells, _within_supply(wanted, dimension, budget), dimension)
+        cells = cells.withColumns({"shortfall": shortfall, share: F.col("granted")}).drop("granted")
+    # An infinite weight keeps the cells of an exhausted value at the ceiling, however they are scaled.
+    weight = F.when(F.col("shortfall") > 0, math.inf).otherwise(1 / (supply or 1))
+    return cells.withColumn("weight", F.when(admitted, weight).otherwise(0.0)).drop("supply"), budget
+
+
 def rake(
     profile: DataFrame,
     targets: Mapping[str, Target] = SQUARE_ROOTS,
     max_tokens: int | None = None,
     tolerance: float = 1e-4,
     max_sweeps: int = 100,
+    min_share: float = MIN_SHARE,
 ) -> DataFrame:
-    """Each cell of a :func:`profile_documents` with its ``tokens``, its ``probability`` and whether all ``converged``.
+    """Each cell of a :func:`profile_documents` with ``tokens``, ``probability``, ``converged`` and ``shortfall``.
 
     The probabilities give the largest sample, up to ``max_tokens``, that is expected to meet the ``targets`` without
     taking a document twice. Null is a value like any other. A value that a target does not list, or that has no
-    tokens, gets probability 0, and the other shares are scaled to sum to 1. Targets that contradict each other
-    leave ``converged`` false after ``max_sweeps``, with the last dimension met.
+    tokens, gets probability 0, and the other shares are scaled to sum to 1.
+
+    Only ``max_tokens`` takes the sample below ``min_share`` of the tokens that the targets admit. Cells too small for
+    that budget get probability 1, and the rest are raked to make up for them. If a whole value is too small,
+    ``shortfall`` is the part of its share that it misses, the largest among a cell's values. With a ``min_share`` of
+    0 nothing falls short, and the rarest value sets the size of the sample.
+
+    Targets that contradict each other leave ``converged`` false after ``max_sweeps``, with the last dimension and the
+    budget met as far as the cells at probability 1 allow.
     """
     if not targets or set(targets) - set(DIMENSIONS):
         raise ValueError(f"targets are given for some of {DIMENSIONS}")
+    if not 0 <= min_share <= 1:
+        raise ValueError("min_share lies between 0 and 1")
     totals = materialize(profile.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").alias("tokens")))
-    cells = totals.withColumn("weight", F.lit(1.0))
-    for dimension, target in targets.items():
-        shares = _shares(totals, dimension, target)
-        cells = cells.join(shares, F.col(dimension).eqNullSafe(F.col("value")), "left").drop("value")
-    few_cells = is_small(totals)
+    cells, budget = _budgeted(totals, targets, min_share, max_tokens)
+    few_cells, ceiling = is_small(totals), 1 / budget if budget else math.inf
+    weight = F.least("weight", F.lit(ceiling))
     for sweep in range(1, max(max_sweeps, 1) + 1):
-        cells = _sweep(cells, list(targets), few_cells)
+        cells = _sweep(cells, list(targets), few_cells, ceiling)
         if sweep % SWEEPS_PER_CHECK == 0 or sweep >= max_sweeps:
             cells = materialize(cells)
-            drift, heaviest = cells.agg(F.max("drift"), F.max("weight")).first()
+            drift, heaviest = cells.agg(F.max("drift"), F.max(weight)).first()
             if converged := (drift or 0.0) <= tolerance:
                 break
-    probability = F.col("weight") / (heaviest or 1.0)
+    probability = weight / (heaviest or 1.0)
     if max_tokens is not None:
-        probability = F.least(probability, F.col("weight") * max_tokens)
-    return cells.select(*DIMENSIONS, "tokens", probability.alias("probability"), F.lit(converged).alias("converged"))
+        probability = F.least(probability, weight * max_tokens)
+    outcome = probability.alias("probability"), F.lit(converged).alias("converged"), "shortfall"
+    return cells.select(*DIMENSIONS, "tokens", *outcome)
 
 
 def _draw(profile: DataFrame, seed: int, **raking) -> DataFrame:
     cell = F.struct(*DIMENSIONS)
-    cells = materialize(rake(profile, **raking).select(cell.alias("cell"), "probability", "converged"))
+    cells = materialize(rake(profile, **raking).select(cell.alias("cell"), "probability", "converged", "shortfall"))
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "key"), 11) / (1 << 53)
     drawn = attach(profile.withColumn("cell", computed_once(cell)), cells, ["cell"], "key").drop("cell")
     return drawn.withColumn("sampled", lot < F.col("probability"))
 
 
 def mixture_plan(docs: DataFrame, topic: str | None = None, seed: int = 0, **raking) -> DataFrame:
-    """Each row's ``doc_id``, profile, calibrated ``probability`` and whether it is ``sampled``.
+    """Each row's ``doc_id``, profile, calibrated ``probability``, ``shortfall`` and whether it is ``sampled``.
 
     ``docs`` also needs ``source`` and ``lang``, and ``raking`` takes the arguments of :func:`rake`. The draw is a hash
     of the seed, id and text: it is the same in every run, and repeats of a document all count and share one fate.
