@@ -158,6 +158,22 @@ def test_json_beyond_the_parsers_limits_is_still_judged_strictly(spark):
     assert [row[1:] for row in found[: len(valid)]] == [(True, 5, None), (True, 5, 0), *[(True, 5, None)] * 4]
 
 
+def test_long_member_names_stay_whole_and_distinct(spark):
+    # Made up for the test: names that share a long beginning, and equal names in different spellings.
+    name, wide, escaped = "n" * 50_001, "\U0001f600", "\\ud83d\\ude00"
+    objects = [
+        f'{{"{name}a":"1","x":"{name}","{name}b" :"2","{name}\\"":"3"}}',
+        f'{{"{name}a":"1","{name}\\u0061":"2","{name[:25_000]}":"3","{name[:25_001]}":"4"}}',
+        f'{{"{wide * 30_000}":"1","{wide * 25_000}":"2","{escaped * 25_000}":"3"}}',
+        f'{{"{name[:30_000]}":"1"}}',
+    ]
+    bodies = [f'{{"data":{members},"n":{number}}}' for members in objects for number in ("7", "7" * 2000)]
+    doc = Json("doc")
+    rows = with_json(frame(spark, zip(bodies), schema(body=TEXT)), "body", "doc")
+    found = rows.select(doc.is_valid(), doc["data"].members().cast("map<string, string>")).collect()
+    assert [tuple(row) == (True, json.loads(body)["data"]) for row, body in zip(found, bodies)] == [True] * len(bodies)
+
+
 def test_parsing_leaves_the_session_alone_and_says_what_it_needs(spark):
     session = spark.newSession()
     session.conf.set(REPEATED_MEMBERS, "false")

@@ -18,7 +18,7 @@ SPACE = r"[ \t\n\r]*+"
 # Spark's parser gives up at 1,000 digits, 1,000 levels and names of 50,000 characters. No shorter text meets a limit.
 _SHORTEST_OVERSIZED = 1000
 _KEPT_LEVELS = 500
-_KEPT_NAME_CHARACTERS = 25_000
+_LONGEST_PARSED_NAME = 25_000
 _WITHOUT_LIMITS = {
     **dict.fromkeys(["maxNumLen", "maxNestingDepth", "maxStringLen"], str(2**31 - 1)),
     **dict.fromkeys(["allowSingleQuotes", "allowNonNumericNumbers"], "false"),
@@ -35,10 +35,27 @@ def replace_outside_strings(text: Column, pattern: str, replacement: str) -> Col
     return F.regexp_replace(text, rf'\G((?:(?!{pattern})(?:{STRING}|[^"]))*+){pattern}', f"$1{replacement}")
 
 
+def _stand_in(literal: Column) -> Column:
+    """A name, as a JSON string, in a form that the parser takes: itself, or a digest if it is too long.
+
+    The digest is of the decoded name, and is padded beyond the length of any name that stands for itself.
+    """
+    name = F.from_json(F.concat(F.lit("["), literal, F.lit("]")), "array<string>", _WITHOUT_LIMITS)[0]
+    digest = F.concat(F.lit('"'), F.rpad(F.sha2(name, 256), _LONGEST_PARSED_NAME + 1, "."), F.lit('"'))
+    return F.when(F.length(name) > _LONGEST_PARSED_NAME, digest).otherwise(literal)
+
+
 def _with_short_names(text: Column) -> Column:
+    """A JSON array with stand-ins for its long names, and one more element that maps them to the whole names."""
     character = r'(?:[^"\\\x00-\x1F]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
-    head, tail = f'"{character}{{{_KEPT_NAME_CHARACTERS}}}+', f'{character}++"{SPACE}:'
-    return F.regexp_replace(text, rf'\G((?:[^"]++|(?!{head}{tail}){STRING})*+{head}){tail}', '$1":')
+    long_name = f'"{character}{{{_LONGEST_PARSED_NAME}}}+{character}++"(?={SPACE}:)'
+    piece = rf'\G((?:[^"]++|(?!{long_name}){STRING})*+)({long_name})'
+    leads, names = (F.regexp_extract_all(text, F.lit(piece), group) for group in (1, 2))
+    pieces = F.zip_with(leads, names, lambda lead, name: F.concat(lead, _stand_in(name)))
+    entries = F.transform(names, lambda name: F.concat(_stand_in(name), F.lit(":"), name))
+    rest = F.regexp_replace(F.left(text, F.length(text) - 1), piece, "")
+    short = F.concat(F.array_join(pieces, ""), rest, F.lit(",{"), F.array_join(entries, ","), F.lit("}]"))
+    return F.when(F.octet_length(text) > _LONGEST_PARSED_NAME, short).otherwise(text)
 
 
 def _with_few_levels(text: Column) -> Column:
@@ -61,10 +78,11 @@ def _with_few_levels(text: Column) -> Column:
 
 
 def _parse_oversized(text: Column) -> Column:
-    """Parse a JSON array that is beyond the usual limits, leaving out only what no job reads.
+    """Parse a JSON array that is beyond the usual limits.
 
-    The whole text is validated by skipping over it, which needs no stack at any depth. Names are then cut to
-    ``_KEPT_NAME_CHARACTERS``, and what lies below ``_KEPT_LEVELS`` levels is left out.
+    The whole text is validated by skipping over it, which needs no stack at any depth. Long names are parsed as
+    stand-ins, which :meth:`Json.members` turns back. Arrays and objects below ``_KEPT_LEVELS`` levels are emptied,
+    which changes no name, type or scalar above them.
     """
 
     def parse(short: Column) -> Column:
@@ -147,8 +165,14 @@ class Json:
         return json_type(self._cast("variant"))
 
     def members(self) -> Column:
-        """An object as a map from member name to variant."""
-        return self._cast("map<string, variant>")
+        """An object as a map from whole member name to variant."""
+        long_names = F.try_variant_get(f"{self.column}.pair", "$[2]", "map<string, string>")
+
+        def whole(name: Column, _: Column) -> Column:
+            is_long = F.octet_length(name) > _LONGEST_PARSED_NAME
+            return F.coalesce(F.when(is_long, F.try_element_at(long_names, name)), name)
+
+        return F.transform_keys(self._cast("map<string, variant>"), whole)
 
     def string(self) -> Column:
         """A string, with its escapes decoded. Half of a surrogate pair has no UTF-8 form and becomes ``?``."""
