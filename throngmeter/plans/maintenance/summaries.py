@@ -13,6 +13,7 @@ from throngmeter.functions.activity import TIME_ORDER
 from throngmeter.functions.clock import hour_bucket, utc_day
 from throngmeter.operators import totals
 from throngmeter.operators.joins import with_names
+from throngmeter.operators.sizes import spread
 from throngmeter.schemas import DATE, LONG, READING, schema
 from throngmeter.sources.merged import MergedTable
 from throngmeter.sources.store import Store
@@ -64,6 +65,20 @@ class LatestSnapshot:
         latest = [F.max(name).alias(name) for name in ["last_ts_ms", *READING.names]]
         return rows.groupBy("community_id").agg(F.min("first_ts_ms").alias("first_ts_ms"), *latest)
 
+    @staticmethod
+    def _deciding(samples: DataFrame) -> DataFrame:
+        """The samples at each community's first and last time, and at the last time at which each field was known.
+
+        Spark finds the greatest struct by sorting all the rows of a task, but the greatest time with one entry per
+        community. Moments are matched by a hash, which covers nulls; a collision only lets a needless sample through.
+        """
+        known_at = [F.max(F.when(F.col(name).isNotNull(), F.col("ts_ms"))) for name in READING.names]
+        times = F.array_distinct(F.array(F.min("ts_ms"), F.max("ts_ms"), *known_at)).alias("times")
+        moment = F.xxhash64("community_id", "ts_ms")
+        moments = samples.groupBy("community_id").agg(times).withColumn("ts_ms", F.explode("times"))
+        wanted = spread(moments.select(moment.alias("moment")), ["moment"])
+        return samples.join(wanted.hint("shuffle_hash"), moment == F.col("moment"), "left_semi")
+
     def upsert(self, samples: DataFrame, label: str) -> None:
         """Take in a load of samples. A null never replaces a value."""
         dated = [
@@ -71,7 +86,7 @@ class LatestSnapshot:
             for name in READING.names
         ]
         times = [F.col("ts_ms").alias(name) for name in ("first_ts_ms", "last_ts_ms")]
-        self.table.upsert(self._merge(samples.select("community_id", *times, *dated)), label)
+        self.table.upsert(self._merge(self._deciding(samples).select("community_id", *times, *dated)), label)
 
     def current(self, communities: DataFrame) -> DataFrame:
         """Every registered community with the span of its history and its latest values."""
