@@ -49,3 +49,13 @@ def test_a_snapshot_breaks_ties_by_id_and_looks_back_for_each_field(spark, tmp_p
     snapshot.upsert(frame(spark, rows, schemas.SAMPLES), "all")
     expected = [(1, "a", True, 5, 30, 1, 2, True, None, None, None), (2, "b", True, 20, 20, 3, 6, *[None] * 4)]
     assert_rows(snapshot.current(frame(spark, [row[:3] for row in expected], schemas.COMMUNITIES)), expected)
+
+
+def test_a_rollup_shuffles_a_load_once_to_sum_it_and_once_to_fold_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("throngmeter.operators.sizes.MAX_TASK_BYTES", 8 << 10)
+    samples = hourly_polls(spark, tmp_path / "samples", 50, 240)
+    rollup = summaries.HourlyRollup(spark, str(tmp_path / "rollup"))
+    tasks = task_metrics(spark, tmp_path / "log", lambda: rollup.upsert(samples, "all"))
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) <= 2 * 50 * 240
+    assert 10 < len(list(tmp_path.glob("rollup/changes/*/day=*/*.parquet"))) < 30
+    assert_rows(rollup.totals().groupBy("sample_count").count(), [(1, 50 * 240)])

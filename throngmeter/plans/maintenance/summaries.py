@@ -6,7 +6,7 @@ with the labels still missing, and the content is the same however the samples a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from throngmeter.functions.activity import TIME_ORDER
@@ -32,15 +32,21 @@ class HourlyRollup:
     """The totals of each community and UTC hour. A load rewrites only the days that it has samples for."""
 
     def __init__(self, spark: SparkSession, path: str, fold_every: int = 1, streamed: bool = False):
-        self.table = MergedTable(spark, path, HOURLY_TOTALS, self._merge, True, fold_every, streamed)
+        self.table = MergedTable(spark, path, HOURLY_TOTALS, self._merge, True, fold_every, streamed, gather_days=False)
 
     @staticmethod
-    def _merge(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("community_id", "hour", "day").agg(*totals.of_totals())
+    def _by_hour(rows: DataFrame) -> GroupedData:
+        """Group in ranges led by the day, so that one shuffle serves both the totals and the day folders."""
+        keys = ["day", "community_id", "hour"]
+        return spread(rows, keys, in_ranges=True).groupBy(*keys)
+
+    @classmethod
+    def _merge(cls, rows: DataFrame) -> DataFrame:
+        return cls._by_hour(rows).agg(*totals.of_totals())
 
     def upsert(self, samples: DataFrame, label: str) -> None:
         """Add a load of samples, each to the hour of its own time, however late it comes."""
-        hours = samples.groupBy("community_id", hour_bucket("ts_ms").alias("hour"), utc_day("ts_ms").alias("day"))
+        hours = self._by_hour(samples.withColumns({"hour": hour_bucket("ts_ms"), "day": utc_day("ts_ms")}))
         self.table.upsert(hours.agg(*totals.of_samples(totals.EXACT_SUM)), label)
 
     def totals(self) -> DataFrame:

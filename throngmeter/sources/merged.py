@@ -20,6 +20,7 @@ class MergedTable:
     for less rewriting and never changes the content.
 
     A stream repeats its last batch at most. For a ``streamed`` table, older changes are cleared once they are folded.
+    If both the upserted rows and the result of ``merge`` have few days in each task, it need not ``gather_days``.
     """
 
     def __init__(
@@ -31,16 +32,18 @@ class MergedTable:
         by_day: bool = False,
         fold_every: int = 1,
         streamed: bool = False,
+        gather_days: bool = True,
     ):
         self.changes = Table(spark, f"{path}/changes", schema, by_day)
         self.merged = Table(spark, f"{path}/merged", schema, by_day)
         self._merge = merge
         self._fold_every = fold_every
         self._streamed = streamed
+        self._gather_days = gather_days
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Merge ``rows`` into the table, unless rows with this label have been merged before."""
-        self.changes.append(rows, label)
+        self.changes.append(rows, label, gather_days=self._gather_days)
         if len(self._pending()) >= self._fold_every:
             self.fold()
 
@@ -50,7 +53,7 @@ class MergedTable:
             return
         parts = self._parts(self.merged, self.merged.loads())
         touched, untouched = self._split_by(parts, pending)
-        self.merged.append(self._revise(touched, pending), str(number_of(pending[-1])))
+        self.merged.append(self._revise(touched, pending), str(number_of(pending[-1])), gather_days=self._gather_days)
         for load, names in parts.items():
             folders = {f"{load}/{name}" for name in names}
             self.merged.retire([load] if folders.isdisjoint(untouched) else folders.difference(untouched))
