@@ -12,6 +12,7 @@ from tests.support import assert_rows, frame, logged_events
 from throngmeter import schemas
 from throngmeter.functions.clock import HOUR_MS
 from throngmeter.plans.maintenance import summaries
+from throngmeter.plans.reports import comparisons
 
 
 def hourly_polls(spark: SparkSession, folder: Path, communities: int, hours: int) -> DataFrame:
@@ -59,3 +60,20 @@ def test_a_rollup_shuffles_a_load_once_to_sum_it_and_once_to_fold_it(spark, tmp_
     assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) <= 2 * 50 * 240
     assert 10 < len(list(tmp_path.glob("rollup/changes/*/day=*/*.parquet"))) < 30
     assert_rows(rollup.totals().groupBy("sample_count").count(), [(1, 50 * 240)])
+
+
+def assert_shared_out(spark: SparkSession, folder: Path, monkeypatch, report: Callable[..., DataFrame]) -> None:
+    """On a history of many times a task's share, no task receives a tenth of it, and the rows stay the same."""
+    samples, rows = hourly_polls(spark, folder / "samples", 300, 48), []
+    communities = frame(spark, [(key, f"c{key}", True) for key in range(300)], schemas.COMMUNITIES)
+    expected = report(samples, communities).collect()
+    monkeypatch.setattr("throngmeter.operators.sizes.MAX_TASK_BYTES", 2 << 10)
+    tasks = task_metrics(spark, folder / "log", lambda: rows.extend(report(samples, communities).collect()))
+    assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 300 * 48 / 10
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 2.2 * 300 * 48
+    assert expected
+    assert_rows(rows, expected)
+
+
+def test_correlations_are_shared_out_by_the_size_of_the_history(spark, tmp_path, monkeypatch):
+    assert_shared_out(spark, tmp_path, monkeypatch, comparisons.leader_correlation)

@@ -11,6 +11,7 @@ from throngmeter.operators import totals
 from throngmeter.operators.joins import by_name, lookup, with_names
 from throngmeter.operators.ordered import group_size, rows_before, scan
 from throngmeter.operators.ranking import decides, exact_percentiles, percentile_of
+from throngmeter.operators.sizes import is_small, spread
 from throngmeter.operators.skew import HotGroups
 from throngmeter.plans.reports.activity import hourly_series, top_communities
 from throngmeter.plans.reports.rhythm import audience
@@ -122,16 +123,21 @@ def leader_correlation(samples: DataFrame, communities: DataFrame, k: int = 10,
     """
     ranked = top_communities(samples, communities, k).where(F.col("active").isNotNull())
     leaders = dict(ranked.select("community_id", "name").collect())
-    leading = hourly_series(samples.where(F.col("community_id").isin(list(leaders)))).dropna()
+    leading = hourly_series(samples.where(F.col("community_id").isin(list(leaders))), few_communities=True).dropna()
     entry = F.struct(F.col("community_id").alias("leader_id"), F.col("active").alias("lead"))
     by_hour = materialize(leading.groupBy("hour").agg(F.collect_list(entry).alias("leads")))
 
-    hot = HotGroups.probed(samples.select(hour_bucket("ts_ms").alias("hour")), ["hour"])
+    # A community's hours meet in one task before they are paired, or else every task would hold sums for all pairs.
+    hourly = hourly_series(samples).dropna()
+    if is_small(by_hour):
+        shared = spread(hourly, ["community_id"]).join(F.broadcast(by_hour), "hour")
+    else:
+        hot = HotGroups.probed(samples.select(hour_bucket("ts_ms").alias("hour")), ["hour"])
+        shared = spread(lookup(hourly, by_hour, ["hour"], "community_id", hot=hot), ["community_id"])
     varies = (F.min("active") < F.max("active")) & (F.min("lead") < F.max("lead"))
     pearson = F.try_divide(F.covar_pop("active", "lead"), F.stddev_pop("active") * F.stddev_pop("lead"))
     pairs = (
-        lookup(hourly_series(samples).dropna(), by_hour, ["hour"], "community_id", hot=hot)
-        .select("community_id", "active", F.inline("leads"))
+        shared.select("community_id", "active", F.inline("leads"))
         .where(F.col("community_id") != F.col("leader_id"))
         .groupBy("community_id", "leader_id")
         .agg(F.count("*").alias("shared_hours"), F.when(varies, pearson).alias("correlation"))
