@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from pathlib import Path
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from tests.support import assert_rows, frame, logged_events
 from throngmeter import schemas
 from throngmeter.functions.clock import HOUR_MS
 from throngmeter.plans.maintenance import summaries
-from throngmeter.plans.reports import comparisons
+from throngmeter.plans.reports import comparisons, series
 
 
 def hourly_polls(spark: SparkSession, folder: Path, communities: int, hours: int) -> DataFrame:
@@ -77,3 +78,8 @@ def assert_shared_out(spark: SparkSession, folder: Path, monkeypatch, report: Ca
 
 def test_correlations_are_shared_out_by_the_size_of_the_history(spark, tmp_path, monkeypatch):
     assert_shared_out(spark, tmp_path, monkeypatch, comparisons.leader_correlation)
+
+
+@pytest.mark.parametrize("report", [series.smoothed_activity, series.hourly_grid_filled, series.rolling_activity])
+def test_series_are_shared_out_by_the_size_of_the_history(spark, tmp_path, monkeypatch, report):
+    assert_shared_out(spark, tmp_path, monkeypatch, report)

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from throngmeter.functions.activity import TIME_ORDER, percent, sample_activity
-from throngmeter.functions.clock import DAY_MS, HOUR_S, floor_to, hour_bucket, utc_day
+from throngmeter.functions.clock import DAY_MS, HOUR_S, floor_to, utc_day
 from throngmeter.functions.sliding import sliding_sum, wide_sliding_sum
 from throngmeter.operators import totals
 from throngmeter.operators.joins import by_name, with_names
 from throngmeter.operators.ordered import following, scan
+from throngmeter.operators.periods import community_hours
+from throngmeter.operators.sizes import spread
 from throngmeter.plans.reports.activity import hourly_series
 from throngmeter.sources.inputs import read_history
 
@@ -22,6 +24,11 @@ def _by_hour() -> WindowSpec:
     return Window.partitionBy("community_id").orderBy("hour")
 
 
+def _observed_hours(samples: DataFrame) -> DataFrame:
+    """The hours with a known activity, ready for windows over each community's series."""
+    return spread(hourly_series(samples).where(F.col("active").isNotNull()), ["community_id"])
+
+
 def calendar_rollup(samples: DataFrame, communities: DataFrame) -> DataFrame:
     """The figures of the activity ranking per community and UTC day, week (from Monday) and month.
 
@@ -38,7 +45,7 @@ def calendar_rollup(samples: DataFrame, communities: DataFrame) -> DataFrame:
 
 def rolling_activity(samples: DataFrame, communities: DataFrame) -> DataFrame:
     """At each hour with a sample, a community's sample count and activity over the trailing day and week."""
-    hourly = samples.groupBy("community_id", hour_bucket("ts_ms").alias("hour")).agg(*totals.of_samples())
+    hourly = spread(community_hours(samples).agg(*totals.of_samples()), ["community_id"])
 
     def trailing(hours: int, suffix: str) -> list[Column]:
         span = _by_hour(), (hours - 1) * HOUR_S
@@ -57,8 +64,7 @@ def rolling_activity(samples: DataFrame, communities: DataFrame) -> DataFrame:
 
 def hourly_grid_filled(samples: DataFrame, communities: DataFrame, max_gap_hours: int = 6) -> DataFrame:
     """Hourly activity, with a straight line drawn between observed hours at most ``max_gap_hours`` apart."""
-    observed = hourly_series(samples).where(F.col("active").isNotNull())
-    spans = observed.withColumns(
+    spans = _observed_hours(samples).withColumns(
         {
             "gap": ((F.lead("hour").over(_by_hour()) - F.col("hour")) / HOUR_S).cast("bigint"),
             "rise": F.lead("active").over(_by_hour()) - F.col("active"),
@@ -96,8 +102,7 @@ def smoothed_activity(samples: DataFrame, communities: DataFrame, half_life_hour
     in_era = Window.partitionBy("community_id", "era").orderBy("hour").rowsBetween(Window.unboundedPreceding, 0)
     closing = F.when(F.lead("era").over(_by_hour()) != era, F.struct("hour", "recent"))
     history = (
-        hourly_series(samples)
-        .where(F.col("active").isNotNull())
+        _observed_hours(samples)
         .withColumns({"era": floor_to("hour", _HALF_LIVES_PER_ERA * half_life), "term": (1 - kept) * F.col("active")})
         .withColumn("recent", F.sum(F.col("term") * decay(era - hour)).over(in_era) * decay(hour - era))
         .withColumn("closing", closing)
